@@ -1,0 +1 @@
+"""The gateway's request log: traffic, errors and latency."""

@@ -1,0 +1,33 @@
+"""The gateway reports restated in DuckDB SQL."""
+
+from siftmill.plans.check_sql import half_even
+
+ENDPOINT_STATS = f"""
+SELECT endpoint, count(*) AS count,
+    {half_even("sum(response_time_ms)", "count(*)", 2)} AS avg_response_time,
+    {half_even("count(*) FILTER (status_code >= 400)", "count(*)", 2)} AS error_rate
+FROM request_log GROUP BY endpoint"""
+
+SLOW_REQUESTS = """
+SELECT logged_at, user_id, endpoint, response_time_ms
+FROM request_log WHERE response_time_ms > 1000"""
+
+LATENCY_SPREAD = """
+SELECT endpoint, count(*) AS request_count,
+    min(response_time_ms) AS min_ms, max(response_time_ms) AS max_ms,
+    avg(response_time_ms) AS mean_ms, median(CAST(response_time_ms AS DOUBLE)) AS median_ms,
+    stddev_samp(response_time_ms) AS stddev_ms
+FROM request_log WHERE endpoint IS NOT NULL GROUP BY endpoint"""
+
+REQUESTS_BESIDE_CENTRES = f"""
+SELECT logged_at, user_id, endpoint, response_time_ms,
+    mean_ms AS endpoint_mean_ms, median_ms AS endpoint_median_ms
+FROM request_log LEFT JOIN ({LATENCY_SPREAD}) USING (endpoint)"""
+
+TRIMMED_MEANS = """
+WITH placed AS (
+    SELECT *, count(*) OVER (PARTITION BY user_id) AS n,
+        row_number() OVER (PARTITION BY user_id ORDER BY response_time_ms) AS place
+    FROM request_log WHERE user_id IS NOT NULL)
+SELECT user_id, n AS request_count, avg(response_time_ms) AS trimmed_mean_ms
+FROM placed WHERE place > n // 10 AND place <= n - n // 10 GROUP BY user_id, n"""

@@ -1,0 +1,72 @@
+"""The distribution of response times, exactly or from sketches."""
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from siftmill.operators.custom import Reduction, Stretch, reduce_groups
+from siftmill.operators.groups import exact_centres
+from siftmill.operators.joins import lookup
+
+TIME = "response_time_ms"
+
+
+def spread(requests: DataFrame) -> DataFrame:
+    """The range, mean, exact median and sample standard deviation of each endpoint."""
+    known = requests.dropna(subset=["endpoint"])
+    moments = known.groupBy("endpoint").agg(
+        F.count("*").alias("request_count"),
+        F.min(TIME).alias("min_ms"),
+        F.max(TIME).alias("max_ms"),
+        F.stddev_samp(TIME).alias("stddev_ms"),
+    )
+    centres = exact_centres(known, TIME, ["endpoint"]).toDF("endpoint", "mean_ms", "median_ms")
+    return moments.join(centres, "endpoint").select(
+        "endpoint", "request_count", "min_ms", "max_ms", "mean_ms", "median_ms", "stddev_ms"
+    )
+
+
+def beside_endpoint_centres(requests: DataFrame) -> DataFrame:
+    """Every request with its endpoint's mean and exact median; both null without an endpoint."""
+    centres = exact_centres(requests.dropna(subset=["endpoint"]), TIME, ["endpoint"])
+    named = centres.toDF("endpoint", "endpoint_mean_ms", "endpoint_median_ms")
+    return lookup(requests, named, ["endpoint"])
+
+
+def sketched_percentiles(requests: DataFrame, accuracy: int = 10_000) -> DataFrame:
+    """Each endpoint's median and tail, to within ``1 / accuracy`` of their ranks."""
+    percents = 50, 95, 99
+    found = F.percentile_approx(TIME, [percent / 100 for percent in percents], accuracy)
+    return (
+        requests.dropna(subset=["endpoint"])
+        .groupBy("endpoint")
+        .agg(
+            F.count("*").alias("request_count"),
+            *[found[place].alias(f"p{percent}_ms") for place, percent in enumerate(percents)],
+        )
+    )
+
+
+def trimmed_mean(percent: int = 10) -> Reduction:
+    """The mean without that percentage, rounded down, of the rows at each end."""
+
+    def summarise(stretch: Stretch) -> tuple[int, int]:
+        first = stretch.group_rows * percent // 100
+        end = stretch.group_rows - first
+        amount, rows, place = 0, 0, stretch.rows_before
+        for value, count in zip(stretch.values, stretch.counts):
+            kept = max(0, min(place + count, end) - max(place, first))
+            amount, rows, place = amount + value * kept, rows + kept, place + count
+        return amount, rows
+
+    def finish(summaries: list[tuple[int, int]]) -> float:
+        amounts, rows = zip(*summaries)
+        return sum(amounts) / sum(rows)
+
+    return Reduction(summarise, finish, "double")
+
+
+def typical_per_user(requests: DataFrame, reduction: Reduction, name: str) -> DataFrame:
+    """Each user's number of requests, and their response times reduced by the caller's logic."""
+    known = requests.dropna(subset=["user_id"])
+    reduced = reduce_groups(known, ["user_id"], TIME, reduction, name)
+    return reduced.withColumnRenamed("group_rows", "request_count")

@@ -1,0 +1,38 @@
+"""The gateway reports, run over the ``request_log`` table of a warehouse folder."""
+
+from pyspark.sql import DataFrame, SparkSession
+
+from siftmill.plans.requests import latency, traffic
+from siftmill.sources.landing import land
+from siftmill.sources.tables import REQUEST_LOG
+
+
+def request_log_job(spark: SparkSession, warehouse: str) -> DataFrame:
+    """Replay the log as CSV through the request job; returns the endpoint statistics."""
+    return traffic.run(spark, land(REQUEST_LOG.load(spark, warehouse)))["endpoint_stats"]
+
+
+def slow_requests(spark: SparkSession, warehouse: str) -> DataFrame:
+    """The requests that took longer than one second."""
+    return traffic.slower_than(REQUEST_LOG.load(spark, warehouse))
+
+
+def endpoint_latency_spread(spark: SparkSession, warehouse: str) -> DataFrame:
+    """Exact median, standard deviation and range of response times per endpoint."""
+    return latency.spread(REQUEST_LOG.load(spark, warehouse))
+
+
+def requests_with_endpoint_stats(spark: SparkSession, warehouse: str) -> DataFrame:
+    """Every request beside its endpoint's mean and median response time."""
+    return latency.beside_endpoint_centres(REQUEST_LOG.load(spark, warehouse).drop("status_code"))
+
+
+def approx_latency_percentiles(spark: SparkSession, warehouse: str) -> DataFrame:
+    """Approximate median and tail response times per endpoint."""
+    return latency.sketched_percentiles(REQUEST_LOG.load(spark, warehouse))
+
+
+def custom_group_reduction(spark: SparkSession, warehouse: str) -> DataFrame:
+    """Each user's mean response time without their fastest and slowest tenth."""
+    requests = REQUEST_LOG.load(spark, warehouse)
+    return latency.typical_per_user(requests, latency.trimmed_mean(10), "trimmed_mean_ms")

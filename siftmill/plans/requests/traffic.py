@@ -1,0 +1,49 @@
+"""Traffic, mean latency and error share per endpoint, and the slow requests."""
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from siftmill.functions.numbers import rounded_ratio, wide_sum
+from siftmill.functions.web import is_error
+from siftmill.plans.results import JobResult, finish
+from siftmill.sources.delimited import Dialect, read_csv
+from siftmill.sources.outputs import publish
+from siftmill.sources.tables import REQUEST_LOG
+from siftmill.workspace import materialize
+
+SLOW_MS = 1000
+
+
+def endpoint_stats(requests: DataFrame) -> DataFrame:
+    """Requests, mean response time and fraction of errors; null endpoints form one row."""
+    count = F.count("*")
+    return requests.groupBy("endpoint").agg(
+        count.alias("count"),
+        rounded_ratio(wide_sum("response_time_ms"), count, 2).alias("avg_response_time"),
+        rounded_ratio(F.count_if(is_error("status_code")), count, 2).alias("error_rate"),
+    )
+
+
+def slower_than(requests: DataFrame, limit_ms: int = SLOW_MS) -> DataFrame:
+    """The requests that took longer than the limit, whatever their status."""
+    return requests.where(F.col("response_time_ms") > limit_ms).drop("status_code")
+
+
+def run(
+    spark: SparkSession,
+    source: str,
+    output: str | None = None,
+    slow_ms: int = SLOW_MS,
+    dialect: Dialect = Dialect(),
+) -> JobResult:
+    """Deliver ``endpoint_stats`` and ``slow_requests`` of a CSV log, written if there is an output.
+
+    A status or response time that is not an integer stops the job before anything is written.
+    """
+    integers = "status_code", "response_time_ms"
+    requests = read_csv(spark, source, REQUEST_LOG, dialect, mandatory=integers)
+    results = {
+        "endpoint_stats": materialize(endpoint_stats(requests)),
+        "slow_requests": slower_than(requests, slow_ms),
+    }
+    return finish("request log", publish(results, output) if output else results)
