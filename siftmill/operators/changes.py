@@ -11,7 +11,7 @@ from siftmill.functions.base import any_of, holds, names_where
 from siftmill.functions.text import recode
 from siftmill.functions.times import date_array, on_dates
 from siftmill.operators.dedup import keep_last
-from siftmill.operators.joins import join_on, materialize_sized, side_by_side
+from siftmill.operators.joins import side_by_side
 from siftmill.operators.reshape import stack
 
 INSERT, UPDATE, DELETE, UNCHANGED = "INSERT", "UPDATE", "DELETE", "UNCHANGED"
@@ -34,10 +34,7 @@ class Comparison:
     def diff(self, old: DataFrame, new: DataFrame) -> DataFrame:
         """One row per key of either snapshot."""
         columns = [*self.keys, *self.values]
-        aligned = side_by_side(old.select(*columns), new.select(*columns), self.keys)
-        origin = F.col("origin")
-        change_type = self._change_type(origin != "right_only", origin != "left_only")
-        return aligned.withColumn("change_type", change_type).drop("origin")
+        return self._classified(side_by_side(old.select(*columns), new.select(*columns), self.keys))
 
     def diff_series(self, history: DataFrame, day: str, days: Sequence[datetime.date]) -> DataFrame:
         """The diffs of each of the ascending ``days`` against the one before, ``previous_date``.
@@ -45,23 +42,23 @@ class Comparison:
         All pairs share one scan and one shuffle. A key has one row per day, so none can be hot.
         """
         timeline = Window.partitionBy(*self.keys).orderBy("_step")
-        step = F.col("_step")
-        neighboured = _with_steps(history, day, days).select(
-            *self.keys,
-            step,
-            F.struct(*self.values).alias("_row"),
-            F.when(
-                F.lag(step).over(timeline) == step - 1, F.lag(F.struct(*self.values)).over(timeline)
-            ).alias("_row_before"),
-            holds(F.lead(step).over(timeline) == step + 1).alias("_stays"),
+        step, row = F.col("_step"), F.col("_row")
+        was_there = F.lag(step).over(timeline) == step - 1
+        neighboured = (
+            _with_steps(history, day, days)
+            .select(*self.keys, step, F.struct(*self.values).alias("_row"))
+            .withColumn("_before", F.when(was_there, F.lag(row).over(timeline)))
+            .withColumn("_stays", holds(F.lead(step).over(timeline) == step + 1))
         )
-        row = F.col("_row")
-        arrival = F.struct(step, F.col("_row_before").alias("_old"), row.alias("_new"))
-        departure = F.struct((step + 1).alias("_step"), row.alias("_old"), F.lit(None).alias("_new"))
-        pairs = neighboured.select(
-            *self.keys, F.inline(F.array(arrival, F.when(~F.col("_stays"), departure)))
-        ).where(step.between(1, len(days) - 1))
-        flat = pairs.select(
+
+        def pair(at_step: Column, old: Column, new: Column) -> Column:
+            return F.struct(at_step.alias("_step"), old.alias("_old"), new.alias("_new"))
+
+        # Every row pairs with its predecessor, and announces a delete if it has no successor.
+        arrival = pair(step, F.col("_before"), row)
+        departure = F.when(~F.col("_stays"), pair(step + 1, row, F.lit(None)))
+        pairs = neighboured.select(*self.keys, F.inline(F.array(arrival, departure)))
+        flat = pairs.where(step.between(1, len(days) - 1)).select(
             "*",
             _day_at(step, days).alias(day),
             _day_at(step - 1, days).alias("previous_date"),
@@ -73,31 +70,13 @@ class Comparison:
     def diff_by_fingerprint(self, old: DataFrame, new: DataFrame) -> DataFrame:
         """The diff without unchanged rows, plus ``old_fingerprint`` and ``new_fingerprint``.
 
-        Keys and fingerprints are compared first, and values only where those differ. That pays
-        off for wide rows of which few change.
+        One comparison of fingerprints rules out a row; only the rest have their values compared.
         """
-        marks = [
-            side.select(*self.keys, fingerprint(self.values).alias("mark")) for side in (old, new)
-        ]
-        changed = (
-            side_by_side(*marks, self.keys)
-            .where(~F.col("mark_old").eqNullSafe(F.col("mark_new")))
-            .select(*self.keys)
-        )
-        changed, is_small = materialize_sized(changed)
-        changed = F.broadcast(changed) if is_small else changed
-        candidates = [
-            join_on(side.select(*self.keys, *self.values), changed, self.keys, "semi", True)
-            for side in (old, new)
-        ]
-
-        def mark(suffix: str, absent_in: str) -> Column:
-            present = F.col("change_type") != absent_in
-            return F.when(present, fingerprint([value + suffix for value in self.values]))
-
-        return self.diff(*candidates).withColumns(
-            {"old_fingerprint": mark("_old", INSERT), "new_fingerprint": mark("_new", DELETE)}
-        )
+        mark = fingerprint(self.values).alias("_mark")
+        marked = [side.select(*self.keys, *self.values, mark) for side in (old, new)]
+        changed = self._classified(side_by_side(*marked, self.keys).where(differs("_mark")))
+        names = {"_mark_old": "old_fingerprint", "_mark_new": "new_fingerprint"}
+        return changed.withColumnsRenamed(names)
 
     def versions(self, history: DataFrame, day: str, days: Sequence[datetime.date]) -> DataFrame:
         """One row per run of consecutive ``days`` on which a key is present with equal values.
@@ -148,6 +127,11 @@ class Comparison:
         changed = diff.where(F.col("change_type") != UNCHANGED)
         return changed.select(*self.keys, *after, "change_type", *carried)
 
+    def _classified(self, aligned: DataFrame) -> DataFrame:
+        origin = F.col("origin")
+        change_type = self._change_type(origin != "right_only", origin != "left_only")
+        return aligned.withColumn("change_type", change_type).drop("origin")
+
     def _change_type(self, in_old: Column, in_new: Column) -> Column:
         return (
             F.when(~in_old, INSERT)

@@ -59,7 +59,9 @@ def with_margins(counts: DataFrame, row: str) -> DataFrame:
     headings = [name for name in counts.columns if name != row]
     own_line = F.struct(F.col(row).cast("string").alias(row), F.lit(False).alias("is_total"))
     total_line = F.struct(F.lit(TOTAL_LABEL).alias(row), F.lit(True).alias("is_total"))
-    empty_total = counts.sparkSession.range(1, numPartitions=1).select(F.inline(F.array(total_line)))
+    empty_total = counts.sparkSession.range(1, numPartitions=1).select(
+        F.inline(F.array(total_line))
+    )
     return (
         counts.select(F.inline(F.array(own_line, total_line)), *headings)
         .unionByName(empty_total, allowMissingColumns=True)

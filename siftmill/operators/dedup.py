@@ -6,7 +6,8 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from siftmill.functions.base import ColumnLike, as_column
-from siftmill.operators.joins import materialize_sized
+from siftmill.operators.joins import join_on, materialize_sized
+from siftmill.workspace import materialize
 
 
 def number_first(
@@ -59,11 +60,14 @@ def mark_seen(batch: DataFrame, history: DataFrame, key: str) -> DataFrame:
     """Add ``is_seen``: whether ``history`` has the row's key. Keys are unique on both sides.
 
     The history outgrows any batch. When the batch's keys are measured as small, they filter the
-    history in place, which is then scanned but never shuffled.
+    history in place, which is then scanned but never shuffled. The result is cheap to reread.
     """
-    batch, is_small = materialize_sized(batch, [key])
-    seen = history.select(F.col(key).alias("_seen_key"), F.lit(True).alias("is_seen"))
-    same_key = F.col(key).eqNullSafe(F.col("_seen_key"))
-    if is_small:
-        seen = F.broadcast(seen.join(F.broadcast(batch.select(key)), same_key, "semi"))
-    return batch.join(seen, same_key, "left").drop("_seen_key").fillna({"is_seen": False})
+    batch, keys_are_small = materialize_sized(batch, [key])
+    keys = F.broadcast(batch.select(key)) if keys_are_small else batch.select(key)
+    repeats = join_on(history.select(key), keys, [key], "semi", null_safe=True)
+    repeats, repeats_are_small = materialize_sized(repeats.withColumn("is_seen", F.lit(True)))
+    if repeats_are_small:
+        marked = join_on(batch, F.broadcast(repeats), [key], "left", null_safe=True)
+    else:
+        marked = materialize(join_on(batch, repeats, [key], "left", null_safe=True))
+    return marked.fillna({"is_seen": False})

@@ -9,7 +9,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from siftmill.functions.base import ColumnLike, as_column
+from siftmill.functions.base import ColumnLike, as_column, holds
 from siftmill.functions.numbers import stable_sum
 from siftmill.operators.joins import lookup
 from siftmill.operators.ordering import value_ladder
@@ -25,6 +25,13 @@ def last_known(value: ColumnLike, order_by: ColumnLike) -> Column:
     return F.max_by(value, F.when(as_column(value).isNotNull(), as_column(order_by)))
 
 
+def best_label(label: ColumnLike, score: ColumnLike) -> Column:
+    """Aggregate: the non-null label with the highest score; a tie goes to the first in order."""
+    label, score = as_column(label), as_column(score)
+    best_first = F.struct(-score, label.alias("label"))
+    return F.min(F.when(label.isNotNull() & score.isNotNull(), best_first))["label"]
+
+
 def exact_centres(df: DataFrame, value: str, by: Sequence[str]) -> DataFrame:
     """The ``mean`` and exact ``median`` of each group that has a known value.
 
@@ -51,3 +58,9 @@ def with_group_stats(df: DataFrame, by: Sequence[str], *aggregates: Column) -> D
 def keep_groups(df: DataFrame, by: Sequence[str], *aggregates: Column, having: Column) -> DataFrame:
     """All rows of the groups whose named aggregates satisfy ``having``, with those aggregates."""
     return lookup(df, df.groupBy(*by).agg(*aggregates).where(having), by, "inner")
+
+
+def with_peak_flag(df: DataFrame, value: str, name: str) -> DataFrame:
+    """Flag the rows tied for the greatest ``value`` with 1, others with 0. Reads ``df`` twice."""
+    greatest = df.agg(F.max(value)).scalar()
+    return df.withColumn(name, holds(F.col(value) == greatest).cast("int"))

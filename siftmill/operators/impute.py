@@ -24,7 +24,7 @@ def median_fills(df: DataFrame, column: str, by: Sequence[str]) -> DataFrame:
 
 
 def approx_median_fills(
-    df: DataFrame, column: str, by: Sequence[str], accuracy: int = 10_000
+    df: DataFrame, column: str, by: Sequence[str], accuracy: int = 1000
 ) -> DataFrame:
     """Each group's median to within ``1 / accuracy`` of its rank, from a fixed-size sketch.
 

@@ -8,14 +8,18 @@ from pyspark.sql import types as T
 
 from siftmill.functions.base import all_of, verbatim
 from siftmill.functions.numbers import total
-from siftmill.workspace import materialize, materialize_measured
+from siftmill.session import int_setting
+from siftmill.workspace import materialize_measured
 
 BROADCAST_BYTES_SETTING = "spark.siftmill.broadcastBytes"
 DEFAULT_BROADCAST_BYTES = 32 * 1024 * 1024
 
-# A key outside the most frequent HOT_KEYS holds less than 1/HOT_KEYS of the rows.
-HOT_KEYS_SETTING = "spark.siftmill.hotKeys"
-DEFAULT_HOT_KEYS = 10_000
+# A key is hot from this many rows on.
+HOT_ROWS_SETTING = "spark.siftmill.hotRows"
+DEFAULT_HOT_ROWS = 100_000
+
+# Any key beyond this many hotter ones holds less than 1/10,000 of the rows, and is shuffled.
+MAX_HOT_KEYS = 10_000
 
 
 def materialize_sized(df: DataFrame, columns: Sequence[str] = ()) -> tuple[DataFrame, bool]:
@@ -25,8 +29,8 @@ def materialize_sized(df: DataFrame, columns: Sequence[str] = ()) -> tuple[DataF
     """
     fields = [df.schema[name] for name in columns or df.columns]
     stored, measured = materialize_measured(df, size=total(sum(map(_bytes_of, fields))))
-    limit = df.sparkSession.conf.get(BROADCAST_BYTES_SETTING, str(DEFAULT_BROADCAST_BYTES))
-    return stored, measured["size"] <= int(limit)
+    limit = int_setting(df.sparkSession, BROADCAST_BYTES_SETTING, DEFAULT_BROADCAST_BYTES)
+    return stored, measured["size"] <= limit
 
 
 def _bytes_of(field: T.StructField) -> Column:
@@ -46,7 +50,7 @@ def lookup(
     """Join ``rows`` to a ``table`` with at most one row per key (left, inner, semi or anti).
 
     A table measured as small is broadcast, so ``rows`` are not shuffled at all. Otherwise only
-    the entries of the most frequent keys are broadcast, and the other rows take a shuffle join.
+    the entries of hot keys are broadcast, and the other rows take a balanced shuffle join.
     With ``null_safe``, null keys match each other.
     """
     if how not in ("left", "inner", "semi", "anti"):
@@ -55,19 +59,20 @@ def lookup(
     if is_small:
         return join_on(rows, F.broadcast(table), on, how, null_safe)
 
-    hot_keys = F.broadcast(_most_frequent_keys(rows, on))
-    hot_entries = F.broadcast(join_on(table, hot_keys, on, "semi", null_safe=True))
-    hot_rows = join_on(rows, hot_keys, on, "semi", null_safe=True)
-    other_rows = join_on(rows, hot_keys, on, "anti", null_safe=True)
-    return join_on(hot_rows, hot_entries, on, how, null_safe).unionByName(
-        join_on(other_rows, table, on, how, null_safe)
-    )
+    hot_hashes = _hot_key_hashes(rows, on)
+    if not hot_hashes:
+        return join_on(rows, table, on, how, null_safe)
+    typed_as_in_rows = [F.col(key).try_cast(rows.schema[key].dataType) for key in on]
+    is_hot = F.xxhash64(*typed_as_in_rows).isin(hot_hashes)
+    hot = join_on(rows.where(is_hot), F.broadcast(table.where(is_hot)), on, how, null_safe)
+    return hot.unionByName(join_on(rows.where(~is_hot), table, on, how, null_safe))
 
 
-def _most_frequent_keys(rows: DataFrame, on: Sequence[str]) -> DataFrame:
-    count = int(rows.sparkSession.conf.get(HOT_KEYS_SETTING, str(DEFAULT_HOT_KEYS)))
-    frequencies = rows.groupBy(*on).agg(F.count("*").alias("_rows"))
-    return materialize(frequencies.orderBy(F.desc("_rows")).limit(count).select(*on))
+def _hot_key_hashes(rows: DataFrame, on: Sequence[str]) -> list[int]:
+    """Counting hashes keeps this pass narrow, and covers null keys as well."""
+    hot_rows = int_setting(rows.sparkSession, HOT_ROWS_SETTING, DEFAULT_HOT_ROWS)
+    frequent = rows.groupBy(F.xxhash64(*on).alias("hash")).count().where(F.col("count") >= hot_rows)
+    return [key.hash for key in frequent.orderBy(F.desc("count")).take(MAX_HOT_KEYS)]
 
 
 def join_on(

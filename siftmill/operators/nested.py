@@ -14,7 +14,6 @@ _STANDARD_JSON = {
     "allowNonNumericNumbers": "false",
     "columnNameOfCorruptRecord": "_unreadable",
 }
-_END_MARKER = "_end_of_document"
 
 
 def with_document(df: DataFrame, text: str, schema: str, name: str) -> DataFrame:
@@ -25,25 +24,22 @@ def with_document(df: DataFrame, text: str, schema: str, name: str) -> DataFrame
     forgiving: it ignores trailing text, returns partial results and turns anything into a string.
     """
     declared = T.StructType.fromDDL(schema)
-    # Inside an envelope, text after the document keeps the parser from reaching the end marker.
-    envelope_type = (
-        T.StructType()
-        .add("documents", T.ArrayType(declared))
-        .add(_END_MARKER, T.BooleanType())
-        .add("_unreadable", T.StringType())
-    )
-    enveloped = F.concat(F.lit('{"documents":['), text, F.lit(f'],"{_END_MARKER}":true}}'))
-    envelope = F.col("_envelope")
+    # The text is parsed as the first of two list elements. Whatever trails the document breaks
+    # the list or pushes the end marker out of second place.
+    element = T.StructType([*declared, T.StructField("_is_end", T.BooleanType())])
+    envelope_type = T.StructType().add("_pair", T.ArrayType(element)).add("_unreadable", "string")
+    enveloped = F.concat(F.lit('{"_pair":['), text, F.lit(',{"_is_end":true}]}'))
+    pair = F.col("_envelope._pair")
     is_valid = (
-        envelope["_unreadable"].isNull()
-        & envelope[_END_MARKER]
-        & (F.size(envelope["documents"]) == 1)
+        F.col("_envelope._unreadable").isNull()
+        & (F.size(pair) == 2)
+        & F.get(pair, 1)["_is_end"]
         & ~_has_false_string(F.col(text), declared)
     )
     parsed = evaluate_once(F.from_json(enveloped, envelope_type, _STANDARD_JSON))
     return (
         df.withColumn("_envelope", parsed)
-        .withColumn(name, evaluate_once(F.when(is_valid, F.get(envelope["documents"], 0))))
+        .withColumn(name, evaluate_once(F.when(is_valid, F.get(pair, 0).dropFields("_is_end"))))
         .drop("_envelope")
     )
 
@@ -51,24 +47,26 @@ def with_document(df: DataFrame, text: str, schema: str, name: str) -> DataFrame
 def _has_false_string(text: Column, declared: T.StructType) -> Column:
     """Whether a field declared as a string holds a number, boolean, array or object.
 
-    That takes a second parse, which only the few texts that a pattern finds suspect pay for.
+    That takes a second parse. Texts are spared it if every such value follows a name that is
+    never declared as a string.
     """
-    names = "|".join(sorted({re.escape(name) for name in _string_names(declared)}))
-    other_value = rf'"(?:{names})"\s*+:\s*+[^"n]'
-    escaped_name = r'\\[u/][^"\\]*+"\s*+:'
+    fields = set(_named_fields(declared))
+    never_strings = {name for name, _ in fields} - {name for name, is_text in fields if is_text}
+    suspect = r':(?!\s*+["n])' + "".join(f'(?<!"{re.escape(n)}":)' for n in sorted(never_strings))
     typed = F.from_json(text, _with_variants(declared), _STANDARD_JSON)
     found = F.exists(F.array(typed), lambda document: _holds_other(document, declared))
-    return holds(F.when(text.rlike(f"{other_value}|{escaped_name}"), found))
+    return holds(F.when(text.rlike(suspect), found))
 
 
-def _string_names(kind: T.DataType, name: str = "") -> Iterator[str]:
+def _named_fields(kind: T.DataType, name: str = "") -> Iterator[tuple[str, bool]]:
+    """Each field name at any depth, and whether it holds a string or an array of them."""
+    if isinstance(kind, T.ArrayType):
+        yield from _named_fields(kind.elementType, name)
+    elif name:
+        yield name, isinstance(kind, T.StringType)
     if isinstance(kind, T.StructType):
         for field in kind:
-            yield from _string_names(field.dataType, field.name)
-    elif isinstance(kind, T.ArrayType):
-        yield from _string_names(kind.elementType, name)
-    elif isinstance(kind, T.StringType):
-        yield name
+            yield from _named_fields(field.dataType, field.name)
 
 
 def _with_variants(kind: T.DataType) -> T.DataType:

@@ -8,11 +8,12 @@ from pyspark.sql import types as T
 
 from siftmill.functions.base import ColumnLike
 from siftmill.operators.joins import lookup
+from siftmill.session import int_setting
 from siftmill.workspace import materialize, materialize_measured
 
 # One task orders at most 2**BLOCK_BITS distinct values of a group.
 BLOCK_BITS_SETTING = "spark.siftmill.blockBits"
-DEFAULT_BLOCK_BITS = 22
+DEFAULT_BLOCK_BITS = 17
 
 
 def with_row_numbers(df: DataFrame, order_by: Sequence[ColumnLike], name: str) -> DataFrame:
@@ -47,7 +48,7 @@ def value_ladder(df: DataFrame, value: str, by: Sequence[str] = ()) -> DataFrame
     Counting first shrinks a hot group to its distinct values. If those are still too many for
     one task, they are cut into blocks by their leading bits, and the blocks are ordered likewise.
     """
-    bits = int(df.sparkSession.conf.get(BLOCK_BITS_SETTING, str(DEFAULT_BLOCK_BITS)))
+    bits = _block_bits(df)
     counts = df.dropna(subset=[value]).groupBy(*by, value).agg(F.count("*").alias("rows"))
     key = _sort_key(df.schema[value])
     counts, found = materialize_measured(counts, size=F.count("*"), low=F.min(key), high=F.max(key))
@@ -55,6 +56,10 @@ def value_ladder(df: DataFrame, value: str, by: Sequence[str] = ()) -> DataFrame
     return _place_in_groups(counts, by, value, key, span_bits, bits)
 
 
+def _block_bits(df: DataFrame) -> int:
+    return int_setting(df.sparkSession, BLOCK_BITS_SETTING, DEFAULT_BLOCK_BITS)
+
+
 def _sort_key(field: T.StructField) -> Column:
     """A 64-bit integer that never decreases as the value grows."""
     value = F.col(field.name)

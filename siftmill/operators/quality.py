@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from siftmill.errors import MissingColumnsError, RuleViolationError
 from siftmill.functions.base import all_of, holds, names_where
 from siftmill.operators.joins import lookup
+from siftmill.workspace import materialize
 
 EXAMPLES_IN_ERRORS = 20
 
@@ -56,7 +57,7 @@ def batch_violations(df: DataFrame, batch: str, rules: Sequence[Rule]) -> DataFr
             for number, rule in enumerate(rules)
         ]
     )
-    offences = (
+    offences = materialize(
         df.where(fails(rules))
         .select(batch, F.inline(F.array(first_broken)))
         .groupBy(batch, "_rule_no", "failed_check", "bad_value")
@@ -66,10 +67,9 @@ def batch_violations(df: DataFrame, batch: str, rules: Sequence[Rule]) -> DataFr
     return lookup(offences, earliest, [batch, "_rule_no"], "semi", null_safe=True).drop("_rule_no")
 
 
-def drop_failing_batches(df: DataFrame, batch: str, rules: Sequence[Rule]) -> DataFrame:
-    """The rows of those batches in which no row breaks a rule."""
-    failing = df.where(fails(rules)).select(batch).distinct()
-    return lookup(df, failing, [batch], "anti", null_safe=True)
+def drop_batches(df: DataFrame, batch: str, offences: DataFrame) -> DataFrame:
+    """The rows of those batches that have no row in ``offences``."""
+    return lookup(df, offences.select(batch).distinct(), [batch], "anti", null_safe=True)
 
 
 def require_columns(

@@ -90,7 +90,7 @@ def expand_range(df: DataFrame, first: Column, last: Column, name: str) -> DataF
     Long ranges are cut into strides that different tasks expand.
     """
     first, last = first.cast("bigint"), last.cast("bigint")
-    starts = F.explode(F.sequence(first, last, F.lit(_RANGE_STRIDE)))
+    starts = F.explode(F.sequence(first, F.greatest(first, last), F.lit(_RANGE_STRIDE)))
     strides = df.where(first <= last).withColumn("_start", starts)
     numbers = F.sequence("_start", F.least(last, F.col("_start") + (_RANGE_STRIDE - 1)))
     tasks = df.sparkSession.sparkContext.defaultParallelism

@@ -43,7 +43,7 @@ def clean_events(log: DataFrame) -> DataFrame:
     return filled.withColumns({"hour": F.hour("logged_at"), "page_category": page_category()})
 
 
-def run_sketched_fill(log: DataFrame, output: str, accuracy: int = 10_000) -> JobResult:
+def run_sketched_fill(log: DataFrame, output: str, accuracy: int = 1000) -> JobResult:
     """Write all readable events with missing durations filled by an approximate median.
 
     ``fills`` says for each action how many durations were known, missing and filled, and how.
@@ -55,8 +55,8 @@ def run_sketched_fill(log: DataFrame, output: str, accuracy: int = 10_000) -> Jo
     filled_count = F.when(F.col("fill_value").isNull(), 0).otherwise(F.col("missing_count"))
     outputs = {
         "events": write_table(filled, f"{output}/events"),
-        "fills": fills.select(
-            "action", "known_count", "missing_count", filled_count.alias("filled_count"), "fill_value"
+        "fills": fills.withColumn("filled_count", filled_count).select(
+            "action", "known_count", "missing_count", "filled_count", "fill_value"
         ),
     }
     return finish("approximate median fill", outputs)

@@ -20,6 +20,9 @@ from siftmill.workspace import materialize_measured
 # A group's own median and its parent's estimate weigh the same at this many events.
 PRIOR_EVENTS = 2.0
 
+# Bins about 1% wide; no histogram of 64-bit durations can have more than 4,400 of them.
+BINS_PER_UNIT = 100
+
 # Values of ``grouping_id`` in a rollup by action and page category.
 _CELL, _ACTION, _OVERALL = 0, 1, 3
 
@@ -32,16 +35,18 @@ class DurationModel:
     overall: float
 
     @staticmethod
-    def fit(events: DataFrame, accuracy: int = 10_000) -> "DurationModel":
-        """Learn from the events with a known duration, in one pass with fixed-size sketches."""
+    def fit(events: DataFrame) -> "DurationModel":
+        """Learn from the events with a known duration, in one pass that builds histograms."""
+        log_duration = F.rint(F.log1p("duration_sec") * BINS_PER_UNIT) / BINS_PER_UNIT
         medians = (
             events.dropna(subset=["duration_sec"])
-            .withColumn("page_category", page_category())
+            .groupBy("action", page_category().alias("page_category"), log_duration.alias("bin"))
+            .count()
             .rollup("action", "page_category")
             .agg(
                 F.grouping_id().alias("level"),
-                F.count("*").alias("events"),
-                F.log1p(F.percentile_approx("duration_sec", 0.5, accuracy)).alias("median"),
+                F.sum("count").alias("events"),
+                F.percentile("bin", 0.5, F.col("count")).alias("median"),
             )
         )
         overall = F.max(F.when(F.col("level") == _OVERALL, F.col("median")))

@@ -1,6 +1,6 @@
 """The application log results restated in DuckDB SQL."""
 
-from siftmill.plans.check_sql import WHITE_SPACE, half_even, real_time
+from siftmill.plans.check_sql import WHITE_SPACE, filled, half_even, real_time
 
 _WORD = r"([\pL\pN_]+)"
 _LINE = (
@@ -20,6 +20,14 @@ FROM (
     FROM matched)
 WHERE logged_at IS NOT NULL"""
 
+SKIPPED_LINES = rf"""
+SELECT line_no, line, CASE
+    WHEN NOT {filled("line")} THEN 'blank'
+    WHEN NOT regexp_matches(line, '^\d\d\d\d-\d\d-\d\d \d\d:\d\d:\d\d') THEN 'no_time'
+    WHEN {real_time("line[:19]")} IS NULL THEN 'impossible_time'
+    ELSE 'malformed_fields' END AS reason
+FROM app_log_lines ANTI JOIN ({PARSED_LINES}) USING (line_no)"""
+
 ERRORS = "count(*) FILTER (status >= 400)"
 ERROR_PERCENT = half_even(f"100 * {ERRORS}", "count(*)", 1)
 _MEAN_TIME = half_even("sum(response_time)", "count(*)", 1)

@@ -4,8 +4,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from siftmill.functions.base import evaluate_once
-from siftmill.functions.text import NOT_WHITE_SPACE
-from siftmill.functions.times import DATE_PATTERN, TIME_PATTERN
+from siftmill.functions.text import NOT_WHITE_SPACE, is_filled
+from siftmill.functions.times import DATE_PATTERN, TIME_PATTERN, parse_time
 from siftmill.plans.results import JobResult, finish
 from siftmill.sources.outputs import publish_counted, write_table
 
@@ -16,6 +16,7 @@ LINE_PATTERN = (
     rf"\A{DATE_PATTERN} {TIME_PATTERN} \[{_WORD}\] server={_WORD} endpoint={NOT_WHITE_SPACE}+"
     rf" method={_WORD} status={_INTEGER} response_time={_INTEGER}ms"
 )
+_STAMP_SHAPE = r"\A[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}"
 
 
 def with_fields(lines: DataFrame) -> DataFrame:
@@ -29,8 +30,9 @@ def with_fields(lines: DataFrame) -> DataFrame:
         return F.substr(F.get(words, place), F.instr(F.get(words, place), "=") + 1)
 
     split = F.when(F.col("line").rlike(LINE_PATTERN), F.split("line", " ", 9))
+    stamp = F.concat(F.get(words, 0), F.lit(" "), F.get(words, 1))
     fields = {
-        "logged_at": F.concat(F.get(words, 0), F.lit(" "), F.get(words, 1)).try_cast("timestamp_ntz"),
+        "logged_at": stamp.try_cast("timestamp_ntz"),
         "level": F.btrim(F.get(words, 2), F.lit("[]")),
         "server": after_equals(3),
         "endpoint": after_equals(4),
@@ -51,9 +53,20 @@ def parse_requests(lines: DataFrame) -> DataFrame:
     return with_fields(lines).where(is_parsed()).drop("line")
 
 
+def skipped_lines(lines: DataFrame) -> DataFrame:
+    """The lines that do not parse, with a ``reason`` that tells stray text from lost requests."""
+    line = F.col("line")
+    reason = (
+        F.when(~is_filled(line), "blank")
+        .when(~line.rlike(_STAMP_SHAPE), "no_time")
+        .when(parse_time(F.regexp_extract(line, _STAMP_SHAPE, 0)).isNull(), "impossible_time")
+        .otherwise("malformed_fields")
+    )
+    return with_fields(lines).where(~is_parsed()).select(*lines.columns, reason.alias("reason"))
+
+
 def run(lines: DataFrame, output: str) -> JobResult:
     """Write numbered lines to the tables ``parsed`` and ``skipped``, and count both."""
-    skipped = with_fields(lines).where(~is_parsed()).select(*lines.columns)
-    results = {"parsed": parse_requests(lines), "skipped": skipped}
+    results = {"parsed": parse_requests(lines), "skipped": skipped_lines(lines)}
     outputs, sizes = publish_counted(results, output, write_table)
     return finish("log parsing", outputs, **sizes)

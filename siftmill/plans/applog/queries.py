@@ -3,11 +3,16 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from siftmill.plans.applog import anomalies, parsing, reports
+from siftmill.sources.files import spread
 from siftmill.sources.landing import as_lines, land
 from siftmill.sources.tables import APP_LOG_LINES
 from siftmill.workspace import scratch_path
 
 
+def _lines(spark: SparkSession, warehouse: str) -> DataFrame:
+    return spread(APP_LOG_LINES.load(spark, warehouse))
+
+
 def app_log_job(spark: SparkSession, warehouse: str) -> DataFrame:
     """Replay the lines as text files through the log job; returns the written server metrics."""
     source = land(APP_LOG_LINES.load(spark, warehouse), as_lines)
@@ -16,21 +21,24 @@ def app_log_job(spark: SparkSession, warehouse: str) -> DataFrame:
 
 def app_log_parsed(spark: SparkSession, warehouse: str) -> DataFrame:
     """The stored table of parsed lines; the others are set aside."""
-    return parsing.run(APP_LOG_LINES.load(spark, warehouse), scratch_path(spark, "parsed"))["parsed"]
+    return parsing.run(_lines(spark, warehouse), scratch_path(spark, "parsed"))["parsed"]
+
+
+def app_log_skipped_lines(spark: SparkSession, warehouse: str) -> DataFrame:
+    """The lines that the reports leave out, each with the reason."""
+    return parsing.skipped_lines(_lines(spark, warehouse))
 
 
 def endpoint_report(spark: SparkSession, warehouse: str) -> DataFrame:
     """The endpoints ranked by their number of errors."""
-    lines = APP_LOG_LINES.load(spark, warehouse)
-    return reports.endpoint_ranking(reports.log_totals(lines, "endpoint"))
+    return reports.endpoint_ranking(reports.log_totals(_lines(spark, warehouse), "endpoint"))
 
 
 def anomaly_minutes(spark: SparkSession, warehouse: str) -> DataFrame:
     """The minutes of the day in which more than half of the requests failed."""
-    lines = APP_LOG_LINES.load(spark, warehouse)
-    return reports.failing_minutes(reports.log_totals(lines, "minute"))
+    return reports.failing_minutes(reports.log_totals(_lines(spark, warehouse), "minute"))
 
 
 def learned_log_anomalies(spark: SparkSession, warehouse: str) -> DataFrame:
     """The minutes in which a server or endpoint departed from its learned behaviour."""
-    return anomalies.unusual_minutes(parsing.parse_requests(APP_LOG_LINES.load(spark, warehouse)))
+    return anomalies.unusual_minutes(parsing.parse_requests(_lines(spark, warehouse)))

@@ -64,14 +64,16 @@ def endpoint_ranking(totals: DataFrame) -> DataFrame:
 
 def failing_minutes(totals: DataFrame, alert_percent: float = ALERT_PERCENT) -> DataFrame:
     """The minutes of the day, over all days, whose rounded error rate is above the limit."""
-    minutes = _by(totals, "minute").select("minute", "request_count", "error_count", error_percent())
+    minutes = _by(totals, "minute").select(
+        "minute", "request_count", "error_count", error_percent()
+    )
     return minutes.where(F.col("error_rate") > alert_percent)
 
 
 def run(
     spark: SparkSession, source: str, output: str, alert_percent: float = ALERT_PERCENT
 ) -> JobResult:
-    """Parse text logs, and write ``server_metrics``, ``endpoint_report`` and ``anomaly_minutes``."""
+    """From text logs, write ``server_metrics``, ``endpoint_report`` and ``anomaly_minutes``."""
     keys = "server", "endpoint", "minute"
     totals, counted = materialize_measured(
         log_totals(read_lines(spark, source), *keys),

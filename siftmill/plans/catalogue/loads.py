@@ -36,7 +36,7 @@ def current_products(store: Store) -> DataFrame:
 
 
 def load_changes(history: DataFrame, state: str, backlog: Backlog = Backlog()) -> JobResult:
-    """Keep a stored product table current, writing only each date's inserts, updates and deletes."""
+    """Keep a stored product table current, writing only the products that changed."""
     store = Store(history.sparkSession, state)
     applied = 0
     for dates in backlog.steps(_newer_than_loaded(history, store), DAY, store):
@@ -70,7 +70,9 @@ def extract_updates(history: DataFrame, state: str, backlog: Backlog = Backlog()
             commit.add(EXTRACTS, _after_marks(rows, marks))
             commit.note["mark"] = mark and mark.isoformat()
     extracts = store.read(EXTRACTS)
-    return finish("update extraction", {"extracts": extracts.select(DAY, *extracts.drop(DAY).columns)})
+    return finish(
+        "update extraction", {"extracts": extracts.select(DAY, *extracts.drop(DAY).columns)}
+    )
 
 
 def _stored_mark(store: Store) -> datetime.date | None:

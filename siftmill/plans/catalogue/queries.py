@@ -9,6 +9,7 @@ from siftmill.operators.custom import row_logic
 from siftmill.operators.joins import side_by_side
 from siftmill.plans.catalogue import history, loads, replica, snapshots
 from siftmill.plans.catalogue.snapshots import DAY, PRODUCTS
+from siftmill.plans.dates import Backlog
 from siftmill.sources.adhoc import run_sql
 from siftmill.sources.delimited import read_csv
 from siftmill.sources.landing import land_all
@@ -17,6 +18,9 @@ from siftmill.workspace import scratch_path
 
 HIGH_PRICE = 10_000
 
+# Each snapshot is the whole master, so a commit takes only a few of them.
+_CATCH_UP = Backlog(dates_per_commit=3)
+
 EXPENSIVE_PRODUCTS = f"""
 SELECT snapshot_date, category, count(*) AS product_count, avg(price) AS avg_price
 FROM exported_snapshots WHERE price > {HIGH_PRICE} GROUP BY snapshot_date, category"""
@@ -113,13 +117,13 @@ def cdc_timestamp_blind_spots(spark: SparkSession, warehouse: str) -> DataFrame:
 def cdc_incremental_load(spark: SparkSession, warehouse: str) -> DataFrame:
     """The stored product table after applying the changes of every snapshot."""
     series = PRODUCT_SNAPSHOTS.load(spark, warehouse)
-    return loads.load_changes(series, scratch_path(spark, "products"))["products"]
+    return loads.load_changes(series, scratch_path(spark, "products"), _CATCH_UP)["products"]
 
 
 def cdc_since_timestamp(spark: SparkSession, warehouse: str) -> DataFrame:
     """What one extraction per snapshot takes, going by a high-water mark."""
     series = PRODUCT_SNAPSHOTS.load(spark, warehouse)
-    return loads.extract_updates(series, scratch_path(spark, "extracts"))["extracts"]
+    return loads.extract_updates(series, scratch_path(spark, "extracts"), _CATCH_UP)["extracts"]
 
 
 def cdc_changelog_replay(spark: SparkSession, warehouse: str) -> DataFrame:

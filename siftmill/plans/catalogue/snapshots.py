@@ -50,7 +50,9 @@ def _with_category(diff: DataFrame) -> DataFrame:
 
 def changes_by_category(diff: DataFrame) -> DataFrame:
     """Products per category and change type. The category is the new one, or else the old."""
-    return crosstabs.pivot_counts(_with_category(diff), "category", "change_type", _headings("count"))
+    return crosstabs.pivot_counts(
+        _with_category(diff), "category", "change_type", _headings("count")
+    )
 
 
 def mean_prices(diff: DataFrame) -> DataFrame:
@@ -95,7 +97,9 @@ def run(
     that is listed twice.
     """
     sources = old_source, new_source
-    pair = [read_csv(spark, path, PRODUCT_SNAPSHOTS, dialect, needs_header=True) for path in sources]
+    pair = [
+        read_csv(spark, path, PRODUCT_SNAPSHOTS, dialect, needs_header=True) for path in sources
+    ]
     if check_keys:
         pair = [require_unique(snapshot, PRODUCTS.keys) for snapshot in pair]
     diff = materialize(PRODUCTS.diff(*pair))

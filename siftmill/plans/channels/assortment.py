@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from siftmill.operators.joins import lookup
 from siftmill.plans.orders.cleaning import COMPLETED
 from siftmill.plans.orders.rollup import revenue
+from siftmill.workspace import materialize
 
 
 def price_gaps(orders: DataFrame, history: DataFrame) -> DataFrame:
@@ -17,8 +18,9 @@ def price_gaps(orders: DataFrame, history: DataFrame) -> DataFrame:
         "unit_price",
     )
     prices = history.select("product_id", "snapshot_date", F.col("price").alias("list_price"))
-    priced = lookup(dated, prices, ["product_id", "snapshot_date"], "inner")
-    return priced.withColumn("price_gap", (F.col("unit_price") - F.col("list_price")).cast("double"))
+    priced = lookup(materialize(dated), prices, ["product_id", "snapshot_date"], "inner")
+    gap = F.col("unit_price") - F.col("list_price")
+    return priced.withColumn("price_gap", gap.cast("double"))
 
 
 def sell_through(orders: DataFrame, catalogue: DataFrame) -> DataFrame:

@@ -24,7 +24,7 @@ LINE_COLUMNS = (
 
 
 def customer_sets(feed: DataFrame, store_sales: DataFrame) -> DataFrame:
-    """Every customer id under ``either``, and under ``online_only``, ``stores_only`` or ``both``."""
+    """Each customer under ``either``, and under ``online_only``, ``stores_only`` or ``both``."""
     online, stores = (
         rows.select("customer_id").where(is_filled("customer_id")) for rows in (feed, store_sales)
     )

@@ -5,6 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from siftmill.plans.catalogue.snapshots import latest_pair
 from siftmill.plans.channels import assortment, combined
 from siftmill.plans.orders.cleaning import clean_orders
+from siftmill.sources.files import spread
 from siftmill.sources.tables import ORDER_DOCUMENTS, ORDER_FEED, PRODUCT_SNAPSHOTS, SALES_RAW
 
 
@@ -34,5 +35,5 @@ def customer_channel_sets(spark: SparkSession, warehouse: str) -> DataFrame:
 
 def all_channel_order_lines(spark: SparkSession, warehouse: str) -> DataFrame:
     """The order lines of all three sales channels in one staging table."""
-    tables = ORDER_FEED, SALES_RAW, ORDER_DOCUMENTS
-    return combined.order_lines(*[table.load(spark, warehouse) for table in tables])
+    feed, store_sales = ORDER_FEED.load(spark, warehouse), SALES_RAW.load(spark, warehouse)
+    return combined.order_lines(feed, store_sales, spread(ORDER_DOCUMENTS.load(spark, warehouse)))

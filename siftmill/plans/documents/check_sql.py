@@ -44,3 +44,14 @@ SELECT product_id, product_name, CAST(sum(quantity) AS BIGINT) AS total_quantity
     rank() OVER (ORDER BY sum(quantity) DESC NULLS LAST) AS quantity_rank
 FROM web_items JOIN web_orders USING (order_id)
 WHERE status = 'completed' GROUP BY product_id, product_name"""
+
+LOAD_ISSUES = f"""WITH {DOCUMENT_STEPS}
+SELECT 'unreadable_document' AS issue_type, doc_no, NULL AS order_id, 1 AS occurrences
+FROM order_documents WHERE NOT json_valid(body)
+UNION ALL
+SELECT 'missing_order_id', doc_no, NULL, count(*)
+FROM (SELECT doc_no, unnest(listed) AS entry FROM readable)
+WHERE entry.order_id IS NULL GROUP BY doc_no
+UNION ALL
+SELECT 'repeated_order_id', max(doc_no), order_id, count(*)
+FROM occurrences GROUP BY order_id HAVING count(*) > 1"""

@@ -34,7 +34,9 @@ def customer_spend(customers: DataFrame, orders: DataFrame, items: DataFrame) ->
         .groupBy("customer_id")
         .agg(F.sum("total_amount").alias("total_amount"))
     )
-    return spend.join(customers, "customer_id", "left").select("customer_id", "name", "total_amount")
+    return spend.join(customers, "customer_id", "left").select(
+        "customer_id", "name", "total_amount"
+    )
 
 
 def best_sellers(orders: DataFrame, items: DataFrame) -> DataFrame:

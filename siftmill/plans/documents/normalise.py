@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from siftmill.operators.dedup import keep_last
 from siftmill.operators.nested import with_document
 from siftmill.operators.ordering import with_row_numbers
+from siftmill.operators.reshape import stack
 
 DOCUMENT_SCHEMA = """orders ARRAY<STRUCT<
     order_id: STRING,
@@ -40,6 +41,23 @@ def occurrences(parsed: DataFrame) -> DataFrame:
     return listed.select(*SEQUENCE, "order.*").dropna(subset=["order_id"])
 
 
+def load_issues(parsed: DataFrame) -> DataFrame:
+    """What the load skips or counts twice: unreadable documents, orders without an id, repeats.
+
+    A repeated order is listed once, under the last document that has it.
+    """
+    listed = parsed.select("doc_no", F.explode("orders.order_id").alias("order_id"))
+    count = F.count("*").alias("occurrences")
+    repeats = listed.dropna().groupBy("order_id").agg(F.max("doc_no").alias("doc_no"), count)
+    found = {
+        "unreadable_document": unreadable(parsed).withColumn("occurrences", F.lit(1)),
+        "missing_order_id": listed.where(F.col("order_id").isNull()).groupBy("doc_no").agg(count),
+        "repeated_order_id": repeats.where(F.col("occurrences") > 1),
+    }
+    issues = stack(rows.withColumn("issue_type", F.lit(kind)) for kind, rows in found.items())
+    return issues.select("issue_type", "doc_no", "order_id", "occurrences")
+
+
 def customer_versions(orders: DataFrame) -> DataFrame:
     """The customer details that each occurrence gives."""
     details = F.col("customer.id").alias("customer_id"), "customer.name", "customer.email"

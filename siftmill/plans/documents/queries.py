@@ -3,14 +3,19 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from siftmill.plans.documents import loading, normalise
+from siftmill.sources.files import spread
 from siftmill.sources.landing import as_bundles, land
 from siftmill.sources.tables import ORDER_DOCUMENTS
 from siftmill.sources.text import read_document_bundles
 from siftmill.workspace import materialize, scratch_path
 
 
+def _parsed(spark: SparkSession, warehouse: str) -> DataFrame:
+    return normalise.parse(spread(ORDER_DOCUMENTS.load(spark, warehouse)))
+
+
 def _occurrences(spark: SparkSession, warehouse: str) -> DataFrame:
-    return normalise.occurrences(normalise.parse(ORDER_DOCUMENTS.load(spark, warehouse)))
+    return normalise.occurrences(_parsed(spark, warehouse))
 
 
 def order_documents_job(spark: SparkSession, warehouse: str) -> DataFrame:
@@ -32,14 +37,15 @@ def normalized_orders(spark: SparkSession, warehouse: str) -> DataFrame:
 
 def normalized_order_items(spark: SparkSession, warehouse: str) -> DataFrame:
     """The item table, numbered without gaps in load order."""
-    return normalise.item_table(_parsed_once(spark, warehouse))
+    return normalise.item_table(materialize(_occurrences(spark, warehouse)))
 
 
 def product_ranking(spark: SparkSession, warehouse: str) -> DataFrame:
     """Products ranked by the quantity sold in completed web orders."""
-    occurring = _parsed_once(spark, warehouse)
+    occurring = materialize(_occurrences(spark, warehouse))
     return loading.best_sellers(normalise.order_table(occurring), normalise.item_rows(occurring))
 
 
-def _parsed_once(spark: SparkSession, warehouse: str) -> DataFrame:
-    return materialize(_occurrences(spark, warehouse))
+def order_document_issues(spark: SparkSession, warehouse: str) -> DataFrame:
+    """Unreadable documents, orders without an id, and repeated orders whose items count twice."""
+    return normalise.load_issues(materialize(_parsed(spark, warehouse)))

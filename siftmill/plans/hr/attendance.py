@@ -46,7 +46,9 @@ def _tenths_of_hours(wrap_overnight: bool) -> Column:
     return F.rint(minutes / 6).cast("bigint")
 
 
-def workload(employees: DataFrame, attendance: DataFrame, wrap_overnight: bool = False) -> DataFrame:
+def workload(
+    employees: DataFrame, attendance: DataFrame, wrap_overnight: bool = False
+) -> DataFrame:
     """Every employee with their ``tenths`` of hours and ``overtime_count``, 0 without records.
 
     A shift that ends before it starts counts negative, unless ``wrap_overnight`` lets it end the

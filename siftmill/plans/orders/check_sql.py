@@ -56,6 +56,16 @@ SELECT feed_date, count(*) AS rows_in, count(*) FILTER (failed_rules <> '') AS i
     count(*) FILTER (kept) AS kept_rows
 FROM marked GROUP BY feed_date"""
 
+_COMPARED = (
+    "customer_id order_date product_id category quantity unit_price region payment_method status"
+).split()
+_VARYING = ", ".join(f"if(count(DISTINCT [{name}]) > 1, '{name}', NULL)" for name in _COMPARED)
+
+RESEND_CONFLICTS = f"""WITH {ORDER_STEPS}
+SELECT order_id, count(*) AS copies, min(line_no) AS kept_line_no, max(line_no) AS last_line_no,
+    concat_ws(',', {_VARYING}) AS differing_columns
+FROM valid GROUP BY order_id HAVING differing_columns <> ''"""
+
 QUARANTINED_ROWS = f"""WITH {ORDER_STEPS}
 SELECT line_no, feed_date, order_id, quantity, unit_price, order_date, customer_id, product_id,
     failed_rules

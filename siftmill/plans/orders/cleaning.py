@@ -55,7 +55,9 @@ def tally_orders(feed: DataFrame, columns: Sequence[str], per: Sequence[str] = (
     """``columns`` of the clean orders, in a form that still accounts for every row of the feed.
 
     ``copies`` is the number of valid rows behind each order. The invalid rows come as one more
-    row, with ``is_valid`` false. With ``per``, ids are only compared within those groups.
+    row, with ``is_valid`` false and meaningless ``columns``. With ``per``, ids are only compared
+    within those groups.
+
     The counts travel as data rather than in accumulators, so retried tasks cannot inflate them.
     """
     marked = feed.withColumn("is_valid", ~fails(order_rules())).withColumns(

@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from siftmill.functions.base import names_where
 from siftmill.operators.monitors import InvalidRateLimits, grade_invalid_rate, volume_changes
 from siftmill.operators.quality import fails, passes
 from siftmill.plans.orders.cleaning import order_rules, valid_rows
@@ -44,3 +45,28 @@ def volume_alerts(feed: DataFrame, drop_percent: float = 30) -> DataFrame:
     valid_id = F.when(passes(order_rules()), F.col("order_id"))
     daily = feed.groupBy("feed_date").agg(F.count_distinct(valid_id).alias("order_count"))
     return volume_changes(daily, "feed_date", "order_count", drop_percent)
+
+
+def resend_conflicts(feed: DataFrame) -> DataFrame:
+    """The orders whose valid copies disagree, and in which columns.
+
+    Keeping the first copy is harmless only where resends are identical. Copies are never
+    compared in pairs: a column varies if its extremes differ or only some copies fill it.
+    """
+    copies = F.count("*")
+    compared = [name for name in feed.columns if name not in ("line_no", "feed_date", "order_id")]
+    varies = {
+        name: (F.min(name) != F.max(name)) | F.count(name).between(1, copies - 1)
+        for name in compared
+    }
+    orders = (
+        valid_rows(feed)
+        .groupBy("order_id")
+        .agg(
+            copies.alias("copies"),
+            F.min("line_no").alias("kept_line_no"),
+            F.max("line_no").alias("last_line_no"),
+            names_where(varies).alias("differing_columns"),
+        )
+    )
+    return orders.where(F.col("differing_columns") != "")

@@ -21,6 +21,8 @@ from siftmill.sources.store import Commit, Store, StoredTable
 from siftmill.sources.tables import ORDER_FEED
 from siftmill.workspace import run_together
 
+PIECE_ROWS = 500_000_000
+
 SEEN_IDS = StoredTable("seen_ids", "order_id STRING")
 TOTALS = StoredTable(
     "totals", f"region STRING, category STRING, hour INT, {rollup.MEASURES_DDL}", rollup.add_up
@@ -47,7 +49,7 @@ def run(
     spark: SparkSession,
     source: str,
     output: str,
-    piece_rows: int = 500_000_000,
+    piece_rows: int = PIECE_ROWS,
     max_pieces: int | None = None,
     dialect: Dialect = Dialect(),
 ) -> JobResult:

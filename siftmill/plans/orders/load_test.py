@@ -40,7 +40,7 @@ FAULTS = {
 ALL_FAULTS = "all_faults"
 
 _SHUFFLE_STEPS = 24
-_ROWS_PER_TASK = 1_000_000
+ROWS_PER_TASK = 1_000_000
 
 
 @dataclass(frozen=True)
@@ -85,7 +85,8 @@ def _shuffled(number: Column, size: int, seed: str) -> Column:
 
     def step(place: Column, pivot: Column) -> Column:
         partner = F.pmod(pivot - place, F.lit(size))
-        return F.when(F.xxhash64(pivot, place + partner) < 0, partner).otherwise(place)
+        both_swap = F.xxhash64(pivot, F.greatest(place, partner)) < 0
+        return F.when(both_swap, partner).otherwise(place)
 
     return F.aggregate(pivots, number, step)
 
@@ -94,7 +95,7 @@ def generate(spark: SparkSession, recipe: FeedRecipe) -> DataFrame:
     """The feed: all orders, some spoiled, followed by exact copies of distinct random rows."""
     size, seed = recipe.orders, recipe.seed
     rows = size + recipe.rows_at(recipe.duplicate_rate)
-    tasks = max(spark.sparkContext.defaultParallelism, rows // _ROWS_PER_TASK)
+    tasks = max(spark.sparkContext.defaultParallelism, rows // ROWS_PER_TASK)
     line = F.col("id")
     number = F.when(line < size, line).otherwise(_shuffled(line - size, size, f"copies {seed}"))
 
@@ -129,7 +130,9 @@ def _order_columns(recipe: FeedRecipe) -> list[Column]:
     clock = [two_digits(draw(unit, 0, top)) for unit, top in (("h", 23), ("m", 59), ("s", 59))]
     cents = draw("unit_price", 100, 9_999_999).cast("decimal(9,0)")
     columns = {
-        "order_id": _uuid(F.md5(F.concat(F.lit(f"{recipe.seed} "), F.col("number").cast("string")))),
+        "order_id": _uuid(
+            F.md5(F.concat(F.lit(f"{recipe.seed} "), F.col("number").cast("string")))
+        ),
         "customer_id": label("customer_id", "C"),
         "order_date": F.concat(F.lit(f"{recipe.day.isoformat()}T"), F.concat_ws(":", *clock)),
         "product_id": label("product_id", "P"),

@@ -17,7 +17,7 @@ from siftmill.plans.orders import (
 from siftmill.plans.orders.cleaning import ORDER_DETAILS, clean_orders, run_quarantine
 from siftmill.sources.landing import land, land_in_pieces
 from siftmill.sources.tables import ORDER_FEED
-from siftmill.workspace import scratch_path
+from siftmill.workspace import materialize, scratch_path
 
 
 def orders_cleaned(spark: SparkSession, warehouse: str) -> DataFrame:
@@ -33,7 +33,7 @@ def order_rollup_job(spark: SparkSession, warehouse: str) -> DataFrame:
 
 
 def order_rollup_incremental_job(spark: SparkSession, warehouse: str) -> DataFrame:
-    """Deliver the feed in three pieces, restarting the job for each; returns the category report."""
+    """Roll up the feed in three pieces with restarts in between; returns the category report."""
     output = scratch_path(spark, "rollup")
     for inbox in land_in_pieces(ORDER_FEED.load(spark, warehouse), "line_no"):
         result = incremental.run(spark, inbox, output)
@@ -52,7 +52,7 @@ def order_region_summary(spark: SparkSession, warehouse: str) -> DataFrame:
 
 def order_hourly_summary(spark: SparkSession, warehouse: str) -> DataFrame:
     """Completed orders and revenue per hour of day, with the peak hours flagged."""
-    return rollup.hourly_report(rollup.feed_totals(ORDER_FEED.load(spark, warehouse)))
+    return rollup.hourly_report(materialize(rollup.feed_totals(ORDER_FEED.load(spark, warehouse))))
 
 
 def order_run_counts(spark: SparkSession, warehouse: str) -> DataFrame:
@@ -60,6 +60,11 @@ def order_run_counts(spark: SparkSession, warehouse: str) -> DataFrame:
     return health.run_counts(ORDER_FEED.load(spark, warehouse))
 
 
+def order_resend_conflicts(spark: SparkSession, warehouse: str) -> DataFrame:
+    """The orders that were resent with other values, which de-duplication discards."""
+    return health.resend_conflicts(ORDER_FEED.load(spark, warehouse))
+
+
 def orders_quarantine(spark: SparkSession, warehouse: str) -> DataFrame:
     """The invalid rows as they were set aside, with every rule that each one breaks."""
     result = run_quarantine(ORDER_FEED.load(spark, warehouse), scratch_path(spark, "quarantine"))
@@ -103,7 +108,8 @@ def customer_first_last(spark: SparkSession, warehouse: str) -> DataFrame:
 def repeat_customer_orders(spark: SparkSession, warehouse: str) -> DataFrame:
     """All orders of the customers who ordered at least twice."""
     shown = "order_id", "customer_id", "order_date", "quantity", "unit_price", "status"
-    return analysis.of_repeat_customers(orders_cleaned(spark, warehouse).select(*shown))
+    orders = materialize(orders_cleaned(spark, warehouse).select(*shown))
+    return analysis.of_repeat_customers(orders)
 
 
 def region_category_pivot(spark: SparkSession, warehouse: str) -> DataFrame:

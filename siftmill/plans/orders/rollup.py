@@ -6,11 +6,12 @@ and totals of separate pieces or days can be merged by adding them up.
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from siftmill.functions.base import ColumnLike
 from siftmill.functions.numbers import ratio, rounded_ratio, total
+from siftmill.operators.groups import best_label, with_peak_flag
 from siftmill.plans.orders.cleaning import CANCELLED, COMPLETED, tally_orders
 from siftmill.plans.results import JobResult, finish
 from siftmill.sources.delimited import Dialect, read_csv
@@ -94,15 +95,15 @@ def region_report(totals: DataFrame) -> DataFrame:
 
     A tie for the best category goes to the first in code point order.
     """
-    cells = add_up(totals.dropna(subset=["region"]), ["region", "category"])
-    can_be_top = F.col("category").isNotNull() & (F.col("total_orders") > 0)
-    best = F.min(F.when(can_be_top, F.struct(-F.col("total_revenue"), "category")))
+    with_orders = totals.where(F.col("region").isNotNull() & (F.col("total_all") > 0))
+    cells = add_up(with_orders, ["region", "category"])
+    revenue_if_sold = F.when(F.col("total_orders") > 0, F.col("total_revenue"))
     return (
         cells.groupBy("region")
         .agg(
             F.sum("total_orders").alias("total_orders"),
             F.sum("total_revenue").cast("double").alias("total_revenue"),
-            best["category"].alias("top_category"),
+            best_label("category", revenue_if_sold).alias("top_category"),
             F.sum("total_all").alias("total_all"),
             F.sum("cancelled").alias("cancelled"),
         )
@@ -112,18 +113,10 @@ def region_report(totals: DataFrame) -> DataFrame:
 
 def hourly_report(totals: DataFrame) -> DataFrame:
     """Completed orders and revenue per hour of day; all hours tied for most orders are peaks."""
-    all_24_hours = Window.partitionBy()
-    is_peak = F.col("total_orders") == F.max("total_orders").over(all_24_hours)
-    return (
-        sales_by(totals, ["hour"])
-        .select(
-            "hour",
-            "total_orders",
-            F.col("total_revenue").cast("double"),
-            is_peak.cast("int").alias("peak_flag"),
-        )
-        .orderBy("hour")
+    hours = sales_by(totals, ["hour"]).select(
+        "hour", "total_orders", F.col("total_revenue").cast("double")
     )
+    return with_peak_flag(hours, "total_orders", "peak_flag").orderBy("hour")
 
 
 def reports(totals: DataFrame) -> dict[str, DataFrame]:

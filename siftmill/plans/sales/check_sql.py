@@ -5,6 +5,8 @@ from siftmill.plans.check_sql import filled, plain_number, real_time
 _TYPED = f"""{plain_number("quantity")} AS quantity, {plain_number("unit_price")} AS unit_price,
     {real_time("order_date")} AS order_date"""
 
+FIRST_LINES = "FROM sales_raw ORDER BY line_no LIMIT 5"
+
 CLEAN_LINES = f"""
 SELECT line_no, order_id, product_name, quantity, unit_price, order_date, customer_id,
     quantity * unit_price AS sales_amount

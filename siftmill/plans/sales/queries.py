@@ -8,6 +8,11 @@ from siftmill.sources.tables import SALES_RAW
 from siftmill.workspace import scratch_path
 
 
+def sales_first_lines(spark: SparkSession, warehouse: str) -> DataFrame:
+    """The five lines that arrived first, as they came."""
+    return cleaning.first_lines(SALES_RAW.load(spark, warehouse))
+
+
 def sales_cleaned(spark: SparkSession, warehouse: str) -> DataFrame:
     """The usable sales lines, typed and with their amount."""
     return cleaning.clean_lines(SALES_RAW.load(spark, warehouse))

@@ -36,13 +36,15 @@ def violations(uploads: DataFrame) -> DataFrame:
     return quality.batch_violations(uploads, "batch_id", contract_rules())
 
 
-def accepted_lines(uploads: DataFrame) -> DataFrame:
+def accepted_lines(uploads: DataFrame, offences: DataFrame | None = None) -> DataFrame:
     """The typed, usable first line of each order in the accepted batches.
 
     Repeats go before lines are checked, so an order whose first line is faulty is lost rather
-    than replaced by a later copy.
+    than replaced by a later copy. Passing known ``violations`` as ``offences`` saves a scan.
     """
-    accepted = quality.drop_failing_batches(uploads, "batch_id", contract_rules())
+    if offences is None:
+        offences = uploads.where(quality.fails(contract_rules()))
+    accepted = quality.drop_batches(uploads, "batch_id", offences)
     typed = keep_first(accepted, ["order_id"], ["line_no"]).select(
         "order_id",
         "line_no",
@@ -86,9 +88,10 @@ def run(
     uploads = read_csv(spark, source, UPLOADS, dialect)
     if stop_on_violation:
         quality.require_rules(uploads, contract_rules())
+    offences = violations(uploads)
     results = {
-        "sales_summary": category_sales(accepted_lines(uploads)),
-        "rejected_batches": violations(uploads),
+        "sales_summary": category_sales(accepted_lines(uploads, offences)),
+        "rejected_batches": offences,
     }
     outputs, sizes = publish_counted(results, output)
     if sizes["rejected_batches_rows"]:

@@ -23,7 +23,9 @@ _DAYS_IN_FOUR_YEARS = 1461
 
 def enrich(employees: DataFrame, departments: DataFrame) -> DataFrame:
     """Add the department's name, and fill missing salaries with the department's mean."""
-    per_department = mean_fills(employees, "salary", DEPARTMENT).join(departments, DEPARTMENT, "left")
+    per_department = mean_fills(employees, "salary", DEPARTMENT).join(
+        departments, DEPARTMENT, "left"
+    )
     return fill_from(employees, "salary", per_department, DEPARTMENT)
 
 
@@ -94,5 +96,7 @@ def run(
         F.count_if(~is_complete).alias("failed_sites"),
     ).first()
     if counts.failed_sites:
-        log.warning("%d sites ran out of attempts; see %s/failed_sites", counts.failed_sites, output)
+        log.warning(
+            "%d sites ran out of attempts; see %s/failed_sites", counts.failed_sites, output
+        )
     return finish("staff service", outputs, **counts.asDict())

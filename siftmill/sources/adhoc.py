@@ -5,25 +5,26 @@ from contextlib import ExitStack
 
 from pyspark.sql import DataFrame, SparkSession
 
-from siftmill.sources.delimited import Dialect, read_csv
+from siftmill.errors import DataError
+from siftmill.sources.delimited import Dialect, read_csv, with_line_numbers
 from siftmill.sources.tables import Table
 
 
-def open_source(spark: SparkSession, address: str, ddl: str | None = None) -> DataFrame:
-    """Open ``csv:<path>``, ``parquet:<path>`` or ``table:<catalog name>``.
+def open_source(spark: SparkSession, address: str, table: Table | None = None) -> DataFrame:
+    """Open ``csv:<path>``, ``parquet:<path>`` or ``table:<catalog name>``, as ``table`` if given.
 
-    CSV is bound to ``ddl`` by its header. Without one, an extra pass infers the types.
+    Without a declared table, an extra pass infers the types of CSV columns.
     """
     kind, _, location = address.partition(":")
-    if kind == "csv" and ddl:
-        return read_csv(spark, location, Table(location, ddl))
+    if kind == "csv" and table:
+        rows = read_csv(spark, location, table)
+        return with_line_numbers(rows, table.arrival) if table.arrival else rows
     if kind == "csv":
         return spark.read.options(**Dialect().options).csv(location, inferSchema=True)
-    if kind == "parquet":
-        return spark.read.parquet(location)
-    if kind == "table":
-        return spark.table(location)
-    raise ValueError(f"a source starts with csv:, parquet: or table:, unlike {address!r}")
+    if kind not in ("parquet", "table"):
+        raise DataError(f"an input starts with csv:, parquet: or table:, unlike {address!r}")
+    stored = spark.read.parquet(location) if kind == "parquet" else spark.table(location)
+    return table.conform(stored) if table else stored
 
 
 def run_sql(spark: SparkSession, text: str, sources: Mapping[str, DataFrame | str]) -> DataFrame:

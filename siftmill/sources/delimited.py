@@ -4,7 +4,7 @@ from collections.abc import Collection, Sequence
 from dataclasses import dataclass
 
 from pyspark.errors import AnalysisException
-from pyspark.sql import Column, DataFrame, DataFrameReader, DataFrameWriter, SparkSession
+from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -21,7 +21,6 @@ ROWS_PER_FILE = 1_000_000
 # Spark reads an unquoted empty field as its null marker. With a marker that is not text (two
 # Unicode non-characters), a quoted empty field stays an empty string.
 _NULL_MARKER = "\uffff\ufffe"
-_BYTE_ORDER_MARK = "\ufeff"
 
 
 @dataclass(frozen=True)
@@ -84,29 +83,29 @@ def read_csv(
     If the table's arrival column is absent, it holds the row's sortable position in the files.
     An input without any text is an empty table, or a ``DataError`` with ``needs_header``.
     """
-    reader = spark.read.options(**dialect.options)
-    headings = _headings(reader, path)
+    headings = _headings(spark, path, dialect)
     if needs_header and not headings:
         raise DataError(f"no CSV header at {path}")
     headings = headings or table.schema.names
-    names = [heading.removeprefix(_BYTE_ORDER_MARK) for heading in headings]
-    heading_of = {table.aliases.get(name, name): heading for name, heading in zip(names, headings)}
+    heading_of = {table.aliases.get(heading, heading): heading for heading in headings}
     require_columns(heading_of, table.required, table.name)
 
     def bind(field: T.StructField) -> Column:
         if field.name in heading_of:
             text = dialect.nullify(verbatim(heading_of[field.name]))
             return convert(text, field, field.name in mandatory)
-        absent = file_position() if field.name == table.arrival else F.lit(None).cast(field.dataType)
-        return absent.alias(field.name)
+        if field.name == table.arrival:
+            return file_position().alias(field.name)
+        return F.lit(None).cast(field.dataType).alias(field.name)
 
-    return reader.schema(text_schema(headings)).csv(path).select(*map(bind, table.schema))
+    texts = spark.read.options(**dialect.options).csv(path, text_schema(headings))
+    return texts.select(*map(bind, table.schema))
 
 
-def _headings(reader: DataFrameReader, path: str | list[str]) -> list[str]:
+def _headings(spark: SparkSession, path: str | list[str], dialect: Dialect) -> list[str]:
     """The header of one of the files, then any partition columns; empty if there is no text."""
     try:
-        found = reader.csv(path).columns
+        found = spark.read.options(**dialect.options).csv(path, multiLine=False).columns
     except AnalysisException as error:
         if error.getCondition() == "UNABLE_TO_INFER_SCHEMA":
             return []

@@ -5,9 +5,10 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from siftmill.functions.base import names_where
+from siftmill.functions.base import any_of, names_where
 from siftmill.operators.joins import join_on, lookup
 from siftmill.sources.delimited import EMPTY_IS_NULL, convert, text_schema
+from siftmill.sources.files import file_path
 from siftmill.sources.tables import Table
 from siftmill.workspace import materialize_measured
 
@@ -35,7 +36,7 @@ def ingest(
     in which any file lacks a required column is rejected whole. The executors read the headers,
     and one scan then loads all layouts by looking up each file's column positions.
     """
-    headers = _headers(spark, path).withColumn("delivery", delivery)
+    headers = _headers(spark, path, table).withColumn("delivery", delivery)
     headers, measured = materialize_measured(headers, width=F.max(F.size("header")))
     lacks = {name: F.bool_or(~F.array_contains("header", name)) for name in required}
     deliveries = headers.groupBy("delivery").agg(
@@ -51,33 +52,39 @@ def ingest(
     records = (
         spark.read.options(**{**EMPTY_IS_NULL.options, "enforceSchema": True})
         .csv(path, by_position, recursiveFileLookup=True)
-        .select(F.col("_metadata.file_path").alias("file"), F.array("*").alias("fields"))
+        .select(file_path().alias("file"), F.array("*").alias("fields"))
     )
 
-    def text_of(number: int) -> Column:
-        return EMPTY_IS_NULL.nullify(F.get("fields", F.get("places", number) - 1))
-
-    rows = lookup(records, accepted_files, ["file"], "inner").select(
-        "delivery", *[convert(text_of(number), field) for number, field in enumerate(table.schema)]
+    texts = [
+        F.get("fields", F.get("places", number) - 1).alias(name)
+        for number, name in enumerate(table.schema.names)
+    ]
+    typed = [convert(EMPTY_IS_NULL.nullify(F.col(field.name)), field) for field in table.schema]
+    rows = (
+        lookup(records, accepted_files, ["file"], "inner")
+        .select("delivery", F.inline(F.array(F.struct(*texts))))
+        .select("delivery", *typed)
     )
     return Ingested(rows, deliveries)
 
 
-def _headers(spark: SparkSession, path: str) -> DataFrame:
+def _headers(spark: SparkSession, path: str, table: Table) -> DataFrame:
+    """Each file's headings; none if its first line names no column of the table."""
+    # Lines that cannot be a header collapse into one row per file instead of being sorted.
+    names_a_column = any_of(F.col("value").contains(name) for name in table.schema.names)
     first_lines = (
         spark.read.text(path, recursiveFileLookup=True)
         .where(F.col("_metadata.file_block_start") == 0)
         .select(
-            F.col("_metadata.file_path").alias("file"),
+            file_path().alias("file"),
+            F.when(names_a_column, F.col("value")).otherwise("").alias("line"),
             F.monotonically_increasing_id().alias("row"),
-            "value",
         )
+        .groupBy("file", "line")
+        .agg(F.min("row").alias("row"))
         .groupBy("file")
-        .agg(F.min_by("value", "row").alias("line"))
-    )
-    line = F.concat(F.lit(","), "line")
-    headings = F.regexp_extract_all(line, F.lit(_HEADING_PATTERN))
-    return first_lines.select(
-        "file",
-        F.transform(headings, lambda heading: F.btrim(heading, F.lit('"'))).alias("header"),
+        .agg(F.min_by("line", "row").alias("line"))
     )
+    headings = F.regexp_extract_all(F.concat(F.lit(","), "line"), F.lit(_HEADING_PATTERN))
+    unquoted = F.transform(headings, lambda heading: F.btrim(heading, F.lit('"')))
+    return first_lines.select("file", unquoted.alias("header"))

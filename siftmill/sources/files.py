@@ -4,10 +4,19 @@ import re
 import uuid
 from urllib.parse import unquote
 
-from pyspark.sql import Column, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 
+def spread(scan: DataFrame) -> DataFrame:
+    """Rebalance a table that is stored in fewer files than there are cores.
+
+    Use it before work that costs much more per row than a shuffle, such as parsing.
+    """
+    cores = scan.sparkSession.sparkContext.defaultParallelism
+    return scan.hint("rebalance") if len(scan.inputFiles()) < cores else scan
+
+
 def file_position() -> Column:
     """On a file scan: a value that sorts rows by file name and then by place in the file.
 
@@ -23,8 +32,9 @@ def file_path() -> Column:
 
 
 def list_files(spark: SparkSession, path: str) -> list[str]:
-    """The URIs of the files that reading ``path`` would scan."""
-    return [uri.replace(":///", ":/", 1) for uri in spark.read.text(path).inputFiles()]
+    """The URIs of the data files at or below ``path``."""
+    listed = spark.read.text(path, recursiveFileLookup=True).inputFiles()
+    return [uri.replace(":///", ":/", 1) for uri in listed]
 
 
 def literal_path(uri: str) -> str:
@@ -43,6 +53,14 @@ def exists(spark: SparkSession, path: str) -> bool:
     return system.exists(location)
 
 
+def move(spark: SparkSession, source: str, target: str) -> None:
+    """Rename a file or folder; ``FileExistsError`` if ``target`` is taken."""
+    system, location = _locate(spark, target)
+    system.mkdirs(location.getParent())
+    if system.exists(location) or not system.rename(_locate(spark, source)[1], location):
+        raise FileExistsError(target)
+
+
 def read_note(spark: SparkSession, path: str) -> str:
     """The text of a small UTF-8 file."""
     system, location = _locate(spark, path)
@@ -55,12 +73,11 @@ def read_note(spark: SparkSession, path: str) -> str:
 
 def create_note(spark: SparkSession, path: str, text: str) -> None:
     """Create a small file that appears whole or not at all; ``FileExistsError`` if it is there."""
-    system, location = _locate(spark, path)
-    draft = location.suffix(f".{uuid.uuid4().hex}.draft")
-    stream = system.create(draft, False)
+    draft = f"{path}.{uuid.uuid4().hex}.draft"
+    system, location = _locate(spark, draft)
+    stream = system.create(location, False)
     try:
         stream.write(bytearray(text.encode()))
     finally:
         stream.close()
-    if system.exists(location) or not system.rename(draft, location):
-        raise FileExistsError(path)
+    move(spark, draft, path)

@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from siftmill.functions.base import ColumnLike, all_of, as_column
+from siftmill.sources import files
 from siftmill.sources.delimited import csv_writer
 from siftmill.sources.text import LINE_END
 from siftmill.workspace import run_together, scratch_path
@@ -18,24 +19,24 @@ Deliver = Callable[[DataFrame, str], None]
 
 
 def as_csv(df: DataFrame, inbox: str) -> None:
-    """Add the rows to ``inbox`` as headered CSV files."""
-    csv_writer(df).mode("append").save(inbox)
+    """Write the rows to ``inbox`` as headered CSV files."""
+    csv_writer(df).save(inbox)
 
 
 def as_lines(df: DataFrame, inbox: str) -> None:
-    """Add the ``line`` column to ``inbox`` as text files."""
-    df.select("line").write.mode("append").text(inbox, lineSep=LINE_END)
+    """Write the ``line`` column to ``inbox`` as text files."""
+    df.select("line").write.text(inbox, lineSep=LINE_END)
 
 
 def as_bundles(df: DataFrame, inbox: str) -> None:
-    """Add documents to ``inbox`` as JSON Lines bundles."""
-    df.write.mode("append").json(inbox)
+    """Write documents to ``inbox`` as JSON Lines bundles."""
+    df.write.json(inbox)
 
 
 def land(df: DataFrame, deliver: Deliver = as_csv) -> str:
     """Deliver all of ``df`` to a new inbox in the shared folder, and return its path."""
     inbox = scratch_path(df.sparkSession, "inbox")
-    deliver(df, inbox)
+    deliver(files.spread(df), inbox)
     return inbox
 
 
@@ -49,14 +50,22 @@ def land_in_pieces(
 ) -> Iterator[str]:
     """Deliver ``df`` in about equal, consecutive ranges of ``sequence``, which is never null.
 
-    Yields the inbox after each piece, so that the caller can process what has arrived.
+    All pieces are written first, and each then appears in the inbox at once, as a folder. The
+    inbox is yielded after each piece, so that the caller can process what has arrived.
     """
-    inbox = scratch_path(df.sparkSession, "inbox")
+    spark = df.sparkSession
     shares = [number / pieces for number in range(1, pieces)]
     cuts = df.agg(F.percentile_approx(sequence, shares, 1000)).first()[0] if shares else None
     bounds = [None, *(cuts or []), None]
-    for after, through in zip(bounds, bounds[1:]):
+    folders = [scratch_path(spark, "piece") for _ in bounds[1:]]
+
+    def write(folder: str, after: int | None, through: int | None) -> None:
         conditions = [] if after is None else [as_column(sequence) > after]
         conditions += [] if through is None else [as_column(sequence) <= through]
-        deliver(df.where(all_of(conditions)), inbox)
+        deliver(files.spread(df.where(all_of(conditions))), folder)
+
+    run_together(spark, [partial(write, *piece) for piece in zip(folders, bounds, bounds[1:])])
+    inbox = scratch_path(spark, "inbox")
+    for number, folder in enumerate(folders):
+        files.move(spark, folder, f"{inbox}/piece-{number:04d}")
         yield inbox

@@ -21,8 +21,11 @@ from siftmill.operators.dedup import number_first
 from siftmill.operators.joins import lookup
 from siftmill.operators.nested import with_document
 from siftmill.operators.reshape import expand_range, stack
+from siftmill.sources.tables import Table
 from siftmill.workspace import materialize_measured
 
+SITE_DIRECTORY = Table("site_directory", "site_id BIGINT, base_url STRING")
+
 
 @dataclass(frozen=True)
 class Endpoint:
@@ -88,7 +91,7 @@ class RecordedService:
         return (
             _with_answer(attempts, endpoint)
             .where(F.col("answer").isNotNull())
-            .groupBy("site_id", page.cast("bigint").alias("page"))
+            .groupBy(*request)
             .agg(
                 (F.min("attempt") - 1).alias("failed_attempts"),
                 F.min_by("answer", "attempt").alias("answer"),
@@ -139,7 +142,9 @@ class HttpService:
                 time.sleep(retry.pause_seconds)
             wave = _with_answer(self._send(pending, endpoint), endpoint)
             wave, measured = materialize_measured(wave, failures=F.count_if(failed))
-            answers.append(wave.where(~failed).withColumn("failed_attempts", F.lit(failed_attempts)))
+            answers.append(
+                wave.where(~failed).withColumn("failed_attempts", F.lit(failed_attempts))
+            )
             if not measured["failures"]:
                 break
             pending = wave.where(failed)

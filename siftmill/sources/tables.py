@@ -32,15 +32,15 @@ class Table:
     def required(self) -> list[str]:
         return [name for name in self.schema.names if name not in (self.arrival, *self.optional)]
 
-    def load(self, spark: SparkSession, warehouse: str) -> DataFrame:
-        """Read ``<warehouse>/<name>.parquet``, which is one file or a folder of them.
-
-        Raises ``MissingColumnsError`` rather than reading an absent column as null.
-        """
-        stored = spark.read.parquet(f"{warehouse}/{self.name}.parquet")
+    def conform(self, stored: DataFrame) -> DataFrame:
+        """A stored table in the declared order and types; ``MissingColumnsError`` if any lacks."""
         require_columns(stored.columns, self.schema.names, self.name)
         return stored.to(self.schema)
 
+    def load(self, spark: SparkSession, warehouse: str) -> DataFrame:
+        """Read ``<warehouse>/<name>.parquet``, which is one file or a folder of them."""
+        return self.conform(spark.read.parquet(f"{warehouse}/{self.name}.parquet"))
+
 
 ORDER_FEED = Table(
     "order_feed",

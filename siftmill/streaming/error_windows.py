@@ -9,11 +9,16 @@ from siftmill.functions.times import start_of
 from siftmill.functions.web import is_error
 from siftmill.plans.applog.parsing import with_fields
 from siftmill.plans.applog.reports import ALERT_PERCENT, error_percent
+from siftmill.session import temporary_setting
 from siftmill.sources.outputs import publish
 from siftmill.sources.store import Commit, Store, StoredTable
 from siftmill.sources.text import stream_lines
 from siftmill.streaming.runner import Pace, start_stream
 
+# Lines are counted where they are read, so only a few rows per minute reach the state. Each
+# state partition writes a file in every batch, which makes thousands of them pure overhead.
+STATE_PARTITIONS = 4
+
 
 def _latest_counts(rows: DataFrame) -> DataFrame:
     """A minute's counts only ever grow, so the greatest are the latest."""
@@ -63,6 +68,9 @@ def start(
         current = windows(store, alert_percent)
         unparsed = store.read(MINUTES).where(F.col("window_start").isNull())
         skipped = unparsed.agg(total("request_count").alias("skipped_lines"))
-        publish({"windows": current, "alerts": current.where("is_alert"), "skipped": skipped}, output)
+        publish(
+            {"windows": current, "alerts": current.where("is_alert"), "skipped": skipped}, output
+        )
 
-    return start_stream(counts, output, apply, pace, refresh, output_mode="update")
+    with temporary_setting(spark, "spark.sql.shuffle.partitions", str(STATE_PARTITIONS)):
+        return start_stream(counts, output, apply, pace, refresh, output_mode="update")

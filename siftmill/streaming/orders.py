@@ -39,7 +39,9 @@ def _feed(spark: SparkSession, source: str, pace: Pace) -> DataFrame:
     return stream_csv(spark, source, ORDER_FEED, **pace.source_options)
 
 
-def start_dedup(spark: SparkSession, source: str, output: str, pace: Pace = Pace()) -> StreamingQuery:
+def start_dedup(
+    spark: SparkSession, source: str, output: str, pace: Pace = Pace()
+) -> StreamingQuery:
     """Append each valid order of the arriving CSV files to a stored table, once."""
 
     def apply(batch: DataFrame, commit: Commit) -> None:
@@ -87,6 +89,8 @@ def start_hourly_sales(
 
 def hourly_sales(store: Store) -> DataFrame:
     """The current completed sales per clock hour and category."""
-    sold = store.read(HOUR_TOTALS).where(F.col("category").isNotNull() & (F.col("total_orders") > 0))
+    sold = store.read(HOUR_TOTALS).where(
+        F.col("category").isNotNull() & (F.col("total_orders") > 0)
+    )
     revenue = F.col("total_revenue").cast("double")
     return sold.select("hour_start", "category", "total_orders", "total_quantity", revenue)

@@ -21,8 +21,9 @@ class Pace:
     files_per_batch: int | None = None
 
     @property
-    def source_options(self) -> dict[str, int]:
-        return {"maxFilesPerTrigger": self.files_per_batch} if self.files_per_batch else {}
+    def source_options(self) -> dict[str, int | bool]:
+        limit = {"maxFilesPerTrigger": self.files_per_batch} if self.files_per_batch else {}
+        return {"recursiveFileLookup": True, **limit}
 
     @property
     def trigger(self) -> dict[str, str | bool]:

@@ -32,6 +32,7 @@ SQL_OF = {
     orders.order_region_summary: orders_sql.REGION_SUMMARY,
     orders.order_hourly_summary: orders_sql.HOURLY_SUMMARY,
     orders.order_run_counts: orders_sql.RUN_COUNTS,
+    orders.order_resend_conflicts: orders_sql.RESEND_CONFLICTS,
     orders.orders_quarantine: orders_sql.QUARANTINED_ROWS,
     orders.invalid_rate_gate: orders_sql.INVALID_RATES,
     orders.volume_drop_alert: orders_sql.VOLUME_ALERTS,
@@ -49,6 +50,7 @@ SQL_OF = {
     orders.late_order_restatement: orders_sql.RESTATED_DAYS,
     sales.sales_cleaning_job: sales_sql.PRODUCT_TOTALS,
     sales.validated_sales_job: sales_sql.CATEGORY_SALES,
+    sales.sales_first_lines: sales_sql.FIRST_LINES,
     sales.sales_cleaned: sales_sql.CLEAN_LINES,
     sales.validated_sales_cleaned: sales_sql.ACCEPTED_LINES,
     sales.sales_contract_violations: sales_sql.VIOLATIONS,
@@ -63,6 +65,7 @@ SQL_OF = {
     access.access_distinct_rows: access_sql.DISTINCT_ROWS,
     applog.app_log_job: applog_sql.SERVER_METRICS,
     applog.app_log_parsed: applog_sql.PARSED_LINES,
+    applog.app_log_skipped_lines: applog_sql.SKIPPED_LINES,
     applog.endpoint_report: applog_sql.ENDPOINT_RANKING,
     applog.anomaly_minutes: applog_sql.FAILING_MINUTES,
     hr.hr_attendance_job: hr_sql.DEPARTMENT_REPORT,
@@ -78,6 +81,7 @@ SQL_OF = {
     documents.normalized_orders: documents_sql.ORDER_TABLE,
     documents.normalized_order_items: documents_sql.ITEM_TABLE,
     documents.product_ranking: documents_sql.BEST_SELLERS,
+    documents.order_document_issues: documents_sql.LOAD_ISSUES,
     catalogue.snapshot_cdc_job: catalogue_sql.CHANGE_REPORT,
     catalogue.cdc_summary: catalogue_sql.CHANGE_COUNTS,
     catalogue.cdc_by_category: catalogue_sql.CHANGES_BY_CATEGORY,

@@ -1,11 +1,14 @@
 """Comparing Spark results with DuckDB and with each other."""
 
+import io
 import math
 from collections import Counter
+from contextlib import redirect_stdout
 from pathlib import Path
 
 import duckdb
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
 _SPARK_TYPE_OF = {
     "VARCHAR": "string",
@@ -55,3 +58,20 @@ def _is_same(got: object, wanted: object) -> bool:
     if isinstance(got, float) and isinstance(wanted, float):
         return math.isclose(got, wanted, rel_tol=1e-11, abs_tol=1e-11)
     return got == wanted
+
+
+def values(df: DataFrame, column: Column | str) -> list:
+    """One expression's values, in the order of the rows."""
+    return [row[0] for row in df.select(column).collect()]
+
+
+def plan_of(df: DataFrame) -> str:
+    """The physical plan as ``explain`` prints it."""
+    with redirect_stdout(io.StringIO()) as printed:
+        df.explain("formatted")
+    return printed.getvalue()
+
+
+def largest_partition(df: DataFrame) -> int:
+    """The most rows that one task holds."""
+    return max(Counter(values(df, F.spark_partition_id())).values())
