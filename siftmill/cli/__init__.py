@@ -5,6 +5,7 @@ import json
 import logging
 from collections.abc import Sequence
 
+import siftmill
 from siftmill.cli import batch, dated, live
 from siftmill.errors import DataError
 from siftmill.plans.results import log
@@ -13,7 +14,7 @@ from siftmill.session import build_session
 
 def build_parser() -> argparse.ArgumentParser:
     """A parser with one subcommand per job."""
-    parser = argparse.ArgumentParser(prog="siftmill", description=__doc__)
+    parser = argparse.ArgumentParser(prog="siftmill", description=siftmill.__doc__)
     parser.add_argument("--master", help="Spark master, unless spark-submit sets it")
     jobs = parser.add_subparsers(title="jobs", metavar="JOB", required=True)
     for command in (*batch.commands, *dated.commands, *live.commands):

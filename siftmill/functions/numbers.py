@@ -23,6 +23,17 @@ def parse_whole_part(text: ColumnLike) -> Column:
     return F.when(matches_whole(text, PLAIN_DECIMAL_PATTERN), whole)
 
 
+def plain_notation(number: ColumnLike) -> Column:
+    """A double as text that reads back exactly, without an exponent at everyday magnitudes."""
+    number = as_column(number)
+    size = F.abs(number)
+    spelled_out = F.coalesce(
+        F.when((size >= 1e7) & (size < 1e21), number.cast("decimal(38,12)").cast("string")),
+        F.when((size >= 1e-6) & (size < 1e-3), number.cast("decimal(38,24)").cast("string")),
+    )
+    return F.coalesce(F.regexp_replace(spelled_out, "(?<=[0-9])0+$", ""), number.cast("string"))
+
+
 def ratio(numerator: ColumnLike, denominator: ColumnLike, default: float | None = None) -> Column:
     """The unrounded quotient as a double; ``default`` where it is undefined."""
     quotient = F.try_divide(as_column(numerator).cast("double"), denominator)

@@ -91,7 +91,7 @@ def reduce_groups(
     value: str,
     reduction: Reduction,
     name: str,
-    stretch_rows: int = 500_000,
+    stretch_rows: int = 100_000,
 ) -> DataFrame:
     """One row per group with a known ``value``: their number, ``group_rows``, and the result.
 

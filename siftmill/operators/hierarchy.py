@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from siftmill.operators.joins import lookup
-from siftmill.workspace import materialize_measured
+from siftmill.workspace import materialize_as_table, observed
 
 
 def find_roots(links: DataFrame) -> DataFrame:
@@ -13,9 +13,9 @@ def find_roots(links: DataFrame) -> DataFrame:
     A parent is null, which makes the node a root, or another row's node. Both results are null
     for nodes on a loop or leading into one.
 
-    Each pass lets every open node jump to where its target points, doubling the distance
+    Each pass lets every node jump to where its target points, doubling the distance
     covered, so a chain of any length n takes about log2(n) passes. A pass that settles no node
-    proves that only loops are left. Passes are checkpointed to keep the lineage short.
+    proves that only loops are left. Each pass is written out to keep the lineage short.
     """
     is_root = F.col("parent").isNull()
     paths = links.select(
@@ -27,11 +27,12 @@ def find_roots(links: DataFrame) -> DataFrame:
     settled = F.col("settled")
     open_before = None
     while True:
-        paths, measured = materialize_measured(paths, open=F.count_if(~settled))
-        if measured["open"] in (0, open_before):
+        paths, progress = observed(paths, open=F.count_if(~settled))
+        paths = materialize_as_table(paths)
+        still_open = progress.get["open"]
+        if still_open in (0, open_before):
             break
-        open_before = measured["open"]
-        paths = paths.where(settled).unionByName(_jump(paths.where(~settled), paths))
+        paths, open_before = _jump(paths), still_open
     return paths.select(
         "node",
         F.when(settled, F.col("target")).alias("root"),
@@ -39,12 +40,13 @@ def find_roots(links: DataFrame) -> DataFrame:
     )
 
 
-def _jump(open_paths: DataFrame, paths: DataFrame) -> DataFrame:
+def _jump(paths: DataFrame) -> DataFrame:
+    """A root points at itself with depth 0, so settled nodes stay as they are."""
     onward = paths.select(
         F.col("node").alias("target"), F.struct("target", "depth", "settled").alias("onward")
     )
     # Targets converge on the few nodes near the top, which makes them hot keys.
-    return lookup(open_paths, onward, ["target"], "inner").select(
+    return lookup(paths, onward, ["target"], "inner").select(
         "node",
         "onward.target",
         (F.col("depth") + F.col("onward.depth")).alias("depth"),

@@ -87,13 +87,17 @@ def join_on(
     return left.join(right.withColumnsRenamed(aliases), condition, how).drop(*aliases.values())
 
 
-def orphans(children: DataFrame, parents: DataFrame, on: Sequence[str]) -> DataFrame:
-    """The ``children`` whose key is null or missing from ``parents``.
+def mark_orphans(
+    children: DataFrame, parents: DataFrame, on: Sequence[str], child_keys: DataFrame | None = None
+) -> DataFrame:
+    """Add ``is_orphan``: whether a child's key is null or missing from ``parents``.
 
-    Only distinct keys are shuffled; the missing ones, usually few, then pick out their rows.
+    Only distinct keys are shuffled; the missing ones, usually few, then mark their rows. If the
+    children's distinct keys are at hand, passing them as ``child_keys`` saves a scan.
     """
-    missing = children.select(*on).distinct().join(parents.select(*on), list(on), "anti")
-    return lookup(children, missing, on, "semi", null_safe=True)
+    keys = children.select(*on).distinct() if child_keys is None else child_keys.select(*on)
+    missing = keys.join(parents.select(*on), list(on), "anti").withColumn("is_orphan", F.lit(True))
+    return lookup(children, missing, on, null_safe=True).fillna({"is_orphan": False})
 
 
 def side_by_side(

@@ -1,6 +1,6 @@
 """Row rules, and the ways to act on them: drop, quarantine, reject a batch or stop."""
 
-from collections.abc import Iterable, Sequence
+from collections.abc import Iterable, Mapping, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
@@ -42,6 +42,15 @@ def quarantine(df: DataFrame, rules: Sequence[Rule]) -> DataFrame:
     return df.where(fails(rules)).withColumn("failed_rules", failed)
 
 
+def list_issues(df: DataFrame, record_id: str, details: Mapping[str, Column]) -> DataFrame:
+    """One row per record and issue type whose expression in ``details`` gives a message."""
+    messages = df.select(
+        F.col(record_id).alias("record_id"), *[text.alias(kind) for kind, text in details.items()]
+    )
+    issues = messages.unpivot("record_id", list(details), "issue_type", "detail")
+    return issues.dropna(subset=["detail"]).select("issue_type", "record_id", "detail")
+
+
 def batch_violations(df: DataFrame, batch: str, rules: Sequence[Rule]) -> DataFrame:
     """Why batches fail: each one's first broken rule, with every offending value and its count."""
     first_broken = F.coalesce(

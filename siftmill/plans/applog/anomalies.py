@@ -5,22 +5,36 @@ and fires whenever the only request of a quiet minute fails. Here every server a
 learns its usual error rate and its usual level and spread of log latency, and a minute is scored
 by how unlikely it is under them, in standard deviations.
 
+A quiet entity sees too few requests in one minute to prove anything. Its minute is still
+reported if it looks bad and the minutes around it, or all its peers at that minute, confirm it.
+
 The fit is repeated without the minutes that look suspect, so outages do not become part of
 "usual". Entities with little traffic borrow from the whole service.
 """
 
-from pyspark.sql import Column, DataFrame
+from collections.abc import Callable
+
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from siftmill.functions.base import names_where
 from siftmill.functions.numbers import stable_sum, total
 from siftmill.functions.times import start_of
 from siftmill.functions.web import is_error
+from siftmill.operators.groups import with_group_stats
 from siftmill.operators.joins import lookup
 from siftmill.workspace import materialize, materialize_measured
 
+# Scores from which a minute is reported, left out of the second fit, or open to confirmation.
 ALERT_SCORE = 4.0
 SUSPECT_SCORE = 3.0
+HINT_SCORE = 2.0
+
+# A minute with this many requests speaks for itself, and is never blamed for its surroundings.
+QUIET_REQUESTS = 10
+
+# No request counts as slower than this many standard deviations, so one straggler is no alert.
+MAX_SLOWNESS = 3.0
 
 # The whole service counts as this many requests in each entity's error rate and latency.
 ERROR_PRIOR_REQUESTS = 50.0
@@ -74,38 +88,62 @@ def learn_baselines(minutes: DataFrame, is_usual: Column) -> DataFrame:
     )
 
 
-def score_minutes(minutes: DataFrame, baselines: DataFrame) -> DataFrame:
-    """Add ``error_score`` and ``latency_score``; positive means worse than usual.
+def _scores(pooled: Callable[[Column], Column]) -> Column:
+    """A struct of the ``errors`` and ``latency`` scores of the minutes that ``pooled`` adds up.
 
-    The error score is the signed root of the binomial deviance, which unlike a plain z-score
-    stays honest for the handful of requests that most minutes have.
+    Positive means worse than usual. The error score is the signed root of the binomial deviance,
+    which unlike a plain z-score stays honest for a handful of requests.
     """
-    requests, errors = F.col("request_count"), F.col("error_count")
-    expected = requests * F.col("usual_error_rate")
+    count = F.col("request_count")
+    requests, errors = pooled(count), pooled(F.col("error_count"))
+    expected = pooled(count * F.col("usual_error_rate"))
 
     def surprise(observed: Column, usual: Column) -> Column:
         return F.when(observed > 0, observed * F.log(observed / usual)).otherwise(0.0)
 
     deviance = 2 * (surprise(errors, expected) + surprise(requests - errors, requests - expected))
-    shift = F.col("log_sum") / requests - F.col("usual_log_mean")
-    return lookup(minutes, baselines, _ENTITY, "inner").withColumns(
+    slowness = (F.col("log_sum") / count - F.col("usual_log_mean")) / F.sqrt("usual_log_variance")
+    excess = pooled(count * F.least(slowness, F.lit(MAX_SLOWNESS)))
+    return F.struct(
+        (F.signum(errors - expected) * F.sqrt(F.greatest(deviance, F.lit(0.0)))).alias("errors"),
+        (excess / F.sqrt(requests)).alias("latency"),
+    )
+
+
+def score_minutes(minutes: DataFrame, baselines: DataFrame) -> DataFrame:
+    """Add the scores of each minute on its ``own``, with those ``around`` it, and of its ``peers``.
+
+    An entity has at most one row per minute, so even the busiest makes no hot window.
+    """
+    expected = lookup(minutes, baselines, _ENTITY, "inner")
+    moment = ["scope", "minute_start"]
+    time = F.col("minute_start")
+    minute_no = F.unix_date(time.cast("date")).cast("bigint") * 1440
+    minute_no += F.hour(time) * 60 + F.minute(time)
+    five_minutes = Window.partitionBy(*_ENTITY).orderBy(minute_no).rangeBetween(-2, 2)
+    return with_group_stats(expected, moment, _scores(F.sum).alias("peers")).withColumns(
         {
-            "error_score": F.signum(errors - expected) * F.sqrt(F.greatest(deviance, F.lit(0.0))),
-            "latency_score": shift / F.sqrt(F.col("usual_log_variance") / requests),
+            "own": _scores(lambda value: value),
+            "around": _scores(lambda value: F.sum(value).over(five_minutes)),
         }
     )
 
 
+def _departs(kind: str, score: float) -> Column:
+    """Whether a minute's ``errors`` or ``latency`` reach ``score``, alone or with confirmation."""
+    own = F.col("own")[kind]
+    is_hint = (F.col("request_count") < QUIET_REQUESTS) & (own >= HINT_SCORE)
+    is_confirmed = F.greatest(F.col("around")[kind], F.col("peers")[kind]) >= score
+    return (own >= score) | (is_hint & is_confirmed)
+
+
 def unusual_minutes(requests: DataFrame, alert_score: float = ALERT_SCORE) -> DataFrame:
     """The minutes in which an entity failed more, or ran slower, than chance explains."""
     minutes = materialize(entity_minutes(requests))
     first_look = score_minutes(minutes, learn_baselines(minutes, F.lit(True)))
-    is_usual = F.greatest("error_score", "latency_score") < SUSPECT_SCORE
+    is_usual = ~(_departs("errors", SUSPECT_SCORE) | _departs("latency", SUSPECT_SCORE))
     scored = score_minutes(minutes, learn_baselines(first_look, is_usual))
-    alerts = {
-        "errors": F.col("error_score") >= alert_score,
-        "latency": F.col("latency_score") >= alert_score,
-    }
+    alerts = {kind: _departs(kind, alert_score) for kind in ("errors", "latency")}
     return scored.where(alerts["errors"] | alerts["latency"]).select(
         *_ENTITY,
         "minute_start",
@@ -114,8 +152,8 @@ def unusual_minutes(requests: DataFrame, alert_score: float = ALERT_SCORE) -> Da
         "error_count",
         (F.col("error_count") / F.col("request_count")).alias("error_rate"),
         "usual_error_rate",
-        "error_score",
+        F.col("own.errors").alias("error_score"),
         F.expm1(F.col("log_sum") / F.col("request_count")).alias("typical_response_time"),
         F.expm1("usual_log_mean").alias("usual_response_time"),
-        "latency_score",
+        F.col("own.latency").alias("latency_score"),
     )

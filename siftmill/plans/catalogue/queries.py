@@ -53,12 +53,12 @@ def cdc_summary(spark: SparkSession, warehouse: str) -> DataFrame:
 
 def cdc_by_category(spark: SparkSession, warehouse: str) -> DataFrame:
     """The latest changes as a table of categories by change types."""
-    return snapshots.changes_by_category(_latest_diff(spark, warehouse))
+    return snapshots.changes_by_category(snapshots.change_report(_latest_diff(spark, warehouse)))
 
 
 def cdc_column_frequency(spark: SparkSession, warehouse: str) -> DataFrame:
     """How many of the latest updates touched each column."""
-    return snapshots.column_frequency(_latest_diff(spark, warehouse))
+    return snapshots.column_frequency(snapshots.change_report(_latest_diff(spark, warehouse)))
 
 
 def cdc_mean_price_crosstab(spark: SparkSession, warehouse: str) -> DataFrame:

@@ -48,11 +48,14 @@ def _with_category(diff: DataFrame) -> DataFrame:
     return diff.withColumn("category", F.coalesce("category_new", "category_old"))
 
 
-def changes_by_category(diff: DataFrame) -> DataFrame:
-    """Products per category and change type. The category is the new one, or else the old."""
-    return crosstabs.pivot_counts(
-        _with_category(diff), "category", "change_type", _headings("count")
-    )
+def change_report(diff: DataFrame) -> DataFrame:
+    """Each product's change in words, and its category: the new one, or else the old."""
+    return PRODUCTS.report(_with_category(diff), "category")
+
+
+def changes_by_category(report: DataFrame) -> DataFrame:
+    """Products per category and change type."""
+    return crosstabs.pivot_counts(report, "category", "change_type", _headings("count"))
 
 
 def mean_prices(diff: DataFrame) -> DataFrame:
@@ -63,10 +66,10 @@ def mean_prices(diff: DataFrame) -> DataFrame:
     )
 
 
-def column_frequency(diff: DataFrame) -> DataFrame:
+def column_frequency(report: DataFrame) -> DataFrame:
     """How many updates touched each column, most frequent first."""
-    updates = diff.select(PRODUCTS.changed_columns().alias("names"))
-    counts = crosstabs.listed_name_counts(updates, "names", "column_name", "change_count")
+    updates = report.where(F.col("change_type") == UPDATE)
+    counts = crosstabs.listed_name_counts(updates, "changed_columns", "column_name", "change_count")
     among_the_six_columns = Window.orderBy(F.desc("change_count"))
     return counts.withColumn("frequency_rank", F.rank().over(among_the_six_columns))
 
@@ -102,11 +105,11 @@ def run(
     ]
     if check_keys:
         pair = [require_unique(snapshot, PRODUCTS.keys) for snapshot in pair]
-    diff = materialize(PRODUCTS.diff(*pair))
+    report = materialize(change_report(PRODUCTS.diff(*pair)))
     results = {
-        "cdc_report": PRODUCTS.report(diff),
-        "cdc_summary": changes.change_counts(diff),
-        "cdc_by_category": changes_by_category(diff),
-        "cdc_column_frequency": column_frequency(diff),
+        "cdc_report": report.drop("category"),
+        "cdc_summary": changes.change_counts(report),
+        "cdc_by_category": changes_by_category(report),
+        "cdc_column_frequency": column_frequency(report),
     }
     return finish("snapshot comparison", publish(results, output))

@@ -5,8 +5,8 @@ from pyspark.sql import functions as F
 
 from siftmill.functions.numbers import total
 from siftmill.functions.times import clock_minutes
-from siftmill.operators.joins import lookup, orphans
-from siftmill.operators.reshape import stack
+from siftmill.operators.joins import lookup, mark_orphans
+from siftmill.operators.quality import list_issues
 from siftmill.plans.results import JobResult, finish
 from siftmill.sources.delimited import Dialect, read_csv
 from siftmill.sources.outputs import publish_counted
@@ -16,26 +16,35 @@ from siftmill.workspace import materialize
 _MINUTES_PER_DAY = 24 * 60
 
 
-def data_issues(departments: DataFrame, employees: DataFrame, attendance: DataFrame) -> DataFrame:
-    """One row per record and broken rule: unknown department, unknown employee, no clock-in."""
-
-    def issues(rows: DataFrame, issue_type: str, message: str, subject: str) -> DataFrame:
-        return rows.select(
-            F.lit(issue_type).alias("issue_type"),
-            F.col("emp_id").alias("record_id"),
-            F.format_string(message, F.col(subject).cast("string")).alias("detail"),
-        )
-
-    unplaced = orphans(employees, departments, ["dept_id"])
-    strangers = orphans(attendance, employees, ["emp_id"])
-    unclocked = attendance.where(F.col("clock_in").isNull())
-    return stack(
-        [
-            issues(unplaced, "invalid_dept", "department %s is not in the master", "dept_id"),
-            issues(strangers, "invalid_emp", "unknown employee attended on %s", "work_date"),
-            issues(unclocked, "missing_clock_in", "no clock-in on %s", "work_date"),
-        ]
+def data_issues(
+    departments: DataFrame,
+    employees: DataFrame,
+    attendance: DataFrame,
+    totals: DataFrame | None = None,
+) -> DataFrame:
+    """One row per record and broken rule: unknown department, unknown employee, no clock-in.
+
+    Passing the attendance's ``time_totals`` saves a scan of it.
+    """
+
+    def message(is_issue: Column, template: str, subject: str) -> Column:
+        return F.when(is_issue, F.format_string(template, F.col(subject).cast("string")))
+
+    is_orphan = F.col("is_orphan")
+    of_employees = list_issues(
+        mark_orphans(employees, departments, ["dept_id"]),
+        "emp_id",
+        {"invalid_dept": message(is_orphan, "department %s is not in the master", "dept_id")},
     )
+    of_attendance = list_issues(
+        mark_orphans(attendance, employees, ["emp_id"], child_keys=totals),
+        "emp_id",
+        {
+            "invalid_emp": message(is_orphan, "unknown employee attended on %s", "work_date"),
+            "missing_clock_in": message(F.isnull("clock_in"), "no clock-in on %s", "work_date"),
+        },
+    )
+    return of_employees.unionByName(of_attendance)
 
 
 def _tenths_of_hours(wrap_overnight: bool) -> Column:
@@ -46,21 +55,23 @@ def _tenths_of_hours(wrap_overnight: bool) -> Column:
     return F.rint(minutes / 6).cast("bigint")
 
 
-def workload(
-    employees: DataFrame, attendance: DataFrame, wrap_overnight: bool = False
-) -> DataFrame:
-    """Every employee with their ``tenths`` of hours and ``overtime_count``, 0 without records.
+def time_totals(attendance: DataFrame, wrap_overnight: bool = False) -> DataFrame:
+    """The ``tenths`` of hours and the ``overtime_count`` of each id in the records.
 
     A shift that ends before it starts counts negative, unless ``wrap_overnight`` lets it end the
-    next day. Records are totalled before the join, which therefore has no hot key.
+    next day.
     """
     is_overtime = (F.col("status") == "overtime") & F.col("clock_in").isNotNull()
-    worked = attendance.groupBy("emp_id").agg(
+    return attendance.groupBy("emp_id").agg(
         total(_tenths_of_hours(wrap_overnight)).alias("tenths"),
         F.count_if(is_overtime).alias("overtime_count"),
     )
+
+
+def workload(employees: DataFrame, totals: DataFrame) -> DataFrame:
+    """Every employee with their time totals, 0 without records. Neither side has a hot key."""
     staff = employees.select("emp_id", "name", "dept_id")
-    return staff.join(worked, "emp_id", "left").fillna(0, ["tenths", "overtime_count"])
+    return staff.join(totals, "emp_id", "left").fillna(0, ["tenths", "overtime_count"])
 
 
 def _named(departments: DataFrame) -> DataFrame:
@@ -101,9 +112,10 @@ def run(
     departments = read_csv(spark, departments_source, HR_DEPARTMENTS, dialect)
     employees = read_csv(spark, employees_source, HR_EMPLOYEES, dialect)
     attendance = read_csv(spark, attendance_source, HR_ATTENDANCE, dialect)
-    workloads = materialize(workload(employees, attendance, wrap_overnight))
+    totals = materialize(time_totals(attendance, wrap_overnight))
+    workloads = materialize(workload(employees, totals))
     results = {
-        "data_issues": data_issues(departments, employees, attendance),
+        "data_issues": data_issues(departments, employees, attendance, totals),
         "dept_summary": department_report(departments, workloads),
         "employee_work": employee_report(departments, workloads),
     }

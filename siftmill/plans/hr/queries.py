@@ -26,7 +26,8 @@ def hr_data_issues(spark: SparkSession, warehouse: str) -> DataFrame:
 def employee_work(spark: SparkSession, warehouse: str) -> DataFrame:
     """Hours worked and overtime records per employee."""
     departments, employees, records = _tables(spark, warehouse)
-    return attendance.employee_report(departments, attendance.workload(employees, records))
+    workloads = attendance.workload(employees, attendance.time_totals(records))
+    return attendance.employee_report(departments, workloads)
 
 
 def reporting_chain(spark: SparkSession, warehouse: str) -> DataFrame:

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from siftmill.functions.base import evaluate_once, names_where
 from siftmill.functions.numbers import total
-from siftmill.functions.text import two_digits
+from siftmill.functions.times import date_literal
 from siftmill.plans.orders.cleaning import CANCELLED, COMPLETED, RETURNED, order_rules
 from siftmill.plans.results import JobResult, finish
 from siftmill.sources.outputs import publish
@@ -127,14 +127,15 @@ def _order_columns(recipe: FeedRecipe) -> list[Column]:
     def label(name: str, prefix: str) -> Column:
         return F.concat(F.lit(prefix), F.lpad(draw(name, 1, 999_999).cast("string"), 6, "0"))
 
-    clock = [two_digits(draw(unit, 0, top)) for unit, top in (("h", 23), ("m", 59), ("s", 59))]
+    midnight = date_literal(recipe.day).cast("timestamp_ntz")
+    placed_at = F.timestamp_add("SECOND", draw("order_date", 0, 24 * 3600 - 1), midnight)
     cents = draw("unit_price", 100, 9_999_999).cast("decimal(9,0)")
     columns = {
         "order_id": _uuid(
             F.md5(F.concat(F.lit(f"{recipe.seed} "), F.col("number").cast("string")))
         ),
         "customer_id": label("customer_id", "C"),
-        "order_date": F.concat(F.lit(f"{recipe.day.isoformat()}T"), F.concat_ws(":", *clock)),
+        "order_date": F.replace(placed_at.cast("string"), F.lit(" "), F.lit("T")),
         "product_id": label("product_id", "P"),
         "category": choice("category"),
         "quantity": draw("quantity", 1, 100),

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from siftmill.functions.numbers import parse_number, stable_sum
 from siftmill.functions.times import parse_time
 from siftmill.plans.results import JobResult, finish, log
-from siftmill.sources.delimited import Dialect, read_csv, with_line_numbers
+from siftmill.sources.delimited import Dialect, preview, read_csv, with_line_numbers
 from siftmill.sources.outputs import publish
 from siftmill.sources.tables import SALES_RAW
 
@@ -51,7 +51,7 @@ def first_lines(raw: DataFrame, count: int = 5) -> DataFrame:
 def run(spark: SparkSession, source: str, output: str, dialect: Dialect = Dialect()) -> JobResult:
     """Log the first lines of a sales CSV, then write ``sales_cleaned`` and ``sales_summary``."""
     raw = with_line_numbers(read_csv(spark, source, SALES_LINES, dialect), "line_no")
-    for line in first_lines(raw).collect():
+    for line in preview(spark, source, dialect):
         log.info("input starts with %s", line.asDict())
     lines = clean_lines(raw)
     outputs = publish({"sales_cleaned": lines, "sales_summary": product_totals(lines)}, output)

@@ -4,15 +4,16 @@ from collections.abc import Collection, Sequence
 from dataclasses import dataclass
 
 from pyspark.errors import AnalysisException
-from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession
+from pyspark.sql import Column, DataFrame, DataFrameWriter, Row, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from siftmill.errors import DataError
 from siftmill.functions.base import evaluate_once, verbatim
+from siftmill.functions.numbers import plain_notation
 from siftmill.operators.ordering import number_positions
 from siftmill.operators.quality import require_columns
-from siftmill.sources.files import file_position
+from siftmill.sources.files import file_position, list_files, literal_path
 from siftmill.sources.tables import Table
 
 # Files with line breaks inside fields cannot be split, so their size bounds a reading task.
@@ -115,6 +116,16 @@ def _headings(spark: SparkSession, path: str | list[str], dialect: Dialect) -> l
     return [_NULL_MARKER if name == f"_c{place}" else name for place, name in enumerate(found)]
 
 
+def preview(
+    spark: SparkSession, path: str, dialect: Dialect = Dialect(), count: int = 5
+) -> list[Row]:
+    """The first records of the first file, as text. Nothing else is read."""
+    first = min(list_files(spark, path), default=None)
+    reader = spark.read.options(**dialect.options)
+    headings = _headings(spark, literal_path(first), dialect) if first else []
+    return reader.csv(literal_path(first), text_schema(headings)).take(count) if headings else []
+
+
 def text_schema(names: Sequence[str]) -> T.StructType:
     """A schema in which every column is a string."""
     return T.StructType([T.StructField(name, T.StringType()) for name in names])
@@ -145,10 +156,17 @@ def parse_records(df: DataFrame, text: str, header: Sequence[str], table: Table)
     )
 
 
+def _printable(field: T.StructField) -> Column:
+    if isinstance(field.dataType, T.DoubleType):
+        return plain_notation(verbatim(field.name)).alias(field.name)
+    if isinstance(field.dataType, T.TimestampNTZType):
+        return verbatim(field.name).cast("string")
+    return verbatim(field.name)
+
+
 def csv_writer(df: DataFrame) -> DataFrameWriter:
     """A writer of headered UTF-8 CSV that keeps outer spaces and fractions of a second."""
-    times = [field.name for field in df.schema if isinstance(field.dataType, T.TimestampNTZType)]
-    printable = df.withColumns({name: verbatim(name).cast("string") for name in times})
+    printable = df.select(*map(_printable, df.schema))
     return printable.write.format("csv").options(
         header=True,
         escape='"',

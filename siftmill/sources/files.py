@@ -7,14 +7,21 @@ from urllib.parse import unquote
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+# About what one task reads at least, since a Parquet row group cannot be split.
+_ROW_GROUP_BYTES = 32 * 1024 * 1024
+
 
 def spread(scan: DataFrame) -> DataFrame:
-    """Rebalance a table that is stored in fewer files than there are cores.
+    """Rebalance a Parquet table whose files are too few and too small to occupy the cores.
 
-    Use it before work that costs much more per row than a shuffle, such as parsing.
+    Use it before work that costs much more per row than a shuffle, such as parsing. A large
+    table is left as it is.
     """
-    cores = scan.sparkSession.sparkContext.defaultParallelism
-    return scan.hint("rebalance") if len(scan.inputFiles()) < cores else scan
+    spark, paths = scan.sparkSession, scan.inputFiles()
+    enough = spark.sparkContext.defaultParallelism / 2
+    if len(paths) > enough or sum(_size(spark, uri) for uri in paths) > enough * _ROW_GROUP_BYTES:
+        return scan
+    return scan.hint("rebalance")
 
 
 def file_position() -> Column:
@@ -47,6 +54,11 @@ def _locate(spark: SparkSession, path: str):
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
 
 
+def _size(spark: SparkSession, uri: str) -> int:
+    system, location = _locate(spark, unquote(uri))
+    return system.getFileStatus(location).getLen()
+
+
 def exists(spark: SparkSession, path: str) -> bool:
     """Whether a file or folder is at ``path``."""
     system, location = _locate(spark, path)

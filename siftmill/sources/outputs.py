@@ -4,11 +4,11 @@ import datetime
 from collections.abc import Callable, Mapping, Sequence
 from functools import partial
 
-from pyspark.sql import DataFrame, Observation
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from siftmill.sources.delimited import csv_writer, read_written_csv, write_csv
-from siftmill.workspace import materialize_measured, run_together
+from siftmill.workspace import materialize_measured, observed, run_together
 
 Writer = Callable[[DataFrame, str], DataFrame]
 
@@ -33,10 +33,9 @@ def publish_counted(
     results: Mapping[str, DataFrame], output: str, write: Writer = write_csv
 ) -> tuple[dict[str, DataFrame], dict[str, int]]:
     """Like ``publish``, and count the rows on their way out, as ``<name>_rows``."""
-    counters = {name: Observation() for name in results}
-    watched = {
-        name: df.observe(counters[name], F.count("*").alias("rows")) for name, df in results.items()
-    }
+    watched, counters = {}, {}
+    for name, df in results.items():
+        watched[name], counters[name] = observed(df, rows=F.count("*"))
     outputs = publish(watched, output, write)
     return outputs, {f"{name}_rows": counter.get["rows"] for name, counter in counters.items()}
 

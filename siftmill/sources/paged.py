@@ -42,6 +42,10 @@ class RetryPolicy:
     attempts: int = 3
     pause_seconds: float = 1.0
 
+    def __post_init__(self):
+        if self.attempts < 1 or self.pause_seconds < 0:
+            raise ValueError("a request needs at least one attempt, and a pause cannot be negative")
+
 
 class PagedService(Protocol):
     """Sites that each serve the same paged endpoints."""

@@ -52,11 +52,31 @@ def materialize(df: DataFrame) -> DataFrame:
     return df.checkpoint()
 
 
-def materialize_measured(df: DataFrame, **measures: Column) -> tuple[DataFrame, dict[str, Any]]:
-    """Like ``materialize``, and evaluate the aggregates in ``measures`` in the same pass."""
+def observed(df: DataFrame, **measures: Column) -> tuple[DataFrame, Observation]:
+    """``df``, set up to evaluate the aggregates in ``measures`` while its next action runs."""
     observation = Observation()
     named = [measure.alias(name) for name, measure in measures.items()]
-    return materialize(df.observe(observation, *named)), observation.get
+    return df.observe(observation, *named), observation
+
+
+def materialize_measured(df: DataFrame, **measures: Column) -> tuple[DataFrame, dict[str, Any]]:
+    """Like ``materialize``, and evaluate the aggregates in ``measures`` in the same pass.
+
+    They are taken in the job's last stage, where Spark counts a retried task only once.
+    """
+    watched, observation = observed(df, **measures)
+    return materialize(watched), observation.get
+
+
+def materialize_as_table(df: DataFrame) -> DataFrame:
+    """Like ``materialize``, through a Parquet table.
+
+    Use it in loops: a checkpoint inherits its plan's size estimate, which a self-join squares
+    on every pass.
+    """
+    path = scratch_path(df.sparkSession, "table")
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
 def run_together(spark: SparkSession, actions: Iterable[Callable[[], Result]]) -> list[Result]:

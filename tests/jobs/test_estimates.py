@@ -22,6 +22,9 @@ from siftmill.sources.tables import ACCESS_LOG, ORDER_FEED
 from tests.comparing import connect, rows
 
 SUCCESSFUL_EVENTS = f"(FROM ({READABLE_EVENTS}) WHERE status_code < 400)"
+REQUESTS_DDL = (
+    "logged_at TIMESTAMP_NTZ, server STRING, endpoint STRING, status INT, response_time BIGINT"
+)
 
 
 @pytest.fixture(params=["warehouse", "awkward_warehouse"])
@@ -141,11 +144,8 @@ def test_planted_incidents_are_found_and_usual_trouble_is_not(frame):
                 requests.append(
                     (start + dt.timedelta(minutes=minute), "s1", endpoint, status, took)
                 )
-    ddl = (
-        "logged_at TIMESTAMP_NTZ, server STRING, endpoint STRING, status INT, response_time BIGINT"
-    )
 
-    found = anomalies.unusual_minutes(frame(ddl, requests)).where("scope = 'endpoint'")
+    found = anomalies.unusual_minutes(frame(REQUESTS_DDL, requests)).where("scope = 'endpoint'")
 
     assert rows(found, "entity", "minute_start", "reason") == [
         (endpoint, start + dt.timedelta(minutes=minute), "errors" if ms == 50 else "latency")
@@ -153,6 +153,26 @@ def test_planted_incidents_are_found_and_usual_trouble_is_not(frame):
     ]
 
 
+def test_a_lone_failure_is_reported_only_when_its_surroundings_confirm_it(frame):
+    start = dt.datetime(2025, 3, 1)
+    everywhere_at_once = [(f"s{number}", 50) for number in range(8)]
+    again_and_again = [("s0", minute) for minute in range(100, 105)]
+    by_chance = [(f"s{number}", 120 + 9 * number) for number in range(8)]
+    failing = {*everywhere_at_once, *again_and_again, *by_chance}
+    requests = [
+        (start + dt.timedelta(minutes=n), server, "/", 500 if (server, n) in failing else 200, 50)
+        for server, _ in everywhere_at_once
+        for n in range(200)
+    ]
+
+    found = anomalies.unusual_minutes(frame(REQUESTS_DDL, requests)).where("scope = 'server'")
+
+    assert rows(found, "entity", "minute_start") == [
+        (server, start + dt.timedelta(minutes=minute))
+        for server, minute in sorted(everywhere_at_once + again_and_again)
+    ]
+
+
 def test_anomalies_of_the_sample_log_are_worse_than_usual(spark, warehouse):
     found = learned_log_anomalies(spark, warehouse).collect()
     assert {row.scope for row in found} == {"server", "endpoint"}

@@ -1,7 +1,7 @@
 import pytest
 from pyspark.sql import functions as F
 
-from siftmill.operators.joins import BROADCAST_BYTES_SETTING, lookup, orphans, side_by_side
+from siftmill.operators.joins import BROADCAST_BYTES_SETTING, lookup, mark_orphans, side_by_side
 from tests.comparing import largest_partition, plan_of, rows
 
 KEYS = ["hot"] * 8 + [None] * 6 + ["lost"] * 5 + ["a", "b", "", "c"]
@@ -56,7 +56,8 @@ def test_broadcast_depends_on_measured_bytes_not_on_rows(frame, as_if_large, con
 def test_a_null_key_is_an_orphan_even_if_a_parent_has_one(frame, any_size):
     children = frame("key STRING", [("a",), ("A",), ("A",), (None,)])
     parents = frame("key STRING", [("a",), ("a",), (None,)])
-    assert rows(orphans(children, parents, ["key"])) == [(None,), ("A",), ("A",)]
+    marked = rows(mark_orphans(children, parents, ["key"]))
+    assert marked == [(None, True), ("A", True), ("A", True), ("a", False)]
 
 
 def test_origin_goes_by_presence_not_by_values(frame):

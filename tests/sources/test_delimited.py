@@ -30,6 +30,14 @@ def test_times_keep_their_microseconds(frame, tmp_path):
     assert rows(write_csv(frame("n INT, at TIMESTAMP_NTZ", listed), str(tmp_path))) == listed
 
 
+def test_amounts_are_spelled_out_and_read_back_exactly(frame, tmp_path):
+    plain = ["81657398199.29", "-10000000.0", "0.0004", "12.5", "0.0"]
+    others = [1e7 / 3 * 7, 1e-5 / 3, 1e300, 5e-324, float("inf"), None]
+    listed = list(enumerate([*map(float, plain), *others]))
+    assert rows(write_csv(frame("n INT, amount DOUBLE", listed), str(tmp_path))) == listed
+    assert [row["amount"] for row in read_rows(tmp_path)][: len(plain)] == plain
+
+
 @either_dialect
 @pytest.mark.parametrize(
     "text",
