@@ -21,10 +21,10 @@ from siftmill.plans.applog import parsing as log_parsing
 from siftmill.plans.applog import reports as log_reports
 from siftmill.plans.catalogue import snapshots
 from siftmill.plans.documents import loading
+from siftmill.plans.gateway import traffic
 from siftmill.plans.hr import attendance
 from siftmill.plans.orders import cleaning as order_cleaning
 from siftmill.plans.orders import ingest, load_test, rollup
-from siftmill.plans.requests import traffic
 from siftmill.plans.results import JobResult, finish
 from siftmill.plans.sales import cleaning as sales_lines
 from siftmill.plans.sales import validated

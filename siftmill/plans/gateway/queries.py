@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from siftmill.plans.requests import latency, traffic
+from siftmill.plans.gateway import latency, traffic
 from siftmill.sources.landing import land
 from siftmill.sources.tables import REQUEST_LOG
 

@@ -69,6 +69,11 @@ def tally_orders(feed: DataFrame, columns: Sequence[str], per: Sequence[str] = (
     return keep_first_counted(marked, ["order_id", "is_valid", *per], ["line_no"], columns)
 
 
+def as_tally(orders: DataFrame) -> DataFrame:
+    """Orders that are clean already, in the form that ``tally_orders`` returns."""
+    return orders.withColumns({"is_valid": F.lit(True), "copies": F.lit(1)})
+
+
 def run_quarantine(feed: DataFrame, output: str) -> JobResult:
     """Write ``valid_rows`` and ``quarantined_rows``, and count the rows that break each rule."""
     rules = order_rules()

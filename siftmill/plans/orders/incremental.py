@@ -1,6 +1,6 @@
 """The order rollup piece by piece, for a feed that keeps growing or a run that may be stopped."""
 
-from collections.abc import Iterator, Sequence
+from collections.abc import Iterator
 from functools import partial
 from itertools import islice
 
@@ -8,7 +8,6 @@ from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from siftmill.functions.base import ColumnLike
 from siftmill.functions.numbers import wide_sum
 from siftmill.operators.dedup import mark_seen
 from siftmill.plans.orders import rollup
@@ -29,20 +28,15 @@ TOTALS = StoredTable(
 )
 
 
-def absorb(
-    piece: DataFrame,
-    commit: Commit,
-    totals: StoredTable = TOTALS,
-    by: Sequence[ColumnLike] = rollup.GRAIN,
-) -> DataFrame:
-    """Add the orders of a raw piece that no earlier piece had, and return the new totals."""
+def absorb(piece: DataFrame, commit: Commit) -> None:
+    """Add a raw piece to the totals; orders that an earlier piece had count as duplicates."""
     tally = tally_orders(piece, rollup.SALE_COLUMNS)
     marked = mark_seen(tally, commit.store.read(SEEN_IDS), "order_id")
     writes = [
-        partial(commit.rewrite_with, totals, rollup.order_totals(marked, by)),
+        partial(commit.rewrite_with, TOTALS, rollup.order_totals(marked)),
         partial(commit.add, SEEN_IDS, marked.where(F.col("is_valid") & ~F.col("is_seen"))),
     ]
-    return run_together(piece.sparkSession, writes)[0]
+    run_together(piece.sparkSession, writes)
 
 
 def run(

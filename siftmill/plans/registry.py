@@ -10,14 +10,14 @@ from siftmill.plans.applog import queries as applog
 from siftmill.plans.catalogue import queries as catalogue
 from siftmill.plans.channels import queries as channels
 from siftmill.plans.documents import queries as documents
+from siftmill.plans.gateway import queries as gateway
 from siftmill.plans.hr import queries as hr
 from siftmill.plans.orders import queries as orders
-from siftmill.plans.requests import queries as requests
 from siftmill.plans.sales import queries as sales
 from siftmill.plans.staff import queries as staff
 from siftmill.streaming import queries as streams
 
-_SUBJECTS = access, applog, catalogue, channels, documents, hr, orders, requests, sales, staff
+_SUBJECTS = access, applog, catalogue, channels, documents, gateway, hr, orders, sales, staff
 
 QUERIES: dict[str, Callable[[SparkSession, str], DataFrame]] = {
     name: function

@@ -59,14 +59,18 @@ EMPTY_IS_NULL = Dialect(null_tokens=("",))
 def convert(text: Column, field: T.StructField, mandatory: bool = False) -> Column:
     """``text`` in the field's type. Unreadable text stops the job rather than turning null.
 
-    An empty field is null, unless the field is ``mandatory``.
+    Unless the field is ``mandatory``, empty text is null, and an integer may end in ``.0``, as
+    many tools write integer columns that have gaps.
     """
     if isinstance(field.dataType, T.StringType):
         return text.alias(field.name)
     complaint = F.lit(f"{field.name} is not a valid {field.dataType.simpleString()}:")
     stop = F.raise_error(F.concat_ws(" ", complaint, text))
-    otherwise = stop if mandatory else F.when(text != "", stop)
-    return F.coalesce(text.try_cast(field.dataType), otherwise).alias(field.name)
+    spellings = [text]
+    if isinstance(field.dataType, T.IntegralType) and not mandatory:
+        spellings.append(F.when(text.endswith(".0"), F.left(text, F.length(text) - 2)))
+    attempts = [spelling.try_cast(field.dataType) for spelling in spellings]
+    return F.coalesce(*attempts, stop if mandatory else F.when(text != "", stop)).alias(field.name)
 
 
 def read_csv(

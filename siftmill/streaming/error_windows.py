@@ -1,5 +1,7 @@
 """Error rates per minute of the live application log."""
 
+from dataclasses import replace
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -9,7 +11,6 @@ from siftmill.functions.times import start_of
 from siftmill.functions.web import is_error
 from siftmill.plans.applog.parsing import with_fields
 from siftmill.plans.applog.reports import ALERT_PERCENT, error_percent
-from siftmill.session import temporary_setting
 from siftmill.sources.outputs import publish
 from siftmill.sources.store import Commit, Store, StoredTable
 from siftmill.sources.text import stream_lines
@@ -72,5 +73,5 @@ def start(
             {"windows": current, "alerts": current.where("is_alert"), "skipped": skipped}, output
         )
 
-    with temporary_setting(spark, "spark.sql.shuffle.partitions", str(STATE_PARTITIONS)):
-        return start_stream(counts, output, apply, pace, refresh, output_mode="update")
+    pace = replace(pace, state_partitions=pace.state_partitions or STATE_PARTITIONS)
+    return start_stream(counts, output, apply, pace, refresh, output_mode="update")

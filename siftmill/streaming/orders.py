@@ -1,10 +1,9 @@
 """The live order feed: each order passed on once, and totals kept up to date.
 
-An order counts as its first valid row however late a resend comes. Spark's streaming
-``dropDuplicates`` would keep an arbitrary copy within a batch, and a watermark would forget
-ids, so the ids are kept in a stored table instead.
+An order counts as its first valid row, however late or altered a resend is.
 """
 
+from collections.abc import Callable, Sequence
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -13,14 +12,14 @@ from pyspark.sql.streaming import StreamingQuery
 
 from siftmill.functions.text import two_digits
 from siftmill.functions.times import start_of
-from siftmill.operators.dedup import mark_seen
 from siftmill.plans.orders import rollup
-from siftmill.plans.orders.cleaning import clean_orders
-from siftmill.plans.orders.incremental import TOTALS, absorb
+from siftmill.plans.orders.cleaning import ORDER_DETAILS, as_tally, valid_rows
+from siftmill.plans.orders.incremental import TOTALS
 from siftmill.sources.delimited import stream_csv
 from siftmill.sources.outputs import publish
 from siftmill.sources.store import Commit, Store, StoredTable
 from siftmill.sources.tables import ORDER_FEED
+from siftmill.streaming.first_arrivals import FirstArrivals
 from siftmill.streaming.runner import Pace, start_stream
 
 ACCEPTED_ORDERS = StoredTable(
@@ -35,21 +34,43 @@ HOUR_TOTALS = StoredTable(
 )
 
 
-def _feed(spark: SparkSession, source: str, pace: Pace) -> DataFrame:
-    return stream_csv(spark, source, ORDER_FEED, **pace.source_options)
+def _start(
+    spark: SparkSession,
+    source: str,
+    output: str,
+    pace: Pace,
+    columns: Sequence[str],
+    apply: Callable[[DataFrame, Commit], object],
+    refresh: Callable[[Store], object] | None = None,
+    forget_after: str | None = None,
+) -> StreamingQuery:
+    """Hand ``columns`` of each batch's new, valid orders to ``apply``."""
+    feed = stream_csv(spark, source, ORDER_FEED, **pace.source_options)
+    rows = valid_rows(feed).select(*dict.fromkeys(["order_id", "line_no", *columns]))
+    arrivals = FirstArrivals("order_id", "line_no", forget_after)
+
+    def apply_to_new(batch: DataFrame, commit: Commit) -> None:
+        apply(arrivals.pick(batch), commit)
+
+    return start_stream(arrivals.announce(rows), output, apply_to_new, pace, refresh)
 
 
 def start_dedup(
-    spark: SparkSession, source: str, output: str, pace: Pace = Pace()
+    spark: SparkSession,
+    source: str,
+    output: str,
+    pace: Pace = Pace(),
+    forget_after: str | None = None,
 ) -> StreamingQuery:
-    """Append each valid order of the arriving CSV files to a stored table, once."""
+    """Append each valid order of the arriving CSV files to a stored table, once.
 
-    def apply(batch: DataFrame, commit: Commit) -> None:
-        orders = ACCEPTED_ORDERS.conform(clean_orders(batch))
-        marked = mark_seen(orders, commit.store.read(ACCEPTED_ORDERS), "order_id")
-        commit.add(ACCEPTED_ORDERS, marked.where(~F.col("is_seen")))
+    ``forget_after`` bounds the state for a feed whose resends are known to come within that time.
+    """
 
-    return start_stream(_feed(spark, source, pace), output, apply, pace)
+    def apply(orders: DataFrame, commit: Commit) -> None:
+        commit.add(ACCEPTED_ORDERS, orders)
+
+    return _start(spark, source, output, pace, ORDER_DETAILS, apply, forget_after=forget_after)
 
 
 def start_running_totals(
@@ -57,10 +78,13 @@ def start_running_totals(
 ) -> StreamingQuery:
     """Rewrite the category, region and hourly sales reports after each batch of CSV files."""
 
+    def apply(orders: DataFrame, commit: Commit) -> None:
+        commit.rewrite_with(TOTALS, rollup.order_totals(as_tally(orders)))
+
     def refresh(store: Store) -> None:
         publish(rollup.reports(store.read(TOTALS)), output)
 
-    return start_stream(_feed(spark, source, pace), output, absorb, pace, refresh)
+    return _start(spark, source, output, pace, rollup.SALE_COLUMNS, apply, refresh)
 
 
 def running_totals(store: Store) -> DataFrame:
@@ -83,8 +107,11 @@ def start_hourly_sales(
 ) -> StreamingQuery:
     """Keep a stored row per clock hour and category; late orders correct their own hour."""
     by = [start_of("hour", "order_date").alias("hour_start"), "category"]
-    apply = partial(absorb, totals=HOUR_TOTALS, by=by)
-    return start_stream(_feed(spark, source, pace), output, apply, pace)
+
+    def apply(orders: DataFrame, commit: Commit) -> None:
+        commit.rewrite_with(HOUR_TOTALS, rollup.order_totals(as_tally(orders), by))
+
+    return _start(spark, source, output, pace, rollup.SALE_COLUMNS, apply)
 
 
 def hourly_sales(store: Store) -> DataFrame:

@@ -13,16 +13,17 @@ from siftmill.sources.landing import as_bundles, as_lines, land_in_pieces
 from siftmill.sources.store import Store
 from siftmill.sources.tables import APP_LOG_LINES, ORDER_DOCUMENTS, ORDER_FEED, PRODUCT_CHANGE_LOG
 from siftmill.streaming import changelog, documents, error_windows, orders
-from siftmill.streaming.runner import store_of
+from siftmill.streaming.runner import Pace, store_of
 from siftmill.workspace import scratch_path
 
-Start = Callable[[SparkSession, str, str], StreamingQuery]
+Start = Callable[..., StreamingQuery]
 
 
 def _replay(spark: SparkSession, deliveries: Iterable[str], start: Start) -> Store:
     output = scratch_path(spark, "stream")
+    pace = Pace(state_partitions=spark.sparkContext.defaultParallelism)
     for inbox in deliveries:
-        start(spark, inbox, output).awaitTermination()
+        start(spark, inbox, output, pace=pace).awaitTermination()
     return store_of(spark, output)
 
 

@@ -6,19 +6,34 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
+from siftmill.session import temporary_settings
 from siftmill.sources.store import Commit, Store
 
+# State lives on disk rather than on the heap, a batch uploads only what it changed, and no key
+# is looked up a second time for a metric. A session's own choices take precedence.
+STATE_SETTINGS = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
+}
+
 
 @dataclass(frozen=True)
 class Pace:
-    """When a stream runs, and how many files one micro-batch may take.
+    """When a stream runs, how many files a micro-batch may take, and how its state is spread.
 
     With an ``interval`` such as ``1 minute`` it keeps running. Without one it works off the
     files that are there and stops; the next start goes on from there.
+
+    ``state_partitions`` is fixed by a stream's first start, and defaults to the session's number
+    of shuffle partitions.
     """
 
     interval: str | None = None
     files_per_batch: int | None = None
+    state_partitions: int | None = None
 
     @property
     def source_options(self) -> dict[str, int | bool]:
@@ -48,6 +63,7 @@ def start_stream(
     Spark delivers a batch again if it stopped before recording it. The commit notes the batch's
     number, so one that has already taken effect only has its reports refreshed.
     """
+    spark = stream.sparkSession
 
     def on_batch(batch: DataFrame, batch_no: int) -> None:
         store = store_of(batch.sparkSession, output)
@@ -58,12 +74,16 @@ def start_stream(
             # Stateful operators upstream advance only if the batch is read.
             batch.write.format("noop").mode("overwrite").save()
         if refresh:
-            refresh(store)
-
-    return (
-        stream.writeStream.outputMode(output_mode)
-        .option("checkpointLocation", f"{output}/checkpoint")
-        .trigger(**pace.trigger)
-        .foreachBatch(on_batch)
-        .start()
-    )
+            refresh(store_of(spark, output))
+
+    settings = {key: spark.conf.get(key, value) for key, value in STATE_SETTINGS.items()}
+    if pace.state_partitions:
+        settings["spark.sql.shuffle.partitions"] = str(pace.state_partitions)
+    with temporary_settings(spark, settings):
+        return (
+            stream.writeStream.outputMode(output_mode)
+            .option("checkpointLocation", f"{output}/checkpoint")
+            .trigger(**pace.trigger)
+            .foreachBatch(on_batch)
+            .start()
+        )

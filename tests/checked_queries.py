@@ -10,12 +10,12 @@ from siftmill.plans.channels import check_sql as channels_sql
 from siftmill.plans.channels import queries as channels
 from siftmill.plans.documents import check_sql as documents_sql
 from siftmill.plans.documents import queries as documents
+from siftmill.plans.gateway import check_sql as gateway_sql
+from siftmill.plans.gateway import queries as gateway
 from siftmill.plans.hr import check_sql as hr_sql
 from siftmill.plans.hr import queries as hr
 from siftmill.plans.orders import check_sql as orders_sql
 from siftmill.plans.orders import queries as orders
-from siftmill.plans.requests import check_sql as requests_sql
-from siftmill.plans.requests import queries as requests
 from siftmill.plans.sales import check_sql as sales_sql
 from siftmill.plans.sales import queries as sales
 from siftmill.plans.staff import check_sql as staff_sql
@@ -54,11 +54,11 @@ SQL_OF = {
     sales.sales_cleaned: sales_sql.CLEAN_LINES,
     sales.validated_sales_cleaned: sales_sql.ACCEPTED_LINES,
     sales.sales_contract_violations: sales_sql.VIOLATIONS,
-    requests.request_log_job: requests_sql.ENDPOINT_STATS,
-    requests.slow_requests: requests_sql.SLOW_REQUESTS,
-    requests.endpoint_latency_spread: requests_sql.LATENCY_SPREAD,
-    requests.requests_with_endpoint_stats: requests_sql.REQUESTS_BESIDE_CENTRES,
-    requests.custom_group_reduction: requests_sql.TRIMMED_MEANS,
+    gateway.request_log_job: gateway_sql.ENDPOINT_STATS,
+    gateway.slow_requests: gateway_sql.SLOW_REQUESTS,
+    gateway.endpoint_latency_spread: gateway_sql.LATENCY_SPREAD,
+    gateway.requests_with_endpoint_stats: gateway_sql.REQUESTS_BESIDE_CENTRES,
+    gateway.custom_group_reduction: gateway_sql.TRIMMED_MEANS,
     access.access_log_job: access_sql.USER_SUMMARY,
     access.access_cleaned: access_sql.CLEAN_EVENTS,
     access.hourly_access_report: access_sql.HOURLY_REPORT,

@@ -1,6 +1,6 @@
 import os
 from collections.abc import Callable, Iterator
-from contextlib import AbstractContextManager, contextmanager
+from contextlib import AbstractContextManager, ExitStack, contextmanager
 from unittest.mock import patch
 
 import pyarrow as pa
@@ -11,7 +11,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 
 from siftmill.operators.joins import BROADCAST_BYTES_SETTING, HOT_ROWS_SETTING
 from siftmill.operators.ordering import BLOCK_BITS_SETTING
-from siftmill.session import build_session
+from siftmill.session import build_session, temporary_settings
 from siftmill.sources import files
 from tests import awkward_data
 
@@ -47,19 +47,8 @@ def awkward_warehouse(spark, tmp_path_factory) -> str:
 @pytest.fixture
 def configure(spark) -> Iterator[Callable[[dict[str, str]], None]]:
     """Changes session settings until the end of the test."""
-    before = {}
-
-    def change(settings: dict[str, str]) -> None:
-        for key, value in settings.items():
-            before.setdefault(key, spark.conf.get(key, None))
-            spark.conf.set(key, value)
-
-    yield change
-    for key, value in before.items():
-        if value is None:
-            spark.conf.unset(key)
-        else:
-            spark.conf.set(key, value)
+    with ExitStack() as changes:
+        yield lambda settings: changes.enter_context(temporary_settings(spark, settings))
 
 
 @pytest.fixture

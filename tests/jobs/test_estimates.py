@@ -15,9 +15,9 @@ from siftmill.plans.access.check_sql import READABLE_EVENTS
 from siftmill.plans.access.cleaning import run_sketched_fill
 from siftmill.plans.applog import anomalies
 from siftmill.plans.applog.queries import learned_log_anomalies
+from siftmill.plans.gateway.queries import approx_latency_percentiles
 from siftmill.plans.orders import compact_dedup
 from siftmill.plans.orders.check_sql import ORDER_STEPS
-from siftmill.plans.requests.queries import approx_latency_percentiles
 from siftmill.sources.tables import ACCESS_LOG, ORDER_FEED
 from tests.comparing import connect, rows
 

@@ -14,8 +14,8 @@ from siftmill.plans.access import reports as access
 from siftmill.plans.applog import parsing
 from siftmill.plans.applog import reports as applog
 from siftmill.plans.documents import loading
+from siftmill.plans.gateway import traffic
 from siftmill.plans.hr import attendance
-from siftmill.plans.requests import traffic
 from siftmill.plans.sales import cleaning, validated
 from siftmill.plans.staff import salaries
 from siftmill.sources.paged import RecordedService
@@ -165,6 +165,13 @@ def test_hr_attendance(spark, file, out, wrap_overnight, hours):
     ]
 
 
+def test_department_overtime_can_count_records_instead_of_employees(frame):
+    departments = frame("dept_id STRING, dept_name STRING", [("d1", "Packing")])
+    workloads = frame("dept_id STRING, tenths BIGINT, overtime_count BIGINT", [("d1", 5, 3)] * 2)
+    report = attendance.department_report(departments, workloads, count_overtime_records=True)
+    assert rows(report) == [("d1", "Packing", 2, 1.0, 6)]
+
+
 def test_order_documents_from_one_file_each(spark, file, tmp_path, out):
     def document(order_id: str, email: str | None, status: str, *quantities: int) -> str:
         items = [

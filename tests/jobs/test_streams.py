@@ -1,6 +1,7 @@
 import datetime as dt
 import json
 import os
+from functools import partial
 from unittest.mock import patch
 
 import pytest
@@ -22,14 +23,16 @@ def catch_up(spark, tmp_path):
     return run
 
 
-def test_orders_pass_once_across_a_crash_before_the_commit(tmp_path, catch_up, crash_before_commit):
+@pytest.mark.parametrize("forget_after", [None, "14 days"])
+def test_orders_pass_once_across_a_crash(tmp_path, catch_up, crash_before_commit, forget_after):
+    start = partial(orders.start_dedup, forget_after=forget_after)
     feed = numbered([order("a", quantity=0), order("b"), order("a"), order("b"), order("a")])
     write_rows(tmp_path / "in/1.csv", feed[:2])
-    catch_up(orders.start_dedup)
+    catch_up(start)
     write_rows(tmp_path / "in/2.csv", feed[:1:-1])
     with crash_before_commit():
-        catch_up(orders.start_dedup)
-    accepted = catch_up(orders.start_dedup).read(orders.ACCEPTED_ORDERS)
+        catch_up(start)
+    accepted = catch_up(start).read(orders.ACCEPTED_ORDERS)
     assert rows(accepted, "order_id", "line_no") == [("a", 3), ("b", 2)]
 
 
@@ -43,6 +46,10 @@ def test_a_batch_repeated_after_its_commit_counts_once(tmp_path, catch_up):
     assert rows(orders.running_totals(store))[0] == ("category", "audio", 2, 1, 1, 1, 100.0)
     assert read_rows(tmp_path / "out/region_summary")[0]["cancelled_rate"] == "0.5"
 
+    write_rows(tmp_path / "in/2.csv", numbered([order("a"), order("c")], 3))
+    catch_up(orders.start_running_totals)
+    assert read_rows(tmp_path / "out/region_summary")[0]["total_all"] == "3"
+
 
 def test_late_lines_correct_their_minute_and_can_withdraw_its_alert(tmp_path, catch_up):
     def line(time: str, status: int) -> str:

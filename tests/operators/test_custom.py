@@ -5,7 +5,7 @@ import pytest
 from pyspark.errors import PythonException
 
 from siftmill.operators.custom import Reduction, reduce_groups, row_logic
-from siftmill.plans.requests.latency import trimmed_mean
+from siftmill.plans.gateway.latency import trimmed_mean
 from tests.comparing import rows, values
 
 _DICE = random.Random(5)

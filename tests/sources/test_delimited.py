@@ -46,9 +46,10 @@ def test_amounts_are_spelled_out_and_read_back_exactly(frame, tmp_path):
         "n,title\r\n1,x\r\n",
         "\N{ZERO WIDTH NO-BREAK SPACE}n,name\n1,x",
         ",n,name\n0,1,x\n",
+        "n,name\n1.0,x\n",
         '"n","name"\n\n"1","x"\n',
     ],
-    ids=["moved", "alias", "byte_order_mark", "unnamed_column", "quoted"],
+    ids=["moved", "alias", "byte_order_mark", "unnamed_column", "as_float", "quoted"],
 )
 def test_columns_are_bound_by_heading(spark, tmp_path, text, dialect):
     path = write_text(tmp_path / "things.csv", text)
