@@ -6,7 +6,7 @@ import logging
 from collections.abc import Sequence
 
 import siftmill
-from siftmill.cli import batch, dated, live
+from siftmill.cli import batch, dated, estimates, live
 from siftmill.errors import DataError
 from siftmill.plans.results import log
 from siftmill.session import build_session
@@ -17,7 +17,7 @@ def build_parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="siftmill", description=siftmill.__doc__)
     parser.add_argument("--master", help="Spark master, unless spark-submit sets it")
     jobs = parser.add_subparsers(title="jobs", metavar="JOB", required=True)
-    for command in (*batch.commands, *dated.commands, *live.commands):
+    for command in (*batch.commands, *dated.commands, *estimates.commands, *live.commands):
         command.add_to(jobs)
     return parser
 

@@ -24,7 +24,7 @@ from siftmill.plans.documents import loading
 from siftmill.plans.gateway import traffic
 from siftmill.plans.hr import attendance
 from siftmill.plans.orders import cleaning as order_cleaning
-from siftmill.plans.orders import ingest, load_test, rollup
+from siftmill.plans.orders import analysis, ingest, load_test, rollup
 from siftmill.plans.results import JobResult, finish
 from siftmill.plans.sales import cleaning as sales_lines
 from siftmill.plans.sales import validated
@@ -156,6 +156,14 @@ def quarantine_orders(spark: SparkSession, args: Namespace) -> JobResult:
     return order_cleaning.run_quarantine(open_source(spark, args.source, ORDER_FEED), args.output)
 
 
+@commands.add(address("source", "the order feed"), OUTPUT)
+def export_orders(spark: SparkSession, args: Namespace) -> JobResult:
+    """Export the clean orders as CSV, sorted by region and falling revenue."""
+    orders = order_cleaning.clean_orders(open_source(spark, args.source, ORDER_FEED))
+    exported = analysis.export_sorted(orders, f"{args.output}/orders")
+    return finish("sorted export", {"orders": exported})
+
+
 @commands.add(SOURCE, OUTPUT)
 def ingest_orders(spark: SparkSession, args: Namespace) -> JobResult:
     """Load dated folders of order CSV files whose columns drift into one typed table."""

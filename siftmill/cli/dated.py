@@ -1,6 +1,7 @@
 """Jobs that work date by date or piece by piece, and leave earlier results in place."""
 
 from argparse import Namespace
+from collections.abc import Callable
 from dataclasses import replace
 
 from pyspark.sql import DataFrame, SparkSession
@@ -15,11 +16,12 @@ from siftmill.cli.arguments import (
     dialect,
 )
 from siftmill.operators.monitors import InvalidRateLimits
-from siftmill.plans.catalogue import history, loads
+from siftmill.plans.catalogue import history, loads, snapshots
 from siftmill.plans.dates import Backlog
 from siftmill.plans.orders import compact_dedup, daily, incremental
 from siftmill.plans.results import JobResult
 from siftmill.sources.adhoc import open_source
+from siftmill.sources.outputs import publish, write_table
 from siftmill.sources.tables import ORDER_FEED, PRODUCT_SNAPSHOTS
 
 commands = Commands()
@@ -35,6 +37,7 @@ RESUMING = (
     argument("state", help="folder in which the job keeps its tables and its progress"),
     date_argument("--through", "stop after this date"),
     argument("--dates-per-commit", type=int, default=Backlog.dates_per_commit),
+    argument("--export", metavar="FOLDER", help="also write the current tables as plain Parquet"),
 )
 
 
@@ -46,8 +49,13 @@ def _snapshots(spark: SparkSession, args: Namespace) -> DataFrame:
     return open_source(spark, args.source, replace(PRODUCT_SNAPSHOTS, optional=()))
 
 
-def _backlog(args: Namespace) -> Backlog:
-    return Backlog(args.through, args.dates_per_commit)
+def _resume(
+    job: Callable[[DataFrame, str, Backlog], JobResult], rows: DataFrame, args: Namespace
+) -> JobResult:
+    result = job(rows, args.state, Backlog(args.through, args.dates_per_commit))
+    if args.export:
+        publish(result.outputs, args.export, write_table)
+    return result
 
 
 @commands.add(
@@ -80,19 +88,25 @@ def publish_daily(spark: SparkSession, args: Namespace) -> JobResult:
 @commands.add(FEED, *RESUMING)
 def upsert_orders(spark: SparkSession, args: Namespace) -> JobResult:
     """Merge each new day's orders into a stored table; the latest version of an order wins."""
-    return daily.upsert_orders(_feed(spark, args), args.state, _backlog(args))
+    return _resume(daily.upsert_orders, _feed(spark, args), args)
 
 
 @commands.add(FEED, *RESUMING)
 def restate_days(spark: SparkSession, args: Namespace) -> JobResult:
     """Merge each new day into stored sales by order day, correcting days with late orders."""
-    return daily.restate_days(_feed(spark, args), args.state, _backlog(args))
+    return _resume(daily.restate_days, _feed(spark, args), args)
 
 
 @commands.add(FEED, *RESUMING)
 def dedup_orders(spark: SparkSession, args: Namespace) -> JobResult:
     """Drop resent orders across days, remembering their ids in Bloom filters."""
-    return compact_dedup.run(_feed(spark, args), args.state, _backlog(args))
+    return _resume(compact_dedup.run, _feed(spark, args), args)
+
+
+@commands.add(SNAPSHOTS, DATED_OUTPUT)
+def export_snapshots(spark: SparkSession, args: Namespace) -> None:
+    """Export snapshots as one CSV folder per date."""
+    snapshots.export_history(_snapshots(spark, args), args.output)
 
 
 @commands.add(SNAPSHOTS, DATED_OUTPUT, *DATE_RANGE)
@@ -110,10 +124,10 @@ def audit_prices(spark: SparkSession, args: Namespace) -> JobResult:
 @commands.add(SNAPSHOTS, *RESUMING)
 def load_products(spark: SparkSession, args: Namespace) -> JobResult:
     """Keep a stored product table current by applying only each new snapshot's changes."""
-    return loads.load_changes(_snapshots(spark, args), args.state, _backlog(args))
+    return _resume(loads.load_changes, _snapshots(spark, args), args)
 
 
 @commands.add(SNAPSHOTS, *RESUMING)
 def extract_updates(spark: SparkSession, args: Namespace) -> JobResult:
     """Extract from each new snapshot the products updated since the stored high-water mark."""
-    return loads.extract_updates(_snapshots(spark, args), args.state, _backlog(args))
+    return _resume(loads.extract_updates, _snapshots(spark, args), args)

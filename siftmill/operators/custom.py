@@ -55,7 +55,7 @@ class Stretch:
 
 @dataclass(frozen=True)
 class Reduction:
-    """Reduces a group of numbers to one value, in two steps.
+    """Reduces the values of a group to one, in two steps.
 
     ``summarise`` condenses one ``Stretch`` to any picklable value; the stretches of a large
     group go to different tasks. ``finish`` receives the summaries in ascending order.

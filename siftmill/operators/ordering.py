@@ -40,7 +40,7 @@ def number_positions(df: DataFrame, name: str) -> DataFrame:
 
 
 def value_ladder(df: DataFrame, value: str, by: Sequence[str] = ()) -> DataFrame:
-    """One row per group and distinct non-null number in ``value``, placed within its group.
+    """One row per group and distinct non-null ``value``, placed within its group.
 
     ``rows`` counts the value, ``rows_before`` the group's smaller values and ``group_rows`` all
     of them. Ranks, exact quantiles and trimmed statistics all follow from these three.
@@ -65,9 +65,12 @@ def _sort_key(field: T.StructField) -> Column:
     value = F.col(field.name)
     if isinstance(field.dataType, T.IntegralType):
         return value.cast("bigint")
-    # The logarithm of a finite double stays below 710.
-    magnitude = F.least(F.log1p(F.abs(value)), F.lit(710.0))
-    return (F.signum(value) * magnitude * 2.0**53).cast("bigint")
+    if isinstance(field.dataType, T.NumericType):
+        # The logarithm of a finite double stays below 710.
+        magnitude = F.least(F.log1p(F.abs(value)), F.lit(710.0))
+        return (F.signum(value) * magnitude * 2.0**53).cast("bigint")
+    # Other values are told apart by their first seven bytes only, so they spread less evenly.
+    return F.conv(F.rpad(F.hex(value.cast("string")), 14, "0"), 16, 10).cast("bigint")
 
 
 def _place_in_groups(
@@ -96,7 +99,10 @@ def _rows_before(by: Sequence[str], order_by: str) -> Column:
 
 def with_rank(df: DataFrame, score: str, name: str) -> DataFrame:
     """Add 1 plus the number of rows with a greater ``score``. Ties share; null is lowest."""
-    df, measured = materialize_measured(df, scored=F.count(score))
+    df, measured = materialize_measured(df, rows=F.count("*"), scored=F.count(score))
+    if measured["rows"] <= 2 ** _block_bits(df):
+        in_one_task = Window.orderBy(F.desc_nulls_last(score))
+        return df.withColumn(name, F.rank().over(in_one_task).cast("bigint"))
     greater = F.col("group_rows") - F.col("rows_before") - F.col("rows")
     ranks = value_ladder(df, score).select(score, (greater + 1).alias(name))
     last_rank = F.lit(measured["scored"] + 1)

@@ -8,7 +8,7 @@ from siftmill.functions.times import parse_time
 from siftmill.functions.web import is_error, path_segment
 from siftmill.operators.impute import approx_median_fills, fill_from, median_fills
 from siftmill.plans.results import JobResult, finish
-from siftmill.sources.outputs import write_table
+from siftmill.sources.outputs import publish, write_table
 from siftmill.workspace import materialize
 
 # Site sections that are reported under another name.
@@ -53,10 +53,8 @@ def run_sketched_fill(log: DataFrame, output: str, accuracy: int = 1000) -> JobR
     fills = materialize(approx_median_fills(with_action, "duration_sec", ["action"], accuracy))
     filled = fill_from(events, "duration_sec", fills.select("action", "fill_value"), ["action"])
     filled_count = F.when(F.col("fill_value").isNull(), 0).otherwise(F.col("missing_count"))
-    outputs = {
-        "events": write_table(filled, f"{output}/events"),
-        "fills": fills.withColumn("filled_count", filled_count).select(
-            "action", "known_count", "missing_count", "filled_count", "fill_value"
-        ),
-    }
+    account = fills.withColumn("filled_count", filled_count).select(
+        "action", "known_count", "missing_count", "filled_count", "fill_value"
+    )
+    outputs = publish({"events": filled, "fills": account}, output, write_table)
     return finish("approximate median fill", outputs)

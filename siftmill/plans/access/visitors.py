@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from siftmill.functions.times import start_of
 from siftmill.plans.access.cleaning import readable_events, successful
 from siftmill.plans.results import JobResult, finish
-from siftmill.sources.outputs import write_table
+from siftmill.sources.outputs import publish, write_table
 
 # 2**14 registers take at most 16 kB and have a standard error of 0.8%.
 REGISTER_BITS = 14
@@ -35,4 +35,5 @@ def run(log: DataFrame, output: str) -> JobResult:
     events = successful(readable_events(log))
     stored = write_table(hourly_sketches(events), f"{output}/hourly_sketches")
     visitors = estimate(stored, "hour").unionByName(estimate(stored, "day"))
-    return finish("unique visitors", {"hourly_sketches": stored, "visitors": visitors})
+    outputs = {"hourly_sketches": stored, **publish({"visitors": visitors}, output)}
+    return finish("unique visitors", outputs)

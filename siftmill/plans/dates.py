@@ -2,6 +2,7 @@
 
 import datetime
 from collections.abc import Iterator, Sequence
+from contextlib import AbstractContextManager
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
@@ -9,7 +10,7 @@ from pyspark.sql import functions as F
 
 from siftmill.functions.base import all_of
 from siftmill.functions.times import date_literal
-from siftmill.sources.store import Store
+from siftmill.sources.store import Commit, Store
 
 
 def within(day: str, first: datetime.date | None, last: datetime.date | None) -> Column:
@@ -28,7 +29,7 @@ def dates_done(store: Store) -> list[datetime.date]:
     return [datetime.date.fromisoformat(text) for text in store.noted("dates")]
 
 
-def commit_dates(store: Store, dates: Sequence[datetime.date]):
+def commit_dates(store: Store, dates: Sequence[datetime.date]) -> AbstractContextManager[Commit]:
     """A commit that records ``dates`` as loaded."""
     return store.commit(dates=[date.isoformat() for date in dates])
 

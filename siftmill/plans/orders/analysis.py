@@ -61,14 +61,15 @@ def counts_by_region_and_status(orders: DataFrame) -> DataFrame:
     return crosstabs.with_margins(counts, "region")
 
 
-def export_sorted(orders: DataFrame, output: str) -> DataFrame:
-    """Write CSV files that, in name order, list the orders by region and falling revenue.
-
-    Returns the rows as written, each with its place in the export as ``sort_position``.
-    """
+def export_sorted(orders: DataFrame, path: str) -> DataFrame:
+    """Write CSV files that, in name order, list the orders by region and falling revenue."""
     listing = orders.select("order_id", "line_no", "region", revenue().alias("revenue"))
     order = F.asc_nulls_last("region"), F.desc_nulls_last("revenue"), "line_no"
-    written = write_csv(listing.orderBy(*order), output)
-    placed = written.select(file_position().alias("sort_position"), "*")
+    return write_csv(listing.orderBy(*order), path)
+
+
+def with_sort_positions(exported: DataFrame) -> DataFrame:
+    """The rows of ``export_sorted``, each with its place in the written files."""
+    placed = exported.select(file_position().alias("sort_position"), "*")
     numbered = number_positions(placed, "sort_position")
     return numbered.withColumn("revenue", F.col("revenue").cast("double"))

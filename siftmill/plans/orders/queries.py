@@ -130,7 +130,8 @@ def payment_status_shares(spark: SparkSession, warehouse: str) -> DataFrame:
 
 def orders_sorted_export(spark: SparkSession, warehouse: str) -> DataFrame:
     """All clean orders as exported by region and falling revenue, with their positions."""
-    return analysis.export_sorted(orders_cleaned(spark, warehouse), scratch_path(spark, "export"))
+    orders, path = orders_cleaned(spark, warehouse), scratch_path(spark, "export")
+    return analysis.with_sort_positions(analysis.export_sorted(orders, path))
 
 
 def gated_daily_publish(spark: SparkSession, warehouse: str) -> DataFrame:

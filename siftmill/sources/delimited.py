@@ -23,6 +23,9 @@ ROWS_PER_FILE = 1_000_000
 # Unicode non-characters), a quoted empty field stays an empty string.
 _NULL_MARKER = "\uffff\ufffe"
 
+# Left at its default, the second option would swallow NUL characters inside quoted fields.
+_DOUBLED_QUOTES = {"escape": '"', "charToEscapeQuoteEscaping": '"'}
+
 
 @dataclass(frozen=True)
 class Dialect:
@@ -42,7 +45,7 @@ class Dialect:
         return {
             "header": True,
             "sep": self.delimiter,
-            "escape": '"',
+            **_DOUBLED_QUOTES,
             "multiLine": self.multiline,
             "nullValue": _NULL_MARKER,
             "enforceSchema": False,
@@ -154,7 +157,7 @@ def parse_records(df: DataFrame, text: str, header: Sequence[str], table: Table)
     """Bind a column of CSV records, such as message payloads, to ``table`` by their ``header``."""
     require_columns(header, table.schema.names, table.name)
     fields = ", ".join(f"`{name}` STRING" for name in header)
-    record = F.from_csv(text, fields, {"escape": '"', "nullValue": _NULL_MARKER})
+    record = F.from_csv(text, fields, {**_DOUBLED_QUOTES, "nullValue": _NULL_MARKER})
     return df.select(evaluate_once(record).alias("record")).select(
         *[convert(F.col("record")[field.name], field) for field in table.schema]
     )
@@ -173,10 +176,10 @@ def csv_writer(df: DataFrame) -> DataFrameWriter:
     printable = df.select(*map(_printable, df.schema))
     return printable.write.format("csv").options(
         header=True,
-        escape='"',
         ignoreLeadingWhiteSpace=False,
         ignoreTrailingWhiteSpace=False,
         maxRecordsPerFile=ROWS_PER_FILE,
+        **_DOUBLED_QUOTES,
     )
 
 

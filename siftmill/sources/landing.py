@@ -1,6 +1,6 @@
 """Exporting warehouse tables as the files that jobs ingest, to replay history through them.
 
-Values are written unchanged.
+Every row is written once, with the values it has.
 """
 
 from collections.abc import Callable, Iterator, Sequence
@@ -24,8 +24,11 @@ def as_csv(df: DataFrame, inbox: str) -> None:
 
 
 def as_lines(df: DataFrame, inbox: str) -> None:
-    """Write the ``line`` column to ``inbox`` as text files."""
-    df.select("line").write.text(inbox, lineSep=LINE_END)
+    """Write the ``line`` column to ``inbox`` as text files, one line for each row.
+
+    A line feed inside a row would start another line, so it is written as a carriage return.
+    """
+    df.select(F.replace("line", F.lit(LINE_END), F.lit("\r"))).write.text(inbox, lineSep=LINE_END)
 
 
 def as_bundles(df: DataFrame, inbox: str) -> None:

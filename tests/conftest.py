@@ -27,7 +27,8 @@ AS_IF_LARGE = {
 
 @pytest.fixture(scope="session")
 def spark() -> SparkSession:
-    session = build_session("siftmill-tests", "local[4]", {"spark.sql.shuffle.partitions": "3"})
+    settings = {"spark.sql.shuffle.partitions": "3", "spark.ui.showConsoleProgress": "false"}
+    session = build_session("siftmill-tests", "local[4]", settings)
     session.sparkContext.setLogLevel("OFF")
     return session
 

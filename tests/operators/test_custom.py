@@ -43,6 +43,12 @@ def test_any_function_of_the_values_can_be_used(numbers):
     assert dict(rows(found, "key", "all")) == MEMBERS
 
 
+def test_a_whole_column_of_text_can_be_reduced(frame):
+    words = frame("word STRING", [("b",), (None,), ("a",), ("b",)])
+    joined = reduce_groups(words, [], "word", Reduction.of_values("+".join, "string"), "joined")
+    assert rows(joined) == [(3, "a+b+b")]
+
+
 def test_a_group_too_large_for_one_call_fails_instead_of_being_cut(numbers):
     reduction = Reduction.of_values(len, "int", max_rows=100)
     with pytest.raises(PythonException, match="205 rows"):

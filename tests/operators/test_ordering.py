@@ -9,9 +9,10 @@ from siftmill.operators import groups, impute, ordering
 from tests.comparing import largest_partition, rows
 
 _DICE = random.Random(7)
-NUMBERS = {
+VALUES = {
     "BIGINT": [-(2**63), 2**63 - 1, *[_DICE.randrange(-(2**40), 2**40) for _ in range(2500)]],
     "DOUBLE": [-1e300, 1e300, 5e-324, 0.0, *[_DICE.gauss(0, 100) for _ in range(2500)]],
+    "STRING": ["", "é", *[f"{_DICE.random():.9f}"[2:] for _ in range(2500)]],
 }
 
 
@@ -23,10 +24,10 @@ def test_row_numbers_follow_the_order_without_gaps(frame, any_size):
     assert rows(numbered, "n", "a", "b") == [(n, *row) for n, row in enumerate(in_order, 1)]
 
 
-@pytest.mark.parametrize("kind", NUMBERS)
+@pytest.mark.parametrize("kind", VALUES)
 def test_a_ladder_in_blocks_equals_a_full_sort(frame, configure, kind):
     configure({ordering.BLOCK_BITS_SETTING: "11"})
-    members = {None: NUMBERS[kind][:7], "hot": NUMBERS[kind] + NUMBERS[kind][:50]}
+    members = {None: VALUES[kind][:7], "hot": VALUES[kind] + VALUES[kind][:50]}
     listed = [(key, value) for key, numbers in members.items() for value in [*numbers, None]]
     expected = []
     for key, numbers in members.items():
@@ -43,15 +44,9 @@ def test_one_group_of_distinct_values_is_ordered_by_several_tasks(spark, as_if_l
 
 
 def test_ties_share_a_rank_and_null_is_lowest(frame, any_size):
-    scores = frame("score INT", [(5,), (9,), (None,), (5,), (-1,), (None,)])
-    assert rows(ordering.with_rank(scores, "score", "rank"), "rank", "score") == [
-        (1, 9),
-        (2, 5),
-        (2, 5),
-        (4, -1),
-        (5, None),
-        (5, None),
-    ]
+    scores = frame("score INT", [(5,), (9,), (None,), (5,), (-1,), (None,), *[(0,)] * 40])
+    ranked = rows(ordering.with_rank(scores, "score", "rank"), "rank", "score")
+    assert ranked == [(1, 9), (2, 5), (2, 5), *[(4, 0)] * 40, (44, -1), (45, None), (45, None)]
 
 
 def test_centres_equal_the_statistics_module(frame, any_size):

@@ -18,7 +18,7 @@ either_dialect = pytest.mark.parametrize("dialect", [Dialect(), Dialect(multilin
 
 
 def test_awkward_text_survives_a_round_trip(spark, frame, tmp_path):
-    listed = [(n, text, text) for n, text in enumerate([*AWKWARD, "long" * 30_000])]
+    listed = [(n, text, text) for n, text in enumerate([*AWKWARD, "a,\0", "long" * 30_000])]
     assert rows(write_csv(frame(THINGS.ddl, listed), str(tmp_path))) == listed
     assert rows(read_csv(spark, str(tmp_path), THINGS)) == listed
     by_python = {int(row["n"]): row["name"] for row in read_rows(tmp_path)}

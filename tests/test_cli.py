@@ -32,8 +32,14 @@ COMMAND_LINES = [
     "dedup-orders csv:{order_feed} {out} --dates-per-commit 30",
     "backfill-changes csv:{product_snapshots} {out} --first 2025-03-15",
     "audit-prices csv:{product_snapshots} {out} --last 2025-03-05",
-    "load-products csv:{product_snapshots} {out} --through 2025-03-05",
+    "load-products csv:{product_snapshots} {out}-state --through 2025-03-05 --export {out}",
     "extract-updates csv:{product_snapshots} {out} --through 2025-03-05",
+    "export-orders csv:{order_feed} {out}",
+    "export-snapshots csv:{product_snapshots} {out}",
+    "count-visitors csv:{access_log} {out}",
+    "fill-durations csv:{access_log} {out}",
+    "predict-durations csv:{access_log} {out}",
+    "log-anomalies {app_log_lines} {out} --alert-score 3",
     "stream product-changes {product_change_log} {out}",
 ]
 
