@@ -44,7 +44,7 @@ def publish_gated(
     runs = runs.withColumn("outcome", outcome)
 
     passed, stopped = [], []
-    for run in runs.collect():
+    for run in sorted(runs.collect()):
         (stopped if run.severity == CRITICAL else passed).append(run.feed_date)
         if run.severity != OK:
             percent = 100 * run.invalid_rate

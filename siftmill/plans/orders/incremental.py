@@ -1,12 +1,12 @@
 """The order rollup piece by piece, for a feed that keeps growing or a run that may be stopped."""
 
+import math
 from collections.abc import Iterator
 from functools import partial
 from itertools import islice
 
 from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from siftmill.functions.numbers import wide_sum
 from siftmill.operators.dedup import mark_seen
@@ -14,7 +14,7 @@ from siftmill.plans.orders import rollup
 from siftmill.plans.orders.cleaning import tally_orders
 from siftmill.plans.results import JobResult, finish
 from siftmill.sources import files
-from siftmill.sources.delimited import Dialect, read_csv
+from siftmill.sources.delimited import Dialect, has_positions, read_csv
 from siftmill.sources.outputs import publish
 from siftmill.sources.store import Commit, Store, StoredTable
 from siftmill.sources.tables import ORDER_FEED
@@ -78,25 +78,29 @@ def _new_files(spark: SparkSession, source: str, store: Store, dialect: Dialect)
     if not paths:
         return []
     feed = _read_files(spark, paths, dialect)
-    values = [field.name for field in feed.schema if not isinstance(field.dataType, T.StructType)]
+    if has_positions(feed, "line_no"):
+        feed = feed.withColumn("line_no", F.lit(None).cast("bigint"))
     index = feed.groupBy(files.file_path().alias("path")).agg(
         F.count("*").alias("rows"),
-        wide_sum(F.xxhash64(*values)).cast("string").alias("content"),
+        wide_sum(F.xxhash64(*feed.columns)).cast("string").alias("content"),
         F.min("line_no").alias("first_line"),
         F.max("line_no").alias("last_line"),
     )
-    return sorted(index.collect(), key=lambda file: (file.first_line, file.path))
+    return sorted(index.collect(), key=lambda file: (file.first_line or 0, file.path))
 
 
 def _pieces(index: list[Row], piece_rows: int) -> Iterator[list[Row]]:
     """Runs of files within ``piece_rows`` if possible. Interleaved files are never parted."""
-    piece, rows, last_line = [], 0, None
+    piece, rows, last_line = [], 0, -math.inf
     for file in index:
-        if piece and rows + file.rows > piece_rows and file.first_line > last_line:
+        is_numbered = file.first_line is not None
+        is_interleaved = is_numbered and file.first_line <= last_line
+        if piece and rows + file.rows > piece_rows and not is_interleaved:
             yield piece
             piece, rows = [], 0
-        last_line = max(last_line, file.last_line) if piece else file.last_line
         piece.append(file)
         rows += file.rows
+        if is_numbered:
+            last_line = max(last_line, file.last_line)
     if piece:
         yield piece

@@ -138,10 +138,14 @@ def text_schema(names: Sequence[str]) -> T.StructType:
     return T.StructType([T.StructField(name, T.StringType()) for name in names])
 
 
+def has_positions(df: DataFrame, arrival: str) -> bool:
+    """Whether ``read_csv`` put file positions into ``arrival``, because the files lack it."""
+    return isinstance(df.schema[arrival].dataType, T.StructType)
+
+
 def with_line_numbers(df: DataFrame, arrival: str) -> DataFrame:
-    """Where ``read_csv`` left file positions in ``arrival``, number the rows from 1 instead."""
-    is_position = isinstance(df.schema[arrival].dataType, T.StructType)
-    return number_positions(df, arrival) if is_position else df
+    """Where ``arrival`` holds file positions, number the rows from 1 instead."""
+    return number_positions(df, arrival) if has_positions(df, arrival) else df
 
 
 def stream_csv(
@@ -163,17 +167,11 @@ def parse_records(df: DataFrame, text: str, header: Sequence[str], table: Table)
     )
 
 
-def _printable(field: T.StructField) -> Column:
-    if isinstance(field.dataType, T.DoubleType):
-        return plain_notation(verbatim(field.name)).alias(field.name)
-    if isinstance(field.dataType, T.TimestampNTZType):
-        return verbatim(field.name).cast("string")
-    return verbatim(field.name)
-
-
 def csv_writer(df: DataFrame) -> DataFrameWriter:
     """A writer of headered UTF-8 CSV that keeps outer spaces and fractions of a second."""
-    printable = df.select(*map(_printable, df.schema))
+    spell = {"double": plain_notation, "timestamp_ntz": lambda time: time.cast("string")}
+    spelled = {name: spell[kind](verbatim(name)) for name, kind in df.dtypes if kind in spell}
+    printable = df.withColumns(spelled)
     return printable.write.format("csv").options(
         header=True,
         ignoreLeadingWhiteSpace=False,

@@ -4,7 +4,6 @@ Everything goes to the shared folder named by ``spark.checkpoint.dir``.
 """
 
 import functools
-import re
 import tempfile
 import threading
 import uuid
@@ -30,7 +29,7 @@ def shared_folder(spark: SparkSession) -> str:
     with _CHOOSING_FOLDER:
         if context.getCheckpointDir() is None:
             configured = spark.conf.get("spark.checkpoint.dir", None)
-            if not configured and not re.fullmatch(r"local(\[.*\])?", context.master):
+            if not configured and not context.master.startswith("local"):
                 raise RuntimeError("set spark.checkpoint.dir to a folder that all executors share")
             context.setCheckpointDir(configured or Path(_temporary_folder().name).as_uri())
         return context.getCheckpointDir()

@@ -89,6 +89,14 @@ def test_pieces_without_line_numbers_go_by_file_name(spark, tmp_path):
     assert_reports_of_the_feed(incremental.run(spark, f"{tmp_path}/in", f"{tmp_path}/out", 1))
 
 
+def test_interleaved_files_are_taken_as_one_piece(spark, tmp_path):
+    feed = numbered([order("x"), order("a"), order("a", quantity=50), order("y")])
+    write_rows(tmp_path / "in/odd.csv", feed[0::2])
+    write_rows(tmp_path / "in/even.csv", feed[1::2])
+    result = incremental.run(spark, f"{tmp_path}/in", f"{tmp_path}/out", piece_rows=2)
+    assert rows(result["category_summary"], "total_quantity") == [(3,)]
+
+
 def test_quarantined_and_valid_rows_add_up(frame, tmp_path):
     result = cleaning.run_quarantine(frame(ORDER_FEED.ddl, numbered(FEED)), str(tmp_path))
     failures = rows(result["quarantined_rows"], "line_no", "failed_rules")
@@ -105,7 +113,7 @@ def test_the_export_is_sorted_across_its_files(frame, as_if_large, tmp_path):
         order(str(n), region=region, unit_price=price) for n, (region, price) in enumerate(kinds)
     ]
     orders = cleaning.clean_orders(frame(ORDER_FEED.ddl, numbered(wanted[::-1])))
-    exported = analysis.export_sorted(orders, str(tmp_path))
+    exported = analysis.with_sort_positions(analysis.export_sorted(orders, str(tmp_path)))
     assert len(list(tmp_path.glob("*.csv"))) > 1
     assert [row["order_id"] for row in read_rows(tmp_path)] == list("012345678")
     assert rows(exported, "sort_position", "order_id") == list(enumerate("012345678", 1))
