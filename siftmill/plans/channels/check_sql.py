@@ -42,4 +42,5 @@ FROM sales_raw
 UNION ALL
 SELECT 'documents', doc_no, order_id, i.customer.id, order_date, item.product_id, item.name, NULL,
     NULL, item.quantity, item.price
-FROM listed_items i"""
+FROM (SELECT *, unnest(items) AS item
+    FROM (SELECT doc_no, unnest(listed, max_depth := 2) FROM readable)) i"""

@@ -41,7 +41,7 @@ def order_lines(feed: DataFrame, store_sales: DataFrame, documents: DataFrame) -
     """The unvalidated lines of all three channels; what a channel does not record is null."""
     numbers = "quantity", "unit_price"
     web_lines = (
-        normalise.occurrences(normalise.parse(documents))
+        normalise.listed_orders(normalise.parse(documents))
         .withColumn("item", F.explode("items"))
         .select(
             F.col("doc_no").alias("line_no"),

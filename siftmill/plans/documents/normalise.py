@@ -35,10 +35,15 @@ def unreadable(parsed: DataFrame) -> DataFrame:
     return parsed.select("doc_no", F.col("unreadable_body").alias("body")).dropna(subset=["body"])
 
 
-def occurrences(parsed: DataFrame) -> DataFrame:
-    """One row each time an order with an id occurs."""
+def listed_orders(parsed: DataFrame) -> DataFrame:
+    """One row for each entry of a readable document's orders, with its place in the sequence."""
     listed = parsed.select("doc_no", F.posexplode("orders").alias("order_place", "order"))
-    return listed.select(*SEQUENCE, "order.*").dropna(subset=["order_id"])
+    return listed.select(*SEQUENCE, "order.*")
+
+
+def occurrences(parsed: DataFrame) -> DataFrame:
+    """The listed orders that can be loaded, which are those with an id."""
+    return listed_orders(parsed).dropna(subset=["order_id"])
 
 
 def load_issues(parsed: DataFrame) -> DataFrame:
@@ -46,7 +51,7 @@ def load_issues(parsed: DataFrame) -> DataFrame:
 
     A repeated order is listed once, under the last document that has it.
     """
-    listed = parsed.select("doc_no", F.explode("orders.order_id").alias("order_id"))
+    listed = listed_orders(parsed).select("doc_no", "order_id")
     count = F.count("*").alias("occurrences")
     repeats = listed.dropna().groupBy("order_id").agg(F.max("doc_no").alias("doc_no"), count)
     found = {

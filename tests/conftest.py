@@ -28,7 +28,7 @@ AS_IF_LARGE = {
 @pytest.fixture(scope="session")
 def spark() -> SparkSession:
     settings = {"spark.sql.shuffle.partitions": "3", "spark.ui.showConsoleProgress": "false"}
-    session = build_session("siftmill-tests", "local[4]", settings)
+    session = build_session("siftmill-tests", "local[*]", settings)
     session.sparkContext.setLogLevel("OFF")
     return session
 

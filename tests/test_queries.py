@@ -1,19 +1,41 @@
-"""Every exact query against its restatement in DuckDB SQL."""
+"""Every exact query against its restatement in DuckDB SQL, on two warehouses.
+
+On small tables a query mostly waits for planning, so the comparisons run several at a time,
+each in a session of its own.
+"""
+
+from concurrent.futures import ThreadPoolExecutor
 
 import pytest
 
 from tests.checked_queries import SQL_OF
 from tests.comparing import assert_matches_sql
+from tests.conftest import AS_IF_LARGE
+
+SETTINGS_OF = {
+    "sample": {},
+    "awkward": {**AS_IF_LARGE, "spark.sql.session.timeZone": "America/Los_Angeles"},
+}
+
 
-each_query = pytest.mark.parametrize("query", SQL_OF, ids=lambda query: query.__name__)
+@pytest.fixture(scope="module")
+def comparisons(request, spark, warehouse, awkward_warehouse):
+    """The running comparison of each selected test, by its name."""
+    folders = {"sample": warehouse, "awkward": awkward_warehouse}
 
+    def compare(query, data: str) -> None:
+        session = spark.newSession()
+        for key, value in SETTINGS_OF[data].items():
+            session.conf.set(key, value)
+        assert_matches_sql(query(session, folders[data]), SQL_OF[query], folders[data])
 
-@each_query
-def test_on_the_sample_warehouse(spark, warehouse, query):
-    assert_matches_sql(query(spark, warehouse), SQL_OF[query], warehouse)
+    selected = [test for test in request.session.items if test.module is request.module]
+    pool = ThreadPoolExecutor(max_workers=4)
+    yield {test.name: pool.submit(compare, **test.callspec.params) for test in selected}
+    pool.shutdown(cancel_futures=True)
 
 
-@each_query
-def test_on_awkward_rows_as_if_large(spark, awkward_warehouse, as_if_large, configure, query):
-    configure({"spark.sql.session.timeZone": "America/Los_Angeles"})
-    assert_matches_sql(query(spark, awkward_warehouse), SQL_OF[query], awkward_warehouse)
+@pytest.mark.parametrize("query", SQL_OF, ids=lambda query: query.__name__)
+@pytest.mark.parametrize("data", SETTINGS_OF)
+def test_query_matches_its_sql(request, comparisons, query, data):
+    comparisons[request.node.name].result()
