@@ -23,13 +23,13 @@ def build_parser() -> argparse.ArgumentParser:
 
 
 def main(argv: Sequence[str] | None = None) -> int:
-    """Run a job. The exit status is 1 if its input stopped it."""
+    """Run a job. The exit status is 1 if its input or its output location stopped it."""
     args = build_parser().parse_args(argv)
     logging.basicConfig(format="%(asctime)s %(levelname)s %(name)s: %(message)s")
     log.setLevel(logging.INFO)
     try:
         result = args.run(build_session(master=args.master), args)
-    except DataError as error:
+    except (DataError, FileExistsError) as error:
         log.error("%s", error)
         return 1
     if result is not None:

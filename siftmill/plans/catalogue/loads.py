@@ -13,15 +13,17 @@ from siftmill.plans.catalogue.snapshots import DAY, PRODUCTS
 from siftmill.plans.dates import Backlog, commit_dates, dates_done
 from siftmill.plans.results import JobResult, finish
 from siftmill.sources.store import Store, StoredTable
-from siftmill.sources.tables import PRODUCT_SNAPSHOTS
 
+_PRODUCT_DDL = (
+    "product_id STRING, product_name STRING, category STRING, price BIGINT, stock BIGINT,"
+    " status STRING, updated_at DATE"
+)
 TARGET = StoredTable(
     "products",
-    "product_id STRING, product_name STRING, category STRING, price BIGINT, stock BIGINT,"
-    " status STRING, updated_at DATE, last_change_type STRING, last_change_date DATE",
+    f"{_PRODUCT_DDL}, last_change_type STRING, last_change_date DATE",
     lambda rows: keep_last(rows, PRODUCTS.keys, ["last_change_date"]),
 )
-EXTRACTS = StoredTable("extracts", f"{PRODUCT_SNAPSHOTS.ddl}, mark_used DATE")
+EXTRACTS = StoredTable("extracts", f"{DAY} DATE, {_PRODUCT_DDL}, mark_used DATE")
 
 
 def _newer_than_loaded(history: DataFrame, store: Store) -> DataFrame:
@@ -69,10 +71,7 @@ def extract_updates(history: DataFrame, state: str, backlog: Backlog = Backlog()
         with commit_dates(store, dates) as commit:
             commit.add(EXTRACTS, _after_marks(rows, marks))
             commit.note["mark"] = mark and mark.isoformat()
-    extracts = store.read(EXTRACTS)
-    return finish(
-        "update extraction", {"extracts": extracts.select(DAY, *extracts.drop(DAY).columns)}
-    )
+    return finish("update extraction", {"extracts": store.read(EXTRACTS)})
 
 
 def _stored_mark(store: Store) -> datetime.date | None:

@@ -1,5 +1,7 @@
 """Loading daily order files whose layout drifts into one typed table."""
 
+from dataclasses import replace
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -11,7 +13,7 @@ from siftmill.sources import drifting
 from siftmill.sources.outputs import write_table
 from siftmill.sources.tables import ORDER_FEED
 
-OPTIONAL_COLUMNS = ("payment_method",)
+DAILY_FILES = replace(ORDER_FEED, arrival=None, optional=("payment_method",))
 
 
 def run(spark: SparkSession, source: str, output: str) -> JobResult:
@@ -20,9 +22,8 @@ def run(spark: SparkSession, source: str, output: str) -> JobResult:
     Each file is bound by its own header. A day with a file that lacks a required column is
     rejected whole, with a warning. ``load_report`` accounts for every day.
     """
-    required = [name for name in ORDER_FEED.schema.names if name not in OPTIONAL_COLUMNS]
     folder_date = F.regexp_extract("file", f"({DATE_PATTERN})/[^/]*$", 1).try_cast("date")
-    ingested = drifting.ingest(spark, source, ORDER_FEED, required, folder_date)
+    ingested = drifting.ingest(spark, source, DAILY_FILES, folder_date)
     loaded = write_table(ingested.rows, f"{output}/orders")
     report = write_table(_load_report(ingested.deliveries, loaded), f"{output}/load_report")
     rejected = report.where(~F.col("accepted")).collect()

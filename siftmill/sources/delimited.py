@@ -13,7 +13,7 @@ from siftmill.functions.base import evaluate_once, verbatim
 from siftmill.functions.numbers import plain_notation
 from siftmill.operators.ordering import number_positions
 from siftmill.operators.quality import require_columns
-from siftmill.sources.files import file_position, list_files, literal_path
+from siftmill.sources.files import file_position, list_files, literal_path, require_replaceable
 from siftmill.sources.tables import Table
 
 # Files with line breaks inside fields cannot be split, so their size bounds a reading task.
@@ -181,10 +181,10 @@ def csv_writer(df: DataFrame) -> DataFrameWriter:
     )
 
 
-def write_csv(df: DataFrame, path: str, partition_by: Sequence[str] = ()) -> DataFrame:
+def write_csv(df: DataFrame, path: str) -> DataFrame:
     """Replace the folder ``path`` with the rows of ``df``, and return them as written."""
-    writer = csv_writer(df).mode("overwrite").option("partitionOverwriteMode", "static")
-    writer.partitionBy(*partition_by).save(path)
+    require_replaceable(df.sparkSession, path)
+    csv_writer(df).mode("overwrite").save(path)
     return read_written_csv(df.sparkSession, path, df.schema)
 
 

@@ -1,16 +1,18 @@
 """CSV files whose columns move, appear or go missing from one file to the next."""
 
+from collections import defaultdict
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from siftmill.functions.base import any_of, names_where
-from siftmill.operators.joins import join_on, lookup
-from siftmill.sources.delimited import EMPTY_IS_NULL, convert, text_schema
-from siftmill.sources.files import file_path
-from siftmill.sources.tables import Table
-from siftmill.workspace import materialize_measured
+from siftmill.operators.joins import join_on
+from siftmill.operators.reshape import stack
+from siftmill.sources.delimited import EMPTY_IS_NULL, read_csv
+from siftmill.sources.files import file_path, literal_path
+from siftmill.sources.tables import Table, empty_table
+from siftmill.workspace import materialize
 
 # One heading, quoted or bare, after the comma that precedes it.
 _HEADING_PATTERN = r',("(?:[^"]|"")*+"|[^,]*)'
@@ -27,45 +29,33 @@ class Ingested:
     deliveries: DataFrame
 
 
-def ingest(
-    spark: SparkSession, path: str, table: Table, required: list[str], delivery: Column
-) -> Ingested:
+def ingest(spark: SparkSession, path: str, table: Table, delivery: Column) -> Ingested:
     """Bind every file below ``path`` by its own header; empty fields are null.
 
     ``delivery`` is an expression on the path in column ``file`` that groups the files. A delivery
     in which any file lacks a required column is rejected whole. The executors read the headers,
-    and one scan then loads all layouts by looking up each file's column positions.
+    and the accepted files are then scanned in groups that share one.
     """
-    headers = _headers(spark, path, table).withColumn("delivery", delivery)
-    headers, measured = materialize_measured(headers, width=F.max(F.size("header")))
-    lacks = {name: F.bool_or(~F.array_contains("header", name)) for name in required}
+    headers = materialize(_headers(spark, path, table).withColumn("delivery", delivery))
+    lacks = {name: F.bool_or(~F.array_contains("header", name)) for name in table.required}
     deliveries = headers.groupBy("delivery").agg(
         F.nullif(names_where(lacks), F.lit("")).alias("missing_columns")
     )
-    places = F.array(*[F.array_position("header", name).cast("int") for name in table.schema.names])
     accepted = deliveries.where(F.col("missing_columns").isNull()).select("delivery")
-    accepted_files = join_on(headers, accepted, ["delivery"], "semi", null_safe=True).select(
-        "file", "delivery", places.alias("places")
-    )
+    scans = [
+        read_csv(spark, paths, table, EMPTY_IS_NULL).withColumn("file", file_path())
+        for paths in _by_layout(join_on(headers, accepted, ["delivery"], "semi", null_safe=True))
+    ]
+    rows = stack(scans or [empty_table(spark, f"{table.ddl}, file STRING")])
+    return Ingested(rows.select(delivery.alias("delivery"), *table.schema.names), deliveries)
 
-    by_position = text_schema([f"_c{place}" for place in range(measured["width"] or 1)])
-    records = (
-        spark.read.options(**{**EMPTY_IS_NULL.options, "enforceSchema": True})
-        .csv(path, by_position, recursiveFileLookup=True)
-        .select(file_path().alias("file"), F.array("*").alias("fields"))
-    )
 
-    texts = [
-        F.get("fields", F.get("places", number) - 1).alias(name)
-        for number, name in enumerate(table.schema.names)
-    ]
-    typed = [convert(EMPTY_IS_NULL.nullify(F.col(field.name)), field) for field in table.schema]
-    rows = (
-        lookup(records, accepted_files, ["file"], "inner")
-        .select("delivery", F.inline(F.array(F.struct(*texts))))
-        .select("delivery", *typed)
-    )
-    return Ingested(rows, deliveries)
+def _by_layout(headers: DataFrame) -> list[list[str]]:
+    """File paths grouped by header. This is a file listing, such as any scan is planned from."""
+    paths = defaultdict(list)
+    for header, file in headers.select("header", "file").collect():
+        paths[tuple(header)].append(literal_path(file))
+    return list(paths.values())
 
 
 def _headers(spark: SparkSession, path: str, table: Table) -> DataFrame:

@@ -65,6 +65,20 @@ def exists(spark: SparkSession, path: str) -> bool:
     return system.exists(location)
 
 
+def require_replaceable(spark: SparkSession, path: str) -> None:
+    """Raise ``FileExistsError`` if ``path`` holds something other than an earlier Spark output.
+
+    This keeps a mistyped output location from wiping unrelated files.
+    """
+    system, location = _locate(spark, path)
+    if not system.exists(location) or exists(spark, f"{path}/_SUCCESS"):
+        return
+    for entry in system.listStatus(location):
+        name = entry.getPath().getName()
+        if not name.startswith(("part-", "_temporary", ".part-", ".spark-staging")):
+            raise FileExistsError(f"{path} is not replaced, because it holds {name}")
+
+
 def move(spark: SparkSession, source: str, target: str) -> None:
     """Rename a file or folder; ``FileExistsError`` if ``target`` is taken."""
     system, location = _locate(spark, target)

@@ -8,16 +8,17 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from siftmill.sources.delimited import csv_writer, read_written_csv, write_csv
+from siftmill.sources.files import require_replaceable
 from siftmill.workspace import materialize_measured, observed, run_together
 
 Writer = Callable[[DataFrame, str], DataFrame]
 
 
-def write_table(df: DataFrame, path: str, partition_by: Sequence[str] = ()) -> DataFrame:
+def write_table(df: DataFrame, path: str) -> DataFrame:
     """Replace the Parquet table at ``path`` with the rows of ``df``, and return it."""
-    writer = df.write.mode("overwrite").option("partitionOverwriteMode", "static")
-    writer.partitionBy(*partition_by).parquet(path)
-    return df.sparkSession.read.schema(df.schema).parquet(path).select(*df.columns)
+    require_replaceable(df.sparkSession, path)
+    df.write.mode("overwrite").parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
 def publish(

@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from siftmill.sources import files
+from siftmill.sources.tables import empty_table
 
 # This many folders of one generation are merged into one of the next, so a table of n loads has
 # about log(n) folders and each row is rewritten about log(n) times.
@@ -72,8 +73,7 @@ class Store:
     def read_folders(self, table: StoredTable, folders: list[dict]) -> DataFrame:
         """The merged rows of some of a table's folders."""
         if not folders:
-            nulls = [F.lit(None).cast(field.dataType).alias(field.name) for field in table.schema]
-            return self.spark.range(1).select(*nulls).limit(0)
+            return empty_table(self.spark, table.ddl)
         paths = [f"{self.path}/{folder['name']}" for folder in folders]
         rows = self.spark.read.schema(table.ddl).parquet(*paths)
         return table.conform(table.merge(rows)) if table.merge and paths[1:] else rows

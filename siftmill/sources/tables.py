@@ -5,11 +5,20 @@ from dataclasses import dataclass, field
 from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from siftmill.operators.quality import require_columns
 
 
+def empty_table(spark: SparkSession, ddl: str) -> DataFrame:
+    """A typed table without rows, which the optimiser removes from joins and unions."""
+    nulls = [
+        F.lit(None).cast(column.dataType).alias(column.name) for column in T.StructType.fromDDL(ddl)
+    ]
+    return spark.range(1).select(*nulls).where(F.lit(False))
+
+
 @dataclass(frozen=True, eq=False)
 class Table:
     """A named schema, and how files may depart from it.

@@ -9,20 +9,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 from pyspark.sql.pandas.types import to_arrow_schema
 
-from siftmill.operators.joins import BROADCAST_BYTES_SETTING, HOT_ROWS_SETTING
-from siftmill.operators.ordering import BLOCK_BITS_SETTING
 from siftmill.session import build_session, temporary_settings
 from siftmill.sources import files
 from tests import awkward_data
-
-# With these, a few rows take the same paths as data far too large to broadcast or to sort.
-AS_IF_LARGE = {
-    BROADCAST_BYTES_SETTING: "0",
-    HOT_ROWS_SETTING: "5",
-    BLOCK_BITS_SETTING: "5",
-    "spark.sql.autoBroadcastJoinThreshold": "-1",
-    "spark.sql.adaptive.coalescePartitions.enabled": "false",
-}
+from tests.builders import AS_IF_LARGE
 
 
 @pytest.fixture(scope="session")

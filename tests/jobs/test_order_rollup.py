@@ -97,6 +97,11 @@ def test_interleaved_files_are_taken_as_one_piece(spark, tmp_path):
     assert rows(result["category_summary"], "total_quantity") == [(3,)]
 
 
+def test_cleaning_clean_orders_changes_nothing(frame):
+    orders = cleaning.clean_orders(frame(ORDER_FEED.ddl, numbered(FEED)))
+    assert rows(cleaning.clean_orders(orders)) == rows(orders)
+
+
 def test_quarantined_and_valid_rows_add_up(frame, tmp_path):
     result = cleaning.run_quarantine(frame(ORDER_FEED.ddl, numbered(FEED)), str(tmp_path))
     failures = rows(result["quarantined_rows"], "line_no", "failed_rules")

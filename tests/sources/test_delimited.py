@@ -25,6 +25,17 @@ def test_awkward_text_survives_a_round_trip(spark, frame, tmp_path):
     assert by_python == {n: text or "" for n, text, _ in listed}
 
 
+def test_only_earlier_outputs_are_replaced(frame, tmp_path):
+    things = frame(THINGS.ddl, [(1, "x", None)])
+    write_text(tmp_path / "interrupted/part-00000.csv", "n,name,note\n9,stale,\n")
+    assert rows(write_csv(things, f"{tmp_path}/interrupted")) == [(1, "x", None)]
+
+    write_text(tmp_path / "unrelated/notes.txt", "keep me")
+    with pytest.raises(FileExistsError, match="notes.txt"):
+        write_csv(things, f"{tmp_path}/unrelated")
+    assert (tmp_path / "unrelated/notes.txt").exists()
+
+
 def test_times_keep_their_microseconds(frame, tmp_path):
     listed = [(1, dt.datetime(2025, 3, 9, 2, 30)), (2, dt.datetime(2025, 3, 9, 2, 30, 0, 1))]
     assert rows(write_csv(frame("n INT, at TIMESTAMP_NTZ", listed), str(tmp_path))) == listed

@@ -8,9 +8,9 @@ from concurrent.futures import ThreadPoolExecutor
 
 import pytest
 
+from tests.builders import AS_IF_LARGE
 from tests.checked_queries import SQL_OF
 from tests.comparing import assert_matches_sql
-from tests.conftest import AS_IF_LARGE
 
 SETTINGS_OF = {
     "sample": {},
