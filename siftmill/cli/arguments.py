@@ -74,7 +74,7 @@ def csv_options(parser: argparse.ArgumentParser) -> None:
     parser.add_argument(
         "--single-line",
         action="store_true",
-        help="no field holds a line break, so large files can be split between tasks",
+        help="no field holds a line break, so split large files without checking",
     )
     parser.add_argument(
         "--null", action="append", default=[], metavar="TEXT", help="read TEXT as missing"
@@ -83,4 +83,4 @@ def csv_options(parser: argparse.ArgumentParser) -> None:
 
 def dialect(args: argparse.Namespace) -> Dialect:
     """The CSV dialect that the arguments describe."""
-    return Dialect(not args.single_line, tuple(args.null), args.delimiter)
+    return Dialect(False if args.single_line else None, tuple(args.null), args.delimiter)

@@ -1,7 +1,7 @@
 """Headered CSV, bound by column name and written so that awkward text survives."""
 
 from collections.abc import Collection, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, DataFrameWriter, Row, SparkSession
@@ -13,7 +13,7 @@ from siftmill.functions.base import evaluate_once, verbatim
 from siftmill.functions.numbers import plain_notation
 from siftmill.operators.ordering import number_positions
 from siftmill.operators.quality import require_columns
-from siftmill.sources.files import file_position, list_files, literal_path, require_replaceable
+from siftmill.sources import files
 from siftmill.sources.tables import Table
 
 # Files with line breaks inside fields cannot be split, so their size bounds a reading task.
@@ -31,12 +31,14 @@ _DOUBLED_QUOTES = {"escape": '"', "charToEscapeQuoteEscaping": '"'}
 class Dialect:
     """How CSV files are read. Quotes are always doubled inside quoted fields.
 
-    Turn ``multiline`` off for files without line breaks in their fields: one large file is then
-    read by many tasks. An unquoted empty field is always null; ``null_tokens`` names further
-    texts that are, such as ``NA`` or, for a quoted empty field, the empty string.
+    ``multiline`` says whether fields may hold line breaks, in which case a file cannot be split
+    between tasks. Left open, a quick scan finds out whenever a file is large enough to matter.
+
+    An unquoted empty field is always null; ``null_tokens`` names further texts that are, such as
+    ``NA`` or, for a quoted empty field, the empty string.
     """
 
-    multiline: bool = True
+    multiline: bool | None = None
     null_tokens: tuple[str, ...] = ()
     delimiter: str = ","
 
@@ -46,7 +48,7 @@ class Dialect:
             "header": True,
             "sep": self.delimiter,
             **_DOUBLED_QUOTES,
-            "multiLine": self.multiline,
+            "multiLine": self.multiline is not False,
             "nullValue": _NULL_MARKER,
             "enforceSchema": False,
         }
@@ -103,13 +105,22 @@ def read_csv(
             text = dialect.nullify(verbatim(heading_of[field.name]))
             return convert(text, field, field.name in mandatory)
         if field.name == table.arrival:
-            return file_position().alias(field.name)
+            return files.file_position().alias(field.name)
         return F.lit(None).cast(field.dataType).alias(field.name)
 
+    if dialect.multiline is None and files.has_oversized_file(spark, path):
+        dialect = replace(dialect, multiline=_has_open_quotes(spark, path))
     texts = spark.read.options(**dialect.options).csv(path, text_schema(headings))
     return texts.select(*map(bind, table.schema))
 
 
+def _has_open_quotes(spark: SparkSession, path: str | list[str]) -> bool:
+    """A field can only go on past the end of a line that has an odd number of quotes."""
+    line = F.col("value")
+    is_open = line.contains('"') & (F.regexp_count(line, F.lit('"')) % 2 == 1)
+    return not spark.read.text(path).where(is_open).isEmpty()
+
+
 def _headings(spark: SparkSession, path: str | list[str], dialect: Dialect) -> list[str]:
     """The header of one of the files, then any partition columns; empty if there is no text."""
     try:
@@ -127,10 +138,11 @@ def preview(
     spark: SparkSession, path: str, dialect: Dialect = Dialect(), count: int = 5
 ) -> list[Row]:
     """The first records of the first file, as text. Nothing else is read."""
-    first = min(list_files(spark, path), default=None)
-    reader = spark.read.options(**dialect.options)
-    headings = _headings(spark, literal_path(first), dialect) if first else []
-    return reader.csv(literal_path(first), text_schema(headings)).take(count) if headings else []
+    first = [files.literal_path(uri) for uri in sorted(files.list_files(spark, path))[:1]]
+    headings = _headings(spark, first, dialect)
+    if not headings:
+        return []
+    return spark.read.options(**dialect.options).csv(first, text_schema(headings)).take(count)
 
 
 def text_schema(names: Sequence[str]) -> T.StructType:
@@ -183,7 +195,7 @@ def csv_writer(df: DataFrame) -> DataFrameWriter:
 
 def write_csv(df: DataFrame, path: str) -> DataFrame:
     """Replace the folder ``path`` with the rows of ``df``, and return them as written."""
-    require_replaceable(df.sparkSession, path)
+    files.require_replaceable(df.sparkSession, path)
     csv_writer(df).mode("overwrite").save(path)
     return read_written_csv(df.sparkSession, path, df.schema)
 

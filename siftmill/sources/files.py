@@ -10,6 +10,12 @@ from pyspark.sql import functions as F
 # About what one task reads at least, since a Parquet row group cannot be split.
 _ROW_GROUP_BYTES = 32 * 1024 * 1024
 
+# The range within which Spark sizes the tasks of a splittable scan by default.
+TASK_BYTES = 4 * 1024 * 1024, 128 * 1024 * 1024
+
+# Asking for this many file sizes one by one is quicker than starting a Spark job.
+_FILES_WITHOUT_A_JOB = 32
+
 
 def spread(scan: DataFrame) -> DataFrame:
     """Rebalance a Parquet table whose files are too few and too small to occupy the cores.
@@ -24,6 +30,19 @@ def spread(scan: DataFrame) -> DataFrame:
     return scan.hint("rebalance")
 
 
+def has_oversized_file(spark: SparkSession, path: str | list[str]) -> bool:
+    """Whether one file is so large that a task reading all of it would hold up the others."""
+    listing = spark.read.format("binaryFile").load(path)
+    uris = listing.inputFiles()
+    if len(uris) <= _FILES_WITHOUT_A_JOB:
+        sizes = [_size(spark, uri) for uri in uris]
+        largest, total = max(sizes, default=0), sum(sizes)
+    else:
+        largest, total = listing.agg(F.max("length"), F.sum("length")).fillna(0).first()
+    least, most = TASK_BYTES
+    return largest > 2 * min(max(total / spark.sparkContext.defaultParallelism, least), most)
+
+
 def file_position() -> Column:
     """On a file scan: a value that sorts rows by file name and then by place in the file.
 

@@ -16,8 +16,12 @@ from tests.builders import AS_IF_LARGE
 
 
 @pytest.fixture(scope="session")
-def spark() -> SparkSession:
-    settings = {"spark.sql.shuffle.partitions": "3", "spark.ui.showConsoleProgress": "false"}
+def spark(tmp_path_factory) -> SparkSession:
+    settings = {
+        "spark.sql.shuffle.partitions": "3",
+        "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("catalog")),
+        "spark.ui.showConsoleProgress": "false",
+    }
     session = build_session("siftmill-tests", "local[*]", settings)
     session.sparkContext.setLogLevel("OFF")
     return session

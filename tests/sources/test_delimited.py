@@ -3,11 +3,11 @@ import datetime as dt
 import pytest
 
 from siftmill.errors import DataError, MissingColumnsError
-from siftmill.sources import delimited
+from siftmill.sources import delimited, files
 from siftmill.sources.delimited import Dialect, read_csv, write_csv
 from siftmill.sources.tables import Table
 from tests.builders import read_rows, write_text
-from tests.comparing import rows
+from tests.comparing import largest_partition, rows
 
 THINGS = Table(
     "things", "n INT, name STRING, note STRING", optional=("note",), aliases={"title": "name"}
@@ -109,6 +109,21 @@ def test_line_numbers_do_not_depend_on_how_files_are_split(spark, configure, tmp
     assert rows(delimited.with_line_numbers(placed, "line_no")) == [(n, n) for n in range(1, 1000)]
 
 
+@pytest.mark.parametrize("small_files", [0, 40])
+@pytest.mark.parametrize(("last_name", "is_split"), [('"a ""b"""', True), ('"a\nb"', False)])
+def test_a_large_file_is_split_unless_a_field_spans_lines(
+    spark, configure, monkeypatch, tmp_path, small_files, last_name, is_split
+):
+    monkeypatch.setattr(files, "TASK_BYTES", (1000, 1000))
+    configure({"spark.sql.files.maxPartitionBytes": "1000", "spark.sql.files.openCostInBytes": "0"})
+    write_text(tmp_path / "large.csv", "n,name\n" + "1,x\n" * 999 + f"2,{last_name}\n")
+    for number in range(small_files):
+        write_text(tmp_path / f"{number}.csv", "n,name\n3,y\n")
+    things = read_csv(spark, str(tmp_path), THINGS)
+    assert len(rows(things)) == 1000 + small_files
+    assert (largest_partition(things) < 1000) == is_split
+
+
 def test_records_held_in_a_column(frame):
     payloads = frame("payload STRING", [('"a,""b""",1,',), ('"",2,"x\ny"',)])
     parsed = delimited.parse_records(payloads, "payload", ["name", "n", "note"], THINGS)
