@@ -121,13 +121,15 @@ def order_documents(spark: SparkSession, args: Namespace) -> JobResult:
     date_argument("--as-of", "the day up to which service counts; today by default"),
     argument("--attempts", type=int, default=RetryPolicy.attempts),
     argument("--pause-seconds", type=float, default=RetryPolicy.pause_seconds),
+    argument("--connections", type=int, default=HttpService.connections, help="per endpoint"),
 )
 def staff_api(spark: SparkSession, args: Namespace) -> JobResult:
     """Fetch each site's paged staff service, fill missing salaries, and report per department."""
     if args.recorded:
         service = RecordedService(open_source(spark, args.source, API_RESPONSES))
     else:
-        service = HttpService(open_source(spark, args.source, SITE_DIRECTORY))
+        directory = open_source(spark, args.source, SITE_DIRECTORY)
+        service = HttpService(directory, connections=args.connections)
     retry = RetryPolicy(args.attempts, args.pause_seconds)
     return salaries.run(service, args.as_of or datetime.date.today(), args.output, retry)
 

@@ -6,6 +6,7 @@ from siftmill import cli
 from siftmill.plans.registry import QUERIES
 from siftmill.sources import landing
 from tests import awkward_data
+from tests.builders import write_text
 from tests.checked_queries import SQL_OF
 
 COMMAND_LINES = [
@@ -71,6 +72,18 @@ def test_figures_are_printed_as_json(inputs, tmp_path, capsys):
     assert printed["parsed_rows"] + printed["skipped_rows"] == 400
 
 
+def test_the_staff_job_calls_the_listed_sites(spark, tmp_path, capsys):
+    """One made-up site answers from files; the other does not exist."""
+    for endpoint in ("departments", "employees"):
+        write_text(tmp_path / f"site/api/{endpoint}?page=1&per_page=20", '{"data": [{"id": 1}]}')
+    listed = f"site_id,base_url\n1,{tmp_path.as_uri()}/site\n2,{tmp_path.as_uri()}/absent\n"
+    sites = write_text(tmp_path / "sites.csv", listed)
+    options = "--attempts", "1", "--connections", "2"
+    assert cli.main(["staff-api", f"csv:{sites}", f"{tmp_path}/out", *options]) == 0
+    printed = json.loads(capsys.readouterr().out)
+    assert (printed["employees"], printed["failed_sites"]) == (1, 1)
+
+
 def test_bad_input_gives_a_message_and_a_failing_status(inputs, tmp_path, caplog):
     assert cli.main(["order-rollup", inputs["request_log"], str(tmp_path)]) == 1
     assert "lacks required columns: order_id" in caplog.text
