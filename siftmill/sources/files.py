@@ -116,13 +116,13 @@ def read_note(spark: SparkSession, path: str) -> str:
         stream.close()
 
 
-def create_note(spark: SparkSession, path: str, text: str) -> None:
+def create_note(spark: SparkSession, path: str, content: str | bytes) -> None:
     """Create a small file that appears whole or not at all; ``FileExistsError`` if it is there."""
     draft = f"{path}.{uuid.uuid4().hex}.draft"
     system, location = _locate(spark, draft)
     stream = system.create(location, False)
     try:
-        stream.write(bytearray(text.encode()))
+        stream.write(bytearray(content.encode() if isinstance(content, str) else content))
     finally:
         stream.close()
     move(spark, draft, path)

@@ -4,9 +4,11 @@ Everything goes to the shared folder named by ``spark.checkpoint.dir``.
 """
 
 import functools
+import io
 import tempfile
 import threading
 import uuid
+import zipfile
 from collections.abc import Callable, Iterable
 from concurrent.futures import ThreadPoolExecutor
 from pathlib import Path
@@ -15,9 +17,16 @@ from typing import Any, TypeVar
 from pyspark import inheritable_thread_target
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 
+from siftmill.session import temporary_settings
+from siftmill.sources import files
+
 Result = TypeVar("Result")
 
 _CHOOSING_FOLDER = threading.Lock()
+_APPLICATIONS_WITH_LIBRARY: set[str] = set()
+
+# Spark otherwise keeps a finished job's shuffle files until its plan is garbage-collected.
+_RELEASE_SHUFFLE_FILES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -29,7 +38,7 @@ def shared_folder(spark: SparkSession) -> str:
     with _CHOOSING_FOLDER:
         if context.getCheckpointDir() is None:
             configured = spark.conf.get("spark.checkpoint.dir", None)
-            if not configured and not context.master.startswith("local"):
+            if not configured and context.master.partition("[")[0] != "local":
                 raise RuntimeError("set spark.checkpoint.dir to a folder that all executors share")
             context.setCheckpointDir(configured or Path(_temporary_folder().name).as_uri())
         return context.getCheckpointDir()
@@ -70,14 +79,31 @@ def materialize_measured(df: DataFrame, **measures: Column) -> tuple[DataFrame,
 def materialize_as_table(df: DataFrame) -> DataFrame:
     """Like ``materialize``, through a Parquet table.
 
-    Use it in loops: a checkpoint inherits its plan's size estimate, which a self-join squares
-    on every pass.
+    Use it for large results: the table is compressed, readers skip the columns they don't need,
+    and the shuffle files behind it are released. Use it in loops too: a checkpoint inherits its
+    plan's size estimate, which a self-join squares on every pass.
     """
     path = scratch_path(df.sparkSession, "table")
-    df.write.parquet(path)
+    with temporary_settings(df.sparkSession, _RELEASE_SHUFFLE_FILES):
+        df.write.parquet(path, compression="zstd")
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
+def ship_library(spark: SparkSession) -> None:
+    """Make this package importable in the executors' Python workers, installed there or not."""
+    context = spark.sparkContext
+    if context.applicationId in _APPLICATIONS_WITH_LIBRARY:
+        return
+    package, archive = Path(__file__).parent, io.BytesIO()
+    with zipfile.ZipFile(archive, "w") as sources:
+        for module in package.rglob("*.py"):
+            sources.writestr(module.relative_to(package.parent).as_posix(), module.read_bytes())
+    path = scratch_path(spark, package.name) + ".zip"
+    files.create_note(spark, path, archive.getvalue())
+    context.addPyFile(path)
+    _APPLICATIONS_WITH_LIBRARY.add(context.applicationId)
+
+
 def run_together(spark: SparkSession, actions: Iterable[Callable[[], Result]]) -> list[Result]:
     """Submit independent Spark actions at once, so that none waits for another's last task."""
     with ThreadPoolExecutor(max_workers=8) as pool:
