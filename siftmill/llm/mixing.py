@@ -170,15 +170,13 @@ def _shuffle_partitions(df: DataFrame) -> int:
 def _draw_blocks(quotas: DataFrame, sources: DataFrame, recipe: Recipe) -> DataFrame:
     """Fill the quotas. Each pass over a source starts at a seeded block and wraps around.
 
-    So no word is repeated before all have been used, and few documents are split. A short block
-    at the very end of the last pass is drawn last.
+    So no word is repeated before all have been used, and few documents are split. The block that
+    runs over the end of a pass is drawn last.
     """
     draw, size, words = F.col("draw"), F.col("source_size"), recipe.block_words
     passes_done = _div(draw * words, size)
     first = _div(passes_done * size + words - 1, words)
-    end = F.least(
-        _div((passes_done + 1) * size + words - 1, words), _div(recipe.max_repeats * size, words)
-    )
+    end = _div((passes_done + 1) * size, words)
     turn = F.pmod(F.xxhash64(F.lit(recipe.seed), "source", passes_done), end - first)
     block = F.when(draw < end, first + (draw - first + turn) % (end - first)).otherwise(draw)
     draws = F.sequence("first_draw", F.col("first_draw") + F.col("blocks") - 1)
