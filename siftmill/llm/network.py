@@ -6,8 +6,8 @@ import numpy as np
 
 _STEPS = 3000
 _BATCH = 128
-_LEARNING_RATE = 0.003
-_WEIGHT_DECAY = 0.001
+_LEARNING_RATE = 0.01
+_L1_PENALTY = 0.03
 _CALIBRATION_EVERY = 5
 _TEMPERATURES = np.geomspace(1 / 4, 16, 61)
 
@@ -35,7 +35,8 @@ def fit_network(features: np.ndarray, labels: np.ndarray, hidden: int, seed: int
     """
     random, width = np.random.default_rng(seed), features.shape[1]
     first = random.normal(0, width**-0.5, (width, hidden))
-    layers = first, np.zeros(hidden), np.zeros(hidden), np.zeros(1)
+    second = random.normal(0, hidden**-0.5 if len(labels) else 0, hidden)
+    layers = first, np.zeros(hidden), second, np.zeros(1)
     if not len(labels):
         return Network(np.zeros(width), np.ones(width), layers)
 
@@ -76,7 +77,11 @@ def _descend(
     labels: np.ndarray,
     random: np.random.Generator,
 ) -> None:
-    """Minimise the log loss in place, by Adam with a falling rate."""
+    """Minimise the log loss in place, by Adam with a falling rate.
+
+    An L1 penalty makes a few labels rest on a few telling inputs. It fades as labels abound.
+    """
+    penalty = _L1_PENALTY / len(labels) ** 0.5
     moments = [(np.zeros_like(layer), np.zeros_like(layer)) for layer in layers]
     for step in range(1, _STEPS + 1):
         batch = random.integers(len(labels), size=_BATCH)
@@ -86,7 +91,7 @@ def _descend(
         gradients = inputs[batch].T @ by_hidden, by_hidden.sum(axis=0), error @ hidden, error.sum()
         rate = _LEARNING_RATE * (1 - step / _STEPS) * (1 - 0.999**step) ** 0.5 / (1 - 0.9**step)
         for layer, gradient, (mean, square) in zip(layers, gradients, moments):
-            gradient = gradient + _WEIGHT_DECAY * layer
+            gradient = gradient + penalty * np.sign(layer)
             mean += 0.1 * (gradient - mean)
             square += 0.001 * (gradient**2 - square)
             layer -= rate * mean / (np.sqrt(square) + 1e-8)
