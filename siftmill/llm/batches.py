@@ -3,33 +3,19 @@
 Ragged data is held flat, with ``bounds``: row ``i`` owns ``values[bounds[i]:bounds[i + 1]]``.
 """
 
-from collections import deque
 from collections.abc import Callable, Iterable, Iterator
-from concurrent.futures import ThreadPoolExecutor
 from itertools import groupby, pairwise
-from threading import Event
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 
-from siftmill.workspace import ship_library
-
-Batches = Iterator[pa.RecordBatch]
+from siftmill.workers import Batches, map_batches
 
 SLICE_BYTES = 2**21
 _SUM_PART = 2**12
 
-_STUCK_SECONDS = 0.25
-_RELIEF_BYTES = 2**22
-
-
-def map_batches(df: DataFrame, work: Callable[[Batches], Batches], schema: str) -> DataFrame:
-    """Stream each partition through ``work``."""
-    ship_library(df.sparkSession)
-    return df.mapInArrow(lambda batches: without_deadlock(work, batches), schema)
-
 
 def map_groups(
     df: DataFrame, by: str, work: Callable[[pa.Table], pa.RecordBatch], schema: str
@@ -49,45 +35,6 @@ def _runs(batch: pa.RecordBatch, by: str) -> list[pa.RecordBatch]:
     return [batch[start:end] for start, end in pairwise([0, *cuts, len(batch)])]
 
 
-def without_deadlock(work: Callable[[Batches], Batches], batches: Batches) -> Batches:
-    """``work(batches)``, taking in more input whenever handing over a result gets stuck.
-
-    The JVM sends input as fast as the worker's socket accepts it. With that buffer full, some
-    Linux kernels also drop the acknowledgements of the worker's output, and both sides then wait
-    for ever. Reading frees them. The patience grows with what has been read ahead, so a consumer
-    that is merely slow cannot fill the memory.
-    """
-    ahead: deque[pa.RecordBatch] = deque()
-
-    def read(size: int) -> bool:
-        for batch in batches:
-            ahead.append(batch)
-            if (size := size - batch.get_total_buffer_size()) <= 0:
-                return True
-        return False
-
-    def intake() -> Batches:
-        while ahead or read(0):
-            yield ahead.popleft()
-
-    def patience() -> float:
-        held = sum(batch.get_total_buffer_size() for batch in ahead)
-        return _STUCK_SECONDS * (1 + held / _RELIEF_BYTES)
-
-    def relieve(handed_over: Event) -> None:
-        while not handed_over.wait(patience()) and read(_RELIEF_BYTES):
-            pass
-
-    with ThreadPoolExecutor(max_workers=1) as helper:
-        for result in work(intake()):
-            relief = helper.submit(relieve, handed_over := Event())
-            try:
-                yield result
-            finally:
-                handed_over.set()
-                relief.result()
-
-
 def sum_over_partitions(
     df: DataFrame, summarise: Callable[[Batches], np.ndarray], size: int
 ) -> np.ndarray:

@@ -18,11 +18,12 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from siftmill.llm.batches import Batches, as_binaries, as_lists, flat_bytes, map_batches, slices
+from siftmill.llm.batches import as_binaries, as_lists, flat_bytes, slices
 from siftmill.llm.columns import KEY, keyed, matches_of
 from siftmill.llm.tokenizer import WORD, WordTokenizer
 from siftmill.llm.vocabulary import most_frequent
 from siftmill.operators.joins import join_on
+from siftmill.workers import Batches, map_batches
 from siftmill.workspace import materialize_as_table
 
 _REGROUPED_ROWS = 2**17

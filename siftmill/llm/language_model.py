@@ -25,16 +25,10 @@ from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from siftmill.llm.batches import (
-    Batches,
-    as_lists,
-    bounds_of,
-    map_batches,
-    slices,
-    sum_over_partitions,
-)
+from siftmill.llm.batches import as_lists, bounds_of, slices, sum_over_partitions
 from siftmill.llm.log_bilinear import LogBilinear
 from siftmill.llm.vocabulary import Alphabet, Splitter, Words, count_words, most_frequent
+from siftmill.workers import Batches, map_batches
 from siftmill.workspace import materialize_as_table
 
 _TOKENS = Splitter(fold_case=True, mark_end=True)

@@ -19,17 +19,9 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from siftmill.llm.batches import (
-    Batches,
-    as_binaries,
-    as_lists,
-    flat_bytes,
-    flat_lists,
-    map_batches,
-    map_groups,
-    sum_over_partitions,
-)
+from siftmill.llm.batches import as_binaries, as_lists, flat_bytes, flat_lists, map_groups, sum_over_partitions
 from siftmill.llm.bit_codes import Quantiser
+from siftmill.workers import Batches, map_batches
 from siftmill.workspace import materialize_as_table
 
 _QUERIES_AT_ONCE = 32

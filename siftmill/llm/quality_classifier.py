@@ -16,9 +16,10 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from siftmill.llm.batches import Batches, flat_lists, map_batches, slices
+from siftmill.llm.batches import flat_lists, slices
 from siftmill.llm.network import Network, fit_network
 from siftmill.llm.word_vectors import WordVectors, learn_word_vectors
+from siftmill.workers import Batches, map_batches
 
 # Pooling holds a count for every symbol of every text in a slice.
 _POOLED_ROWS = 256

@@ -22,11 +22,12 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from siftmill.functions.base import evaluate_once
-from siftmill.llm.batches import Batches, map_batches, map_groups, slices
+from siftmill.llm.batches import map_groups, slices
 from siftmill.llm.columns import KEY, keyed, let, words_of
 from siftmill.llm.windows import MESSAGES, SPANS, Chunk, answer
 from siftmill.operators.joins import lookup
 from siftmill.sources.tables import empty_table
+from siftmill.workers import Batches, map_batches
 from siftmill.workspace import materialize_as_table, observed
 
 # Much shorter windows nearly all repeat, so counting them would rule out little.

@@ -19,10 +19,11 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from siftmill.llm import vantage
-from siftmill.llm.batches import Batches, flat_lists, map_batches, map_groups, owners_of, slices
+from siftmill.llm.batches import flat_lists, map_groups, owners_of, slices
 from siftmill.llm.columns import KEY, ascii_lower, indexes, keyed, let, words_of
 from siftmill.llm.components import connect, merge_labels
 from siftmill.operators.joins import lookup
+from siftmill.workers import Batches, map_batches
 from siftmill.workspace import materialize_as_table
 
 _BITS_OF_BYTE = (np.arange(256)[:, None] >> np.arange(8) & 1).astype(np.float64)

@@ -25,11 +25,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from siftmill.llm import simple8b
-from siftmill.llm.batches import Batches, as_binaries, bounds_of, map_batches, slices
+from siftmill.llm.batches import as_binaries, bounds_of, slices
 from siftmill.llm.columns import KEY, keyed
 from siftmill.llm.offsets import run_starts
 from siftmill.llm.tokenizer import TextEncoder, WordTokenizer
 from siftmill.operators.joins import lookup
+from siftmill.workers import Batches, map_batches
 
 SEGMENTS = (
     "part INT, offset BIGINT, size BIGINT, doc_ids ARRAY<BIGINT>, lengths ARRAY<BIGINT>,"

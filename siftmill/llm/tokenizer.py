@@ -22,7 +22,7 @@ from siftmill.llm.batches import as_binaries, bounds_of, flat_bytes
 DEFAULT_FILE = "byte_bpe_50k.json"
 
 # Unicode's white space, as the tokenizer's pattern knows it.
-_SPACE = r"\x20\x09-\x0D\x85\xA0  -     　"
+_SPACE = r"\x09-\x0D\x20\x85\xA0\x{1680}\x{2000}-\x{200A}\x{2028}\x{2029}\x{202F}\x{205F}\x{3000}"
 
 # A word with the white space before it. The first branch is a quick way to the commonest case.
 WORD = rf"\x20?\p{{L}}++(?=[\x20.,])|[{_SPACE}]*+[^{_SPACE}]++|[{_SPACE}]++"

@@ -8,15 +8,8 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from siftmill.llm.batches import (
-    SLICE_BYTES,
-    Batches,
-    bounds_of,
-    flat_bytes,
-    map_batches,
-    scramble,
-    slices,
-)
+from siftmill.llm.batches import SLICE_BYTES, bounds_of, flat_bytes, scramble, slices
+from siftmill.workers import Batches, map_batches
 from siftmill.workspace import materialize_as_table
 
 # Marks the end of a text. No word is empty, so it clashes with none.

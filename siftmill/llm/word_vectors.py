@@ -11,8 +11,9 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
-from siftmill.llm.batches import Batches, owners_of, slices, sum_over_partitions
+from siftmill.llm.batches import owners_of, slices, sum_over_partitions
 from siftmill.llm.vocabulary import Alphabet, Splitter, count_words
+from siftmill.workers import Batches
 
 _WORDS = Splitter()
 _INDEX_ENTRIES = 4
