@@ -102,11 +102,11 @@ def group_near_duplicates(docs: DataFrame, similarity: Similarity = Similarity()
 
 def drop_near_duplicates(docs: DataFrame, similarity: Similarity = Similarity()) -> DataFrame:
     """One row of each group, with all its columns as they are."""
-    firsts = group_near_duplicates(docs, similarity).where("is_first").groupBy(*KEY).count()
-    counted = materialize_as_table(firsts)
+    keys = group_near_duplicates(docs, similarity).groupBy(*KEY, "is_first").count()
+    contested = materialize_as_table(keys.where(~F.col("is_first") | (F.col("count") > 1)))
     rows = keyed(docs)
-    single = lookup(rows, counted.where(F.col("count") == 1).select(*KEY), KEY, "semi", True)
-    tied = lookup(rows, counted.where(F.col("count") > 1).select(*KEY), KEY, "semi", True)
+    single = lookup(rows, contested.select(*KEY), KEY, "anti", null_safe=True)
+    tied = lookup(rows, contested.where("is_first").select(*KEY), KEY, "semi", null_safe=True)
     chosen = tied.groupBy(*KEY).agg(F.min_by("row", F.xxhash64(F.to_json("row"))).alias("row"))
     return single.union(chosen).select("row.*")
 
