@@ -78,13 +78,15 @@ def search(
     """Each query's ``k`` nearest found: ``query_id``, ``rank``, ``vec_id`` and the exact ``score``.
 
     A query never finds its own id. A true neighbour is missed only if its estimate falls short by
-    more than ``deviations`` standard deviations, so 2.5 finds over 99%. A block holds about
-    ``block_values`` components.
+    more than ``deviations`` standard deviations, so 2.5 finds over 99%. A block holds up to about
+    ``block_values`` components, and fewer if cores would otherwise stand idle.
     """
     asked = materialize_as_table(usable_vectors(queries))
     quantiser = index.quantiser
     block_rows = max(block_values // len(quantiser.centre), 1)
-    columns, rows = (max(math.ceil(size / block_rows), 1) for size in (index.size, asked.count()))
+    rows = max(math.ceil(asked.count() / block_rows), 1)
+    cores = queries.sparkSession.sparkContext.defaultParallelism
+    columns = math.ceil(max(index.size / block_rows, cores / rows))
 
     lot = F.xxhash64("vec_id")
     down_a_column = F.sequence(F.pmod(lot, columns), F.lit(rows * columns - 1), F.lit(columns))
