@@ -8,7 +8,8 @@ from pyspark.sql import functions as F
 
 from siftmill.functions.base import ColumnLike
 
-WORD = r"[^\x20\x09-\x0D]+"
+# In Java, white space is the space and the characters from tab to carriage return.
+WORD = r"\S+"
 
 # Rows that agree on these two columns are repeats of one document, and get the same results.
 KEY = ["doc_id", "text_hash"]
