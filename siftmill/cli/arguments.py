@@ -72,9 +72,9 @@ def csv_options(parser: argparse.ArgumentParser) -> None:
     """The arguments that ``dialect`` reads."""
     parser.add_argument("--delimiter", default=",", help="field separator")
     parser.add_argument(
-        "--single-line",
-        action="store_true",
-        help="no field holds a line break, so split large files without checking",
+        "--line-breaks",
+        action=argparse.BooleanOptionalAction,
+        help="whether fields may hold line breaks; saying so saves a scan",
     )
     parser.add_argument(
         "--null", action="append", default=[], metavar="TEXT", help="read TEXT as missing"
@@ -83,4 +83,4 @@ def csv_options(parser: argparse.ArgumentParser) -> None:
 
 def dialect(args: argparse.Namespace) -> Dialect:
     """The CSV dialect that the arguments describe."""
-    return Dialect(False if args.single_line else None, tuple(args.null), args.delimiter)
+    return Dialect(args.line_breaks, tuple(args.null), args.delimiter)

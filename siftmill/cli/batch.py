@@ -28,11 +28,17 @@ from siftmill.plans.orders import analysis, ingest, load_test, rollup
 from siftmill.plans.results import JobResult, finish
 from siftmill.plans.sales import cleaning as sales_lines
 from siftmill.plans.sales import validated
-from siftmill.plans.staff import salaries
+from siftmill.plans.staff import departments, salaries
 from siftmill.sources import text
 from siftmill.sources.adhoc import open_source, run_sql
 from siftmill.sources.outputs import publish
-from siftmill.sources.paged import SITE_DIRECTORY, HttpService, RecordedService, RetryPolicy
+from siftmill.sources.paged import (
+    SITE_DIRECTORY,
+    HttpService,
+    PagedService,
+    RecordedService,
+    RetryPolicy,
+)
 from siftmill.sources.tables import API_RESPONSES, ORDER_FEED
 
 commands = Commands()
@@ -114,26 +120,40 @@ def order_documents(spark: SparkSession, args: Namespace) -> JobResult:
     return loading.run(read(spark, args.source), args.output, args.database)
 
 
-@commands.add(
+STAFF_SERVICE = (
     address("source", "the sites' site_id and base_url, or with --recorded their answers"),
     OUTPUT,
     argument("--recorded", action="store_true", help="replay recorded answers; call nothing"),
-    date_argument("--as-of", "the day up to which service counts; today by default"),
     argument("--attempts", type=int, default=RetryPolicy.attempts),
     argument("--pause-seconds", type=float, default=RetryPolicy.pause_seconds),
     argument("--connections", type=int, default=HttpService.connections, help="per endpoint"),
 )
+
+
+def _staff_service(spark: SparkSession, args: Namespace) -> tuple[PagedService, RetryPolicy]:
+    retry = RetryPolicy(args.attempts, args.pause_seconds)
+    if args.recorded:
+        return RecordedService(open_source(spark, args.source, API_RESPONSES)), retry
+    directory = open_source(spark, args.source, SITE_DIRECTORY)
+    return HttpService(directory, connections=args.connections), retry
+
+
+@commands.add(
+    *STAFF_SERVICE, date_argument("--as-of", "the day up to which service counts; today by default")
+)
 def staff_api(spark: SparkSession, args: Namespace) -> JobResult:
     """Fetch each site's paged staff service, fill missing salaries, and report per department."""
-    if args.recorded:
-        service = RecordedService(open_source(spark, args.source, API_RESPONSES))
-    else:
-        directory = open_source(spark, args.source, SITE_DIRECTORY)
-        service = HttpService(directory, connections=args.connections)
-    retry = RetryPolicy(args.attempts, args.pause_seconds)
+    service, retry = _staff_service(spark, args)
     return salaries.run(service, args.as_of or datetime.date.today(), args.output, retry)
 
 
+@commands.add(*STAFF_SERVICE)
+def department_master(spark: SparkSession, args: Namespace) -> JobResult:
+    """Fetch each site's whole department list into one table."""
+    service, retry = _staff_service(spark, args)
+    return departments.run(service, args.output, retry)
+
+
 @commands.add(
     argument("old", help="the earlier CSV snapshot"),
     argument("new", help="the later CSV snapshot"),
@@ -189,12 +209,14 @@ def generate_orders(spark: SparkSession, args: Namespace) -> JobResult:
 @commands.add(
     argument("statement", help="Spark SQL"),
     OUTPUT,
-    argument("sources", nargs="*", metavar="NAME=ADDRESS", help="for example old=csv:/data/old"),
+    argument("sources", nargs="*", metavar="NAME=ADDRESS", help="as in old=csv[SCHEMA]:PATH"),
+    csv_options,
 )
 def sql(spark: SparkSession, args: Namespace) -> JobResult:
     """Answer SQL directly over named files and tables."""
     sources = dict(source.split("=", 1) for source in args.sources)
-    return finish("SQL", publish({"answer": run_sql(spark, args.statement, sources)}, args.output))
+    answer = run_sql(spark, args.statement, sources, dialect(args))
+    return finish("SQL", publish({"answer": answer}, args.output))
 
 
 @commands.add(

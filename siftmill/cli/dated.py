@@ -16,9 +16,8 @@ from siftmill.cli.arguments import (
     dialect,
 )
 from siftmill.operators.monitors import InvalidRateLimits
-from siftmill.plans.catalogue import history, loads, snapshots
-from siftmill.plans.dates import Backlog
-from siftmill.plans.orders import compact_dedup, daily, incremental
+from siftmill.plans.catalogue import history, loads, nightly, snapshots
+from siftmill.plans.orders import compact_dedup, daily, incremental, large_file
 from siftmill.plans.results import JobResult
 from siftmill.sources.adhoc import open_source
 from siftmill.sources.outputs import publish, write_table
@@ -33,12 +32,10 @@ DATE_RANGE = (
     date_argument("--first", "first date to run; the earliest by default"),
     date_argument("--last", "last date to run; the latest by default"),
 )
-RESUMING = (
-    argument("state", help="folder in which the job keeps its tables and its progress"),
-    date_argument("--through", "stop after this date"),
-    argument("--dates-per-commit", type=int, default=Backlog.dates_per_commit),
-    argument("--export", metavar="FOLDER", help="also write the current tables as plain Parquet"),
-)
+STATE = argument("state", help="folder in which the job keeps its tables and its progress")
+EXPORT = argument("--export", metavar="FOLDER", help="also write each table to one Parquet folder")
+RESUMING = STATE, date_argument("--through", "stop after this date"), EXPORT
+MAX_PIECES = argument("--max-pieces", type=int, help="stop after this many pieces")
 
 
 def _feed(spark: SparkSession, args: Namespace) -> DataFrame:
@@ -49,10 +46,11 @@ def _snapshots(spark: SparkSession, args: Namespace) -> DataFrame:
     return open_source(spark, args.source, replace(PRODUCT_SNAPSHOTS, optional=()))
 
 
-def _resume(
-    job: Callable[[DataFrame, str, Backlog], JobResult], rows: DataFrame, args: Namespace
-) -> JobResult:
-    result = job(rows, args.state, Backlog(args.through, args.dates_per_commit))
+def _resume(job: Callable[..., JobResult], rows: DataFrame, args: Namespace) -> JobResult:
+    return _exported(job(rows, args.state, args.through), args)
+
+
+def _exported(result: JobResult, args: Namespace) -> JobResult:
     if args.export:
         publish(result.outputs, args.export, write_table)
     return result
@@ -62,14 +60,27 @@ def _resume(
     SOURCE,
     argument("output", help="folder for the reports and the job's progress"),
     argument("--piece-rows", type=int, default=incremental.PIECE_ROWS),
-    argument("--max-pieces", type=int, help="stop after this many pieces"),
+    MAX_PIECES,
     csv_options,
 )
 def order_rollup_incremental(spark: SparkSession, args: Namespace) -> JobResult:
     """Roll up the order files not processed yet, carrying seen ids and totals forward."""
-    return incremental.run(
-        spark, args.source, args.output, args.piece_rows, args.max_pieces, dialect(args)
-    )
+    pieces = args.piece_rows, args.max_pieces
+    return incremental.run(spark, args.source, args.output, *pieces, dialect(args))
+
+
+@commands.add(
+    argument("source", help="one CSV file of orders"),
+    STATE,
+    argument("--piece-rows", type=int, default=large_file.PIECE_ROWS),
+    MAX_PIECES,
+    EXPORT,
+    csv_options,
+)
+def load_order_file(spark: SparkSession, args: Namespace) -> JobResult:
+    """Load one large order file into a typed table in resumable pieces, accounting for each."""
+    options = args.piece_rows, args.max_pieces, dialect(args)
+    return _exported(large_file.run(spark, args.source, args.state, *options), args)
 
 
 @commands.add(
@@ -131,3 +142,17 @@ def load_products(spark: SparkSession, args: Namespace) -> JobResult:
 def extract_updates(spark: SparkSession, args: Namespace) -> JobResult:
     """Extract from each new snapshot the products updated since the stored high-water mark."""
     return _resume(loads.extract_updates, _snapshots(spark, args), args)
+
+
+@commands.add(
+    argument("source", help="the night's CSV export of the product master"),
+    date_argument("date", "the date of the export"),
+    STATE,
+    argument("--low-stock", type=int, default=snapshots.LOW_STOCK, help="highest stock that is low"),
+    EXPORT,
+    csv_options,
+)
+def nightly_products(spark: SparkSession, args: Namespace) -> JobResult:
+    """Update the product table, the price audit and the stock alerts from one export."""
+    result = nightly.run(spark, args.source, args.date, args.state, args.low_stock, dialect(args))
+    return _exported(result, args)

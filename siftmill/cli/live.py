@@ -1,22 +1,25 @@
 """Jobs that follow a folder of arriving files."""
 
 from argparse import Namespace
+from functools import partial
 
 from pyspark.sql import SparkSession
 
 from siftmill.cli.arguments import Commands, argument
-from siftmill.streaming import changelog, documents, error_windows, orders
+from siftmill.streaming import changelog, documents, error_windows, inbox, orders
 from siftmill.streaming.runner import Pace
 
 commands = Commands()
 
 STREAMS = {
+    "order-inbox": inbox.start,
     "order-dedup": orders.start_dedup,
     "running-totals": orders.start_running_totals,
     "hourly-sales": orders.start_hourly_sales,
     "error-windows": error_windows.start,
     "product-changes": changelog.start,
     "order-documents": documents.start,
+    "order-bundles": partial(documents.start, bundles=True),
 }
 
 

@@ -7,7 +7,7 @@ block, so adding keys is a grouped ``bit_or`` and probing is a join on the block
 import math
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from siftmill.functions.base import all_of, holds
@@ -36,27 +36,8 @@ class BloomFilter:
     def unknown(self, rows: DataFrame) -> DataFrame:
         """The rows whose key is certainly not in the filter."""
         known = self._covered_by([F.col(word) for word in WORDS])
-        return self._beside_blocks(rows).where(~known).select(*rows.columns)
-
-    def unknown_in_turn(self, rows: DataFrame, period: Column) -> DataFrame:
-        """Like ``unknown``, with the rows of each integer ``period`` added before the next.
-
-        Keys are unique within a period. A running ``bit_or`` over each block's earlier periods
-        gives the filter as it stood at the time, so any number of periods share one shuffle.
-        """
-        earlier = (
-            Window.partitionBy("block").orderBy(period).rangeBetween(Window.unboundedPreceding, -1)
-        )
-        nothing = F.lit(0)
-        words_by_then = [
-            F.coalesce(word, nothing).bitwiseOR(F.coalesce(F.bit_or(mask).over(earlier), nothing))
-            for word, mask in zip(WORDS, self._masks())
-        ]
-        probed = self._beside_blocks(rows).withColumn("_known", self._covered_by(words_by_then))
-        return probed.where(~F.col("_known")).select(*rows.columns)
-
-    def _beside_blocks(self, rows: DataFrame) -> DataFrame:
-        return rows.withColumn("block", self._block()).join(self.blocks, "block", "left")
+        probed = rows.withColumn("block", self._block()).join(self.blocks, "block", "left")
+        return probed.where(~known).select(*rows.columns)
 
     def _block(self) -> Column:
         count = max(1, math.ceil(self.capacity * BITS_PER_KEY / (64 * len(WORDS))))

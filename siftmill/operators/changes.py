@@ -11,7 +11,7 @@ from siftmill.functions.base import any_of, holds, names_where
 from siftmill.functions.text import recode
 from siftmill.functions.times import date_array, on_dates
 from siftmill.operators.dedup import keep_last
-from siftmill.operators.joins import side_by_side
+from siftmill.operators.joins import join_on, materialize_sized, side_by_side
 from siftmill.operators.reshape import stack
 
 INSERT, UPDATE, DELETE, UNCHANGED = "INSERT", "UPDATE", "DELETE", "UNCHANGED"
@@ -70,13 +70,19 @@ class Comparison:
     def diff_by_fingerprint(self, old: DataFrame, new: DataFrame) -> DataFrame:
         """The diff without unchanged rows, plus ``old_fingerprint`` and ``new_fingerprint``.
 
-        One comparison of fingerprints rules out a row; only the rest have their values compared.
+        Only keys and fingerprints are shuffled to find the changed keys. The values are then
+        fetched for those alone.
         """
         mark = fingerprint(self.values).alias("_mark")
-        marked = [side.select(*self.keys, *self.values, mark) for side in (old, new)]
-        changed = self._classified(side_by_side(*marked, self.keys).where(differs("_mark")))
+        marks = side_by_side(*[side.select(*self.keys, mark) for side in (old, new)], self.keys)
+        changed, are_few = materialize_sized(marks.where(differs("_mark")).select(*self.keys))
+        wanted = F.broadcast(changed) if are_few else changed
+        fetched = [
+            join_on(side, wanted, self.keys, "semi", True).select(*self.keys, *self.values, mark)
+            for side in (old, new)
+        ]
         names = {"_mark_old": "old_fingerprint", "_mark_new": "new_fingerprint"}
-        return changed.withColumnsRenamed(names)
+        return self._classified(side_by_side(*fetched, self.keys)).withColumnsRenamed(names)
 
     def versions(self, history: DataFrame, day: str, days: Sequence[datetime.date]) -> DataFrame:
         """One row per run of consecutive ``days`` on which a key is present with equal values.

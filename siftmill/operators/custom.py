@@ -5,8 +5,9 @@ Use these only for logic that column expressions cannot state.
 
 import pickle
 import sys
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass
+from itertools import batched, chain, repeat
 from typing import Any
 
 import pyarrow as pa
@@ -14,9 +15,12 @@ from pyspark import cloudpickle
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
-from pyspark.sql.pandas.types import to_arrow_type
+from pyspark.sql.pandas.types import to_arrow_schema, to_arrow_type
 
 from siftmill.operators.ordering import value_ladder
+from siftmill.workers import Batches, map_batches
+
+_GROUPS_PER_BATCH = 10_000
 
 
 def ship_with_tasks(module_name: str) -> None:
@@ -43,6 +47,70 @@ def row_logic(
     return (function if deterministic else function.asNondeterministic())(*inputs)
 
 
+class Values:
+    """A group's known values in ascending order: ``len`` of them, to be gone through once.
+
+    They stream in as they are asked for, so a group of any size needs no memory.
+    """
+
+    def __init__(self, first: dict, following: Iterator[dict]):
+        self._size = first["group_rows"]
+        self._steps = self._own_steps(first, following)
+        self._values = chain.from_iterable(repeat(s["_value"], s["rows"]) for s in self._steps)
+
+    def __len__(self) -> int:
+        return self._size
+
+    def __iter__(self) -> Iterator:
+        values, self._values = self._values, None
+        if values is None:
+            raise RuntimeError("a group's values stream by once; take list(values) to keep them")
+        return values
+
+    def skip_rest(self) -> None:
+        for _ in self._steps:
+            pass
+
+    @staticmethod
+    def _own_steps(step: dict, following: Iterator[dict]) -> Iterator[dict]:
+        yield step
+        while step["rows_before"] + step["rows"] < step["group_rows"]:
+            yield (step := next(following))
+
+
+def reduce_values(
+    df: DataFrame,
+    by: Sequence[str],
+    value: str,
+    function: Callable[[Values], Any],
+    result_type: str,
+    name: str,
+) -> DataFrame:
+    """One row per group with a known ``value``: ``group_rows``, and any ``function`` of them.
+
+    Spark counts and orders the values, so a hot group reaches Python as its distinct values only.
+    Where even those are too slow for one task, ``reduce_groups`` shares them out.
+    """
+    ladder = value_ladder(df.select(*by, F.col(value).alias("_value")), "_value", by)
+    schema = T.StructType([*ladder.select(*by, "group_rows").schema])
+    schema.add(name, T.DataType.fromDDL(result_type))
+    arrow_schema = to_arrow_schema(schema)
+
+    def results(steps: Iterator[dict]) -> Iterator[dict]:
+        for first in steps:
+            values = Values(first, steps)
+            yield first | {name: function(values)}
+            values.skip_rest()
+
+    def reduce(batches: Batches) -> Batches:
+        steps = chain.from_iterable(batch.to_pylist() for batch in batches)
+        for groups in batched(results(steps), _GROUPS_PER_BATCH):
+            yield pa.RecordBatch.from_pylist(list(groups), arrow_schema)
+
+    gathered = ladder.repartition(*by or [1]).sortWithinPartitions(*by, "rows_before")
+    return map_batches(gathered, reduce, schema.toDDL())
+
+
 @dataclass(frozen=True)
 class Stretch:
     """Consecutive values of one group in ascending order; each occurs ``counts`` times."""
@@ -65,25 +133,6 @@ class Reduction:
     finish: Callable[[list], Any]
     result_type: str
 
-    @staticmethod
-    def of_values(
-        function: Callable[[list], Any], result_type: str, max_rows: int = 10_000_000
-    ) -> "Reduction":
-        """Any function of a group's sorted values, for groups known to fit into one task.
-
-        A group beyond ``max_rows`` fails the job; such data needs the two-step form.
-        """
-
-        def summarise(stretch: Stretch) -> list[tuple]:
-            if stretch.group_rows > max_rows:
-                raise ValueError(f"a group of {stretch.group_rows} rows exceeds {max_rows}")
-            return list(zip(stretch.values, stretch.counts))
-
-        def finish(parts: list[list[tuple]]) -> Any:
-            return function([v for part in parts for v, count in part for _ in range(count)])
-
-        return Reduction(summarise, finish, result_type)
-
 
 def reduce_groups(
     df: DataFrame,

@@ -6,8 +6,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from siftmill.functions.base import ColumnLike, as_column
-from siftmill.operators.joins import join_on, materialize_sized
-from siftmill.workspace import materialize
+from siftmill.operators.joins import bucketed_lookup
 
 
 def number_first(
@@ -57,20 +56,6 @@ def drop_repeated(df: DataFrame, keys: Sequence[str]) -> DataFrame:
 
 
 def mark_seen(batch: DataFrame, history: DataFrame, key: str) -> DataFrame:
-    """Add ``is_seen``: whether ``history`` has the row's key. Keys are unique on both sides.
-
-    The history outgrows any batch. When the hashes of the batch's keys are measured as small,
-    they filter the history in place, which is then scanned but never shuffled. The keys that pass
-    are compared exactly. The result is cheap to reread.
-    """
-    hashed = {"_hash": F.xxhash64(key)}
-    batch, hashes_are_small = materialize_sized(batch.withColumns(hashed), ["_hash"])
-    hashes = F.broadcast(batch.select("_hash")) if hashes_are_small else batch.select("_hash")
-    known = history.select(F.col(key).cast(batch.schema[key].dataType)).withColumns(hashed)
-    repeats = known.join(hashes, "_hash", "semi").select(key)
-    repeats, repeats_are_small = materialize_sized(repeats.withColumn("is_seen", F.lit(True)))
-    if repeats_are_small:
-        marked = join_on(batch, F.broadcast(repeats), [key], "left", null_safe=True)
-    else:
-        marked = materialize(join_on(batch, repeats, [key], "left", null_safe=True))
-    return marked.drop("_hash").fillna({"is_seen": False})
+    """Add ``is_seen``: whether ``history``, whose keys are unique, has the row's key."""
+    known = history.withColumn("is_seen", F.lit(True))
+    return bucketed_lookup(batch, known, key, "is_seen").fillna({"is_seen": False})

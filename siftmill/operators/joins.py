@@ -22,13 +22,12 @@ DEFAULT_HOT_ROWS = 100_000
 MAX_HOT_KEYS = 10_000
 
 
-def materialize_sized(df: DataFrame, columns: Sequence[str] = ()) -> tuple[DataFrame, bool]:
-    """Checkpoint ``df`` and tell whether ``columns`` (default: all) are small enough to broadcast.
+def materialize_sized(df: DataFrame) -> tuple[DataFrame, bool]:
+    """Checkpoint ``df`` and tell whether it is small enough to broadcast.
 
     The size is measured on the rows themselves, not estimated from the plan.
     """
-    fields = [df.schema[name] for name in columns or df.columns]
-    stored, measured = materialize_measured(df, size=total(sum(map(_bytes_of, fields))))
+    stored, measured = materialize_measured(df, size=total(sum(map(_bytes_of, df.schema))))
     limit = int_setting(df.sparkSession, BROADCAST_BYTES_SETTING, DEFAULT_BROADCAST_BYTES)
     return stored, measured["size"] <= limit
 
@@ -52,6 +51,8 @@ def lookup(
     A table measured as small is broadcast, so ``rows`` are not shuffled at all. Otherwise only
     the entries of hot keys are broadcast, and the other rows take a balanced shuffle join.
     With ``null_safe``, null keys match each other.
+
+    Measuring copies the table. Where it grows like ``rows``, use a plain join instead.
     """
     if how not in ("left", "inner", "semi", "anti"):
         raise ValueError(f"a lookup is left, inner, semi or anti, not {how!r}")
@@ -87,6 +88,18 @@ def join_on(
     return left.join(right.withColumnsRenamed(aliases), condition, how).drop(*aliases.values())
 
 
+def bucketed_lookup(rows: DataFrame, table: DataFrame, key: str, value: str) -> DataFrame:
+    """Add ``value`` from a large ``table`` with one row per key; two null keys match.
+
+    A table that is bucketed by the key stays where it is. Null-safe equality would have it
+    shuffled, so the null key is looked up separately.
+    """
+    entries = table.select(key, value)
+    of_null = entries.where(F.isnull(key)).select(value).scalar()
+    found = F.when(F.isnull(key), of_null).otherwise(F.col(value))
+    return join_on(rows, entries, [key], "left").withColumn(value, found)
+
+
 def mark_orphans(
     children: DataFrame, parents: DataFrame, on: Sequence[str], child_keys: DataFrame | None = None
 ) -> DataFrame:

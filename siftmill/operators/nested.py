@@ -1,6 +1,7 @@
 """Strict parsing of JSON documents held in a column."""
 
 import re
+import secrets
 from collections.abc import Iterator
 
 from pyspark.sql import Column, DataFrame
@@ -15,6 +16,9 @@ _STANDARD_JSON = {
     "columnNameOfCorruptRecord": "_unreadable",
 }
 
+# Names the envelope's list and its end marker. A body that knew it could forge either.
+_SECRET = f"_envelope_{secrets.token_hex(8)}"
+
 
 def with_document(df: DataFrame, text: str, schema: str, name: str) -> DataFrame:
     """Add column ``name``: ``text`` parsed with the declared schema, or null if it is not valid.
@@ -26,20 +30,20 @@ def with_document(df: DataFrame, text: str, schema: str, name: str) -> DataFrame
     declared = T.StructType.fromDDL(schema)
     # The text is parsed as the first of two list elements. Whatever trails the document breaks
     # the list or pushes the end marker out of second place.
-    element = T.StructType([*declared, T.StructField("_is_end", T.BooleanType())])
-    envelope_type = T.StructType().add("_pair", T.ArrayType(element)).add("_unreadable", "string")
-    enveloped = F.concat(F.lit('{"_pair":['), text, F.lit(',{"_is_end":true}]}'))
-    pair = F.col("_envelope._pair")
+    element = T.StructType([*declared, T.StructField(_SECRET, T.BooleanType())])
+    envelope_type = T.StructType().add(_SECRET, T.ArrayType(element)).add("_unreadable", "string")
+    enveloped = F.concat(F.lit(f'{{"{_SECRET}":['), text, F.lit(f',{{"{_SECRET}":true}}]}}'))
+    pair = F.col("_envelope")[_SECRET]
     is_valid = (
         F.col("_envelope._unreadable").isNull()
         & (F.size(pair) == 2)
-        & F.get(pair, 1)["_is_end"]
+        & F.get(pair, 1)[_SECRET]
         & ~_has_false_string(F.col(text), declared)
     )
     parsed = evaluate_once(F.from_json(enveloped, envelope_type, _STANDARD_JSON))
     return (
         df.withColumn("_envelope", parsed)
-        .withColumn(name, evaluate_once(F.when(is_valid, F.get(pair, 0).dropFields("_is_end"))))
+        .withColumn(name, evaluate_once(F.when(is_valid, F.get(pair, 0).dropFields(_SECRET))))
         .drop("_envelope")
     )
 

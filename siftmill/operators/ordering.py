@@ -4,14 +4,13 @@ from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from siftmill.functions.base import ColumnLike
 from siftmill.operators.joins import lookup
 from siftmill.session import int_setting
 from siftmill.workspace import materialize, materialize_measured
 
-# One task orders at most 2**BLOCK_BITS distinct values of a group.
+# Beyond 2**BLOCK_BITS distinct values, a group is ordered by several tasks.
 BLOCK_BITS_SETTING = "spark.siftmill.blockBits"
 DEFAULT_BLOCK_BITS = 17
 
@@ -46,50 +45,29 @@ def value_ladder(df: DataFrame, value: str, by: Sequence[str] = ()) -> DataFrame
     of them. Ranks, exact quantiles and trimmed statistics all follow from these three.
 
     Counting first shrinks a hot group to its distinct values. If those are still too many for
-    one task, they are cut into blocks by their leading bits, and the blocks are ordered likewise.
+    one task, they are dealt into ranges, and only each range's total is ordered per group.
     """
-    bits = _block_bits(df)
     counts = df.dropna(subset=[value]).groupBy(*by, value).agg(F.count("*").alias("rows"))
-    key = _sort_key(df.schema[value])
-    counts, found = materialize_measured(counts, size=F.count("*"), low=F.min(key), high=F.max(key))
-    span_bits = (found["high"] - found["low"]).bit_length() if found["size"] > 2**bits else 0
-    return _place_in_groups(counts, by, value, key, span_bits, bits)
+    counts, found = materialize_measured(counts, size=F.count("*"))
+    if found["size"] <= 2 ** _block_bits(df):
+        return _place_in_groups(counts, by, value)
+    dealt = counts.repartitionByRange(*by, value).withColumn("_range", F.spark_partition_id())
+    ranged, in_range = materialize(dealt), [*by, "_range"]
+    totals = ranged.groupBy(*in_range).agg(F.sum("rows").alias("rows"))
+    return (
+        lookup(ranged, _place_in_groups(totals, by, "_range").drop("rows"), in_range, "inner", True)
+        .withColumn("rows_before", F.col("rows_before") + _rows_before(in_range, value))
+        .drop("_range")
+    )
 
 
 def _block_bits(df: DataFrame) -> int:
     return int_setting(df.sparkSession, BLOCK_BITS_SETTING, DEFAULT_BLOCK_BITS)
 
 
-def _sort_key(field: T.StructField) -> Column:
-    """A 64-bit integer that never decreases as the value grows."""
-    value = F.col(field.name)
-    if isinstance(field.dataType, T.IntegralType):
-        return value.cast("bigint")
-    if isinstance(field.dataType, T.NumericType):
-        # The logarithm of a finite double stays below 710.
-        magnitude = F.least(F.log1p(F.abs(value)), F.lit(710.0))
-        return (F.signum(value) * magnitude * 2.0**53).cast("bigint")
-    # Other values are told apart by their first seven bytes only, so they spread less evenly.
-    return F.conv(F.rpad(F.hex(value.cast("string")), 14, "0"), 16, 10).cast("bigint")
-
-
-def _place_in_groups(
-    counts: DataFrame, by: Sequence[str], value: str, key: Column, span_bits: int, bits: int
-) -> DataFrame:
-    if span_bits <= bits:
-        group_rows = F.sum("rows").over(Window.partitionBy(*by))
-        return counts.withColumns(
-            {"rows_before": _rows_before(by, value), "group_rows": group_rows}
-        )
-    block = f"_block_{span_bits}"
-    blocked = counts.withColumn(block, F.shiftright(key, bits))
-    blocks = blocked.groupBy(*by, block).agg(F.sum("rows").alias("rows"))
-    starts = _place_in_groups(blocks, by, block, F.col(block), span_bits - bits, bits).drop("rows")
-    return (
-        lookup(blocked, starts, [*by, block], "inner", null_safe=True)
-        .withColumn("rows_before", F.col("rows_before") + _rows_before([*by, block], value))
-        .drop(block)
-    )
+def _place_in_groups(counts: DataFrame, by: Sequence[str], value: str) -> DataFrame:
+    group_rows = F.sum("rows").over(Window.partitionBy(*by))
+    return counts.withColumns({"rows_before": _rows_before(by, value), "group_rows": group_rows})
 
 
 def _rows_before(by: Sequence[str], order_by: str) -> Column:

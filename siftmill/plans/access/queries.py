@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from siftmill.plans.access import cleaning, duration_model, reports, visitors
+from siftmill.sources.delimited import AS_WRITTEN
 from siftmill.sources.landing import land
 from siftmill.sources.tables import ACCESS_LOG
 from siftmill.workspace import scratch_path
@@ -26,7 +27,7 @@ def hourly_access_report(spark: SparkSession, warehouse: str) -> DataFrame:
 def access_log_job(spark: SparkSession, warehouse: str) -> DataFrame:
     """Replay the log as CSV through the access job; returns the written user summary."""
     source = land(ACCESS_LOG.load(spark, warehouse))
-    return reports.run(spark, source, scratch_path(spark, "access"))["user_summary"]
+    return reports.run(spark, source, scratch_path(spark, "access"), AS_WRITTEN)["user_summary"]
 
 
 def approx_unique_visitors(spark: SparkSession, warehouse: str) -> DataFrame:

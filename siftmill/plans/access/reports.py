@@ -12,7 +12,7 @@ from siftmill.plans.results import JobResult, finish
 from siftmill.sources.delimited import Dialect, read_csv
 from siftmill.sources.outputs import publish
 from siftmill.sources.tables import ACCESS_LOG
-from siftmill.workspace import materialize
+from siftmill.workspace import materialize, materialize_as_table
 
 
 def user_hours(events: DataFrame) -> DataFrame:
@@ -50,6 +50,7 @@ def hourly_report(totals: DataFrame) -> DataFrame:
 
 def run(spark: SparkSession, source: str, output: str, dialect: Dialect = Dialect()) -> JobResult:
     """Clean a CSV access log, and write ``user_summary`` and ``hourly_report``."""
-    totals = materialize(user_hours(clean_events(read_csv(spark, source, ACCESS_LOG, dialect))))
+    events = materialize_as_table(read_csv(spark, source, ACCESS_LOG, dialect))
+    totals = materialize(user_hours(clean_events(events)))
     results = {"user_summary": user_summary(totals), "hourly_report": hourly_report(totals)}
     return finish("access log", publish(results, output))

@@ -8,6 +8,7 @@ from siftmill.functions.text import NOT_WHITE_SPACE, is_filled
 from siftmill.functions.times import DATE_PATTERN, TIME_PATTERN, parse_time
 from siftmill.plans.results import JobResult, finish
 from siftmill.sources.outputs import publish_counted, write_table
+from siftmill.workspace import materialize
 
 # How a request line starts. Anything may follow.
 _WORD = r"[\p{L}\p{N}_]+"
@@ -55,6 +56,10 @@ def parse_requests(lines: DataFrame) -> DataFrame:
 
 def skipped_lines(lines: DataFrame) -> DataFrame:
     """The lines that do not parse, with a ``reason`` that tells stray text from lost requests."""
+    return _with_reasons(with_fields(lines).where(~is_parsed()).select(*lines.columns))
+
+
+def _with_reasons(skipped: DataFrame) -> DataFrame:
     line = F.col("line")
     reason = (
         F.when(~is_filled(line), "blank")
@@ -62,11 +67,15 @@ def skipped_lines(lines: DataFrame) -> DataFrame:
         .when(parse_time(F.regexp_extract(line, _STAMP_SHAPE, 0)).isNull(), "impossible_time")
         .otherwise("malformed_fields")
     )
-    return with_fields(lines).where(~is_parsed()).select(*lines.columns, reason.alias("reason"))
+    return skipped.withColumn("reason", reason)
 
 
 def run(lines: DataFrame, output: str) -> JobResult:
     """Write numbered lines to the tables ``parsed`` and ``skipped``, and count both."""
-    results = {"parsed": parse_requests(lines), "skipped": skipped_lines(lines)}
+    read = materialize(with_fields(lines).withColumn("line", F.when(~is_parsed(), F.col("line"))))
+    results = {
+        "parsed": read.where(is_parsed()).drop("line"),
+        "skipped": _with_reasons(read.where(~is_parsed()).select(*lines.columns)),
+    }
     outputs, sizes = publish_counted(results, output, write_table)
     return finish("log parsing", outputs, **sizes)

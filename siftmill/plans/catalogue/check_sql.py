@@ -57,6 +57,14 @@ CHANGE_COUNTS_PER_DATE = f"""WITH {_DIFFS}
 SELECT snapshot_date, previous_date, {_COUNTS}
 FROM diffs WHERE previous_date IS NOT NULL GROUP BY snapshot_date, previous_date"""
 
+NIGHTLY_SUMMARIES = f"""WITH {_DIFFS}
+SELECT snapshot_date, {_COUNTS},
+    count(*) FILTER (change_type = 'UPDATE' AND o.price IS DISTINCT FROM n.price) AS audit_rows,
+    count(*) FILTER (change_type = 'UPDATE' AND o.stock IS DISTINCT FROM n.stock) AS alert_rows,
+    count(*) FILTER (change_type = 'UPDATE' AND o.stock IS DISTINCT FROM n.stock AND n.stock <= 10)
+        AS low_stock_rows
+FROM diffs GROUP BY snapshot_date"""
+
 CHANGES_BY_CATEGORY = f"""WITH {_DIFFS}
 SELECT coalesce(n.category, o.category) AS category,
     {_per_type("count(*)", "count", "delete insert unchanged update")}

@@ -10,7 +10,7 @@ from siftmill.functions.base import holds
 from siftmill.functions.times import on_dates
 from siftmill.operators import changes
 from siftmill.operators.changes import DELETE, UNCHANGED, Comparison
-from siftmill.plans.catalogue.snapshots import DAY, PRODUCTS
+from siftmill.plans.catalogue.snapshots import DAY, PRODUCTS, price_changes
 from siftmill.plans.dates import distinct_dates, within
 from siftmill.plans.results import JobResult, finish
 from siftmill.sources.outputs import replace_dates
@@ -55,14 +55,8 @@ def audit_prices(
     """
     dates = _dates_to_compare(history, first, last)
     diffs = Comparison(PRODUCTS.keys, ("price", "updated_at")).diff_series(history, DAY, dates)
-    entries = changes.updates_of(diffs, "price").select(
-        DAY,
-        "product_id",
-        "previous_date",
-        F.col("price_old").alias("old_price"),
-        F.col("price_new").alias("new_price"),
-        F.col("updated_at_new").alias("updated_at"),
-    )
+    changed = price_changes(diffs, DAY, "previous_date")
+    entries = changed.select(DAY, *changed.drop(DAY).columns)
     audit_log = replace_dates(entries, f"{output}/price_audit", DAY, even_if_empty=dates[1:])
     return finish("price audit", {"price_audit": audit_log}, dates_written=len(dates[1:]))
 

@@ -5,14 +5,18 @@ import datetime
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from siftmill.functions.base import any_of
-from siftmill.functions.times import date_literal, on_dates
+from siftmill.functions.times import date_literal
 from siftmill.operators.changes import surviving
 from siftmill.operators.dedup import keep_last
 from siftmill.plans.catalogue.snapshots import DAY, PRODUCTS
-from siftmill.plans.dates import Backlog, commit_dates, dates_done
+from siftmill.plans.dates import load_by_date
 from siftmill.plans.results import JobResult, finish
-from siftmill.sources.store import Store, StoredTable
+from siftmill.sources.store import Commit, Store, StoredTable, hash_partition
+
+
+def _latest_surviving(rows: DataFrame) -> DataFrame:
+    return surviving(keep_last(rows, PRODUCTS.keys, ["last_change_date"]), "last_change_type")
+
 
 _PRODUCT_DDL = (
     "product_id STRING, product_name STRING, category STRING, price BIGINT, stock BIGINT,"
@@ -21,70 +25,46 @@ _PRODUCT_DDL = (
 TARGET = StoredTable(
     "products",
     f"{_PRODUCT_DDL}, last_change_type STRING, last_change_date DATE",
-    lambda rows: keep_last(rows, PRODUCTS.keys, ["last_change_date"]),
+    _latest_surviving,
+    hash_partition("product_id"),
 )
 EXTRACTS = StoredTable("extracts", f"{DAY} DATE, {_PRODUCT_DDL}, mark_used DATE")
 
 
-def _newer_than_loaded(history: DataFrame, store: Store) -> DataFrame:
-    """A snapshot that turns up after a later one was loaded must not set the state back."""
-    done = dates_done(store)
-    return history.where(F.col(DAY) > date_literal(max(done))) if done else history
+def apply_changes(diff: DataFrame, date: datetime.date, commit: Commit) -> None:
+    """Merge the inserts, updates and deletes of a diff against the target into the target."""
+    changed = PRODUCTS.change_rows(diff).withColumnRenamed("change_type", "last_change_type")
+    commit.upsert(TARGET, changed.withColumn("last_change_date", date_literal(date)))
 
 
-def current_products(store: Store) -> DataFrame:
-    """The target table of ``load_changes``: one row per product that exists."""
-    return surviving(store.read(TARGET), "last_change_type")
+def load_changes(history: DataFrame, state: str, through: datetime.date | None = None) -> JobResult:
+    """Keep a stored table with one row per product current, comparing each new snapshot with it."""
+    store = Store(history.sparkSession, state)
 
+    def load(snapshot: DataFrame, date: datetime.date, commit: Commit) -> None:
+        apply_changes(PRODUCTS.diff(store.read(TARGET), snapshot), date, commit)
 
-def load_changes(history: DataFrame, state: str, backlog: Backlog = Backlog()) -> JobResult:
-    """Keep a stored product table current, writing only the products that changed."""
-    store = Store(history.sparkSession, state)
-    applied = 0
-    for dates in backlog.steps(_newer_than_loaded(history, store), DAY, store):
-        # The target stands in as the snapshot before the first new one.
-        before = dates[0] - datetime.timedelta(days=1)
-        target = current_products(store).withColumn(DAY, date_literal(before))
-        series = history.where(on_dates(DAY, dates)).unionByName(target.select(*history.columns))
-        changed = PRODUCTS.change_rows(PRODUCTS.diff_series(series, DAY, [before, *dates]), DAY)
-        names = {"change_type": "last_change_type", DAY: "last_change_date"}
-        with commit_dates(store, dates) as commit:
-            commit.add(TARGET, changed.withColumnsRenamed(names))
-        applied += len(dates)
-    return finish("product load", {"products": current_products(store)}, dates_applied=applied)
-
-
-def extract_updates(history: DataFrame, state: str, backlog: Backlog = Backlog()) -> JobResult:
+    figures = load_by_date(history, DAY, store, load, through)
+    return finish("product load", {"products": store.read(TARGET)}, **figures)
+
+
+def extract_updates(
+    history: DataFrame, state: str, through: datetime.date | None = None
+) -> JobResult:
     """Extract from each new snapshot the rows updated after the stored high-water mark.
 
     The first run takes everything. An extract and the mark that follows from it are committed
     together. This never sees deletes; ``history.timestamp_blind_spots`` shows what else it misses.
     """
     store = Store(history.sparkSession, state)
-    for dates in backlog.steps(_newer_than_loaded(history, store), DAY, store):
-        rows = history.where(on_dates(DAY, dates))
-        newest = dict(rows.groupBy(DAY).agg(F.max("updated_at")).collect())
-        marks, mark = {}, _stored_mark(store)
-        for date in dates:
-            marks[date] = mark
-            mark = max(filter(None, [mark, newest[date]]), default=None)
-        with commit_dates(store, dates) as commit:
-            commit.add(EXTRACTS, _after_marks(rows, marks))
-            commit.note["mark"] = mark and mark.isoformat()
-    return finish("update extraction", {"extracts": store.read(EXTRACTS)})
-
-
-def _stored_mark(store: Store) -> datetime.date | None:
-    text = store.last_note.get("mark")
-    return text and datetime.date.fromisoformat(text)
-
-
-def _after_marks(rows: DataFrame, marks: dict[datetime.date, datetime.date | None]) -> DataFrame:
-    """Each date's rows after its mark. The filter holds only constants, so it reaches the scan."""
-    on_date = {date: F.col(DAY) == date_literal(date) for date in marks}
-    wanted = any_of(
-        on_date[date] & (F.col("updated_at") > date_literal(mark)) if mark else on_date[date]
-        for date, mark in marks.items()
-    )
-    used = F.coalesce(*[F.when(on_date[date], date_literal(mark)) for date, mark in marks.items()])
-    return rows.where(wanted).withColumn("mark_used", used)
+
+    def extract(snapshot: DataFrame, date: datetime.date, commit: Commit) -> None:
+        stored_mark = store.progress.get("mark")
+        mark = F.lit(stored_mark).cast("date")
+        updated = snapshot.where(F.col("updated_at") > mark) if stored_mark else snapshot
+        written = commit.add(EXTRACTS, updated.withColumn("mark_used", mark))
+        newest = written.agg(F.max("updated_at").cast("string")).first()[0]
+        commit.note["mark"] = newest or stored_mark
+
+    figures = load_by_date(history, DAY, store, extract, through)
+    return finish("update extraction", {"extracts": store.read(EXTRACTS)}, **figures)

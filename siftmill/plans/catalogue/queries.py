@@ -7,20 +7,19 @@ from siftmill.operators import reshape
 from siftmill.operators.changes import change_counts
 from siftmill.operators.custom import row_logic
 from siftmill.operators.joins import side_by_side
-from siftmill.plans.catalogue import history, loads, replica, snapshots
+from siftmill.plans.catalogue import history, loads, nightly, replica, snapshots
 from siftmill.plans.catalogue.snapshots import DAY, PRODUCTS
-from siftmill.plans.dates import Backlog
+from siftmill.plans.dates import distinct_dates
 from siftmill.sources.adhoc import run_sql
-from siftmill.sources.delimited import read_csv
+from siftmill.sources.delimited import AS_WRITTEN
 from siftmill.sources.landing import land_all
+from siftmill.sources.outputs import dated_folder
+from siftmill.sources.store import Store
 from siftmill.sources.tables import PRODUCT_CHANGE_LOG, PRODUCT_SNAPSHOTS
 from siftmill.workspace import scratch_path
 
 HIGH_PRICE = 10_000
 
-# Each snapshot is the whole master, so a commit takes only a few of them.
-_CATCH_UP = Backlog(dates_per_commit=3)
-
 EXPENSIVE_PRODUCTS = f"""
 SELECT snapshot_date, category, count(*) AS product_count, avg(price) AS avg_price
 FROM exported_snapshots WHERE price > {HIGH_PRICE} GROUP BY snapshot_date, category"""
@@ -43,7 +42,16 @@ def _export(spark: SparkSession, warehouse: str) -> str:
 def snapshot_cdc_job(spark: SparkSession, warehouse: str) -> DataFrame:
     """Replay the two latest snapshots as CSV through the comparison; returns the written report."""
     old, new = land_all(_latest_pair(spark, warehouse))
-    return snapshots.run(spark, old, new, scratch_path(spark, "changes"))["cdc_report"]
+    output = scratch_path(spark, "changes")
+    return snapshots.run(spark, old, new, output, dialect=AS_WRITTEN)["cdc_report"]
+
+
+def nightly_cdc_job(spark: SparkSession, warehouse: str) -> DataFrame:
+    """Replay each snapshot as one night's CSV export; returns the stored run summaries."""
+    exports, output = _export(spark, warehouse), scratch_path(spark, "nightly")
+    for date in distinct_dates(PRODUCT_SNAPSHOTS.load(spark, warehouse), DAY):
+        nightly.run(spark, dated_folder(exports, DAY, date), date, output, dialect=AS_WRITTEN)
+    return Store(spark, output).read(nightly.RUN_SUMMARIES)
 
 
 def cdc_summary(spark: SparkSession, warehouse: str) -> DataFrame:
@@ -117,13 +125,13 @@ def cdc_timestamp_blind_spots(spark: SparkSession, warehouse: str) -> DataFrame:
 def cdc_incremental_load(spark: SparkSession, warehouse: str) -> DataFrame:
     """The stored product table after applying the changes of every snapshot."""
     series = PRODUCT_SNAPSHOTS.load(spark, warehouse)
-    return loads.load_changes(series, scratch_path(spark, "products"), _CATCH_UP)["products"]
+    return loads.load_changes(series, scratch_path(spark, "products"))["products"]
 
 
 def cdc_since_timestamp(spark: SparkSession, warehouse: str) -> DataFrame:
     """What one extraction per snapshot takes, going by a high-water mark."""
     series = PRODUCT_SNAPSHOTS.load(spark, warehouse)
-    return loads.extract_updates(series, scratch_path(spark, "extracts"), _CATCH_UP)["extracts"]
+    return loads.extract_updates(series, scratch_path(spark, "extracts"))["extracts"]
 
 
 def cdc_changelog_replay(spark: SparkSession, warehouse: str) -> DataFrame:
@@ -145,8 +153,8 @@ def snapshot_csv_round_trip(spark: SparkSession, warehouse: str) -> DataFrame:
 
 def sql_over_snapshot_files(spark: SparkSession, warehouse: str) -> DataFrame:
     """Expensive products per date and category, asked in SQL of the exported files."""
-    exported = read_csv(spark, _export(spark, warehouse), PRODUCT_SNAPSHOTS)
-    return run_sql(spark, EXPENSIVE_PRODUCTS, {"exported_snapshots": exported})
+    sources = {"exported_snapshots": f"csv[product_snapshots]:{_export(spark, warehouse)}"}
+    return run_sql(spark, EXPENSIVE_PRODUCTS, sources, AS_WRITTEN)
 
 
 def custom_row_rule(spark: SparkSession, warehouse: str) -> DataFrame:

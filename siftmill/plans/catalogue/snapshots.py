@@ -1,5 +1,7 @@
 """Storing snapshots, and reporting what changed between two of them."""
 
+from dataclasses import replace
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -30,7 +32,7 @@ def export_history(history: DataFrame, path: str) -> None:
 
 def read_history(spark: SparkSession, path: str) -> DataFrame:
     """Read exported snapshots back with their types. Filters on the date skip whole folders."""
-    return read_csv(spark, path, PRODUCT_SNAPSHOTS, EMPTY_IS_NULL)
+    return read_csv(spark, path, PRODUCT_SNAPSHOTS, replace(EMPTY_IS_NULL, loose_lines=False))
 
 
 def latest_pair(history: DataFrame) -> tuple[DataFrame, DataFrame]:
@@ -74,6 +76,17 @@ def column_frequency(report: DataFrame) -> DataFrame:
     return counts.withColumn("frequency_rank", F.rank().over(among_the_six_columns))
 
 
+def price_changes(diff: DataFrame, *carried: str) -> DataFrame:
+    """The products whose price changed, with both prices and the claimed date of the change."""
+    return changes.updates_of(diff, "price").select(
+        "product_id",
+        *carried,
+        F.col("price_old").alias("old_price"),
+        F.col("price_new").alias("new_price"),
+        F.col("updated_at_new").alias("updated_at"),
+    )
+
+
 def stock_changes(diff: DataFrame, low_stock: int = LOW_STOCK) -> DataFrame:
     """The products whose stock changed, flagged if it is now at or below ``low_stock``."""
     return changes.updates_of(diff, "stock").select(
@@ -112,4 +125,5 @@ def run(
         "cdc_by_category": changes_by_category(report),
         "cdc_column_frequency": column_frequency(report),
     }
-    return finish("snapshot comparison", publish(results, output))
+    outputs = publish(results, output)
+    return finish("snapshot comparison", outputs, **outputs["cdc_summary"].first().asDict())

@@ -3,10 +3,9 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from siftmill.operators.joins import lookup
+from siftmill.operators.joins import join_on
 from siftmill.plans.orders.cleaning import COMPLETED
 from siftmill.plans.orders.rollup import revenue
-from siftmill.workspace import materialize
 
 
 def price_gaps(orders: DataFrame, history: DataFrame) -> DataFrame:
@@ -18,7 +17,7 @@ def price_gaps(orders: DataFrame, history: DataFrame) -> DataFrame:
         "unit_price",
     )
     prices = history.select("product_id", "snapshot_date", F.col("price").alias("list_price"))
-    priced = lookup(materialize(dated), prices, ["product_id", "snapshot_date"], "inner")
+    priced = join_on(dated, prices, ["product_id", "snapshot_date"], "inner")
     gap = F.col("unit_price") - F.col("list_price")
     return priced.withColumn("price_gap", gap.cast("double"))
 

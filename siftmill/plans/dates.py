@@ -1,15 +1,15 @@
-"""Choosing the dates that a dated job still has to process."""
+"""Taking an input one date at a time, and remembering which dates are done."""
 
 import datetime
-from collections.abc import Iterator, Sequence
+from collections.abc import Callable
 from contextlib import AbstractContextManager
-from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from siftmill.functions.base import all_of
-from siftmill.functions.times import date_literal
+from siftmill.functions.times import date_literal, on_dates
+from siftmill.plans.results import log
 from siftmill.sources.store import Commit, Store
 
 
@@ -25,31 +25,34 @@ def distinct_dates(df: DataFrame, day: str) -> list[datetime.date]:
 
 
 def dates_done(store: Store) -> list[datetime.date]:
-    """The dates that the store's commits have recorded, in the order they were loaded."""
-    return [datetime.date.fromisoformat(text) for text in store.noted("dates")]
+    """The dates that the store has loaded, ascending."""
+    return [datetime.date.fromisoformat(text) for text in store.progress.get("dates", [])]
 
 
-def commit_dates(store: Store, dates: Sequence[datetime.date]) -> AbstractContextManager[Commit]:
-    """A commit that records ``dates`` as loaded."""
-    return store.commit(dates=[date.isoformat() for date in dates])
+def commit_date(store: Store, date: datetime.date) -> AbstractContextManager[Commit]:
+    """A commit that records ``date`` as loaded."""
+    return store.commit(dates=[*store.progress.get("dates", []), date.isoformat()])
 
 
-@dataclass(frozen=True)
-class Backlog:
-    """How far a run goes, and how many dates it puts into one commit.
+def load_by_date(
+    df: DataFrame,
+    day: str,
+    store: Store,
+    load: Callable[[DataFrame, datetime.date, Commit], None],
+    through: datetime.date | None = None,
+) -> dict[str, int]:
+    """Call ``load`` with the rows of each new date up to ``through``, ascending, one commit each.
 
-    A daily run finds one new date. After an outage or on a first load, up to
-    ``dates_per_commit`` of them share their scans and shuffles; dates still take effect in
-    ascending order, so the result is that of loading them singly.
+    A date that turns up after a later one was loaded is refused with a warning, since what came
+    later was decided without it. Returns the numbers of loaded and of refused dates.
     """
-
-    through: datetime.date | None = None
-    dates_per_commit: int = 7
-
-    def steps(self, df: DataFrame, day: str, store: Store) -> Iterator[list[datetime.date]]:
-        """The dates of ``df`` that the store has not loaded, ascending, grouped by commit."""
-        done = set(dates_done(store))
-        offered = distinct_dates(df.where(within(day, None, self.through)), day)
-        pending = [date for date in offered if date not in done]
-        for start in range(0, len(pending), self.dates_per_commit):
-            yield pending[start : start + self.dates_per_commit]
+    done = dates_done(store)
+    offered = distinct_dates(df.where(within(day, None, through)), day)
+    pending = [date for date in offered if not done or date > done[-1]]
+    belated = sorted(set(offered) - {*done, *pending})
+    for date in belated:
+        log.warning("refused %s, which came after %s; rebuild the state to take it", date, done[-1])
+    for date in pending:
+        with commit_date(store, date) as commit:
+            load(df.where(on_dates(day, [date])), date, commit)
+    return {"dates_loaded": len(pending), "dates_refused": len(belated)}

@@ -3,7 +3,6 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from siftmill.operators.joins import lookup
 from siftmill.operators.ordering import with_rank
 from siftmill.plans.documents import normalise
 from siftmill.plans.results import JobResult, finish, log
@@ -41,7 +40,7 @@ def customer_spend(customers: DataFrame, orders: DataFrame, items: DataFrame) ->
 
 def best_sellers(orders: DataFrame, items: DataFrame) -> DataFrame:
     """Products, by id and name, ranked by the quantity sold in completed orders."""
-    sold = lookup(items, _completed(orders).select("order_id"), ["order_id"], "semi")
+    sold = items.join(_completed(orders), "order_id", "semi")
     quantities = sold.groupBy("product_id", "product_name").agg(
         F.sum("quantity").alias("total_quantity")
     )

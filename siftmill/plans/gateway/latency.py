@@ -1,9 +1,12 @@
 """The distribution of response times, exactly or from sketches."""
 
+from collections.abc import Callable
+from itertools import islice
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from siftmill.operators.custom import Reduction, Stretch, reduce_groups
+from siftmill.operators.custom import Reduction, Stretch, Values, reduce_values
 from siftmill.operators.groups import exact_centres
 from siftmill.operators.joins import lookup
 
@@ -46,8 +49,14 @@ def sketched_percentiles(requests: DataFrame, accuracy: int = 10_000) -> DataFra
     )
 
 
-def trimmed_mean(percent: int = 10) -> Reduction:
+def trimmed_mean(values: Values, percent: int = 10) -> float:
     """The mean without that percentage, rounded down, of the rows at each end."""
+    cut = len(values) * percent // 100
+    return sum(islice(values, cut, len(values) - cut)) / (len(values) - 2 * cut)
+
+
+def trimmed_mean_in_stretches(percent: int = 10) -> Reduction:
+    """``trimmed_mean`` in the two steps that let several tasks share one group."""
 
     def summarise(stretch: Stretch) -> tuple[int, int]:
         first = stretch.group_rows * percent // 100
@@ -65,8 +74,10 @@ def trimmed_mean(percent: int = 10) -> Reduction:
     return Reduction(summarise, finish, "double")
 
 
-def typical_per_user(requests: DataFrame, reduction: Reduction, name: str) -> DataFrame:
+def typical_per_user(
+    requests: DataFrame, reduction: Callable[[Values], float], name: str
+) -> DataFrame:
     """Each user's number of requests, and their response times reduced by the caller's logic."""
     known = requests.dropna(subset=["user_id"])
-    reduced = reduce_groups(known, ["user_id"], TIME, reduction, name)
+    reduced = reduce_values(known, ["user_id"], TIME, reduction, "double", name)
     return reduced.withColumnRenamed("group_rows", "request_count")

@@ -3,13 +3,15 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from siftmill.plans.gateway import latency, traffic
+from siftmill.sources.delimited import AS_WRITTEN
 from siftmill.sources.landing import land
 from siftmill.sources.tables import REQUEST_LOG
 
 
 def request_log_job(spark: SparkSession, warehouse: str) -> DataFrame:
     """Replay the log as CSV through the request job; returns the endpoint statistics."""
-    return traffic.run(spark, land(REQUEST_LOG.load(spark, warehouse)))["endpoint_stats"]
+    source = land(REQUEST_LOG.load(spark, warehouse))
+    return traffic.run(spark, source, dialect=AS_WRITTEN)["endpoint_stats"]
 
 
 def slow_requests(spark: SparkSession, warehouse: str) -> DataFrame:
@@ -35,4 +37,4 @@ def approx_latency_percentiles(spark: SparkSession, warehouse: str) -> DataFrame
 def custom_group_reduction(spark: SparkSession, warehouse: str) -> DataFrame:
     """Each user's mean response time without their fastest and slowest tenth."""
     requests = REQUEST_LOG.load(spark, warehouse)
-    return latency.typical_per_user(requests, latency.trimmed_mean(10), "trimmed_mean_ms")
+    return latency.typical_per_user(requests, latency.trimmed_mean, "trimmed_mean_ms")

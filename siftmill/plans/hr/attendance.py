@@ -11,7 +11,7 @@ from siftmill.plans.results import JobResult, finish
 from siftmill.sources.delimited import Dialect, read_csv
 from siftmill.sources.outputs import publish_counted
 from siftmill.sources.tables import HR_ATTENDANCE, HR_DEPARTMENTS, HR_EMPLOYEES
-from siftmill.workspace import materialize
+from siftmill.workspace import materialize, materialize_as_table
 
 _MINUTES_PER_DAY = 24 * 60
 
@@ -111,7 +111,7 @@ def run(
     """Read three CSV inputs, and write ``data_issues``, ``dept_summary`` and ``employee_work``."""
     departments = read_csv(spark, departments_source, HR_DEPARTMENTS, dialect)
     employees = read_csv(spark, employees_source, HR_EMPLOYEES, dialect)
-    attendance = read_csv(spark, attendance_source, HR_ATTENDANCE, dialect)
+    attendance = materialize_as_table(read_csv(spark, attendance_source, HR_ATTENDANCE, dialect))
     totals = materialize(time_totals(attendance, wrap_overnight))
     workloads = materialize(workload(employees, totals))
     results = {

@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from siftmill.plans.hr import attendance, reporting_lines
+from siftmill.sources.delimited import AS_WRITTEN
 from siftmill.sources.landing import land_all
 from siftmill.sources.tables import HR_ATTENDANCE, HR_DEPARTMENTS, HR_EMPLOYEES
 from siftmill.workspace import scratch_path
@@ -14,8 +15,8 @@ def _tables(spark: SparkSession, warehouse: str) -> list[DataFrame]:
 
 def hr_attendance_job(spark: SparkSession, warehouse: str) -> DataFrame:
     """Replay the tables as CSV through the HR job; returns the written department summary."""
-    sources = land_all(_tables(spark, warehouse))
-    return attendance.run(spark, *sources, scratch_path(spark, "hr"))["dept_summary"]
+    sources, output = land_all(_tables(spark, warehouse)), scratch_path(spark, "hr")
+    return attendance.run(spark, *sources, output, dialect=AS_WRITTEN)["dept_summary"]
 
 
 def hr_data_issues(spark: SparkSession, warehouse: str) -> DataFrame:

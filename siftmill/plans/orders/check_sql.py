@@ -205,3 +205,15 @@ SELECT
         'clean', 'duplicate']) AS kind,
     unnest([e, e, e, e // 2, e - e // 2, n // 100, n - 4 * e - n // 100, n // 50]) AS row_count
 FROM size"""
+
+PIECE_LEDGER = f"""WITH {ORDER_STEPS},
+pieces AS (
+    SELECT quantity, failed_rules <> '' AS is_invalid,
+        line_no IN (SELECT line_no FROM clean) AS is_kept,
+        1 + (row_number() OVER (ORDER BY line_no) - 1) // ((count(*) OVER () + 10) // 11) AS piece_no
+    FROM checked)
+SELECT piece_no, count(*) AS rows_in, count(*) FILTER (is_invalid) AS invalid_rows,
+    count(*) FILTER (NOT is_invalid AND NOT is_kept) AS duplicate_rows,
+    count(*) FILTER (is_kept) AS kept_rows,
+    CAST(coalesce(sum(quantity) FILTER (is_kept), 0) AS BIGINT) AS kept_quantity
+FROM pieces GROUP BY piece_no"""

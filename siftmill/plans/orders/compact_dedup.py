@@ -4,19 +4,20 @@ The memory is a series of Bloom filters. It never lets an id through twice, and
 about 2 in 10,000 new orders for each full filter. Filters grow fourfold, so there are few.
 """
 
+import datetime
+from functools import partial
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from siftmill.functions.times import on_dates
 from siftmill.operators.bloom import BLOCK_SCHEMA, BloomFilter
 from siftmill.operators.dedup import keep_first
-from siftmill.operators.quality import passes
-from siftmill.plans.dates import Backlog, commit_dates
-from siftmill.plans.orders.cleaning import order_rules, valid_rows
+from siftmill.plans.dates import load_by_date
+from siftmill.plans.orders.cleaning import valid_rows
 from siftmill.plans.results import JobResult, finish
 from siftmill.sources.store import Commit, Store, StoredTable
 from siftmill.sources.tables import ORDER_FEED
-from siftmill.workspace import materialize
+from siftmill.workspace import run_together
 
 GROWTH = 4
 
@@ -31,51 +32,41 @@ def filter_table(number: int) -> StoredTable:
     return StoredTable(f"seen_filter_{number}", BLOCK_SCHEMA)
 
 
-def run(feed: DataFrame, state: str, backlog: Backlog = Backlog()) -> JobResult:
+def run(feed: DataFrame, state: str, through: datetime.date | None = None) -> JobResult:
     """Store the valid orders of each new date whose id the memory does not know, and count them."""
     store = Store(feed.sparkSession, state)
-    steps = list(backlog.steps(feed, "feed_date", store))
-    pending = feed.where(on_dates("feed_date", [date for dates in steps for date in dates]))
-    valid_counts = materialize(
-        pending.groupBy("feed_date").agg(F.count_if(passes(order_rules())).alias("valid_rows"))
-    )
-    valid_on = dict(valid_counts.collect())
-    filters = store.last_note.get("filters") or [{"capacity": sum(valid_on.values()), "load": 0}]
-
-    for dates in steps:
-        filters = _with_room(filters, sum(valid_on[date] for date in dates))
-        in_step = on_dates("feed_date", dates)
-        with commit_dates(store, dates) as commit:
-            commit.note["filters"] = filters
-            kept = _keep_unknown(valid_rows(feed.where(in_step)), filters, commit)
-            kept_counts = kept.groupBy("feed_date").agg(F.count("*").alias("kept_rows"))
-            counts = valid_counts.where(in_step).join(kept_counts, "feed_date", "left")
-            commit.add(DAY_COUNTS, counts.fillna({"kept_rows": 0}))
-
+    figures = load_by_date(feed, "feed_date", store, _load_date, through)
     dropped = F.col("valid_rows") - F.col("kept_rows")
     outputs = {
         "kept_orders": store.read(KEPT_ORDERS),
         "day_counts": store.read(DAY_COUNTS).withColumn("dropped_rows", dropped),
     }
-    return finish("compact de-duplication", outputs, dates_loaded=len(valid_on))
+    return finish("compact de-duplication", outputs, **figures)
+
+
+def _load_date(rows: DataFrame, date: datetime.date, commit: Commit) -> None:
+    valid = valid_rows(rows)
+    incoming = valid.count()
+    commit.note["filters"] = _with_room(commit.note.get("filters", []), incoming)
+    *full, current = [
+        BloomFilter("order_id", sized["capacity"], commit.store.read(filter_table(number)))
+        for number, sized in enumerate(commit.note["filters"])
+    ]
+    orders = keep_first(valid, ["order_id"], ["line_no"])
+    for memory in (*full, current):
+        orders = memory.unknown(orders)
+    kept = commit.add(KEPT_ORDERS, orders)
+    counts = {"feed_date": date.isoformat(), "valid_rows": incoming, "kept_rows": kept.count()}
+    writes = [
+        partial(commit.replace, filter_table(len(full)), current.blocks_with(kept)),
+        partial(commit.add_row, DAY_COUNTS, **counts),
+    ]
+    run_together(rows.sparkSession, writes)
 
 
 def _with_room(filters: list[dict], incoming: int) -> list[dict]:
     """Book ``incoming`` ids on the last filter, or on a larger new one if they do not fit."""
-    *full, last = filters
+    *full, last = filters or [{"capacity": incoming * GROWTH, "load": 0}]
     if last["load"] + incoming <= last["capacity"]:
         return [*full, {**last, "load": last["load"] + incoming}]
-    return [*filters, {"capacity": max(incoming, last["capacity"] * GROWTH), "load": incoming}]
-
-
-def _keep_unknown(rows: DataFrame, filters: list[dict], commit: Commit) -> DataFrame:
-    *full, current = [
-        BloomFilter("order_id", sized["capacity"], commit.store.read(filter_table(number)))
-        for number, sized in enumerate(filters)
-    ]
-    orders = keep_first(rows, ["order_id", "feed_date"], ["line_no"])
-    for earlier in full:
-        orders = earlier.unknown(orders)
-    kept = commit.add(KEPT_ORDERS, current.unknown_in_turn(orders, F.unix_date("feed_date")))
-    commit.replace(filter_table(len(full)), current.blocks_with(kept))
-    return kept
+    return [*filters, {"capacity": max(incoming, last["capacity"]) * GROWTH, "load": incoming}]

@@ -8,16 +8,17 @@ from pyspark.sql import functions as F
 
 from siftmill.functions.numbers import ratio, total
 from siftmill.functions.times import on_dates
-from siftmill.operators.dedup import keep_first, mark_seen
+from siftmill.operators.dedup import keep_last
+from siftmill.operators.joins import bucketed_lookup
 from siftmill.operators.monitors import CRITICAL, OK, InvalidRateLimits, grade_invalid_rate
-from siftmill.plans.dates import Backlog, commit_dates, within
+from siftmill.plans.dates import load_by_date, within
 from siftmill.plans.orders import rollup
 from siftmill.plans.orders.cleaning import COMPLETED, tally_orders, valid_rows
-from siftmill.plans.orders.incremental import SEEN_IDS
+from siftmill.plans.orders.seen_ids import SEEN_IDS, is_new, mark_counted
 from siftmill.plans.results import JobResult, finish, log
 from siftmill.sources import files
 from siftmill.sources.outputs import dated_folder, replace_dates
-from siftmill.sources.store import Store, StoredTable
+from siftmill.sources.store import Commit, Store, StoredTable
 from siftmill.workspace import materialize, run_together
 
 
@@ -60,40 +61,36 @@ def publish_gated(
     return finish("gated publish", outputs, published=len(passed), stopped=len(stopped))
 
 
-def _latest_versions(rows: DataFrame) -> DataFrame:
-    version = F.struct(*[c for c in rows.columns if c not in ("order_id", "first_feed_date")])
-    return (
-        rows.groupBy("order_id")
-        .agg(
-            F.max_by(version, F.struct("feed_date", "line_no")).alias("latest"),
-            F.min("first_feed_date").alias("first_feed_date"),
-        )
-        .select("order_id", "latest.*", "first_feed_date")
-    )
-
-
 ORDERS = StoredTable(
     "orders",
     "order_id STRING, line_no BIGINT, feed_date DATE, customer_id STRING,"
     " order_date TIMESTAMP_NTZ, product_id STRING, quantity BIGINT, unit_price DECIMAL(18,2),"
     " status STRING, first_feed_date DATE",
-    _latest_versions,
+    partial(keep_last, keys=["order_id"], order_by=["feed_date"]),
+    partition="first_feed_date",
+)
+FIRST_DATES = StoredTable(
+    "first_dates", "order_id STRING, first_feed_date DATE", bucketed_by="order_id"
 )
 
 
-def upsert_orders(feed: DataFrame, state: str, backlog: Backlog = Backlog()) -> JobResult:
+def upsert_orders(feed: DataFrame, state: str, through: datetime.date | None = None) -> JobResult:
     """Merge the valid rows of each new date into a stored table with one row per order.
 
-    A later version replaces the whole row, but ``first_feed_date`` stays.
+    A later version replaces the whole row, but ``first_feed_date`` stays. The table is partitioned
+    by that date, so a load rewrites only the days that hold an order it resends.
     """
     store = Store(feed.sparkSession, state)
-    loaded = 0
-    for dates in backlog.steps(feed, "feed_date", store):
-        rows = valid_rows(feed.where(on_dates("feed_date", dates)))
-        with commit_dates(store, dates) as commit:
-            commit.add(ORDERS, rows.withColumn("first_feed_date", F.col("feed_date")))
-        loaded += len(dates)
-    return finish("order upsert", {"orders": store.read(ORDERS)}, dates_loaded=loaded)
+
+    def load(rows: DataFrame, date: datetime.date, commit: Commit) -> None:
+        latest = store.aligned_with(FIRST_DATES, keep_last(valid_rows(rows), ["order_id"], ["line_no"]))
+        dated = bucketed_lookup(latest, store.read(FIRST_DATES), "order_id", "first_feed_date")
+        first_date = F.coalesce("first_feed_date", "feed_date")
+        merged = commit.upsert(ORDERS, dated.withColumn("first_feed_date", first_date))
+        commit.add(FIRST_DATES, merged.where(on_dates("first_feed_date", [date])))
+
+    figures = load_by_date(feed, "feed_date", store, load, through)
+    return finish("order upsert", {"orders": store.read(ORDERS)}, **figures)
 
 
 def _add_up_days(rows: DataFrame) -> DataFrame:
@@ -111,27 +108,24 @@ DAY_TOTALS = StoredTable(
 )
 
 
-def restate_days(feed: DataFrame, state: str, backlog: Backlog = Backlog()) -> JobResult:
+def restate_days(feed: DataFrame, state: str, through: datetime.date | None = None) -> JobResult:
     """Add each new date's sales to a stored summary by order day and category.
 
     An order that arrives late corrects the day on which it was placed. Each order id counts
     once, as its first valid row.
     """
-    spark = feed.sparkSession
-    store = Store(spark, state)
-    merged = 0
-    for dates in backlog.steps(feed, "feed_date", store):
-        rows = valid_rows(feed.where(on_dates("feed_date", dates)))
-        orders = keep_first(rows, ["order_id"], ["feed_date", "line_no"])
-        orders = orders.select("order_id", "feed_date", *rollup.SALE_COLUMNS)
-        new = mark_seen(orders, store.read(SEEN_IDS), "order_id").where(~F.col("is_seen"))
-        with commit_dates(store, dates) as commit:
-            writes = [
-                partial(commit.rewrite_with, DAY_TOTALS, _as_day_totals(new)),
-                partial(commit.add, SEEN_IDS, new),
-            ]
-            run_together(spark, writes)
-        merged += len(dates)
+    store = Store(feed.sparkSession, state)
+
+    def load(rows: DataFrame, date: datetime.date, commit: Commit) -> None:
+        tally = tally_orders(rows, ["feed_date", *rollup.SALE_COLUMNS])
+        new = materialize(mark_counted(tally, store).where(is_new()))
+        writes = [
+            partial(commit.rewrite_with, DAY_TOTALS, _as_day_totals(new)),
+            partial(commit.add, SEEN_IDS, new),
+        ]
+        run_together(feed.sparkSession, writes)
+
+    figures = load_by_date(feed, "feed_date", store, load, through)
     summary = store.read(DAY_TOTALS).select(
         "order_day",
         "category",
@@ -141,7 +135,7 @@ def restate_days(feed: DataFrame, state: str, backlog: Backlog = Backlog()) -> J
         ratio("total_revenue", "total_orders").alias("avg_order_value"),
         "last_feed_date",
     )
-    return finish("restatement", {"day_summary": summary}, dates_merged=merged)
+    return finish("restatement", {"day_summary": summary}, **figures)
 
 
 def _as_day_totals(orders: DataFrame) -> DataFrame:

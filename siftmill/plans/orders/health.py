@@ -1,9 +1,11 @@
 """How healthy each daily file of the order feed is."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from siftmill.functions.base import names_where
+from siftmill.functions.numbers import total
+from siftmill.operators.joins import lookup
 from siftmill.operators.monitors import InvalidRateLimits, grade_invalid_rate, volume_changes
 from siftmill.operators.quality import fails, passes
 from siftmill.plans.orders.cleaning import order_rules, valid_rows
@@ -17,20 +19,24 @@ def _daily_rows(feed: DataFrame) -> DataFrame:
 
 def run_counts(feed: DataFrame) -> DataFrame:
     """Every row of each daily file as invalid, duplicate or kept; ids compare across files."""
-    kept = (
-        valid_rows(feed)
-        .groupBy("order_id")
-        .agg(F.min_by("feed_date", "line_no").alias("feed_date"))
-        .groupBy("feed_date")
-        .agg(F.count("*").alias("kept_rows"))
+    is_valid = F.col("is_valid")
+    arrivals = (
+        feed.withColumn("is_valid", ~fails(order_rules()))
+        .groupBy(F.when(is_valid, F.col("order_id")).alias("order_id"), "is_valid", "feed_date")
+        .agg(F.count("*").alias("copies"), F.min("line_no").alias("line_no"))
     )
-    duplicates = F.col("rows_in") - F.col("invalid_rows") - F.col("kept_rows")
+    # By now an order has one row per date, so no window is large.
+    is_first = F.col("line_no") == F.min("line_no").over(Window.partitionBy("order_id", "is_valid"))
+    rows_in, kept = total("copies"), F.count_if("is_kept")
+    invalid = total(F.when(~is_valid, F.col("copies")))
     return (
-        _daily_rows(feed)
-        .join(kept, "feed_date", "left")
-        .fillna({"kept_rows": 0})
-        .select(
-            "feed_date", "rows_in", "invalid_rows", duplicates.alias("duplicate_rows"), "kept_rows"
+        arrivals.withColumn("is_kept", is_valid & is_first)
+        .groupBy("feed_date")
+        .agg(
+            rows_in.alias("rows_in"),
+            invalid.alias("invalid_rows"),
+            (rows_in - invalid - kept).alias("duplicate_rows"),
+            kept.alias("kept_rows"),
         )
     )
 
@@ -59,8 +65,9 @@ def resend_conflicts(feed: DataFrame) -> DataFrame:
         name: (F.min(name) != F.max(name)) | F.count(name).between(1, copies - 1)
         for name in compared
     }
+    resent = feed.groupBy("order_id").count().where(F.col("count") > 1).select("order_id")
     orders = (
-        valid_rows(feed)
+        lookup(valid_rows(feed), resent, ["order_id"], "semi", null_safe=True)
         .groupBy("order_id")
         .agg(
             copies.alias("copies"),

@@ -1,40 +1,48 @@
-"""The order rollup piece by piece, for a feed that keeps growing or a run that may be stopped."""
+"""The order rollup piece by piece, for a feed that keeps growing or a run that may be stopped.
+
+Progress is a *place* in a *series* of records. Numbered lines form one series, whatever files they
+come in. Without line numbers, each file's content is a series and its records are counted.
+"""
 
-import math
-from collections.abc import Iterator
 from functools import partial
-from itertools import islice
 
-from pyspark.sql import DataFrame, Row, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from siftmill.functions.numbers import wide_sum
-from siftmill.operators.dedup import mark_seen
+from siftmill.operators.dedup import keep_first
+from siftmill.operators.joins import lookup
+from siftmill.operators.ordering import number_positions, with_row_numbers
 from siftmill.plans.orders import rollup
 from siftmill.plans.orders.cleaning import tally_orders
-from siftmill.plans.results import JobResult, finish
+from siftmill.plans.orders.seen_ids import SEEN_IDS, is_new, mark_counted
+from siftmill.plans.results import JobResult, finish, log
 from siftmill.sources import files
 from siftmill.sources.delimited import Dialect, has_positions, read_csv
-from siftmill.sources.outputs import publish
+from siftmill.sources.outputs import publish_counted
+from siftmill.sources.pieces import content_digest, cut_into_pieces
 from siftmill.sources.store import Commit, Store, StoredTable
 from siftmill.sources.tables import ORDER_FEED
-from siftmill.workspace import run_together
+from siftmill.workspace import materialize, run_together
 
 PIECE_ROWS = 500_000_000
 
-SEEN_IDS = StoredTable("seen_ids", "order_id STRING")
 TOTALS = StoredTable(
     "totals", f"region STRING, category STRING, hour INT, {rollup.MEASURES_DDL}", rollup.add_up
 )
+PROGRESS = StoredTable("progress", "series STRING, last_place BIGINT")
+FINISHED_FILES = StoredTable("finished_files", "file STRING, size BIGINT, modified TIMESTAMP")
+
+_NUMBERED_LINES = "line_no"
 
 
 def absorb(piece: DataFrame, commit: Commit) -> None:
     """Add a raw piece to the totals; orders that an earlier piece had count as duplicates."""
-    tally = tally_orders(piece, rollup.SALE_COLUMNS)
-    marked = mark_seen(tally, commit.store.read(SEEN_IDS), "order_id")
+    marked = materialize(mark_counted(tally_orders(piece, rollup.SALE_COLUMNS), commit.store))
+    reached = piece.groupBy("series").agg(F.max("place").alias("last_place"))
     writes = [
         partial(commit.rewrite_with, TOTALS, rollup.order_totals(marked)),
-        partial(commit.add, SEEN_IDS, marked.where(F.col("is_valid") & ~F.col("is_seen"))),
+        partial(commit.add, SEEN_IDS, marked.where(is_new())),
+        partial(commit.add, PROGRESS, reached),
     ]
     run_together(piece.sparkSession, writes)
 
@@ -47,60 +55,61 @@ def run(
     max_pieces: int | None = None,
     dialect: Dialect = Dialect(),
 ) -> JobResult:
-    """Roll up the CSV files not processed yet, and rewrite the three sales reports.
+    """Roll up the CSV records not processed yet, and rewrite the three sales reports.
 
-    Files are taken in the order of their line numbers, or else of their names, in pieces of
-    whole files with about ``piece_rows`` rows. Seen ids and totals are committed to
-    ``<output>/state`` after each piece, so a later run resumes where this one stopped. A file
-    that is delivered again, under any name, is recognised by its content and counts once.
+    Records are taken in the order of their line numbers, or else of file name and position, in
+    pieces of ``piece_rows``. Seen ids, totals and progress are committed to ``<output>/state``
+    after each piece, so a later run resumes where this one stopped. Numbered lines that come
+    again count once, and so does an unnumbered file under any name. A replaced file is read anew.
     """
-    store = Store(spark, f"{output}/state")
-    contents = set(store.noted("contents"))
-    for piece in islice(_pieces(_new_files(spark, source, store, dialect), piece_rows), max_pieces):
-        fresh = {file.content: file.path for file in piece if file.content not in contents}
-        contents.update(fresh)
-        with store.commit(files=[file.path for file in piece], contents=list(fresh)) as commit:
-            if fresh:
-                absorb(_read_files(spark, list(fresh.values()), dialect), commit)
+    store, loaded = Store(spark, f"{output}/state"), 0
+    arrived = materialize(_unfinished_files(source, store))
+    if paths := [files.literal_path(row.file) for row in arrived.select("file").collect()]:
+        feed = read_csv(spark, paths, ORDER_FEED, dialect, mandatory=["line_no"])
+        for piece in cut_into_pieces(_pending(feed, store), F.col("number"), piece_rows):
+            if loaded == max_pieces:
+                break
+            with store.commit() as commit:
+                absorb(piece, commit)
+            loaded += 1
+        else:
+            with store.commit() as commit:
+                commit.add(FINISHED_FILES, arrived)
     totals = store.read(TOTALS)
     accounts = totals.agg(*[sum_.alias(name) for name, sum_ in rollup.row_accounts().items()])
-    outputs = publish(rollup.reports(totals), output)
-    return finish("incremental order rollup", outputs, **accounts.first().asDict())
+    outputs, sizes = publish_counted(rollup.reports(totals), output)
+    figures = {"pieces_loaded": loaded, **accounts.first().asDict(), **sizes}
+    return finish("incremental order rollup", outputs, **figures)
 
 
-def _read_files(spark: SparkSession, paths: list[str], dialect: Dialect) -> DataFrame:
-    return read_csv(spark, [files.literal_path(path) for path in paths], ORDER_FEED, dialect)
+def _unfinished_files(source: str, store: Store) -> DataFrame:
+    finished = store.read(FINISHED_FILES)
+    return files.describe_files(store.spark, source).join(finished, finished.columns, "anti")
 
 
-def _new_files(spark: SparkSession, source: str, store: Store, dialect: Dialect) -> list[Row]:
-    """The ``path``, ``rows``, ``content`` digest and line range of each unprocessed file."""
-    paths = sorted(set(files.list_files(spark, source)) - set(store.noted("files")))
-    if not paths:
-        return []
-    feed = _read_files(spark, paths, dialect)
+def _pending(feed: DataFrame, store: Store) -> DataFrame:
+    """Each record beyond the stored progress once, with ``series``, ``place`` and ``number``."""
+    done = store.read(PROGRESS).groupBy("series").agg(F.max("last_place").alias("done"))
     if has_positions(feed, "line_no"):
-        feed = feed.withColumn("line_no", F.lit(None).cast("bigint"))
-    index = feed.groupBy(files.file_path().alias("path")).agg(
-        F.count("*").alias("rows"),
-        wide_sum(F.xxhash64(*feed.columns)).cast("string").alias("content"),
-        F.min("line_no").alias("first_line"),
-        F.max("line_no").alias("last_line"),
+        placed = lookup(_placed_in_files(feed), done, ["series"])
+        return placed.where(F.col("place") > F.coalesce("done", F.lit(0)))
+
+    if last := done.where(F.col("series") == _NUMBERED_LINES).first():
+        if skipped := feed.where(F.col("line_no") <= last.done).count():
+            log.warning("skipped %d lines: the rollup is already past line %d", skipped, last.done)
+        feed = feed.where(F.col("line_no") > last.done)
+    lines = with_row_numbers(keep_first(feed, ["line_no"], feed.columns), ["line_no"], "number")
+    return lines.withColumns({"series": F.lit(_NUMBERED_LINES), "place": F.col("line_no")})
+
+
+def _placed_in_files(feed: DataFrame) -> DataFrame:
+    """Of files with equal content, only the first by name is taken."""
+    numbered = number_positions(feed.withColumn("file", files.file_path()), "line_no")
+    starts = numbered.groupBy("file").agg((F.min("line_no") - 1).alias("before"))
+    place = F.col("line_no") - F.col("before")
+    placed = lookup(numbered, starts, ["file"], "inner").withColumn("place", place)
+    digest = content_digest(F.col("place"), feed.drop("line_no").columns)
+    contents = keep_first(placed.groupBy("file").agg(digest.alias("series")), ["series"], ["file"])
+    return lookup(placed, contents, ["file"], "inner").select(
+        *feed.columns, "series", "place", F.col("line_no").alias("number")
     )
-    return sorted(index.collect(), key=lambda file: (file.first_line or 0, file.path))
-
-
-def _pieces(index: list[Row], piece_rows: int) -> Iterator[list[Row]]:
-    """Runs of files within ``piece_rows`` if possible. Interleaved files are never parted."""
-    piece, rows, last_line = [], 0, -math.inf
-    for file in index:
-        is_numbered = file.first_line is not None
-        is_interleaved = is_numbered and file.first_line <= last_line
-        if piece and rows + file.rows > piece_rows and not is_interleaved:
-            yield piece
-            piece, rows = [], 0
-        piece.append(file)
-        rows += file.rows
-        if is_numbered:
-            last_line = max(last_line, file.last_line)
-    if piece:
-        yield piece

@@ -10,20 +10,23 @@ from siftmill.functions.times import DATE_PATTERN
 from siftmill.operators.joins import join_on
 from siftmill.plans.results import JobResult, finish, log
 from siftmill.sources import drifting
+from siftmill.sources.delimited import EMPTY_IS_NULL, Dialect
 from siftmill.sources.outputs import write_table
 from siftmill.sources.tables import ORDER_FEED
 
 DAILY_FILES = replace(ORDER_FEED, arrival=None, optional=("payment_method",))
 
 
-def run(spark: SparkSession, source: str, output: str) -> JobResult:
+def run(
+    spark: SparkSession, source: str, output: str, dialect: Dialect = EMPTY_IS_NULL
+) -> JobResult:
     """Load the CSV files below ``source``, one folder per day whose name ends in its date.
 
     Each file is bound by its own header. A day with a file that lacks a required column is
     rejected whole, with a warning. ``load_report`` accounts for every day.
     """
     folder_date = F.regexp_extract("file", f"({DATE_PATTERN})/[^/]*$", 1).try_cast("date")
-    ingested = drifting.ingest(spark, source, DAILY_FILES, folder_date)
+    ingested = drifting.ingest(spark, source, DAILY_FILES, folder_date, dialect)
     loaded = write_table(ingested.rows, f"{output}/orders")
     report = write_table(_load_report(ingested.deliveries, loaded), f"{output}/load_report")
     rejected = report.where(~F.col("accepted")).collect()

@@ -23,9 +23,9 @@ from siftmill.sources.outputs import publish
 
 # The values that generated orders draw from.
 CHOICES = {
-    "category": ["electronics", "clothing", "food", "books", "home"],
+    "category": ["audio", "appliance", "apparel", "pantry", "fiction"],
     "region": ["north", "east", "south", "west", "central"],
-    "payment_method": ["credit", "debit", "cash", "points"],
+    "payment_method": ["card", "invoice", "wallet", "voucher"],
     "status": [COMPLETED, CANCELLED, RETURNED],
 }
 

@@ -1,5 +1,8 @@
 """The order feed's jobs and reports, run over the ``order_feed`` table of a warehouse folder."""
 
+import math
+from dataclasses import replace
+
 from pyspark.sql import DataFrame, SparkSession
 
 from siftmill.operators import crosstabs
@@ -11,11 +14,13 @@ from siftmill.plans.orders import (
     daily,
     health,
     incremental,
+    large_file,
     load_test,
     rollup,
 )
 from siftmill.plans.orders.cleaning import ORDER_DETAILS, clean_orders, run_quarantine
-from siftmill.sources.landing import land, land_in_pieces
+from siftmill.sources.delimited import AS_WRITTEN
+from siftmill.sources.landing import as_one_csv, land, land_in_pieces
 from siftmill.sources.tables import ORDER_FEED
 from siftmill.workspace import materialize, scratch_path
 
@@ -29,17 +34,27 @@ def orders_cleaned(spark: SparkSession, warehouse: str) -> DataFrame:
 def order_rollup_job(spark: SparkSession, warehouse: str) -> DataFrame:
     """Replay the feed as CSV through the rollup job; returns the written region report."""
     source = land(ORDER_FEED.load(spark, warehouse))
-    return rollup.run(spark, source, scratch_path(spark, "rollup"))["region_summary"]
+    return rollup.run(spark, source, scratch_path(spark, "rollup"), AS_WRITTEN)["region_summary"]
 
 
 def order_rollup_incremental_job(spark: SparkSession, warehouse: str) -> DataFrame:
     """Roll up the feed in three pieces with restarts in between; returns the category report."""
     output = scratch_path(spark, "rollup")
     for inbox in land_in_pieces(ORDER_FEED.load(spark, warehouse), "line_no"):
-        result = incremental.run(spark, inbox, output)
+        result = incremental.run(spark, inbox, output, dialect=AS_WRITTEN)
     return result["category_summary"]
 
 
+def large_csv_load_job(spark: SparkSession, warehouse: str) -> DataFrame:
+    """Load the feed from one CSV file in eleven pieces, with a restart; returns the ledger."""
+    feed, output = ORDER_FEED.load(spark, warehouse), scratch_path(spark, "loaded")
+    source, piece_rows = land(feed.drop("feed_date"), as_one_csv), math.ceil(feed.count() / 11)
+    dialect = replace(AS_WRITTEN, multiline=None)
+    for max_pieces in (5, None):
+        result = large_file.run(spark, source, output, max(piece_rows, 1), max_pieces, dialect)
+    return result["ledger"]
+
+
 def order_category_summary(spark: SparkSession, warehouse: str) -> DataFrame:
     """Completed orders, units, revenue and mean order value per category."""
     return rollup.category_report(rollup.feed_totals(ORDER_FEED.load(spark, warehouse)))

@@ -11,6 +11,7 @@ from siftmill.plans.results import JobResult, finish, log
 from siftmill.sources.delimited import Dialect, preview, read_csv, with_line_numbers
 from siftmill.sources.outputs import publish
 from siftmill.sources.tables import SALES_RAW
+from siftmill.workspace import materialize
 
 SALES_LINES = replace(SALES_RAW, optional=("batch_id", "product_id", "category"))
 
@@ -53,6 +54,6 @@ def run(spark: SparkSession, source: str, output: str, dialect: Dialect = Dialec
     raw = with_line_numbers(read_csv(spark, source, SALES_LINES, dialect), "line_no")
     for line in preview(spark, source, dialect):
         log.info("input starts with %s", line.asDict())
-    lines = clean_lines(raw)
+    lines = materialize(clean_lines(raw))
     outputs = publish({"sales_cleaned": lines, "sales_summary": product_totals(lines)}, output)
     return finish("sales cleaning", outputs)

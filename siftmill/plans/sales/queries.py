@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from siftmill.plans.sales import cleaning, validated
+from siftmill.sources.delimited import AS_WRITTEN
 from siftmill.sources.landing import land
 from siftmill.sources.tables import SALES_RAW
 from siftmill.workspace import scratch_path
@@ -21,7 +22,7 @@ def sales_cleaned(spark: SparkSession, warehouse: str) -> DataFrame:
 def sales_cleaning_job(spark: SparkSession, warehouse: str) -> DataFrame:
     """Replay the lines as CSV through the cleaning job; returns the written product totals."""
     source = land(SALES_RAW.load(spark, warehouse))
-    return cleaning.run(spark, source, scratch_path(spark, "sales"))["sales_summary"]
+    return cleaning.run(spark, source, scratch_path(spark, "sales"), AS_WRITTEN)["sales_summary"]
 
 
 def sales_contract_violations(spark: SparkSession, warehouse: str) -> DataFrame:
@@ -36,5 +37,5 @@ def validated_sales_cleaned(spark: SparkSession, warehouse: str) -> DataFrame:
 
 def validated_sales_job(spark: SparkSession, warehouse: str) -> DataFrame:
     """Replay the uploads as CSV through the validating job; returns the written summary."""
-    source = land(SALES_RAW.load(spark, warehouse))
-    return validated.run(spark, source, scratch_path(spark, "sales"))["sales_summary"]
+    source, output = land(SALES_RAW.load(spark, warehouse)), scratch_path(spark, "sales")
+    return validated.run(spark, source, output, dialect=AS_WRITTEN)["sales_summary"]

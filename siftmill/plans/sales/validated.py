@@ -15,6 +15,7 @@ from siftmill.plans.results import JobResult, finish, log
 from siftmill.sources.delimited import Dialect, read_csv
 from siftmill.sources.outputs import publish_counted
 from siftmill.sources.tables import SALES_RAW
+from siftmill.workspace import materialize_as_table
 
 # The data contract of an upload: its columns, its categories and the form of its order ids.
 UPLOADS = replace(SALES_RAW, optional=("batch_id", "product_name"))
@@ -41,6 +42,7 @@ def accepted_lines(uploads: DataFrame, offences: DataFrame | None = None) -> Dat
 
     Repeats go before lines are checked, so an order whose first line is faulty is lost rather
     than replaced by a later copy. Passing known ``violations`` as ``offences`` saves a scan.
+    A usable line whose quantity exceeds 64 bits stops the job.
     """
     if offences is None:
         offences = uploads.where(quality.fails(contract_rules()))
@@ -50,19 +52,22 @@ def accepted_lines(uploads: DataFrame, offences: DataFrame | None = None) -> Dat
         "line_no",
         "product_id",
         "category",
-        parse_whole_part("quantity").alias("quantity"),
+        "quantity",
         parse_number("unit_price").alias("unit_price"),
         parse_time("order_date").alias("order_date"),
         "customer_id",
     )
+    units = parse_whole_part("quantity")
     line_rules = [
-        Rule("quantity", F.col("quantity") >= 1),
+        Rule("quantity", F.coalesce(units, parse_number("quantity")) >= 1),
         Rule("unit_price", F.col("unit_price") > 0),
         Rule("order_date", F.col("order_date").isNotNull()),
         Rule("product_id", is_filled("product_id")),
         Rule("customer_id", is_filled("customer_id")),
     ]
-    return typed.where(quality.passes(line_rules))
+    too_large = F.raise_error(F.format_string("quantity %s does not fit 64 bits", "quantity"))
+    usable = typed.where(quality.passes(line_rules))
+    return usable.withColumn("quantity", F.coalesce(units, too_large))
 
 
 def category_sales(lines: DataFrame) -> DataFrame:
@@ -85,7 +90,7 @@ def run(
     Files without a ``batch_id`` form one batch. With ``stop_on_violation``, a broken contract
     raises ``RuleViolationError`` before anything is written.
     """
-    uploads = read_csv(spark, source, UPLOADS, dialect)
+    uploads = materialize_as_table(read_csv(spark, source, UPLOADS, dialect))
     if stop_on_violation:
         quality.require_rules(uploads, contract_rules())
     offences = violations(uploads)

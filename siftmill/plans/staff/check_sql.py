@@ -34,6 +34,11 @@ employees AS (
     FROM entries WHERE endpoint = '/api/employees'
         AND site_id NOT IN (SELECT site_id FROM requests WHERE failures IS NULL))"""
 
+DEPARTMENT_MASTER = f"""WITH {_FETCHED}
+SELECT site_id, CAST(place AS INT) AS list_position, entry.id AS department_id,
+    entry.name AS department_name
+FROM entries WHERE endpoint = '/api/departments'"""
+
 FETCH_AUDIT = f"""WITH {_FETCHED},
 received AS (
     SELECT site_id, count(*) AS employees, count(*) - count(entry.salary) AS unpaid

@@ -12,7 +12,9 @@ from siftmill.operators.reshape import stack
 from siftmill.sources.paged import Endpoint, PagedService, RetryPolicy
 from siftmill.workspace import materialize, run_together
 
-DEPARTMENTS = Endpoint("/api/departments", "data ARRAY<STRUCT<id: BIGINT, name: STRING>>")
+DEPARTMENTS = Endpoint(
+    "/api/departments", "data ARRAY<STRUCT<id: BIGINT, name: STRING>>", is_paged=False
+)
 EMPLOYEES = Endpoint(
     "/api/employees",
     "data ARRAY<STRUCT<id: BIGINT, name: STRING, department_id: BIGINT, salary: BIGINT,"

@@ -4,7 +4,7 @@ import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
-from siftmill.plans.staff import salaries
+from siftmill.plans.staff import departments, salaries
 from siftmill.plans.staff.fetching import fetch_all
 from siftmill.sources.paged import RecordedService
 from siftmill.sources.tables import API_RESPONSES
@@ -24,6 +24,12 @@ def staff_api_job(spark: SparkSession, warehouse: str) -> DataFrame:
     return result["department_report"]
 
 
+def api_department_master(spark: SparkSession, warehouse: str) -> DataFrame:
+    """Every site's whole department list, as written to the master table."""
+    result = departments.run(_recording(spark, warehouse), scratch_path(spark, "departments"))
+    return result["department_master"]
+
+
 def api_fetch_audit(spark: SparkSession, warehouse: str) -> DataFrame:
     """Requests, retries, failures and employees received, per site."""
     return fetch_all(_recording(spark, warehouse)).audit

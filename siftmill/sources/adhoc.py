@@ -1,33 +1,46 @@
 """Answering SQL directly over files, stored tables and earlier results."""
 
+import re
 from collections.abc import Mapping
 from contextlib import ExitStack
 
 from pyspark.sql import DataFrame, SparkSession
 
 from siftmill.errors import DataError
-from siftmill.sources.delimited import Dialect, read_csv, with_line_numbers
-from siftmill.sources.tables import Table
+from siftmill.sources.delimited import Dialect, read_csv, text_table, with_line_numbers
+from siftmill.sources.tables import DECLARED, Table
 
+_ADDRESS = re.compile(r"(csv|parquet|table)(?:\[(.+?)\])?:(.+)", re.DOTALL)
 
-def open_source(spark: SparkSession, address: str, table: Table | None = None) -> DataFrame:
+
+def open_source(
+    spark: SparkSession, address: str, table: Table | None = None, dialect: Dialect = Dialect()
+) -> DataFrame:
     """Open ``csv:<path>``, ``parquet:<path>`` or ``table:<catalog name>``, as ``table`` if given.
 
-    Without a declared table, an extra pass infers the types of CSV columns.
+    The address may bring its own schema, by a declared table's name or in DDL, as in
+    ``csv[order_feed]:<path>`` and ``csv[id INT, code STRING]:<path>``. Without any, CSV columns
+    are text: guessing types would make one value of the codes ``01`` and ``1``.
     """
-    kind, _, location = address.partition(":")
-    if kind == "csv" and table:
-        rows = read_csv(spark, location, table)
-        return with_line_numbers(rows, table.arrival) if table.arrival else rows
-    if kind == "csv":
-        return spark.read.options(**Dialect().options).csv(location, inferSchema=True)
-    if kind not in ("parquet", "table"):
+    if not (parts := _ADDRESS.fullmatch(address)):
         raise DataError(f"an input starts with csv:, parquet: or table:, unlike {address!r}")
+    kind, schema, location = parts.groups()
+    if schema and not table:
+        table = DECLARED.get(schema) or Table(location, schema)
+    if kind == "csv":
+        table = table or text_table(spark, location, dialect)
+        rows = read_csv(spark, location, table, dialect)
+        return with_line_numbers(rows, table.arrival) if table.arrival else rows
     stored = spark.read.parquet(location) if kind == "parquet" else spark.table(location)
     return table.conform(stored) if table else stored
 
 
-def run_sql(spark: SparkSession, text: str, sources: Mapping[str, DataFrame | str]) -> DataFrame:
+def run_sql(
+    spark: SparkSession,
+    text: str,
+    sources: Mapping[str, DataFrame | str],
+    dialect: Dialect = Dialect(),
+) -> DataFrame:
     """The result of ``text``, in which each source goes by its name; nothing is loaded first.
 
     A source is a DataFrame, such as an earlier result, or an address for ``open_source``. The
@@ -35,7 +48,7 @@ def run_sql(spark: SparkSession, text: str, sources: Mapping[str, DataFrame | st
     """
     with ExitStack() as views:
         for name, source in sources.items():
-            df = open_source(spark, source) if isinstance(source, str) else source
+            df = open_source(spark, source, dialect=dialect) if isinstance(source, str) else source
             df.select("*").createTempView(name)
             views.callback(spark.catalog.dropTempView, name)
         return spark.sql(text)

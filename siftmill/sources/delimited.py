@@ -1,5 +1,6 @@
 """Headered CSV, bound by column name and written so that awkward text survives."""
 
+import re
 from collections.abc import Collection, Sequence
 from dataclasses import dataclass, replace
 
@@ -9,7 +10,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from siftmill.errors import DataError
-from siftmill.functions.base import evaluate_once, verbatim
+from siftmill.functions.base import evaluate_once, holds, verbatim
 from siftmill.functions.numbers import plain_notation
 from siftmill.operators.ordering import number_positions
 from siftmill.operators.quality import require_columns
@@ -26,13 +27,19 @@ _NULL_MARKER = "\uffff\ufffe"
 # Left at its default, the second option would swallow NUL characters inside quoted fields.
 _DOUBLED_QUOTES = {"escape": '"', "charToEscapeQuoteEscaping": '"'}
 
+# A line of white space is read as a record with such a first field and nothing else.
+BLANK = r"\A[\x00-\x20]+\z"
+
 
 @dataclass(frozen=True)
 class Dialect:
     """How CSV files are read. Quotes are always doubled inside quoted fields.
 
     ``multiline`` says whether fields may hold line breaks, in which case a file cannot be split
-    between tasks. Left open, a quick scan finds out whenever a file is large enough to matter.
+    between tasks. Left open, one more scan of the text finds out. Size never matters.
+
+    With ``loose_lines``, LF and CRLF may be mixed in one file and lines of white space are
+    skipped. Turn it off where a value may itself end in a carriage return.
 
     An unquoted empty field is always null; ``null_tokens`` names further texts that are, such as
     ``NA`` or, for a quoted empty field, the empty string.
@@ -41,6 +48,7 @@ class Dialect:
     multiline: bool | None = None
     null_tokens: tuple[str, ...] = ()
     delimiter: str = ","
+    loose_lines: bool = True
 
     @property
     def options(self) -> dict[str, str | bool]:
@@ -48,18 +56,23 @@ class Dialect:
             "header": True,
             "sep": self.delimiter,
             **_DOUBLED_QUOTES,
-            "multiLine": self.multiline is not False,
+            **({} if self.multiline is False else {"multiLine": True, "lineSep": "\n"}),
             "nullValue": _NULL_MARKER,
             "enforceSchema": False,
         }
 
-    def nullify(self, text: Column) -> Column:
-        """``text``, with the null tokens replaced by null."""
+    def value_of(self, text: Column) -> Column:
+        """A field's value: null for a null token, and without the CR that a CRLF leaves on it."""
+        if self.loose_lines:
+            text = F.when(text != "\r", F.rtrim(text, F.lit("\r")))
         return F.when(~text.isin(*self.null_tokens), text) if self.null_tokens else text
 
 
 EMPTY_IS_NULL = Dialect(null_tokens=("",))
 
+# Gives back exactly what ``csv_writer`` wrote.
+AS_WRITTEN = Dialect(multiline=True, loose_lines=False)
+
 
 def convert(text: Column, field: T.StructField, mandatory: bool = False) -> Column:
     """``text`` in the field's type. Unreadable text stops the job rather than turning null.
@@ -100,31 +113,56 @@ def read_csv(
     heading_of = {table.aliases.get(heading, heading): heading for heading in headings}
     require_columns(heading_of, table.required, table.name)
 
+    if dialect.multiline is None:
+        dialect = replace(dialect, multiline=not _lines_are_records(spark, path, dialect))
+    texts = _read_texts(spark, path, headings, dialect)
+    text_of = dict(zip(headings, map(verbatim, texts.columns)))
+
     def bind(field: T.StructField) -> Column:
         if field.name in heading_of:
-            text = dialect.nullify(verbatim(heading_of[field.name]))
+            text = dialect.value_of(text_of[heading_of[field.name]])
             return convert(text, field, field.name in mandatory)
         if field.name == table.arrival:
             return files.file_position().alias(field.name)
         return F.lit(None).cast(field.dataType).alias(field.name)
 
-    if dialect.multiline is None and files.has_oversized_file(spark, path):
-        dialect = replace(dialect, multiline=_has_open_quotes(spark, path))
-    texts = spark.read.options(**dialect.options).csv(path, text_schema(headings))
     return texts.select(*map(bind, table.schema))
 
 
-def _has_open_quotes(spark: SparkSession, path: str | list[str]) -> bool:
-    """A field can only go on past the end of a line that has an odd number of quotes."""
+def _read_texts(
+    spark: SparkSession, path: str | list[str], headings: list[str], dialect: Dialect
+) -> DataFrame:
+    """The records as text, one column per heading, once each file's header has been checked."""
+    lines = spark.read.text(path, lineSep="\n")
+    in_files = [name for name in headings if name not in lines.columns[1:]]
+    if dialect.multiline is not False and dialect.loose_lines:
+        in_files[-1] += "\r" if any(line.value.endswith("\r") for line in lines.take(1)) else ""
+    schema = text_schema(in_files + headings[len(in_files) :])
+    texts = spark.read.options(**dialect.options).csv(path, schema)
+    if not dialect.loose_lines:
+        return texts
+    first, *others = map(verbatim, in_files)
+    is_blank = (first < "!") & first.rlike(BLANK) & (F.coalesce(*others, F.lit("\r")) == "\r")
+    return texts.where(~holds(is_blank))
+
+
+def _lines_are_records(spark: SparkSession, path: str | list[str], dialect: Dialect) -> bool:
+    """Whether every line is one record, whose quoted fields close just before a delimiter.
+
+    Only then is reading line by line sure to give what reading each file through would.
+    """
+    delimiter = re.escape(dialect.delimiter)
+    field = rf'(?:"(?:[^"\r]|"")*+"|(?!")(?:(?!{delimiter})[^\r])*+)'
     line = F.col("value")
-    is_open = line.contains('"') & (F.regexp_count(line, F.lit('"')) % 2 == 1)
-    return not spark.read.text(path).where(is_open).isEmpty()
+    is_plain = ~line.contains('"') & F.instr(line, "\r").isin(0, F.length(line))
+    is_record = is_plain | line.rlike(rf"\A{field}(?:{delimiter}{field})*+\r?\z")
+    return spark.read.text(path, lineSep="\n").where(~is_record).limit(1).count() == 0
 
 
 def _headings(spark: SparkSession, path: str | list[str], dialect: Dialect) -> list[str]:
     """The header of one of the files, then any partition columns; empty if there is no text."""
     try:
-        found = spark.read.options(**dialect.options).csv(path, multiLine=False).columns
+        found = spark.read.options(**replace(dialect, multiline=False).options).csv(path).columns
     except AnalysisException as error:
         if error.getCondition() == "UNABLE_TO_INFER_SCHEMA":
             return []
@@ -142,7 +180,16 @@ def preview(
     headings = _headings(spark, first, dialect)
     if not headings:
         return []
-    return spark.read.options(**dialect.options).csv(first, text_schema(headings)).take(count)
+    texts = _read_texts(spark, first, headings, dialect)
+    values = [dialect.value_of(verbatim(name)) for name in texts.columns]
+    return texts.select(*values).toDF(*headings).take(count)
+
+
+def text_table(spark: SparkSession, path: str, dialect: Dialect = Dialect()) -> Table:
+    """A table of the columns that the files at ``path`` have, all as text."""
+    if not (headings := _headings(spark, path, dialect)):
+        raise DataError(f"no CSV header at {path}")
+    return Table(path, text_schema([name for name in headings if name != _NULL_MARKER]).toDDL())
 
 
 def text_schema(names: Sequence[str]) -> T.StructType:
@@ -160,15 +207,6 @@ def with_line_numbers(df: DataFrame, arrival: str) -> DataFrame:
     return number_positions(df, arrival) if has_positions(df, arrival) else df
 
 
-def stream_csv(
-    spark: SparkSession, path: str, table: Table, dialect: Dialect = Dialect(), **options: object
-) -> DataFrame:
-    """CSV files as they arrive. Each header must list the table's columns in order."""
-    reader = spark.readStream.schema(text_schema(table.schema.names))
-    texts = reader.options(**dialect.options, **options).csv(path)
-    return texts.select(*[convert(dialect.nullify(F.col(f.name)), f) for f in table.schema])
-
-
 def parse_records(df: DataFrame, text: str, header: Sequence[str], table: Table) -> DataFrame:
     """Bind a column of CSV records, such as message payloads, to ``table`` by their ``header``."""
     require_columns(header, table.schema.names, table.name)
@@ -202,4 +240,4 @@ def write_csv(df: DataFrame, path: str) -> DataFrame:
 
 def read_written_csv(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
     """Read files that this module wrote with ``schema``."""
-    return spark.read.schema(schema).options(**Dialect().options).csv(path).select(*schema.names)
+    return spark.read.schema(schema).options(**AS_WRITTEN.options).csv(path).select(*schema.names)

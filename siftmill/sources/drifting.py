@@ -1,21 +1,31 @@
-"""CSV files whose columns move, appear or go missing from one file to the next."""
+"""CSV files whose columns move, appear or go missing from one file to the next.
 
-from collections import defaultdict
-from dataclasses import dataclass
+Spark's reader takes one layout for all files. So the files are read by position, header and all,
+and each task then hands on a file's columns under the names in its first record. That moves whole
+Arrow columns and touches no row, needs no look at the files beforehand, and works in a stream.
+"""
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from collections.abc import Iterator
+from dataclasses import dataclass, replace
+from itertools import chain, groupby
+
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
+from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import DataStreamReader
 
-from siftmill.functions.base import any_of, names_where
-from siftmill.operators.joins import join_on
-from siftmill.operators.reshape import stack
-from siftmill.sources.delimited import EMPTY_IS_NULL, read_csv
-from siftmill.sources.files import file_path, literal_path
-from siftmill.sources.tables import Table, empty_table
-from siftmill.workspace import materialize
+from siftmill.functions.base import names_where
+from siftmill.operators.joins import lookup
+from siftmill.sources.delimited import BLANK, EMPTY_IS_NULL, Dialect, convert, text_schema
+from siftmill.sources.files import file_path
+from siftmill.sources.tables import Table
+from siftmill.workers import map_batches
+from siftmill.workspace import materialize_as_table
 
-# One heading, quoted or bare, after the comma that precedes it.
-_HEADING_PATTERN = r',("(?:[^"]|"")*+"|[^,]*)'
+# Files may have this many columns besides the declared ones. A wider one stops the job.
+EXTRA_COLUMNS = 16
 
 
 @dataclass(frozen=True)
@@ -29,52 +39,103 @@ class Ingested:
     deliveries: DataFrame
 
 
-def ingest(spark: SparkSession, path: str, table: Table, delivery: Column) -> Ingested:
-    """Bind every file below ``path`` by its own header; empty fields are null.
+def read_by_header(
+    reader: DataFrameReader | DataStreamReader,
+    path: str,
+    table: Table,
+    dialect: Dialect = Dialect(),
+    extra_columns: int = EXTRA_COLUMNS,
+) -> DataFrame:
+    """The typed records of all files, each with its ``file`` and its ``record_no`` there, from 1.
 
-    ``delivery`` is an expression on the path in column ``file`` that groups the files. A delivery
-    in which any file lacks a required column is rejected whole. The executors read the headers,
-    and the accepted files are then scanned in groups that share one.
+    Each file also gives a row with ``record_no`` 0 for its header. If ``missing_columns`` there
+    lists required columns, the file gives no other rows. One task reads each file.
     """
-    headers = materialize(_headers(spark, path, table).withColumn("delivery", delivery))
-    lacks = {name: F.bool_or(~F.array_contains("header", name)) for name in table.required}
-    deliveries = headers.groupBy("delivery").agg(
-        F.nullif(names_where(lacks), F.lit("")).alias("missing_columns")
-    )
-    accepted = deliveries.where(F.col("missing_columns").isNull()).select("delivery")
-    scans = [
-        read_csv(spark, paths, table, EMPTY_IS_NULL).withColumn("file", file_path())
-        for paths in _by_layout(join_on(headers, accepted, ["delivery"], "semi", null_safe=True))
-    ]
-    rows = stack(scans or [empty_table(spark, f"{table.ddl}, file STRING")])
-    return Ingested(rows.select(delivery.alias("delivery"), *table.schema.names), deliveries)
-
-
-def _by_layout(headers: DataFrame) -> list[list[str]]:
-    """File paths grouped by header. This is a file listing, such as any scan is planned from."""
-    paths = defaultdict(list)
-    for header, file in headers.select("header", "file").collect():
-        paths[tuple(header)].append(literal_path(file))
-    return list(paths.values())
-
-
-def _headers(spark: SparkSession, path: str, table: Table) -> DataFrame:
-    """Each file's headings; none if its first line names no column of the table."""
-    # Lines that cannot be a header collapse into one row per file instead of being sorted.
-    names_a_column = any_of(F.col("value").contains(name) for name in table.schema.names)
-    first_lines = (
-        spark.read.text(path, recursiveFileLookup=True)
-        .where(F.col("_metadata.file_block_start") == 0)
-        .select(
-            file_path().alias("file"),
-            F.when(names_a_column, F.col("value")).otherwise("").alias("line"),
-            F.monotonically_increasing_id().alias("row"),
+    names, required, aliases = table.schema.names, table.required, dict(table.aliases)
+    dialect = replace(dialect, multiline=True)
+    places = [f"_{place}" for place in range(len(names) + extra_columns + 1)]
+
+    def labelled(
+        run: pa.RecordBatch, first_no: int, place_of: dict[str, str], missing: str | None = None
+    ) -> pa.RecordBatch:
+        absent = pa.nulls(len(run), pa.string())
+        return pa.record_batch(
+            {
+                "file": run["file"],
+                "record_no": np.arange(first_no, first_no + len(run), dtype=np.int64),
+                "missing_columns": pa.repeat(pa.scalar(missing, pa.string()), len(run)),
+                **{name: run[place_of[name]] if name in place_of else absent for name in names},
+            }
         )
-        .groupBy("file", "line")
-        .agg(F.min("row").alias("row"))
-        .groupBy("file")
-        .agg(F.min_by("line", "row").alias("line"))
+
+    def bind(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        if dialect.loose_lines:
+            batches = map(_without_blank_lines, batches)
+        for file, runs in groupby(chain.from_iterable(map(_runs, batches)), lambda r: r["file"][0]):
+            first = next(runs)
+            header = [first[place][0].as_py() for place in places]
+            if header[-1] is not None:
+                raise ValueError(f"{file} has more than {len(places) - 1} columns")
+            headings = [(heading or "").strip("\r\N{BYTE ORDER MARK}") for heading in header]
+            place_of = {aliases.get(name, name): place for name, place in zip(headings, places)}
+            missing = [name for name in required if name not in place_of]
+            yield labelled(first[:1], 0, {}, ",".join(missing) or None)
+            record_no = 1
+            for run in () if missing else chain([first[1:]], runs):
+                yield labelled(run, record_no, place_of)
+                record_no += len(run)
+
+    # With one declared column left unread, Spark pads short records instead of faulting them.
+    options = dialect.options | {"header": False}
+    texts = reader.options(**options).csv(path, text_schema([*places, "_unread"]))
+    records = texts.select(file_path().alias("file"), *places)
+    schema = "file STRING, record_no BIGINT, missing_columns STRING"
+    return map_batches(records, bind, f"{schema}, {text_schema(names).toDDL()}").select(
+        "file",
+        "record_no",
+        "missing_columns",
+        *[convert(dialect.value_of(F.col(field.name)), field) for field in table.schema],
+    )
+
+
+def require_complete(bound: DataFrame) -> DataFrame:
+    """The records of ``read_by_header``. A file that lacks a required column stops the job."""
+    complaint = F.format_string("%s lacks required columns: %s", "file", "missing_columns")
+    is_record = F.when(F.isnull("missing_columns"), F.col("record_no") > 0)
+    return bound.where(is_record.otherwise(F.raise_error(complaint))).drop("missing_columns")
+
+
+def ingest(
+    spark: SparkSession, path: str, table: Table, delivery: Column, dialect: Dialect = EMPTY_IS_NULL
+) -> Ingested:
+    """Bind every file below ``path`` by its own header, reading it once.
+
+    ``delivery`` is an expression on the path in column ``file`` that groups the files. A delivery
+    in which any file lacks a required column is rejected whole.
+    """
+    reader = spark.read.option("recursiveFileLookup", True)
+    bound = read_by_header(reader, path, table, dialect).withColumn("delivery", delivery)
+    bound = materialize_as_table(bound)
+    missing = F.split("missing_columns", ",")
+    lacks = {name: F.bool_or(F.array_contains(missing, name)) for name in table.required}
+    deliveries = (
+        bound.where(F.col("record_no") == 0)
+        .groupBy("delivery")
+        .agg(F.nullif(names_where(lacks), F.lit("")).alias("missing_columns"))
     )
-    headings = F.regexp_extract_all(F.concat(F.lit(","), "line"), F.lit(_HEADING_PATTERN))
-    unquoted = F.transform(headings, lambda heading: F.btrim(heading, F.lit('"')))
-    return first_lines.select("file", unquoted.alias("header"))
+    rejected = deliveries.dropna(subset=["missing_columns"]).select("delivery")
+    rows = lookup(bound.where(F.col("record_no") > 0), rejected, ["delivery"], "anti", True)
+    return Ingested(rows.select("delivery", *table.schema.names), deliveries)
+
+
+def _without_blank_lines(batch: pa.RecordBatch) -> pa.RecordBatch:
+    _, first, *others = batch.columns
+    is_alone = pc.equal(pc.coalesce(*others, "\r"), "\r")
+    is_blank = pc.and_(pc.match_substring_regex(first, BLANK), is_alone)
+    return batch.filter(pc.invert(is_blank.fill_null(False)))
+
+
+def _runs(batch: pa.RecordBatch) -> list[pa.RecordBatch]:
+    """The batch, cut where the file changes."""
+    ends = pc.run_end_encode(batch["file"]).run_ends.to_pylist()
+    return [batch[start:end] for start, end in zip([0, *ends], ends)]

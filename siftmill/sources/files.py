@@ -10,12 +10,6 @@ from pyspark.sql import functions as F
 # About what one task reads at least, since a Parquet row group cannot be split.
 _ROW_GROUP_BYTES = 32 * 1024 * 1024
 
-# The range within which Spark sizes the tasks of a splittable scan by default.
-TASK_BYTES = 4 * 1024 * 1024, 128 * 1024 * 1024
-
-# Asking for this many file sizes one by one is quicker than starting a Spark job.
-_FILES_WITHOUT_A_JOB = 32
-
 
 def spread(scan: DataFrame) -> DataFrame:
     """Rebalance a Parquet table whose files are too few and too small to occupy the cores.
@@ -30,19 +24,6 @@ def spread(scan: DataFrame) -> DataFrame:
     return scan.hint("rebalance")
 
 
-def has_oversized_file(spark: SparkSession, path: str | list[str]) -> bool:
-    """Whether one file is so large that a task reading all of it would hold up the others."""
-    listing = spark.read.format("binaryFile").load(path)
-    uris = listing.inputFiles()
-    if len(uris) <= _FILES_WITHOUT_A_JOB:
-        sizes = [_size(spark, uri) for uri in uris]
-        largest, total = max(sizes, default=0), sum(sizes)
-    else:
-        largest, total = listing.agg(F.max("length"), F.sum("length")).fillna(0).first()
-    least, most = TASK_BYTES
-    return largest > 2 * min(max(total / spark.sparkContext.defaultParallelism, least), most)
-
-
 def file_position() -> Column:
     """On a file scan: a value that sorts rows by file name and then by place in the file.
 
@@ -57,6 +38,17 @@ def file_path() -> Column:
     return F.col("_metadata.file_path")
 
 
+def base_name(uri: str) -> Column:
+    """The name, without its folder, of the file whose URI is in column ``uri``."""
+    return F.url_decode(F.replace(F.substring_index(uri, "/", -1), F.lit("+"), F.lit("%2B")))
+
+
+def describe_files(spark: SparkSession, path: str) -> DataFrame:
+    """``file``, ``size`` and ``modified`` of the data files at or below ``path``; none is opened."""
+    listing = spark.read.load(path, "binaryFile", recursiveFileLookup=True)
+    return listing.select(file_path(), "length", "modificationTime").toDF("file", "size", "modified")
+
+
 def list_files(spark: SparkSession, path: str) -> list[str]:
     """The URIs of the data files at or below ``path``."""
     listed = spark.read.text(path, recursiveFileLookup=True).inputFiles()
@@ -78,6 +70,24 @@ def _size(spark: SparkSession, uri: str) -> int:
     return system.getFileStatus(location).getLen()
 
 
+def qualified(spark: SparkSession, path: str) -> str:
+    """``path`` in full, with its file system."""
+    system, location = _locate(spark, path)
+    return system.makeQualified(location).toString()
+
+
+def list_folders(spark: SparkSession, path: str) -> list[str]:
+    """The names of the folders directly below ``path``."""
+    system, location = _locate(spark, path)
+    return [item.getPath().getName() for item in system.listStatus(location) if item.isDirectory()]
+
+
+def delete(spark: SparkSession, path: str) -> None:
+    """Remove a folder that this run made."""
+    system, location = _locate(spark, path)
+    system.delete(location, True)
+
+
 def exists(spark: SparkSession, path: str) -> bool:
     """Whether a file or folder is at ``path``."""
     system, location = _locate(spark, path)

@@ -31,6 +31,18 @@ def as_lines(df: DataFrame, inbox: str) -> None:
     df.select(F.replace("line", F.lit(LINE_END), F.lit("\r"))).write.text(inbox, lineSep=LINE_END)
 
 
+def as_one_csv(df: DataFrame, inbox: str) -> None:
+    """Write the rows to ``inbox`` as one CSV file, in the order of ``line_no`` but without it."""
+    ordered = df.repartition(1).sortWithinPartitions("line_no").drop("line_no")
+    csv_writer(ordered).option("maxRecordsPerFile", 0).save(inbox)
+
+
+def as_documents(df: DataFrame, inbox: str) -> None:
+    """Write each ``body`` to a file of its own, in folders whose names sort as ``doc_no`` does."""
+    name = F.format_string("%016x", F.col("doc_no").bitwiseXOR(-(2**63)))
+    df.select(name.alias("document"), "body").write.partitionBy("document").text(inbox)
+
+
 def as_bundles(df: DataFrame, inbox: str) -> None:
     """Write documents to ``inbox`` as JSON Lines bundles."""
     df.write.json(inbox)

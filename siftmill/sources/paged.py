@@ -6,7 +6,6 @@ Requests are rows, so the pages of thousands of sites are fetched across the clu
 import http.client
 import time
 import urllib.error
-import urllib.parse
 import urllib.request
 from collections.abc import Callable
 from dataclasses import dataclass
@@ -29,10 +28,14 @@ SITE_DIRECTORY = Table("site_directory", "site_id BIGINT, base_url STRING")
 
 @dataclass(frozen=True)
 class Endpoint:
-    """A path on every site, and the schema of a valid answer."""
+    """A path on every site, and the schema of a valid answer.
+
+    An endpoint that is not paged is asked without paging parameters, and answers as page 1.
+    """
 
     path: str
     schema: str
+    is_paged: bool = True
 
 
 @dataclass(frozen=True)
@@ -156,11 +159,12 @@ class HttpService:
 
     def _send(self, requests: DataFrame, endpoint: Endpoint) -> DataFrame:
         ship_with_tasks(__name__)
-        get, path, size, timeout = self.get, endpoint.path, self.page_size, self.timeout_seconds
+        get, size, timeout = self.get, self.page_size, self.timeout_seconds
+        path, is_paged = endpoint.path, endpoint.is_paged
 
         def call(base_url: str, page: int) -> tuple[int | None, str | None]:
-            query = urllib.parse.urlencode({"page": page, "per_page": size})
-            return get(f"{base_url}{path}?{query}", timeout)
+            query = f"?page={page}&per_page={size}" if is_paged else ""
+            return get(base_url + path + query, timeout)
 
         response = row_logic(
             call, ["base_url", "page"], "http_status INT, body STRING", deterministic=False

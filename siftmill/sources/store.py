@@ -2,14 +2,15 @@
 
 A load writes its rows to new folders and then creates one small commit record that lists the
 folders now in force. Nothing is changed in place, so a load that fails, at any point, leaves
-the previous state readable, and running it again is safe. A store has one writer at a time.
+the previous state readable, and running it again is safe. The listed folders are plain Parquet
+and hold exactly the table's rows. A store has one writer at a time.
 """
 
 import json
 import uuid
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 from contextlib import contextmanager
-from dataclasses import dataclass
+from dataclasses import dataclass, field
 from functools import cached_property
 from typing import Any
 
@@ -17,26 +18,31 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from siftmill.session import int_setting
 from siftmill.sources import files
+from siftmill.sources.bucketed import read_bucketed, write_bucketed
 from siftmill.sources.tables import empty_table
+from siftmill.workspace import materialize_measured
 
-# This many folders of one generation are merged into one of the next, so a table of n loads has
-# about log(n) folders and each row is rewritten about log(n) times.
-FOLDERS_PER_MERGE = 8
+# Fixed by a store's first commit. The default is the number of cores.
+BUCKETS_SETTING = "spark.siftmill.storeBuckets"
 
 
 @dataclass(frozen=True)
 class StoredTable:
-    """A table in a store. Without ``merge`` it is append-only.
+    """A table in a store.
 
-    ``merge`` reduces rows to one per key, for example the latest or their sum. It must give the
-    same result however the rows are grouped into loads. A load then writes only its own rows
-    instead of the whole table, and reading merges them with the earlier ones.
+    ``merge`` reduces stored and new rows to one per key, for example the latest or their sum.
+    ``partition`` is an SQL expression, a number or a date, that never changes for a key; an upsert
+    rewrites only the partitions of its rows. A table that only grows and is looked up by a key can
+    be bucketed by it.
     """
 
     name: str
     ddl: str
     merge: Callable[[DataFrame], DataFrame] | None = None
+    partition: str | None = None
+    bucketed_by: str | None = None
 
     @cached_property
     def schema(self) -> T.StructType:
@@ -44,61 +50,91 @@ class StoredTable:
 
     def conform(self, rows: DataFrame) -> DataFrame:
         """Just the table's columns of ``rows``, in its order and types."""
-        return rows.select(*[F.col(field.name).cast(field.dataType) for field in self.schema])
+        return rows.select(*[F.col(column.name).cast(column.dataType) for column in self.schema])
+
+
+def hash_partition(key: str, partitions: int = 16) -> str:
+    """A ``partition`` for tables whose changes follow no date."""
+    return f"pmod(hash({key}), {partitions})"
 
 
 class Store:
-    """The tables and commit notes at ``path``, as of the latest commit when it was opened."""
+    """The tables and the progress at ``path``, as of the latest commit when it was opened.
+
+    Folders that this object wrote are deleted once two commits have gone by without them, which
+    leaves readers of the previous state time to finish. It deletes nothing else.
+    """
 
     def __init__(self, spark: SparkSession, path: str):
         self.spark = spark
         self.path = path
         self.version = self._latest_version()
-        self._record = self._read_record(self.version)
+        self._record = self._read_record()
+        self._own_folders: set[str] = set()
 
     @property
-    def last_note(self) -> dict[str, Any]:
-        """What the latest commit noted about its progress; empty for a new store."""
+    def progress(self) -> dict[str, Any]:
+        """The latest value of everything that commits have noted; empty for a new store."""
         return self._record["note"]
 
-    def noted(self, entry: str) -> list:
-        """The items that all commits so far listed under ``entry``, oldest first."""
-        notes = [self._read_record(version)["note"] for version in range(1, self.version + 1)]
-        return [item for note in notes for item in note.get(entry, [])]
+    @property
+    def buckets(self) -> int:
+        return self._record["buckets"]
 
     def read(self, table: StoredTable) -> DataFrame:
         """The table's current rows; none if nothing was ever written."""
-        return self.read_folders(table, self._record["tables"].get(table.name, []))
+        return self.read_folders(table, self._record["tables"].get(table.name, {}).values())
 
-    def read_folders(self, table: StoredTable, folders: list[dict]) -> DataFrame:
-        """The merged rows of some of a table's folders."""
+    def read_folders(self, table: StoredTable, folders: Iterable[str]) -> DataFrame:
+        """The rows of some of a table's folders."""
+        parent, folders = f"{self.path}/{table.name}", list(folders)
         if not folders:
             return empty_table(self.spark, table.ddl)
-        paths = [f"{self.path}/{folder['name']}" for folder in folders]
-        rows = self.spark.read.schema(table.ddl).parquet(*paths)
-        return table.conform(table.merge(rows)) if table.merge and paths[1:] else rows
+        if key := table.bucketed_by:
+            return read_bucketed(self.spark, parent, folders, table.ddl, key, self.buckets)
+        return self.spark.read.schema(table.ddl).parquet(*[f"{parent}/{name}" for name in folders])
+
+    def aligned_with(self, table: StoredTable, rows: DataFrame) -> DataFrame:
+        """``rows``, dealt like the buckets of ``table``, so that a join shuffles only them."""
+        return rows.repartition(self.buckets, table.bucketed_by)
 
-    def live_folders(self) -> list[str]:
-        """The folders in force. All other table folders may be expired once nobody reads them."""
-        tables = self._record["tables"].values()
-        return [f"{self.path}/{folder['name']}" for folders in tables for folder in folders]
+    def live_folders(self, table: StoredTable) -> list[str]:
+        """The table's folders in force. Others may be expired once nobody reads them."""
+        folders = self._record["tables"].get(table.name, {}).values()
+        return [f"{self.path}/{table.name}/{folder}" for folder in folders]
 
     @contextmanager
     def commit(self, **note: Any) -> Iterator["Commit"]:
         """Changes that take effect together, and only if the block ends without an error."""
-        pending = Commit(self, dict(self._record["tables"]), note)
+        previous = self._record
+        pending = Commit(self, dict(previous["tables"]), previous["note"] | note)
         yield pending
-        record = {"note": pending.note, "tables": pending.folders}
+        record = previous | {"note": pending.note, "tables": pending.folders}
         files.create_note(self.spark, self._record_path(self.version + 1), json.dumps(record))
         self.version, self._record = self.version + 1, record
+        self._own_folders |= pending.written
+        self._expire_own_folders(previous, record)
+
+    def _expire_own_folders(self, *in_use: dict) -> None:
+        needed = {
+            f"{table}/{name}"
+            for record in in_use
+            for table, folders in record["tables"].items()
+            for folder in folders.values()
+            for name in (folder, folder.partition("/")[0])
+        }
+        for folder in self._own_folders - needed:
+            files.delete(self.spark, f"{self.path}/{folder}")
+        self._own_folders &= needed
 
     def _record_path(self, version: int) -> str:
         return f"{self.path}/_commits/{version:010d}.json"
 
-    def _read_record(self, version: int) -> dict:
-        if version == 0:
-            return {"note": {}, "tables": {}}
-        return json.loads(files.read_note(self.spark, self._record_path(version)))
+    def _read_record(self) -> dict:
+        if self.version:
+            return json.loads(files.read_note(self.spark, self._record_path(self.version)))
+        cores = self.spark.sparkContext.defaultParallelism
+        return {"note": {}, "tables": {}, "buckets": int_setting(self.spark, BUCKETS_SETTING, cores)}
 
     def _latest_version(self) -> int:
         """Versions have no gaps, so a few probes find the last without listing them all."""
@@ -116,37 +152,60 @@ class Commit:
     """The changes of one load. ``note`` is stored with them and may be extended until the end."""
 
     store: Store
-    folders: dict[str, list[dict]]
+    folders: dict[str, dict[str, str]]
     note: dict[str, Any]
+    written: set[str] = field(default_factory=set)
 
     def add(self, table: StoredTable, rows: DataFrame) -> DataFrame:
-        """Append or merge ``rows`` into the table, and return them as written."""
-        rows = table.conform(rows)
-        added = self._write(table, table.merge(rows) if table.merge else rows, generation=0)
-        folders = [*self.folders.get(table.name, []), added]
-        while self._is_due_for_merge(folders):
-            older, newest = folders[:-FOLDERS_PER_MERGE], folders[-FOLDERS_PER_MERGE:]
-            merged = self.store.read_folders(table, newest)
-            folders = [*older, self._write(table, merged, newest[0]["generation"] + 1)]
-        self.folders[table.name] = folders
-        return self.store.read_folders(table, [added])
+        """Append ``rows`` to the table, and return them as written."""
+        folder, rows = self._new_folder(table), table.conform(rows)
+        if table.bucketed_by:
+            write_bucketed(rows, self._path(table, folder), table.bucketed_by, self.store.buckets)
+        else:
+            rows.write.parquet(self._path(table, folder))
+        self.folders[table.name] = self.folders.get(table.name, {}) | {folder: folder}
+        return self.store.spark.read.schema(table.ddl).parquet(self._path(table, folder))
+
+    def add_row(self, table: StoredTable, **values: Any) -> None:
+        """Append one row, such as the summary of this load."""
+        constants = {name: F.lit(value) for name, value in values.items()}
+        self.add(table, self.store.spark.range(0, 1, 1, 1).withColumns(constants))
 
     def replace(self, table: StoredTable, rows: DataFrame) -> DataFrame:
         """Make ``rows`` the whole table, and return them as written."""
-        self.folders[table.name] = [self._write(table, rows, generation=0)]
-        return self.store.read_folders(table, self.folders[table.name])
+        self.folders[table.name] = {}
+        return self.add(table, rows)
 
     def rewrite_with(self, table: StoredTable, rows: DataFrame) -> DataFrame:
         """Merge ``rows`` into a summary table by rewriting it, and return all of it."""
-        current = self.store.read_folders(table, self.folders.get(table.name, []))
-        return self.replace(table, table.merge(current.unionByName(table.conform(rows))))
-
-    @staticmethod
-    def _is_due_for_merge(folders: list[dict]) -> bool:
-        generations = [folder["generation"] for folder in folders[-FOLDERS_PER_MERGE:]]
-        return len(generations) == FOLDERS_PER_MERGE and len(set(generations)) == 1
-
-    def _write(self, table: StoredTable, rows: DataFrame, generation: int) -> dict:
-        name = f"{table.name}/{self.store.version + 1:010d}-{uuid.uuid4().hex[:8]}"
-        table.conform(rows).write.parquet(f"{self.store.path}/{name}")
-        return {"name": name, "generation": generation}
+        stored = self.folders.get(table.name, {}).values()
+        return self.replace(table, self._merged(table, stored, rows))
+
+    def upsert(self, table: StoredTable, rows: DataFrame) -> DataFrame:
+        """Merge ``rows`` into the partitions that they fall in, and return them checkpointed."""
+        partition = F.expr(table.partition).cast("string")
+        rows, found = materialize_measured(table.conform(rows), touched=F.collect_set(partition))
+        if not found["touched"]:
+            return rows
+        folders, new = dict(self.folders.get(table.name, {})), self._new_folder(table)
+        replaced = [folders.pop(part) for part in found["touched"] if part in folders]
+        merged = self._merged(table, replaced, rows).withColumn("part", partition)
+        merged.write.parquet(self._path(table, new), partitionBy="part")
+        for part in found["touched"]:
+            if files.exists(self.store.spark, self._path(table, folder := f"{new}/part={part}")):
+                folders[part] = folder
+                self.written.add(f"{table.name}/{folder}")
+        self.folders[table.name] = folders
+        return rows
+
+    def _merged(self, table: StoredTable, stored: Iterable[str], rows: DataFrame) -> DataFrame:
+        both = self.store.read_folders(table, stored).unionByName(table.conform(rows))
+        return table.conform(table.merge(both))
+
+    def _new_folder(self, table: StoredTable) -> str:
+        folder = f"{self.store.version + 1:010d}-{uuid.uuid4().hex[:8]}"
+        self.written.add(f"{table.name}/{folder}")
+        return folder
+
+    def _path(self, table: StoredTable, folder: str) -> str:
+        return f"{self.store.path}/{table.name}/{folder}"

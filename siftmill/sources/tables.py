@@ -51,11 +51,16 @@ class Table:
         return self.conform(spark.read.parquet(f"{warehouse}/{self.name}.parquet"))
 
 
+ORDER_RECORDS = Table(
+    "order_records",
+    "order_id STRING, customer_id STRING, order_date STRING, product_id STRING, category STRING,"
+    " quantity BIGINT, unit_price DECIMAL(18,2), region STRING, payment_method STRING,"
+    " status STRING",
+    optional=("payment_method",),
+)
 ORDER_FEED = Table(
     "order_feed",
-    "line_no BIGINT, feed_date DATE, order_id STRING, customer_id STRING, order_date STRING,"
-    " product_id STRING, category STRING, quantity BIGINT, unit_price DECIMAL(18,2),"
-    " region STRING, payment_method STRING, status STRING",
+    f"line_no BIGINT, feed_date DATE, {ORDER_RECORDS.ddl}",
     arrival="line_no",
     optional=("feed_date", "payment_method"),
 )
@@ -101,3 +106,22 @@ API_RESPONSES = Table(
     "api_responses",
     "response_no BIGINT, site_id BIGINT, endpoint STRING, page INT, http_status INT, body STRING",
 )
+
+DECLARED = {
+    table.name: table
+    for table in (
+        ORDER_RECORDS,
+        ORDER_FEED,
+        SALES_RAW,
+        ORDER_DOCUMENTS,
+        PRODUCT_SNAPSHOTS,
+        PRODUCT_CHANGE_LOG,
+        REQUEST_LOG,
+        ACCESS_LOG,
+        APP_LOG_LINES,
+        HR_DEPARTMENTS,
+        HR_EMPLOYEES,
+        HR_ATTENDANCE,
+        API_RESPONSES,
+    )
+}

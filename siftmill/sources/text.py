@@ -3,8 +3,9 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from siftmill.operators.ordering import number_positions
-from siftmill.sources.files import file_position
+from siftmill.operators.joins import lookup
+from siftmill.operators.ordering import number_positions, with_row_numbers
+from siftmill.sources.files import describe_files, file_path, file_position
 from siftmill.sources.tables import ORDER_DOCUMENTS
 
 # Only a line feed ends a line; a carriage return stays part of it.
@@ -30,15 +31,31 @@ def stream_lines(spark: SparkSession, path: str, **options: object) -> DataFrame
 def read_document_files(spark: SparkSession, path: str) -> DataFrame:
     """One row per file: its whole text as ``body``, and ``doc_no`` counting in name order."""
     bodies = spark.read.text(path, wholetext=True, recursiveFileLookup=True)
-    placed = bodies.select(file_position().alias("doc_no"), F.col("value").alias("body"))
-    return number_positions(placed, "doc_no")
+    numbers = with_row_numbers(describe_files(spark, path).select("file"), ["file"], "doc_no")
+    return lookup(_named_bodies(bodies), numbers, ["file"], "inner").select("doc_no", "body")
+
+
+def stream_document_files(spark: SparkSession, path: str, **options: object) -> DataFrame:
+    """One row per arriving ``file``, with its whole text as ``body``."""
+    return _named_bodies(spark.readStream.options(**options).text(path, wholetext=True))
 
 
 def read_document_bundles(spark: SparkSession, path: str) -> DataFrame:
     """JSON Lines files of ``doc_no`` and ``body``, which spare the cluster many tiny files."""
-    return spark.read.json(path, ORDER_DOCUMENTS.ddl, mode="FAILFAST")
+    return _require_bundled(spark.read.json(path, ORDER_DOCUMENTS.ddl, mode="FAILFAST"))
 
 
 def stream_document_bundles(spark: SparkSession, path: str, **options: object) -> DataFrame:
     """Document bundles as they arrive."""
-    return spark.readStream.options(**options).json(path, ORDER_DOCUMENTS.ddl, mode="FAILFAST")
+    reader = spark.readStream.options(**options)
+    return _require_bundled(reader.json(path, ORDER_DOCUMENTS.ddl, mode="FAILFAST"))
+
+
+def _named_bodies(texts: DataFrame) -> DataFrame:
+    return texts.select(file_path().alias("file"), F.col("value").alias("body"))
+
+
+def _require_bundled(documents: DataFrame) -> DataFrame:
+    """A plain document would otherwise pass for a bundled one without a body."""
+    stop = F.raise_error(F.format_string("%s is not a bundle: a line has no doc_no", file_path()))
+    return documents.select(F.coalesce("doc_no", stop).alias("doc_no"), "body")

@@ -5,8 +5,9 @@ from pyspark.sql.streaming import StreamingQuery
 
 from siftmill.operators.changes import surviving
 from siftmill.operators.dedup import keep_last
-from siftmill.sources.delimited import stream_csv
-from siftmill.sources.store import Commit, Store, StoredTable
+from siftmill.sources.delimited import Dialect
+from siftmill.sources.drifting import read_by_header, require_complete
+from siftmill.sources.store import Commit, Store, StoredTable, hash_partition
 from siftmill.sources.tables import PRODUCT_CHANGE_LOG
 from siftmill.streaming.runner import Pace, start_stream
 
@@ -16,6 +17,7 @@ REPLICA = StoredTable(
     "product_id STRING, product_name STRING, category STRING, price BIGINT, stock BIGINT,"
     " status STRING, last_change_id BIGINT, action STRING",
     lambda rows: keep_last(rows, ["product_id"], ["last_change_id"]),
+    hash_partition("product_id"),
 )
 
 
@@ -24,11 +26,14 @@ def products(store: Store) -> DataFrame:
     return surviving(store.read(REPLICA), "action").drop("action")
 
 
-def start(spark: SparkSession, source: str, output: str, pace: Pace = Pace()) -> StreamingQuery:
+def start(
+    spark: SparkSession, source: str, output: str, pace: Pace = Pace(), dialect: Dialect = Dialect()
+) -> StreamingQuery:
     """Merge the upserts and deletes of arriving CSV files into the stored replica."""
 
     def apply(batch: DataFrame, commit: Commit) -> None:
-        commit.add(REPLICA, batch.withColumnRenamed("change_id", "last_change_id"))
+        commit.upsert(REPLICA, batch.withColumnRenamed("change_id", "last_change_id"))
 
-    changes = stream_csv(spark, source, PRODUCT_CHANGE_LOG, **pace.source_options)
+    reader = spark.readStream.options(**pace.source_options)
+    changes = require_complete(read_by_header(reader, source, PRODUCT_CHANGE_LOG, dialect))
     return start_stream(changes, output, apply, pace)

@@ -7,14 +7,14 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from siftmill.operators.dedup import keep_last
-from siftmill.operators.joins import lookup
+from siftmill.operators.ordering import with_row_numbers
 from siftmill.plans.documents import normalise
 from siftmill.plans.documents.loading import order_amounts
-from siftmill.sources.store import Commit, Store, StoredTable
+from siftmill.sources.store import Commit, Store, StoredTable, hash_partition
 from siftmill.sources.tables import ORDER_DOCUMENTS
-from siftmill.sources.text import stream_document_bundles
+from siftmill.sources.text import stream_document_bundles, stream_document_files
 from siftmill.streaming.runner import Pace, start_stream
-from siftmill.workspace import materialize, run_together
+from siftmill.workspace import materialize, materialize_measured, run_together
 
 _SEQUENCE_DDL = "doc_no BIGINT, order_place INT"
 
@@ -22,11 +22,13 @@ CUSTOMERS = StoredTable(
     "customers",
     f"customer_id STRING, name STRING, email STRING, {_SEQUENCE_DDL}",
     partial(keep_last, keys=["customer_id"], order_by=normalise.SEQUENCE),
+    hash_partition("customer_id"),
 )
 ORDERS = StoredTable(
     "orders",
     f"order_id STRING, customer_id STRING, order_date STRING, status STRING, {_SEQUENCE_DDL}",
     partial(keep_last, keys=["order_id"], order_by=normalise.SEQUENCE),
+    hash_partition("order_id"),
 )
 ITEMS = StoredTable(
     "order_items",
@@ -36,30 +38,44 @@ ITEMS = StoredTable(
 UNREADABLE = StoredTable("unreadable_documents", ORDER_DOCUMENTS.ddl)
 
 
-def start(spark: SparkSession, source: str, output: str, pace: Pace = Pace()) -> StreamingQuery:
-    """Upsert customers and orders and append items, all in one commit per batch of bundles."""
+def start(
+    spark: SparkSession, source: str, output: str, pace: Pace = Pace(), bundles: bool = False
+) -> StreamingQuery:
+    """Upsert customers and orders and append items, all in one commit per batch.
+
+    Each file is one JSON document, numbered in order of arrival and, within a batch, of name.
+    With ``bundles``, the files are JSON Lines of ``doc_no`` and ``body`` instead. Unreadable
+    documents are set aside with their text.
+    """
 
     def apply(batch: DataFrame, commit: Commit) -> None:
-        parsed = materialize(normalise.parse(batch))
+        parsed = materialize(normalise.parse(batch if bundles else _numbered(batch, commit)))
         occurring = normalise.occurrences(parsed)
-        additions = {
-            CUSTOMERS: normalise.customer_versions(occurring),
-            ORDERS: normalise.header_versions(occurring),
-            ITEMS: normalise.item_rows(occurring),
-            UNREADABLE: normalise.unreadable(parsed),
-        }
-        writes = [partial(commit.add, table, rows) for table, rows in additions.items()]
+        writes = [
+            partial(commit.upsert, CUSTOMERS, normalise.customer_versions(occurring)),
+            partial(commit.upsert, ORDERS, normalise.header_versions(occurring)),
+            partial(commit.add, ITEMS, normalise.item_rows(occurring)),
+            partial(commit.add, UNREADABLE, normalise.unreadable(parsed)),
+        ]
         run_together(batch.sparkSession, writes)
 
-    bundles = stream_document_bundles(spark, source, **pace.source_options)
-    return start_stream(bundles, output, apply, pace)
+    read = stream_document_bundles if bundles else stream_document_files
+    return start_stream(read(spark, source, **pace.source_options), output, apply, pace)
+
+
+def _numbered(arrived: DataFrame, commit: Commit) -> DataFrame:
+    arrived, measured = materialize_measured(arrived, documents=F.count("*"))
+    earlier = commit.note.get("documents", 0)
+    commit.note["documents"] = earlier + measured["documents"]
+    numbered = with_row_numbers(arrived, ["file"], "doc_no")
+    return numbered.withColumn("doc_no", F.col("doc_no") + earlier)
 
 
 def order_overview(store: Store) -> DataFrame:
     """Each stored order with its customer's current name and the items of all its occurrences."""
     orders = store.read(ORDERS).join(order_amounts(store.read(ITEMS)), "order_id", "left")
     names = store.read(CUSTOMERS).select("customer_id", F.col("name").alias("customer_name"))
-    named = lookup(orders.fillna({"item_count": 0}), names, ["customer_id"])
+    named = orders.fillna({"item_count": 0}).join(names, "customer_id", "left")
     return named.select(
         "order_id", "customer_id", "customer_name", "status", "item_count", "total_amount"
     )

@@ -1,6 +1,7 @@
 """The live order feed: each order passed on once, and totals kept up to date.
 
-An order counts as its first valid row, however late or altered a resend is.
+An order counts as its first valid row, however late or altered a resend is. Each CSV file is bound
+by its own header. Without line numbers, file name and position order the rows of a batch.
 """
 
 from collections.abc import Callable, Sequence
@@ -15,7 +16,8 @@ from siftmill.functions.times import start_of
 from siftmill.plans.orders import rollup
 from siftmill.plans.orders.cleaning import ORDER_DETAILS, as_tally, valid_rows
 from siftmill.plans.orders.incremental import TOTALS
-from siftmill.sources.delimited import stream_csv
+from siftmill.sources.delimited import Dialect
+from siftmill.sources.drifting import read_by_header, require_complete
 from siftmill.sources.outputs import publish
 from siftmill.sources.store import Commit, Store, StoredTable
 from siftmill.sources.tables import ORDER_FEED
@@ -39,15 +41,18 @@ def _start(
     source: str,
     output: str,
     pace: Pace,
+    dialect: Dialect,
     columns: Sequence[str],
     apply: Callable[[DataFrame, Commit], object],
     refresh: Callable[[Store], object] | None = None,
     forget_after: str | None = None,
 ) -> StreamingQuery:
     """Hand ``columns`` of each batch's new, valid orders to ``apply``."""
-    feed = stream_csv(spark, source, ORDER_FEED, **pace.source_options)
-    rows = valid_rows(feed).select(*dict.fromkeys(["order_id", "line_no", *columns]))
-    arrivals = FirstArrivals("order_id", "line_no", forget_after)
+    reader = spark.readStream.options(**pace.source_options)
+    feed = require_complete(read_by_header(reader, source, ORDER_FEED, dialect))
+    arrival = F.struct("line_no", "file", "record_no").alias("arrival")
+    rows = valid_rows(feed).select(*dict.fromkeys(["order_id", *columns]), arrival)
+    arrivals = FirstArrivals("order_id", "arrival", forget_after)
 
     def apply_to_new(batch: DataFrame, commit: Commit) -> None:
         apply(arrivals.pick(batch), commit)
@@ -61,6 +66,7 @@ def start_dedup(
     output: str,
     pace: Pace = Pace(),
     forget_after: str | None = None,
+    dialect: Dialect = Dialect(),
 ) -> StreamingQuery:
     """Append each valid order of the arriving CSV files to a stored table, once.
 
@@ -70,11 +76,11 @@ def start_dedup(
     def apply(orders: DataFrame, commit: Commit) -> None:
         commit.add(ACCEPTED_ORDERS, orders)
 
-    return _start(spark, source, output, pace, ORDER_DETAILS, apply, forget_after=forget_after)
+    return _start(spark, source, output, pace, dialect, ORDER_DETAILS, apply, None, forget_after)
 
 
 def start_running_totals(
-    spark: SparkSession, source: str, output: str, pace: Pace = Pace()
+    spark: SparkSession, source: str, output: str, pace: Pace = Pace(), dialect: Dialect = Dialect()
 ) -> StreamingQuery:
     """Rewrite the category, region and hourly sales reports after each batch of CSV files."""
 
@@ -84,7 +90,7 @@ def start_running_totals(
     def refresh(store: Store) -> None:
         publish(rollup.reports(store.read(TOTALS)), output)
 
-    return _start(spark, source, output, pace, rollup.SALE_COLUMNS, apply, refresh)
+    return _start(spark, source, output, pace, dialect, rollup.SALE_COLUMNS, apply, refresh)
 
 
 def running_totals(store: Store) -> DataFrame:
@@ -103,7 +109,7 @@ def running_totals(store: Store) -> DataFrame:
 
 
 def start_hourly_sales(
-    spark: SparkSession, source: str, output: str, pace: Pace = Pace()
+    spark: SparkSession, source: str, output: str, pace: Pace = Pace(), dialect: Dialect = Dialect()
 ) -> StreamingQuery:
     """Keep a stored row per clock hour and category; late orders correct their own hour."""
     by = [start_of("hour", "order_date").alias("hour_start"), "category"]
@@ -111,7 +117,7 @@ def start_hourly_sales(
     def apply(orders: DataFrame, commit: Commit) -> None:
         commit.rewrite_with(HOUR_TOTALS, rollup.order_totals(as_tally(orders), by))
 
-    return _start(spark, source, output, pace, rollup.SALE_COLUMNS, apply)
+    return _start(spark, source, output, pace, dialect, rollup.SALE_COLUMNS, apply)
 
 
 def hourly_sales(store: Store) -> DataFrame:

@@ -4,12 +4,14 @@ Each table arrives as files in three pieces, and the stream is stopped and resta
 """
 
 from collections.abc import Callable, Iterable
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from siftmill.sources.landing import as_bundles, as_lines, land_in_pieces
+from siftmill.sources.delimited import AS_WRITTEN
+from siftmill.sources.landing import as_documents, as_lines, land_in_pieces
 from siftmill.sources.store import Store
 from siftmill.sources.tables import APP_LOG_LINES, ORDER_DOCUMENTS, ORDER_FEED, PRODUCT_CHANGE_LOG
 from siftmill.streaming import changelog, documents, error_windows, orders
@@ -28,7 +30,8 @@ def _replay(spark: SparkSession, deliveries: Iterable[str], start: Start) -> Sto
 
 
 def _replay_orders(spark: SparkSession, warehouse: str, start: Start) -> Store:
-    return _replay(spark, land_in_pieces(ORDER_FEED.load(spark, warehouse), "line_no"), start)
+    deliveries = land_in_pieces(ORDER_FEED.load(spark, warehouse), "line_no")
+    return _replay(spark, deliveries, partial(start, dialect=AS_WRITTEN))
 
 
 def stream_order_dedup(spark: SparkSession, warehouse: str) -> DataFrame:
@@ -55,10 +58,11 @@ def stream_error_windows(spark: SparkSession, warehouse: str) -> DataFrame:
 def stream_changelog_apply(spark: SparkSession, warehouse: str) -> DataFrame:
     """The product replica after the change log has arrived in scrambled order."""
     deliveries = land_in_pieces(PRODUCT_CHANGE_LOG.load(spark, warehouse), F.hash("change_id"))
-    return changelog.products(_replay(spark, deliveries, changelog.start))
+    start = partial(changelog.start, dialect=AS_WRITTEN)
+    return changelog.products(_replay(spark, deliveries, start))
 
 
 def stream_order_documents(spark: SparkSession, warehouse: str) -> DataFrame:
     """Each order as the stored tables show it after all documents have arrived."""
-    deliveries = land_in_pieces(ORDER_DOCUMENTS.load(spark, warehouse), "doc_no", as_bundles)
+    deliveries = land_in_pieces(ORDER_DOCUMENTS.load(spark, warehouse), "doc_no", as_documents)
     return documents.order_overview(_replay(spark, deliveries, documents.start))

@@ -1,12 +1,15 @@
 """Applying each micro-batch of a stream to a store exactly once."""
 
+import json
 from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
+from siftmill.errors import DataError
 from siftmill.session import temporary_settings
+from siftmill.sources import files
 from siftmill.sources.store import Commit, Store
 
 # State lives on disk rather than on the heap, a batch uploads only what it changed, and no key
@@ -19,6 +22,10 @@ STATE_SETTINGS = {
     "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
 }
 
+# By default Spark skips a new file that is dated a week before the newest one it has seen, as
+# files of a backlog are when they are moved in with their times.
+_ANY_FILE_AGE = "365000d"
+
 
 @dataclass(frozen=True)
 class Pace:
@@ -36,9 +43,9 @@ class Pace:
     state_partitions: int | None = None
 
     @property
-    def source_options(self) -> dict[str, int | bool]:
+    def source_options(self) -> dict[str, object]:
         limit = {"maxFilesPerTrigger": self.files_per_batch} if self.files_per_batch else {}
-        return {"recursiveFileLookup": True, **limit}
+        return {"recursiveFileLookup": True, "maxFileAge": _ANY_FILE_AGE, **limit}
 
     @property
     def trigger(self) -> dict[str, str | bool]:
@@ -61,20 +68,25 @@ def start_stream(
     """Call ``apply`` on every micro-batch inside a commit, and then ``refresh`` any reports.
 
     Spark delivers a batch again if it stopped before recording it. The commit notes the batch's
-    number, so one that has already taken effect only has its reports refreshed.
+    number, so one that has already taken effect only has its reports refreshed. Numbers mean
+    nothing across checkpoints: if either the checkpoint or the store was reset, the stream stops.
     """
-    spark = stream.sparkSession
+    spark, checkpoint = stream.sparkSession, f"{output}/checkpoint"
+    store = store_of(spark, output)
 
     def on_batch(batch: DataFrame, batch_no: int) -> None:
-        store = store_of(batch.sparkSession, output)
-        if batch_no > store.last_note.get("batch_no", -1):
-            with store.commit(batch_no=batch_no) as commit:
+        query_id = json.loads(files.read_note(spark, f"{checkpoint}/metadata"))["id"]
+        applied = store.progress.get("batch_no", -1)
+        if store.progress.get("query_id", query_id) != query_id or batch_no > applied + 1:
+            raise DataError(f"{checkpoint} and {store.path} belong to different runs")
+        if batch_no > applied:
+            with store.commit(query_id=query_id, batch_no=batch_no) as commit:
                 apply(batch, commit)
         else:
             # Stateful operators upstream advance only if the batch is read.
             batch.write.format("noop").mode("overwrite").save()
         if refresh:
-            refresh(store_of(spark, output))
+            refresh(store)
 
     settings = {key: spark.conf.get(key, value) for key, value in STATE_SETTINGS.items()}
     if pace.state_partitions:
@@ -82,7 +94,7 @@ def start_stream(
     with temporary_settings(spark, settings):
         return (
             stream.writeStream.outputMode(output_mode)
-            .option("checkpointLocation", f"{output}/checkpoint")
+            .option("checkpointLocation", checkpoint)
             .trigger(**pace.trigger)
             .foreachBatch(on_batch)
             .start()

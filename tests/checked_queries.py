@@ -26,6 +26,7 @@ from siftmill.streaming import queries as streams
 SQL_OF = {
     orders.order_rollup_job: orders_sql.REGION_SUMMARY,
     orders.order_rollup_incremental_job: orders_sql.CATEGORY_SUMMARY,
+    orders.large_csv_load_job: orders_sql.PIECE_LEDGER,
     orders.load_test_orders_job: orders_sql.LOAD_TEST_CENSUS,
     orders.orders_cleaned: orders_sql.CLEAN_ORDERS,
     orders.order_category_summary: orders_sql.CATEGORY_SUMMARY,
@@ -74,6 +75,7 @@ SQL_OF = {
     hr.reporting_chain: hr_sql.TOP_MANAGERS,
     staff.staff_api_job: staff_sql.DEPARTMENT_REPORT,
     staff.employees_enriched: staff_sql.ENRICHED_EMPLOYEES,
+    staff.api_department_master: staff_sql.DEPARTMENT_MASTER,
     staff.api_fetch_audit: staff_sql.FETCH_AUDIT,
     staff.learned_salary_imputation: staff_sql.PREDICTED_SALARIES,
     documents.order_documents_job: documents_sql.CUSTOMER_SPEND,
@@ -83,6 +85,7 @@ SQL_OF = {
     documents.product_ranking: documents_sql.BEST_SELLERS,
     documents.order_document_issues: documents_sql.LOAD_ISSUES,
     catalogue.snapshot_cdc_job: catalogue_sql.CHANGE_REPORT,
+    catalogue.nightly_cdc_job: catalogue_sql.NIGHTLY_SUMMARIES,
     catalogue.cdc_summary: catalogue_sql.CHANGE_COUNTS,
     catalogue.cdc_by_category: catalogue_sql.CHANGES_BY_CATEGORY,
     catalogue.cdc_column_frequency: catalogue_sql.COLUMN_FREQUENCY,

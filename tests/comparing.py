@@ -2,12 +2,14 @@
 
 import io
 import math
+import re
 from collections import Counter
-from contextlib import redirect_stdout
+from collections.abc import Iterator
+from contextlib import contextmanager, redirect_stdout
 from pathlib import Path
 
 import duckdb
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 _SPARK_TYPE_OF = {
@@ -72,6 +74,31 @@ def plan_of(df: DataFrame) -> str:
     return printed.getvalue()
 
 
+@contextmanager
+def executed_plans(spark: SparkSession) -> Iterator[list[str]]:
+    """Collects the plan of everything that runs in a block, checkpoints and writes included."""
+
+    def executions() -> list:
+        spark.sparkContext._jsc.sc().listenerBus().waitUntilEmpty()
+        store = spark._jsparkSession.sharedState().statusStore()
+        latest = store.executionsList(max(store.executionsCount() - 60, 0), 60)
+        return [latest.apply(place) for place in range(latest.size())]
+
+    plans, before = [], max((run.executionId() for run in executions()), default=-1)
+    yield plans
+    plans += [run.physicalPlanDescription() for run in executions() if run.executionId() > before]
+
+
+def shuffled_columns(plan: str) -> list[list[str]]:
+    """For each shuffle that an executed plan ran, the names of the columns that it carried."""
+    tree = re.split(r"== Initial Plan ==|\n\n", plan)[0]
+    inputs = [
+        re.search(rf"^\({number}\) Exchange\nInput.*?: \[(.*)\]", plan, re.MULTILINE)[1]
+        for number in re.findall(r"\bExchange \((\d+)\)", tree)
+    ]
+    return [re.findall(r"(\w+)#\d+", columns) for columns in inputs]
+
+
 def largest_partition(df: DataFrame) -> int:
     """The most rows that one task holds."""
     return max(Counter(values(df, F.spark_partition_id())).values())

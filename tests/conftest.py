@@ -11,6 +11,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 
 from siftmill.session import build_session, temporary_settings
 from siftmill.sources import files
+from siftmill.sources.store import BUCKETS_SETTING
 from tests import awkward_data
 from tests.builders import AS_IF_LARGE
 
@@ -19,6 +20,7 @@ from tests.builders import AS_IF_LARGE
 def spark(tmp_path_factory) -> SparkSession:
     settings = {
         "spark.sql.shuffle.partitions": "3",
+        BUCKETS_SETTING: "2",
         "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("catalog")),
         "spark.ui.showConsoleProgress": "false",
     }
@@ -29,6 +31,8 @@ def spark(tmp_path_factory) -> SparkSession:
 
 @pytest.fixture(scope="session")
 def warehouse() -> str:
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail("set TEST_DATA_DIR to the folder that holds the sample warehouse sf0.01")
     return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01")
 
 

@@ -1,8 +1,8 @@
 import pytest
 
 from siftmill.errors import DataError, RuleViolationError
-from siftmill.plans.catalogue import history, loads, snapshots
-from siftmill.plans.dates import Backlog
+from siftmill.plans.catalogue import history, loads, nightly, snapshots
+from siftmill.sources.store import Store
 from siftmill.sources.tables import PRODUCT_SNAPSHOTS
 from tests.builders import file_names, march, product, read_rows, write_rows, write_text
 from tests.comparing import plan_of, rows
@@ -38,7 +38,7 @@ def test_two_snapshot_files_give_a_report_and_three_summaries(spark, tmp_path):
         ("returns", "Deleted record"),
         ("steady", "-"),
     ]
-    assert rows(result["cdc_summary"]) == [(3, 2, 0, 1, 1, 1)]
+    assert rows(result["cdc_summary"]) == [(3, 2, 0, 1, 1, 1)] == [tuple(result.figures.values())]
     assert rows(result["cdc_by_category"]) == [("appliance", 1, 0, 1, 1)]
     assert rows(result["cdc_column_frequency"]) == [("price", 1, 1), ("updated_at", 1, 1)]
 
@@ -118,14 +118,48 @@ def test_the_price_audit_holds_no_second_or_outdated_copy(frame, series, tmp_pat
     ids=["load_changes", "extract_updates"],
 )
 def test_date_by_date_with_a_stop_a_crash_and_a_rerun(
-    frame, series, tmp_path, crash_before_commit, job, output, columns, expected
+    spark, frame, series, tmp_path, crash_before_commit, job, output, columns, expected
 ):
-    state, first_day = str(tmp_path), Backlog(through=march(1))
+    state, first_day = str(tmp_path), march(1)
     after_first_day = rows(job(series, state, first_day)[output])
     with crash_before_commit():
         job(series, state)
     assert rows(job(series, state, first_day)[output]) == after_first_day
 
-    assert rows(job(series, state, Backlog(dates_per_commit=1))[output], *columns) == expected
+    assert rows(job(series, state)[output], *columns) == expected
     with_belated = frame(PRODUCT_SNAPSHOTS.ddl, [*SERIES, product("belated", 3)])
-    assert rows(job(with_belated, state)[output], *columns) == expected
+    rerun = job(with_belated, state)
+    assert rows(rerun[output], *columns) == expected
+    assert (rerun.figures["dates_refused"], Store(spark, state).version) == (1, 3)
+
+
+def test_deleted_and_outdated_products_leave_the_stored_files(spark, series, tmp_path):
+    loads.load_changes(series, str(tmp_path), through=march(2))
+    stored = spark.read.parquet(*Store(spark, str(tmp_path)).live_folders(loads.TARGET))
+    assert rows(stored, "product_id", "price") == [("repriced", 90), ("steady", 100)]
+
+
+def test_the_nightly_tables_agree_after_a_crash_a_repeat_and_bad_exports(
+    spark, tmp_path, crash_before_commit
+):
+    state = str(tmp_path / "state")
+    third = [product("steady", 3, stock=10), product("repriced", 3, price=None, stock=11)]
+    export = write_rows(tmp_path / "3.csv", [*third, product("new", 3, stock=0)])
+    nightly.run(spark, snapshot_file(tmp_path, 1), march(1), state)
+    with crash_before_commit():
+        nightly.run(spark, export, march(3), state)
+    for _ in range(2):
+        result = nightly.run(spark, export, march(3), state)
+    for path, day, message in [(export, 2, "older"), (f"{tmp_path}/absent.csv", 4, "no input")]:
+        with pytest.raises(DataError, match=message):
+            nightly.run(spark, path, march(day), state)
+
+    assert Store(spark, state).version == 2
+    assert rows(result["run_summaries"]) == [
+        (march(1), 0, 3, 3, 0, 0, 0, 0, 0, 0),
+        (march(3), 3, 3, 1, 2, 1, 0, 1, 2, 1),
+    ]
+    assert result.figures["low_stock_rows"] == 1
+    assert rows(result["price_audit"]) == [(march(3), "repriced", 100, None, march(1))]
+    alerts = rows(result["stock_alerts"], "product_id", "old_stock", "new_stock", "low_stock")
+    assert alerts == [("repriced", 50, 11, False), ("steady", 50, 10, True)]

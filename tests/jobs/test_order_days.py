@@ -1,6 +1,5 @@
 import pytest
 
-from siftmill.plans.dates import Backlog
 from siftmill.plans.orders import compact_dedup, daily
 from siftmill.sources.store import Store
 from siftmill.sources.tables import ORDER_FEED
@@ -42,10 +41,10 @@ FEED = [
     ids=["upsert", "restatement", "compact_dedup"],
 )
 def test_date_by_date_with_a_stop_a_crash_and_a_rerun(
-    frame, tmp_path, crash_before_commit, job, output, columns, expected
+    spark, frame, tmp_path, caplog, crash_before_commit, job, output, columns, expected
 ):
     feed, state = frame(ORDER_FEED.ddl, numbered(FEED)), str(tmp_path)
-    first_day = Backlog(through=march(1))
+    first_day = march(1)
     after_first_day = rows(job(feed, state, first_day)[output])
     assert len(after_first_day) == 1
 
@@ -53,20 +52,34 @@ def test_date_by_date_with_a_stop_a_crash_and_a_rerun(
         job(feed, state)
     assert rows(job(feed, state, first_day)[output]) == after_first_day
 
-    assert rows(job(feed, state, Backlog(dates_per_commit=1))[output], *columns) == expected
-    written = file_names(tmp_path)
     assert rows(job(feed, state)[output], *columns) == expected
+    written = file_names(tmp_path)
+    rerun = job(frame(ORDER_FEED.ddl, numbered([*FEED, order("belated", 3)])), state)
+    assert rows(rerun[output], *columns) == expected
     assert file_names(tmp_path) == written
+    assert rerun.figures == {"dates_loaded": 0, "dates_refused": 1}
+    assert "refused 2025-03-03" in caplog.text
+    assert Store(spark, state).version == 3
+
+
+def test_the_order_table_has_one_row_per_id_and_keeps_untouched_days(spark, frame, tmp_path):
+    feed, state = frame(ORDER_FEED.ddl, numbered([*FEED, order("b", 5)])), str(tmp_path)
+    daily.upsert_orders(feed, state, through=march(4))
+    before = Store(spark, state).live_folders(daily.ORDERS)
+    daily.upsert_orders(feed, state)
+    after = Store(spark, state).live_folders(daily.ORDERS)
+    assert rows(spark.read.parquet(*after), "order_id", "line_no") == [("a", 3), ("b", 8), ("c", 7)]
+    assert [folder[-10:] for folder in after if folder not in before] == ["2025-03-02"]
 
 
 def test_the_memory_of_ids_grows_by_adding_filters(spark, frame, tmp_path):
     listed = [order(f"o{n}", day) for day in (1, 2, 3) for n in range(10**day)]
     feed = frame(ORDER_FEED.ddl, numbered(listed))
     for day in (1, 2, 3):
-        result = compact_dedup.run(feed, str(tmp_path), Backlog(through=march(day)))
+        result = compact_dedup.run(feed, str(tmp_path), march(day))
     kept = rows(result["kept_orders"], "order_id")
     assert 997 <= len(kept) == len(set(kept))
-    assert len(Store(spark, str(tmp_path)).last_note["filters"]) == 3
+    assert len(Store(spark, str(tmp_path)).progress["filters"]) == 3
 
 
 def day_of_orders(day: int, invalid: int, **changed) -> list[dict]:

@@ -2,8 +2,8 @@ from decimal import Decimal
 
 import pytest
 
-from siftmill.errors import MissingColumnsError
-from siftmill.plans.orders import analysis, cleaning, incremental, ingest, rollup
+from siftmill.errors import DataError, MissingColumnsError
+from siftmill.plans.orders import analysis, cleaning, incremental, ingest, large_file, rollup
 from siftmill.sources.delimited import Dialect
 from siftmill.sources.tables import ORDER_FEED
 from tests.builders import march, numbered, order, read_rows, write_rows, write_text
@@ -79,17 +79,18 @@ def test_pieces_restarts_crashes_and_redeliveries_change_nothing(
     assert stopped.figures["rows_in"] == 3
     with crash_before_commit():
         incremental.run(spark, str(inbox), output, piece_rows=3)
-    write_rows(inbox / "z again.csv", feed[:3])
+    write_rows(inbox / "z again.csv", feed[:2])
+    write_rows(inbox / "z and y again.csv", feed[2:5])
     assert_reports_of_the_feed(incremental.run(spark, str(inbox), output, piece_rows=3))
 
 
 def test_pieces_without_line_numbers_go_by_file_name(spark, tmp_path):
     write_rows(tmp_path / "in/1.csv", FEED[:2])
     write_rows(tmp_path / "in/2.csv", FEED[2:])
-    assert_reports_of_the_feed(incremental.run(spark, f"{tmp_path}/in", f"{tmp_path}/out", 1))
+    assert_reports_of_the_feed(incremental.run(spark, f"{tmp_path}/in", f"{tmp_path}/out", 3))
 
 
-def test_interleaved_files_are_taken_as_one_piece(spark, tmp_path):
+def test_interleaved_files_are_taken_in_line_order(spark, tmp_path):
     feed = numbered([order("x"), order("a"), order("a", quantity=50), order("y")])
     write_rows(tmp_path / "in/odd.csv", feed[0::2])
     write_rows(tmp_path / "in/even.csv", feed[1::2])
@@ -97,6 +98,35 @@ def test_interleaved_files_are_taken_as_one_piece(spark, tmp_path):
     assert rows(result["category_summary"], "total_quantity") == [(3,)]
 
 
+def test_one_file_is_cut_into_pieces_and_read_anew_when_replaced(spark, tmp_path):
+    inbox, output = tmp_path / "in", str(tmp_path / "out")
+    write_rows(inbox / "orders.csv", FEED)
+    stopped = incremental.run(spark, str(inbox), output, piece_rows=4, max_pieces=1)
+    assert stopped.figures["rows_in"] == 4
+    write_rows(inbox / "resent.csv", FEED)
+    resumed = incremental.run(spark, str(inbox), output, piece_rows=4)
+    assert_reports_of_the_feed(resumed)
+    assert (resumed.figures["pieces_loaded"], resumed.figures["region_summary_rows"]) == (2, 2)
+
+    write_rows(inbox / "orders.csv", [order("a"), order("new")])
+    figures = incremental.run(spark, str(inbox), output).figures
+    assert (figures["rows_in"], figures["duplicate_rows"], figures["kept_rows"]) == (11, 2, 7)
+
+
+def test_a_large_file_is_accounted_for_piece_by_piece(spark, tmp_path, crash_before_commit):
+    source, output = write_rows(tmp_path / "orders.csv", FEED, ("feed_date",)), f"{tmp_path}/out"
+    large_file.run(spark, source, output, piece_rows=3, max_pieces=1)
+    with crash_before_commit():
+        large_file.run(spark, source, output, piece_rows=3)
+    with pytest.raises(DataError, match="was replaced"):
+        large_file.run(spark, write_rows(tmp_path / "other.csv", FEED[::-1]), output, piece_rows=3)
+
+    result = large_file.run(spark, source, output, piece_rows=4)
+    assert rows(result["ledger"]) == [(1, 3, 1, 0, 2, 5), (2, 4, 0, 1, 3, 3), (3, 2, 1, 0, 1, 1)]
+    assert rows(result["orders"], "order_id", "record_no") == list(zip("abcdef", (1, 5, 3, 6, 7, 9)))
+    assert result.figures == {"pieces": 3, **ACCOUNTS}
+
+
 def test_cleaning_clean_orders_changes_nothing(frame):
     orders = cleaning.clean_orders(frame(ORDER_FEED.ddl, numbered(FEED)))
     assert rows(cleaning.clean_orders(orders)) == rows(orders)

@@ -1,17 +1,26 @@
 import datetime as dt
 import json
 import os
+import shutil
 from functools import partial
 from unittest.mock import patch
 
 import pytest
 
-from siftmill.streaming import changelog, documents, error_windows, orders
+from siftmill.plans.orders import load_test
+from siftmill.streaming import changelog, documents, error_windows, inbox, orders
 from siftmill.streaming.runner import Pace, store_of
 from tests.builders import numbered, order, read_rows, write_rows, write_text
 from tests.comparing import rows
 
 
+def backdated(path: str) -> str:
+    """Date a file a month back, as a backlog is that was moved in with its times."""
+    month_ago = (dt.datetime.now() - dt.timedelta(days=30)).timestamp()
+    os.utime(path, (month_ago, month_ago))
+    return path
+
+
 @pytest.fixture
 def catch_up(spark, tmp_path):
     """Runs a stream from ``in`` to ``out`` until it has no more files, and returns its store."""
@@ -29,7 +38,7 @@ def test_orders_pass_once_across_a_crash(tmp_path, catch_up, crash_before_commit
     feed = numbered([order("a", quantity=0), order("b"), order("a"), order("b"), order("a")])
     write_rows(tmp_path / "in/1.csv", feed[:2])
     catch_up(start)
-    write_rows(tmp_path / "in/2.csv", feed[:1:-1])
+    backdated(write_rows(tmp_path / "in/2.csv", feed[:1:-1]))
     with crash_before_commit():
         catch_up(start)
     accepted = catch_up(start).read(orders.ACCEPTED_ORDERS)
@@ -46,7 +55,7 @@ def test_a_batch_repeated_after_its_commit_counts_once(tmp_path, catch_up):
     assert rows(orders.running_totals(store))[0] == ("category", "audio", 2, 1, 1, 1, 100.0)
     assert read_rows(tmp_path / "out/region_summary")[0]["cancelled_rate"] == "0.5"
 
-    write_rows(tmp_path / "in/2.csv", numbered([order("a"), order("c")], 3))
+    backdated(write_rows(tmp_path / "in/2.csv", numbered([order("a"), order("c")], 3)))
     catch_up(orders.start_running_totals)
     assert read_rows(tmp_path / "out/region_summary")[0]["total_all"] == "3"
 
@@ -60,7 +69,7 @@ def test_late_lines_correct_their_minute_and_can_withdraw_its_alert(tmp_path, ca
     catch_up(error_windows.start)
     assert [row["error_rate"] for row in read_rows(tmp_path / "out/alerts")] == ["100.0"]
 
-    write_text(tmp_path / "in/3.log", line("2025-03-01 09:00:59", 200) + "\n")
+    backdated(write_text(tmp_path / "in/3.log", line("2025-03-01 09:00:59", 200) + "\n"))
     with patch.object(error_windows, "publish", side_effect=OSError("simulated outage")):
         with pytest.raises(Exception, match="simulated outage"):
             catch_up(error_windows.start)
@@ -72,7 +81,7 @@ def test_late_lines_correct_their_minute_and_can_withdraw_its_alert(tmp_path, ca
     assert read_rows(tmp_path / "out/skipped") == [{"skipped_lines": "2"}]
 
 
-def test_an_old_change_neither_overwrites_nor_revives(tmp_path, catch_up):
+def test_an_old_change_neither_overwrites_nor_revives(spark, tmp_path, catch_up):
     header = "change_id,product_id,action,changed_at,product_name,category,price,stock,status\n"
     batches = [
         "9,gone,DELETE,2025-03-01,,,,,\n8,kept,UPDATE,2025-03-01,New,,,,\n",
@@ -85,6 +94,13 @@ def test_an_old_change_neither_overwrites_nor_revives(tmp_path, catch_up):
     store = catch_up(changelog.start, pace=Pace(files_per_batch=1))
     assert store.version == 3
     assert rows(changelog.products(store)) == [("kept", "New", None, None, None, None, 8)]
+    assert spark.read.parquet(*store.live_folders(changelog.REPLICA)).count() == 2
+
+    write_text(tmp_path / "in/new.csv", header + "10,new,INSERT,2025-03-03,,,,,\n")
+    catch_up(changelog.start)
+    backdated(write_text(tmp_path / "in/old.csv", header + "3,old,INSERT,2025-03-01,,,,,\n"))
+    products = changelog.products(catch_up(changelog.start))
+    assert rows(products, "product_id") == [("kept",), ("new",), ("old",)]
 
 
 def test_items_are_appended_once_and_bad_documents_set_aside(
@@ -94,19 +110,84 @@ def test_items_are_appended_once_and_bad_documents_set_aside(
     bundle = [{"doc_no": 1, "body": body}, {"doc_no": 2, "body": body[:-1]}]
     write_text(tmp_path / "in/1.json", "\n".join(map(json.dumps, bundle)))
     with crash_before_commit():
-        catch_up(documents.start)
-    store = catch_up(documents.start)
+        catch_up(documents.start, bundles=True)
+    store = catch_up(documents.start, bundles=True)
     assert rows(documents.order_overview(store)) == [("w", None, None, None, 1, 6)]
     assert rows(store.read(documents.UNREADABLE)) == [(2, body[:-1])]
 
 
+def test_plain_documents_load_in_order_of_arrival_and_name(spark, tmp_path, catch_up):
+    def deliver(name: str, status: str, indent: int | None = None) -> str:
+        listed = {"order_id": "w", "status": status, "customer": {"id": "c", "name": name}}
+        return write_text(tmp_path / f"in/{name}.json", json.dumps({"orders": [listed]}, indent=indent))
+
+    deliver("x", "pending", indent=2)
+    deliver("y", "completed")
+    write_text(tmp_path / "in/z.json", "made-up\njunk")
+    assert rows(documents.order_overview(catch_up(documents.start)), "status") == [("completed",)]
+
+    backdated(deliver("a", "cancelled"))
+    store = catch_up(documents.start)
+    assert rows(documents.order_overview(store)) == [("w", "c", "a", "cancelled", 0, None)]
+    assert rows(store.read(documents.UNREADABLE)) == [(3, "made-up\njunk")]
+    assert spark.read.parquet(*store.live_folders(documents.ORDERS)).count() == 1
+
+
+def test_a_plain_document_is_not_taken_for_an_empty_bundle(tmp_path, catch_up):
+    write_text(tmp_path / "in/1.json", '{"orders": []}')
+    with pytest.raises(Exception, match="is not a bundle"):
+        catch_up(documents.start, bundles=True)
+
+
+def test_order_streams_bind_each_file_by_its_header(spark, tmp_path, catch_up):
+    load_test.run(spark, load_test.FeedRecipe(100, 0, 0, 0.1), f"{tmp_path}/in")
+    reversed_rows = [dict(reversed(order("a", quantity=units).items())) for units in (7, 8)]
+    write_rows(tmp_path / "in/reversed.csv", reversed_rows, without=("feed_date",))
+    accepted = catch_up(orders.start_dedup).read(orders.ACCEPTED_ORDERS)
+    assert accepted.count() == 101
+    assert rows(accepted.where("order_id = 'a'"), "quantity") == [(7,)]
+
+    write_rows(tmp_path / "in/short.csv", [order("b")], without=("status",))
+    with pytest.raises(Exception, match="short.csv lacks required columns: status"):
+        catch_up(orders.start_dedup)
+
+
+def test_the_inbox_stages_every_record_once_and_reports_short_files(
+    tmp_path, catch_up, crash_before_commit
+):
+    write_rows(tmp_path / "in/day 1+.csv", [order("a"), order("a", quantity=0, status="")])
+    catch_up(inbox.start)
+    backdated(write_rows(tmp_path / "in/old/2.csv", [dict(reversed(order("b\nc").items()))]))
+    write_rows(tmp_path / "in/short.csv", [order("d")], without=("quantity", "region"))
+    with crash_before_commit():
+        catch_up(inbox.start)
+    store = catch_up(inbox.start)
+    shown = "file_name", "record_no", "is_valid", "order_id", "status"
+    assert rows(store.read(inbox.STAGED_ORDERS), *shown) == [
+        ("2.csv", 1, True, "b\nc", "completed"),
+        ("day 1+.csv", 1, True, "a", "completed"),
+        ("day 1+.csv", 2, False, "a", None),
+    ]
+    assert rows(store.read(inbox.REJECTED_FILES), "missing_columns") == [("quantity,region",)]
+
+
+@pytest.mark.parametrize("kept", ["state", "checkpoint"])
+def test_a_stream_stops_if_half_of_its_memory_was_reset(spark, tmp_path, catch_up, kept):
+    write_rows(tmp_path / "in/1.csv", [order("a")])
+    catch_up(inbox.start)
+    shutil.copytree(tmp_path / "out" / kept, tmp_path / "reset" / kept)
+    write_rows(tmp_path / "in/2.csv", [order("b")])
+    with pytest.raises(Exception, match="belong to different runs"):
+        inbox.start(spark, f"{tmp_path}/in", f"{tmp_path}/reset").awaitTermination()
+
+
 def test_a_running_stream_picks_up_new_files(spark, tmp_path):
     write_rows(tmp_path / "in/1.csv", numbered([order("a", 9)]))
     late = write_rows(tmp_path / "late.csv", numbered([order("b", 9, order_date="2025-03-01")], 2))
     query = orders.start_hourly_sales(spark, f"{tmp_path}/in", f"{tmp_path}/out", Pace("0 seconds"))
     try:
         query.processAllAvailable()
-        os.link(late, tmp_path / "in/2.csv")
+        os.link(backdated(late), tmp_path / "in/2.csv")
         query.processAllAvailable()
     finally:
         query.stop()

@@ -1,7 +1,4 @@
-from pyspark.sql import functions as F
-
 from siftmill.operators.bloom import BLOCK_SCHEMA, BloomFilter
-from tests.comparing import rows
 
 
 def test_a_full_filter_knows_its_keys_and_hardly_any_others(spark, frame):
@@ -11,16 +8,3 @@ def test_a_full_filter_knows_its_keys_and_hardly_any_others(spark, frame):
     assert full.unknown(added).count() == 0
     assert full.unknown(others).count() > 49_950
     assert full.blocks.count() * 40 < 50_000 * 4
-
-
-def test_periods_taken_together_equal_periods_taken_singly(spark, frame):
-    """The filter is overfilled on purpose, so that its mistakes have to agree too."""
-    keys = spark.range(900).select((F.col("id") % 700).alias("id"), F.expr("id div 300 AS period"))
-    empty = memory = BloomFilter("id", 100, frame(BLOCK_SCHEMA))
-    singly = []
-    for period in range(3):
-        new = rows(memory.unknown(keys.where(F.col("period") == period)))
-        memory = BloomFilter("id", 100, memory.blocks_with(frame("id BIGINT, period BIGINT", new)))
-        singly += new
-    assert 300 < len(singly) < 700
-    assert rows(empty.unknown_in_turn(keys, F.col("period"))) == sorted(singly)

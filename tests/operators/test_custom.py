@@ -4,8 +4,8 @@ import statistics
 import pytest
 from pyspark.errors import PythonException
 
-from siftmill.operators.custom import Reduction, reduce_groups, row_logic
-from siftmill.plans.gateway.latency import trimmed_mean
+from siftmill.operators.custom import Reduction, reduce_groups, reduce_values, row_logic
+from siftmill.plans.gateway.latency import trimmed_mean, trimmed_mean_in_stretches
 from tests.comparing import rows, values
 
 _DICE = random.Random(5)
@@ -24,9 +24,11 @@ def test_row_logic_sees_none_and_exact_integers(frame):
     assert values(df, described) == ["9007199254740993 None", "None 'x'"]
 
 
-def test_a_trimmed_mean_is_exact_across_stretches(numbers):
-    found = reduce_groups(numbers, ["key"], "value", trimmed_mean(10), "mean", stretch_rows=7)
-    assert rows(found) == [
+def test_a_trimmed_mean_is_exact_in_one_step_or_across_stretches(numbers):
+    plain = reduce_values(numbers, ["key"], "value", trimmed_mean, "double", "mean")
+    shared = reduce_groups(numbers, ["key"], "value", trimmed_mean_in_stretches(), "mean", 7)
+    assert rows(plain) == rows(shared)
+    assert rows(plain) == [
         (size, size, statistics.fmean(members[size // 10 : size - size // 10]))
         for size, members in MEMBERS.items()
     ]
@@ -38,18 +40,25 @@ def test_no_call_sees_more_than_one_stretch(numbers):
     assert max(values(found, "longest")) <= 4
 
 
-def test_any_function_of_the_values_can_be_used(numbers):
-    found = reduce_groups(numbers, ["key"], "value", Reduction.of_values(list, "array<int>"), "all")
+def test_any_function_of_the_values_can_be_used(numbers, any_size):
+    found = reduce_values(numbers, ["key"], "value", list, "array<int>", "all")
     assert dict(rows(found, "key", "all")) == MEMBERS
 
 
 def test_a_whole_column_of_text_can_be_reduced(frame):
     words = frame("word STRING", [("b",), (None,), ("a",), ("b",)])
-    joined = reduce_groups(words, [], "word", Reduction.of_values("+".join, "string"), "joined")
+    joined = reduce_values(words, [], "word", "+".join, "string", "joined")
     assert rows(joined) == [(3, "a+b+b")]
 
 
-def test_a_group_too_large_for_one_call_fails_instead_of_being_cut(numbers):
-    reduction = Reduction.of_values(len, "int", max_rows=100)
-    with pytest.raises(PythonException, match="205 rows"):
-        reduce_groups(numbers, ["key"], "value", reduction, "size").collect()
+def test_a_group_of_any_size_streams_through_a_plain_function(spark):
+    many = spark.range(11_000_000).selectExpr("id % 25000 AS value")
+    found = reduce_values(many, [], "value", sum, "bigint", "sum")
+    assert rows(found) == [(11_000_000, 440 * sum(range(25_000)))]
+
+
+def test_a_function_may_stop_early_but_not_start_again(numbers):
+    least = reduce_values(numbers, ["key"], "value", lambda v: next(iter(v)), "int", "least")
+    assert dict(rows(least, "key", "least")) == {key: own[0] for key, own in MEMBERS.items()}
+    with pytest.raises(PythonException, match="stream by once"):
+        reduce_values(numbers, ["key"], "value", lambda v: max(v) - min(v), "int", "span").collect()

@@ -9,6 +9,7 @@ VALID = [
     '{"parts": [null, {}, {"size": "XL", "count": 2}]}',
     '{"extra": {"name": 5}, "more": [1.5, true]}',
     '{"name": "holds \\"name\\": 5 at 10:30"}',
+    '{"_is_end": "no", "_pair": 1, "_unreadable": 2}',
 ]
 
 # Deliberately corrupted, made up for the test.
@@ -21,6 +22,8 @@ INVALID = [
     '{"name": "x"} trailing',
     "{} {}",
     "{}, {}",
+    '{},{"_is_end":true}]} junk',
+    '{}],"_pair":[{}',
     '{}], "other": [1',
     "{'name': 'x'}",
     '{"name": "x",}',

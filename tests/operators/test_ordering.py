@@ -39,8 +39,14 @@ def test_a_ladder_in_blocks_equals_a_full_sort(frame, configure, kind):
     assert rows(ladder) == expected
 
 
-def test_one_group_of_distinct_values_is_ordered_by_several_tasks(spark, as_if_large):
-    assert largest_partition(ordering.value_ladder(spark.range(1000), "id")) < 600
+@pytest.mark.parametrize(
+    "value",
+    ["id", "struct(id)", "timestamp_seconds(1741000000 + id)", "format_string('ORD-%08d', id)"],
+)
+def test_one_group_of_distinct_values_is_ordered_by_several_tasks(spark, as_if_large, value):
+    ladder = ordering.value_ladder(spark.range(1000).selectExpr(f"{value} AS value"), "value")
+    assert [before for _, before in rows(ladder, "value", "rows_before")] == list(range(1000))
+    assert largest_partition(ladder) < 600
 
 
 def test_ties_share_a_rank_and_null_is_lowest(frame, any_size):

@@ -11,7 +11,8 @@ def test_files_tables_and_earlier_results_go_by_name(spark, frame, tmp_path):
     frame("id INT, stock INT", [(1, 4), (2, 5)]).write.parquet(str(tmp_path / "stock"))
     frame("id INT, shelf STRING", [(1, "top")]).createOrReplaceTempView("known_shelves")
     prices = write_text(tmp_path / "prices.csv", "id,price\n1,900\n2,80\n3,\n")
-    dear = run_sql(spark, "SELECT * FROM prices WHERE price > 100", {"prices": f"csv:{prices}"})
+    typed = {"prices": f"csv[id INT, price INT]:{prices}"}
+    dear = run_sql(spark, "SELECT * FROM prices WHERE price > 100", typed)
     sources = {"dear": dear, "stock": f"parquet:{tmp_path}/stock", "shelves": "table:known_shelves"}
 
     answer = run_sql(spark, "FROM dear JOIN stock USING (id) JOIN shelves USING (id)", sources)
@@ -20,6 +21,13 @@ def test_files_tables_and_earlier_results_go_by_name(spark, frame, tmp_path):
     assert not any(map(spark.catalog.tableExists, ["prices", *sources]))
 
 
+@pytest.mark.parametrize("kind", ["csv", "csv[dept_id STRING]", "csv[hr_departments]"])
+def test_codes_that_look_like_numbers_stay_apart(spark, tmp_path, kind):
+    path = write_text(tmp_path / "codes.csv", "dept_id,dept_name,manager_id\n01,a,\n1,b,\n")
+    answer = run_sql(spark, "SELECT DISTINCT dept_id FROM codes", {"codes": f"{kind}:{path}"})
+    assert rows(answer) == [("01",), ("1",)]
+
+
 def test_a_stored_table_without_a_declared_column_is_refused(spark, tmp_path):
     spark.range(1).write.parquet(str(tmp_path / "ids"))
     with pytest.raises(MissingColumnsError, match="name"):

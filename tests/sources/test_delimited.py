@@ -1,10 +1,12 @@
 import datetime as dt
+import random
 
 import pytest
 
 from siftmill.errors import DataError, MissingColumnsError
-from siftmill.sources import delimited, files
-from siftmill.sources.delimited import Dialect, read_csv, write_csv
+from siftmill.sources import delimited
+from siftmill.sources.delimited import AS_WRITTEN, Dialect, read_csv, write_csv
+from siftmill.sources.drifting import read_by_header, require_complete
 from siftmill.sources.tables import Table
 from tests.builders import read_rows, write_text
 from tests.comparing import largest_partition, rows
@@ -14,13 +16,13 @@ THINGS = Table(
 )
 AWKWARD = [None, "", " x ", "a,b", '"', '"q"', "\\", '\\"', "a\nb", "a\r\nb", "\r", "#", "NA", "é😀"]
 
-either_dialect = pytest.mark.parametrize("dialect", [Dialect(), Dialect(multiline=False)])
+either_dialect = pytest.mark.parametrize("dialect", [Dialect(True), Dialect(False)])
 
 
 def test_awkward_text_survives_a_round_trip(spark, frame, tmp_path):
     listed = [(n, text, text) for n, text in enumerate([*AWKWARD, "a,\0", "long" * 30_000])]
     assert rows(write_csv(frame(THINGS.ddl, listed), str(tmp_path))) == listed
-    assert rows(read_csv(spark, str(tmp_path), THINGS)) == listed
+    assert rows(read_csv(spark, str(tmp_path), THINGS, AS_WRITTEN)) == listed
     by_python = {int(row["n"]): row["name"] for row in read_rows(tmp_path)}
     assert by_python == {n: text or "" for n, text, _ in listed}
 
@@ -109,21 +111,58 @@ def test_line_numbers_do_not_depend_on_how_files_are_split(spark, configure, tmp
     assert rows(delimited.with_line_numbers(placed, "line_no")) == [(n, n) for n in range(1, 1000)]
 
 
-@pytest.mark.parametrize("small_files", [0, 40])
-@pytest.mark.parametrize(("last_name", "is_split"), [('"a ""b"""', True), ('"a\nb"', False)])
-def test_a_large_file_is_split_unless_a_field_spans_lines(
-    spark, configure, monkeypatch, tmp_path, small_files, last_name, is_split
-):
-    monkeypatch.setattr(files, "TASK_BYTES", (1000, 1000))
+@pytest.fixture
+def small_splits(configure):
     configure({"spark.sql.files.maxPartitionBytes": "1000", "spark.sql.files.openCostInBytes": "0"})
+
+
+@pytest.mark.parametrize(
+    ("last_name", "is_split"),
+    [('"a ""b"""', True), ('12" vinyl', True), ('"a\nb"', False), ('12","\n"', False), ("a\rb", False)],
+)
+def test_a_file_is_split_unless_a_field_spans_lines(
+    spark, small_splits, tmp_path, last_name, is_split
+):
     write_text(tmp_path / "large.csv", "n,name\n" + "1,x\n" * 999 + f"2,{last_name}\n")
-    for number in range(small_files):
-        write_text(tmp_path / f"{number}.csv", "n,name\n3,y\n")
     things = read_csv(spark, str(tmp_path), THINGS)
-    assert len(rows(things)) == 1000 + small_files
+    assert len(rows(things)) == 1000
     assert (largest_partition(things) < 1000) == is_split
 
 
+@pytest.mark.parametrize("padding", [0, 1000])
+@pytest.mark.parametrize("line_break", ["", "\n"])
+@pytest.mark.parametrize("header_end", ["\n", "\r\n"])
+def test_the_same_lines_give_the_same_records_at_any_size(
+    spark, small_splits, tmp_path, padding, line_break, header_end
+):
+    lines = f'1,a\r\n2,b\n\n   \n\r\n3,12" vinyl\r\n4,"c{line_break}d"\r\n5,\r\n'
+    path = write_text(tmp_path / "things.csv", f"n,name{header_end}{lines}" + "9,x\n" * padding)
+    expected = [(1, "a"), (2, "b"), (3, '12" vinyl'), (4, f"c{line_break}d"), (5, None)]
+    for things in (
+        read_csv(spark, path, THINGS),
+        read_csv(spark, path, THINGS, Dialect(multiline=True)),
+        require_complete(read_by_header(spark.read, path, THINGS)),
+    ):
+        assert rows(things, "n", "name") == expected + [(9, "x")] * padding
+
+
+def test_lines_that_are_safe_to_split_read_alike_either_way(spark, small_splits, tmp_path):
+    draw, table = random.Random(0), Table("texts", "a STRING, b STRING, c STRING")
+    fields = ["", " ", "a", "b", "c", "#", "\\", 'x"', ' "x', '""', '" , "', '""""', "\t", "é"]
+    lines = [",".join(draw.choices(fields, k=draw.randint(1, 4))) for _ in range(3000)]
+    text = "a,b,c\n" + "".join(line + draw.choice(["\n", "\r\n"]) for line in lines)
+    path = write_text(tmp_path / "texts.csv", text)
+    split = read_csv(spark, path, table)
+    assert largest_partition(split) < 1000
+    assert rows(split) == rows(read_csv(spark, path, table, Dialect(multiline=True)))
+
+
+def test_a_file_too_wide_to_bind_by_header_stops_the_job(spark, tmp_path):
+    path = write_text(tmp_path / "wide.csv", "n,name,x,y,z,note\n")
+    with pytest.raises(Exception, match="more than 4 columns"):
+        read_by_header(spark.read, path, THINGS, extra_columns=1).collect()
+
+
 def test_records_held_in_a_column(frame):
     payloads = frame("payload STRING", [('"a,""b""",1,',), ('"",2,"x\ny"',)])
     parsed = delimited.parse_records(payloads, "payload", ["name", "n", "note"], THINGS)

@@ -6,6 +6,7 @@ import urllib.request
 from collections import Counter
 from unittest.mock import Mock
 
+from siftmill.plans.staff import departments
 from siftmill.plans.staff.fetching import fetch_all
 from siftmill.sources import paged
 from siftmill.sources.paged import SITE_DIRECTORY, HttpService, RecordedService, RetryPolicy
@@ -49,6 +50,18 @@ def test_only_failed_requests_are_repeated_after_a_pause(frame, tmp_path, monkey
     assert [call.args for call in clock.sleep.call_args_list] == [(0.25,), (0.25,)]
 
 
+def test_the_department_list_is_asked_for_whole(frame, tmp_path):
+    def get(url: str, timeout_seconds: float) -> tuple[int, str]:
+        listed = [{"id": number} for number in range(20 if "per_page" in url else 45)]
+        return 503 if url.startswith("down") else 200, json.dumps({"data": listed})
+
+    directory = frame(SITE_DIRECTORY.ddl, [(1, "up"), (2, "down")])
+    service = HttpService(directory, connections=2, get=get)
+    result = departments.run(service, str(tmp_path), RetryPolicy(pause_seconds=0))
+    assert rows(result["department_master"]) == [(1, n + 1, n, None) for n in range(45)]
+    assert rows(result["failed_sites"]) == [(2,)]
+
+
 def test_http_get_turns_failures_into_values(tmp_path, monkeypatch):
     write_text(tmp_path / "page", '{"name": "é"}')
     assert paged.http_get((tmp_path / "page").as_uri(), 1) == (200, '{"name": "é"}')

@@ -1,19 +1,25 @@
 import pytest
 from pyspark.sql import functions as F
 
-from siftmill.sources import store as storage
+from siftmill.operators.dedup import mark_seen
 from siftmill.sources.store import Store, StoredTable
-from tests.comparing import rows
+from tests.comparing import executed_plans, rows, shuffled_columns
 
 DDL = "key STRING, n BIGINT"
 LOG = StoredTable("log", DDL)
-SUMS = StoredTable("sums", DDL, lambda df: df.groupBy("key").agg(F.sum("n").alias("n")))
+KEYS = StoredTable("keys", "key STRING", bucketed_by="key")
+SUMS = StoredTable(
+    "sums",
+    DDL,
+    lambda df: df.groupBy("key").agg(F.sum("n").alias("n")).where("n != 0"),
+    partition="length(key)",
+)
 
 
 def test_a_new_store_has_empty_typed_tables(spark, tmp_path):
     store = Store(spark, str(tmp_path / "new"))
     assert store.read(SUMS).dtypes == [("key", "string"), ("n", "bigint")]
-    assert (rows(store.read(SUMS)), store.last_note, store.noted("items")) == ([], {}, [])
+    assert (rows(store.read(SUMS)), store.progress) == ([], {})
 
 
 def test_tables_change_together_or_not_at_all(spark, frame, tmp_path):
@@ -27,18 +33,44 @@ def test_tables_change_together_or_not_at_all(spark, frame, tmp_path):
         raise InterruptedError
     for reader in (store, Store(spark, str(tmp_path))):
         assert rows(reader.read(LOG)) == rows(reader.read(SUMS)) == [("a", 1)]
-        assert reader.noted("items") == ["first"]
+        assert reader.progress == {"items": ["first"]}
 
 
-def test_many_loads_end_up_in_few_folders(spark, frame, tmp_path, monkeypatch):
-    monkeypatch.setattr(storage, "FOLDERS_PER_MERGE", 2)
-    for load in range(5):
-        with Store(spark, str(tmp_path)).commit(items=[load]) as commit:
-            commit.add(SUMS, frame(DDL, [("all", 1), (f"load {load}", 1)]))
+def test_an_upsert_rewrites_only_the_partitions_of_its_rows(spark, frame, tmp_path):
     store = Store(spark, str(tmp_path))
-    assert rows(store.read(SUMS)) == [("all", 5), *[(f"load {load}", 1) for load in range(5)]]
-    assert store.noted("items") == list(range(5))
-    assert len(store.live_folders()) == 2
+    with store.commit() as commit:
+        commit.upsert(SUMS, frame(DDL, [("a", 1), ("b", 1), ("cc", 1), ("ddd", 1)]))
+    before = set(store.live_folders(SUMS))
+    with store.commit() as commit:
+        commit.upsert(SUMS, frame(DDL, [("a", 5), ("ddd", -1)]))
+    after = store.live_folders(SUMS)
+    assert rows(spark.read.parquet(*after)) == [("a", 6), ("b", 1), ("cc", 1)]
+    assert [folder.rpartition("/")[2] for folder in after if folder in before] == ["part=2"]
+
+
+def test_a_run_expires_its_own_superseded_folders_and_no_others(spark, frame, tmp_path):
+    def add_one(store: Store):
+        with store.commit() as commit:
+            return commit.rewrite_with(SUMS, frame(DDL, [("a", 1)]))
+
+    add_one(Store(spark, str(tmp_path)))
+    store = Store(spark, str(tmp_path))
+    *_, previous, latest = [add_one(store) for _ in range(4)]
+    assert (rows(previous), rows(latest)) == ([("a", 4)], [("a", 5)])
+    assert sorted(int(folder.name[:10]) for folder in (tmp_path / "sums").iterdir()) == [1, 4, 5]
+
+
+def test_a_bucketed_history_is_never_shuffled(spark, frame, tmp_path, as_if_large):
+    store = Store(spark, str(tmp_path / "it's stored"))
+    for keys in (["a", None], ["b", "c"]):
+        with store.commit() as commit:
+            commit.add(KEYS, frame(KEYS.ddl, [(key,) for key in keys]))
+    batch = store.aligned_with(KEYS, frame(DDL, [(None, 0), ("a", 1), ("c", 2), ("d", 3)]))
+    marked = mark_seen(batch, store.read(KEYS), "key")
+    with executed_plans(spark) as plans:
+        assert [row[2] for row in rows(marked)] == [True, True, True, False]
+    assert shuffled_columns(plans[0]) == [["key", "n"]]
+    assert not [table for table in spark.catalog.listTables() if not table.isTemporary]
 
 
 def test_a_second_writer_cannot_overwrite_a_commit(spark, tmp_path):
@@ -47,4 +79,4 @@ def test_a_second_writer_cannot_overwrite_a_commit(spark, tmp_path):
         pass
     with pytest.raises(FileExistsError), second.commit(by="second"):
         pass
-    assert Store(spark, str(tmp_path)).last_note == {"by": "first"}
+    assert Store(spark, str(tmp_path)).progress == {"by": "first"}

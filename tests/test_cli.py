@@ -27,10 +27,13 @@ COMMAND_LINES = [
     "sql SELECT(count(*))FROM(log) {out} log=csv:{request_log}",
     "query slow_requests {warehouse} {out}",
     "order-rollup-incremental {order_feed} {out} --piece-rows 100 --max-pieces 1",
+    "load-order-file {order_feed} {out} --piece-rows 100 --max-pieces 1",
+    "nightly-products {product_snapshots} 2025-03-05 {out} --low-stock 5",
+    "department-master csv:{api_responses} {out} --recorded",
     "publish-daily csv:{order_feed} {out} --first 2025-03-05 --last 2025-03-05",
     "upsert-orders parquet:{warehouse}/order_feed.parquet {out} --through 2025-03-05",
     "restate-days csv:{order_feed} {out} --through 2025-03-04",
-    "dedup-orders csv:{order_feed} {out} --dates-per-commit 30",
+    "dedup-orders csv:{order_feed} {out} --through 2025-03-04",
     "backfill-changes csv:{product_snapshots} {out} --first 2025-03-15",
     "audit-prices csv:{product_snapshots} {out} --last 2025-03-05",
     "load-products csv:{product_snapshots} {out}-state --through 2025-03-05 --export {out}",
@@ -74,8 +77,8 @@ def test_figures_are_printed_as_json(inputs, tmp_path, capsys):
 
 def test_the_staff_job_calls_the_listed_sites(spark, tmp_path, capsys):
     """One made-up site answers from files; the other does not exist."""
-    for endpoint in ("departments", "employees"):
-        write_text(tmp_path / f"site/api/{endpoint}?page=1&per_page=20", '{"data": [{"id": 1}]}')
+    for endpoint in ("departments", "employees?page=1&per_page=20"):
+        write_text(tmp_path / f"site/api/{endpoint}", '{"data": [{"id": 1}]}')
     listed = f"site_id,base_url\n1,{tmp_path.as_uri()}/site\n2,{tmp_path.as_uri()}/absent\n"
     sites = write_text(tmp_path / "sites.csv", listed)
     options = "--attempts", "1", "--connections", "2"

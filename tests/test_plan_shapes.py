@@ -5,7 +5,7 @@ import re
 import pytest
 
 from siftmill.plans.registry import QUERIES
-from tests.comparing import plan_of
+from tests.comparing import executed_plans, plan_of, shuffled_columns
 
 
 @pytest.fixture
@@ -13,14 +13,21 @@ def plan(spark, warehouse):
     return lambda name: plan_of(QUERIES[name](spark, warehouse))
 
 
+@pytest.fixture
+def all_plans(spark, warehouse):
+    def run(name: str) -> list[str]:
+        with executed_plans(spark) as plans:
+            QUERIES[name](spark, warehouse).collect()
+        return plans
+
+    return run
+
+
 @pytest.mark.parametrize(
     ("name", "shuffles"),
     [
         ("slow_requests", 0),
         ("sales_cleaned", 0),
-        ("access_cleaned", 0),
-        ("requests_with_endpoint_stats", 0),
-        ("hr_data_issues", 0),
         ("orders_cleaned", 1),
         ("orders_never_resent", 1),
         ("customer_channel_sets", 1),
@@ -29,10 +36,32 @@ def plan(spark, warehouse):
         ("cdc_changelog_replay", 1),
     ],
 )
-def test_rows_are_shuffled_no_more_than_needed_and_stay_in_the_jvm(plan, name, shuffles):
-    printed = plan(name)
-    assert len(re.findall(r"^\(\d+\) Exchange", printed, re.MULTILINE)) == shuffles
-    assert not re.search("Python|Cartesian|NestedLoop", printed)
+def test_rows_are_shuffled_no_more_than_needed_and_stay_in_the_jvm(all_plans, name, shuffles):
+    plans = all_plans(name)
+    assert sum(len(shuffled_columns(plan)) for plan in plans) == shuffles
+    assert not re.search("Python|Cartesian|NestedLoop", "".join(plans))
+
+
+@pytest.mark.parametrize(
+    ("name", "column"),
+    [
+        ("access_cleaned", "page"),
+        ("requests_with_endpoint_stats", "logged_at"),
+        ("hr_data_issues", "work_date"),
+    ],
+)
+def test_only_summaries_are_shuffled_and_never_the_rows(all_plans, name, column):
+    shuffles = [columns for plan in all_plans(name) for columns in shuffled_columns(plan)]
+    assert shuffles and not any(column in columns for columns in shuffles)
+
+
+def test_changed_products_are_found_by_shuffling_keys_and_fingerprints(all_plans):
+    first = next(plan for plan in all_plans("cdc_fingerprint_diff") if "sha2" in plan)
+    assert shuffled_columns(first) == [["product_id_old", "_mark_old"], ["product_id_new", "_mark_new"]]
+
+
+def test_two_growing_tables_are_joined_without_a_copy_to_measure_them(all_plans):
+    assert len(all_plans("orders_with_list_price")) == 1
 
 
 @pytest.mark.parametrize(
@@ -56,4 +85,4 @@ def test_a_log_line_is_matched_once(plan):
 
 
 def test_a_document_is_parsed_once(plan):
-    assert plan("normalized_orders").count('{"_pair":[') == 1
+    assert plan("normalized_orders").count('concat({"_envelope') == 1
