@@ -6,6 +6,7 @@ import math
 import random
 import statistics
 from collections import defaultdict
+from pathlib import Path
 
 import pytest
 
@@ -14,11 +15,12 @@ from siftmill.plans.access import queries as access
 from siftmill.plans.access.check_sql import READABLE_EVENTS
 from siftmill.plans.access.cleaning import run_sketched_fill
 from siftmill.plans.applog import anomalies
+from siftmill.plans.applog.parsing import parse_requests
 from siftmill.plans.applog.queries import learned_log_anomalies
 from siftmill.plans.gateway.queries import approx_latency_percentiles
 from siftmill.plans.orders import compact_dedup
 from siftmill.plans.orders.check_sql import ORDER_STEPS
-from siftmill.sources.tables import ACCESS_LOG, ORDER_FEED
+from siftmill.sources.tables import ACCESS_LOG, APP_LOG_LINES, ORDER_FEED
 from tests.comparing import connect, rows
 
 SUCCESSFUL_EVENTS = f"(FROM ({READABLE_EVENTS}) WHERE status_code < 400)"
@@ -179,3 +181,16 @@ def test_anomalies_of_the_sample_log_are_worse_than_usual(spark, warehouse):
     for row in found:
         assert "errors" not in row.reason or row.error_rate > 3 * row.usual_error_rate
         assert "latency" not in row.reason or row.typical_response_time > row.usual_response_time
+
+
+def test_every_plain_outage_of_the_larger_sample_log_is_found(spark, warehouse):
+    larger = str(Path(warehouse).with_name("sf0.1"))
+    outcomes = defaultdict(list)
+    for request in parse_requests(APP_LOG_LINES.load(spark, larger)).collect():
+        minute = request.logged_at.replace(second=0)
+        for scope in ("server", "endpoint"):
+            outcomes[scope, request[scope], minute].append(request.status >= 400)
+    outages = {key for key, own in outcomes.items() if len(own) >= 8 and 2 * sum(own) > len(own)}
+
+    found = rows(learned_log_anomalies(spark, larger), "scope", "entity", "minute_start")
+    assert outages and outages <= set(found)
