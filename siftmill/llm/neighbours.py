@@ -19,7 +19,14 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from siftmill.llm.batches import as_binaries, as_lists, flat_bytes, flat_lists, map_groups, sum_over_partitions
+from siftmill.llm.batches import (
+    as_binaries,
+    as_lists,
+    flat_bytes,
+    flat_lists,
+    map_groups,
+    sum_over_partitions,
+)
 from siftmill.llm.bit_codes import Quantiser
 from siftmill.workers import Batches, map_batches
 from siftmill.workspace import materialize_as_table
@@ -127,7 +134,7 @@ def _search_tile(tile: pa.Table, quantiser: Quantiser, k: int, deviations: float
         query_ids, queries = batch["vec_id"].to_numpy(), _matrix(batch["embedding"], width)
         estimates, errors = quantiser.estimate(queries, signs, corrections)
         ceilings = estimates + deviations * errors + _ROUNDING * np.abs(estimates)
-        rows, columns = np.nonzero(ceilings >= _scores_to_beat(queries, vectors, estimates, k))
+        rows, columns = np.nonzero(_contenders(queries, vectors, estimates, ceilings, k))
         others = query_ids[rows] != ids[columns]
         rows, columns = rows[others], columns[others]
         scores = _products(queries, vectors, rows, columns)
@@ -137,16 +144,20 @@ def _search_tile(tile: pa.Table, quantiser: Quantiser, k: int, deviations: float
     return pa.record_batch(list(map(np.concatenate, zip(*found))), ["query_id", "vec_id", "score"])
 
 
-def _scores_to_beat(
-    queries: np.ndarray, vectors: np.ndarray, estimates: np.ndarray, k: int
-) -> np.ndarray | float:
-    """Per query, an exact score that ``k`` promising vectors reach, even if it is among them."""
-    tried = 3 * (k + 1)
-    if len(vectors) <= tried:
-        return -np.inf
-    columns = np.argpartition(estimates, -tried, axis=1)[:, -tried:]
-    scores = _products(queries, vectors, np.repeat(np.arange(len(queries)), tried), columns.ravel())
-    return np.sort(scores.reshape(-1, tried), axis=1)[:, -k - 1, None]
+def _contenders(
+    queries: np.ndarray, vectors: np.ndarray, estimates: np.ndarray, ceilings: np.ndarray, k: int
+) -> np.ndarray:
+    """Which pairs to rerank: the most promising, and all whose ceiling reaches the best of those.
+
+    The score to reach is the ``k + 1``-th, since one of them may be the query itself.
+    """
+    tried = min(3 * (k + 1), len(vectors))
+    rows = np.repeat(np.arange(len(queries)), tried)
+    columns = np.argpartition(estimates, -tried, axis=1)[:, -tried:].ravel()
+    scores = np.sort(_products(queries, vectors, rows, columns).reshape(-1, tried), axis=1)
+    contenders = ceilings >= scores[:, -min(k + 1, tried), None]
+    contenders[rows, columns] = True
+    return contenders
 
 
 def _products(

@@ -43,6 +43,12 @@ def test_recall_over_many_tiles_with_uneven_lengths_and_one_bit_per_dimension(fr
     assert recall(rows(found), vectors, 5) >= 0.98
 
 
+def test_a_query_gets_all_its_neighbours_even_if_no_bound_holds(frame):
+    table = frame(VECTORS, list(enumerate(np.random.default_rng(0).normal(size=(400, 4)).tolist())))
+    found = search(build_index(table), table.where("vec_id = 0"), 5, deviations=-99)
+    assert rows(found, "rank") == [(rank,) for rank in range(1, 6)]
+
+
 def test_estimates_are_unbiased_and_keep_to_their_bounds():
     vectors = np.random.default_rng(0).normal(1, 2, (600, 48))
     quantiser = Quantiser.around(vectors.mean(axis=0), 128, seed=0)
