@@ -14,7 +14,6 @@ null or repeated ids pass through; in training, repeated rows count as often as
 no training rows all symbols are equally likely. An empty table gives no rows.
 """
 
-from collections.abc import Iterator
 from dataclasses import dataclass
 from itertools import pairwise
 
@@ -68,7 +67,8 @@ def train_language_model(
     network = LogBilinear.untrained(masses / masses.sum(), dimensions, seed)
     lot = F.pmod(F.xxhash64(F.lit(seed), "doc_id", "text"), F.lit(_ROUND_BOUNDS[-1]))
     for low, high in pairwise(_ROUND_BOUNDS):
-        network = _train_round(docs.where(lot.between(low, high - 1)), alphabet, network, seed + low)
+        share = docs.where(lot.between(low, high - 1))
+        network = _train_round(share, alphabet, network, seed + low)
     return LanguageModel(counts, int(tokens.sum()), int(distinct.sum()), alphabet, masses, network)
 
 
@@ -79,9 +79,8 @@ def score_texts(docs: DataFrame, model: LanguageModel, shared_words: int = 2**18
     ``base_score`` is that of the smoothed word counts alone. Other input columns are left out.
     The counts of ``shared_words`` frequent words are broadcast, and all others are joined.
     """
-    drafts = materialize_as_table(
-        _score_in_place(docs, model, shared_words).withColumn("row", F.monotonically_increasing_id())
-    )
+    scored = _score_in_place(docs, model, shared_words)
+    drafts = materialize_as_table(scored.withColumn("row", F.monotonically_increasing_id()))
     rare = (
         drafts.select("row", F.explode("rare_words").alias("word"))
         .join(model.counts, "word")
@@ -141,7 +140,8 @@ def _train_round(docs: DataFrame, alphabet: Alphabet, start: LogBilinear, seed:
         return np.append(network.state, 1.0) * seen
 
     total = sum_over_partitions(docs.select("text"), train, len(start.state) + 1)
-    return LogBilinear(start.prior, start.dimensions, total[:-1] / total[-1]) if total[-1] else start
+    states, tokens = total[:-1], total[-1]
+    return LogBilinear(start.prior, start.dimensions, states / tokens) if tokens else start
 
 
 def _score_in_place(docs: DataFrame, model: LanguageModel, shared_words: int) -> DataFrame:
@@ -151,7 +151,7 @@ def _score_in_place(docs: DataFrame, model: LanguageModel, shared_words: int) ->
         (frequent, model.alphabet, np.log(model.masses), model.network)
     )
 
-    def score(batches: Batches) -> Iterator[pa.RecordBatch]:
+    def score(batches: Batches) -> Batches:
         counts, alphabet, log_masses, network = shared.value
         for batch in slices(batches):
             words = _TOKENS(batch["text"])

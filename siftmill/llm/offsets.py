@@ -17,8 +17,8 @@ def with_offsets(df: DataFrame, order_by: Sequence[ColumnLike], size: str, name:
     """
     ranged = df.repartitionByRange(*order_by).withColumn("_run", F.spark_partition_id())
     placed = materialize_as_table(ranged)
-    earlier = Window.partitionBy("_run").orderBy(*order_by).rowsBetween(Window.unboundedPreceding, 0)
-    within_run = placed.withColumn(name, F.sum(size).over(earlier) - F.col(size))
+    so_far = Window.partitionBy("_run").orderBy(*order_by).rowsBetween(Window.unboundedPreceding, 0)
+    within_run = placed.withColumn(name, F.sum(size).over(so_far) - F.col(size))
     shifted = lookup(within_run, run_starts(placed, "_run", size), ["_run"], "inner")
     return shifted.select(*df.columns, (F.col(name) + F.col("run_start")).alias(name))
 

@@ -41,7 +41,7 @@ class Classifier:
 def train_classifier(
     docs: DataFrame, labels: DataFrame, max_examples: int = 20_000, hidden: int = 32, seed: int = 0
 ) -> Classifier:
-    """Learn ``labels`` (``doc_id``, and ``label`` 0 or 1) from a seeded ``max_examples`` of them."""
+    """Learn ``labels`` (``doc_id``, ``label`` 0 or 1) from a seeded ``max_examples`` of them."""
     vectors = learn_word_vectors(docs, seed=seed)
     lot = F.xxhash64(F.lit(seed), "doc_id")
     sample = (

@@ -85,7 +85,8 @@ def group_near_duplicates(docs: DataFrame, similarity: Similarity = Similarity()
         return [points[linked], points[labels[linked]]]
 
     prints = materialize_as_table(fingerprints(docs, similarity.shingle_words))
-    roots = connect(_search_shards(prints, similarity, link_to_smallest)).toDF("fingerprint", "root")
+    links = _search_shards(prints, similarity, link_to_smallest)
+    roots = connect(links).toDF("fingerprint", "root")
     rooted = lookup(prints, roots, ["fingerprint"]).withColumns(
         {
             "root": F.coalesce("root", "fingerprint"),
@@ -96,7 +97,9 @@ def group_near_duplicates(docs: DataFrame, similarity: Similarity = Similarity()
     shared = rooted.groupBy("root").agg(F.min("rank").alias("first"), F.count("*").alias("rows"))
     first = F.coalesce("first", "rank")
     return lookup(rooted, shared.where(F.col("rows") > 1), ["root"]).select(
-        *prints.columns, first.doc_id.alias("component_id"), (first == F.col("rank")).alias("is_first")
+        *prints.columns,
+        first.doc_id.alias("component_id"),
+        (first == F.col("rank")).alias("is_first"),
     )
 
 

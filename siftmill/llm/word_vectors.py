@@ -31,14 +31,14 @@ class WordVectors:
         return 2 * self.vectors.shape[1] + 3
 
     def pool(self, texts: pa.Array) -> np.ndarray:
-        """One row per text: the mean and the spread of its words' vectors.
+        """One row per text: the mean and the variance of its words' vectors.
 
         Three numbers that averaging loses follow: how many vectors there were, how many of them
         differ, and the share that repeat the one before. A text without words pools to zeros.
         """
         words = _WORDS(texts)
-        symbols, owners = self.alphabet.symbols(words.distinct)[words.codes], owners_of(words.bounds)
-        cells = owners * len(self.alphabet) + symbols
+        owners = owners_of(words.bounds)
+        cells = owners * len(self.alphabet) + self.alphabet.symbols(words.distinct)[words.codes]
         counts = np.bincount(cells, minlength=len(texts) * len(self.alphabet))
         counts = counts.reshape(len(texts), -1).astype(np.float32)
         sizes = np.diff(words.bounds)

@@ -52,13 +52,14 @@ def test_scores_are_the_sum_of_token_by_token_probabilities(cluttered, documents
         return (of_symbols.sum() + np.log(in_class).sum()) / math.log(10)
 
     found = [score for (score,) in rows(score_texts(cluttered, model, shared_words=50), "score")]
-    assert found == pytest.approx(sorted(scored_plainly(doc["text"]) for doc in documents), rel=1e-6)
+    assert found == pytest.approx(sorted(scored_plainly(doc["text"]) for doc in documents))
 
 
 def test_noise_contrastive_training_recovers_a_known_distribution():
     draw = np.random.default_rng(0)
     contexts = draw.integers(6, size=(150_001, 2))
-    targets = np.where(draw.random(len(contexts)) < 0.7, contexts[:, 0], draw.integers(6, size=len(contexts)))
+    arbitrary = draw.integers(6, size=len(contexts))
+    targets = np.where(draw.random(len(contexts)) < 0.7, contexts[:, 0], arbitrary)
     network = LogBilinear.untrained(np.full(6, 1 / 6), 8, seed=0)
     network.learn(contexts, targets, 0, draw)
 

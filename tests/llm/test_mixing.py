@@ -46,7 +46,8 @@ def test_sources_come_within_a_block_of_their_capped_targets(spark, corpus, docu
     result = queries.source_mix(spark, corpus)
     found, taken = result.collect(), Counter()
     for row in found:
-        assert (row.source_size, row.target) == (sizes[row.source], pytest.approx(targets[row.source]))
+        assert row.source_size == sizes[row.source]
+        assert row.target == pytest.approx(targets[row.source])
         assert 0 <= row.taken <= 2 * row.size
         taken[row.source] += row.taken
     assert Counter(row[:2] for row in found) == Counter(

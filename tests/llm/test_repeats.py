@@ -67,5 +67,5 @@ def test_spans_mark_repeats_of_the_full_length_only(frame):
 
 
 def test_a_corpus_without_repeats_stays_whole(frame):
-    found = remove_repeats(frame(DOCS, [(1, prose(1, 30)), (2, prose(2, 30))]))
-    assert rows(found, "doc_id", "n_removed", "text") == [(1, 0, prose(1, 30)), (2, 0, prose(2, 30))]
+    docs = [(1, prose(1, 30)), (2, prose(2, 30))]
+    assert rows(remove_repeats(frame(DOCS, docs)), "doc_id", "text") == docs

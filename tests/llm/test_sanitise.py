@@ -114,7 +114,8 @@ def test_a_lower_threshold_takes_in_weaker_terms(letters):
 def test_terms_are_masked_away_from_their_entity_but_not_twice_inside_it(frame):
     docs = frame(DOCS, [(1, "é Lee left"), (2, "lee@mail.example Lee"), (3, "+1 192.168.100.200")])
     terms = frame(TERMS, [("lee", "le*")])
-    spans = {row.doc_id: list(map(tuple, row.spans)) for row in find_personal_data(docs, terms).collect()}
+    found = find_personal_data(docs, terms).collect()
+    spans = {row.doc_id: list(map(tuple, row.spans)) for row in found}
     assert spans[1] == [(2, 5, "term", "le*")]
     assert spans[2] == [(0, 16, "email", "[EMAIL]"), (17, 20, "term", "le*")]
     assert rows(sanitise(docs, terms)) == [(1, "é le* left"), (2, "[EMAIL] le*"), (3, "[PHONE]")]

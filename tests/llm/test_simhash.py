@@ -7,7 +7,12 @@ import xxhash
 
 from siftmill.llm import queries, vantage
 from siftmill.llm.components import connect
-from siftmill.llm.simhash import Similarity, close_pairs, drop_near_duplicates, group_near_duplicates
+from siftmill.llm.simhash import (
+    Similarity,
+    close_pairs,
+    drop_near_duplicates,
+    group_near_duplicates,
+)
 from tests.comparing import rows
 from tests.llm.texts import DOCS, lowered, prose, words
 

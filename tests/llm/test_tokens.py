@@ -1,4 +1,5 @@
 import json
+import random
 import zlib
 from collections import Counter
 from pathlib import Path
@@ -15,7 +16,8 @@ from siftmill.llm.tokenizer import TextEncoder, WordTokenizer, default_tokenizer
 from tests.comparing import plan_of, rows
 from tests.llm.texts import DOCS, digest, prose
 
-FRAGMENTS = [*"aZé7٣日😀'.,!\x00 \t\n\r\x0b\x1c\x85\xa0 ᠎ ​  　"]
+FRAGMENTS = [*"aZé7٣日😀'.,!\x00 \t\n\r\x0b\x1c\x85\xa0"]
+FRAGMENTS += map(chr, [0x1680, 0x180E, 0x2003, 0x200B, 0x2028, 0x205F, 0x3000, 0xFEFF])
 FRAGMENTS += ["'s", "'ll", "  ", " the", "<|endoftext|>"]
 
 
@@ -52,10 +54,11 @@ def test_the_round_trip_matches_the_library(spark, corpus, documents, library):
 
 @pytest.mark.parametrize("shared_words", [0, 40])
 def test_joined_words_return_to_their_positions(frame, cluttered, tokenizer, library, shared_words):
-    draw = np.random.default_rng(0)
-    jumbled = [(7, "".join(FRAGMENTS[i] for i in draw.integers(len(FRAGMENTS), size=12))) for _ in range(800)]
+    draw = random.Random(0)
+    jumbled = [(7, "".join(draw.choices(FRAGMENTS, k=12))) for _ in range(800)]
     docs = cluttered.unionByName(frame(DOCS, jumbled), allowMissingColumns=True)
-    found = Counter((row.doc_id, *row.ids) for row in bpe.encode(docs, tokenizer, shared_words).collect())
+    encoded = bpe.encode(docs, tokenizer, shared_words).collect()
+    found = Counter((row.doc_id, *row.ids) for row in encoded)
     assert found == Counter((row.doc_id, *ids_of(library, row.text)) for row in docs.collect())
 
 
@@ -110,7 +113,7 @@ def test_token_files_give_back_every_document_in_id_order(spark, corpus, documen
     )
     order = [row.doc_id for row in found]
     assert order == sorted(order, key=lambda doc_id: (doc_id is None, doc_id))
-    assert [row.start for row in found] == np.cumsum([0] + [r.n_tokens for r in found[:-1]]).tolist()
+    assert [row.start for row in found] == [0, *np.cumsum([row.n_tokens for row in found[:-1]])]
 
 
 def test_a_range_of_the_stream_is_read_across_files_and_segments(
