@@ -148,7 +148,7 @@ def extract_updates(spark: SparkSession, args: Namespace) -> JobResult:
     argument("source", help="the night's CSV export of the product master"),
     date_argument("date", "the date of the export"),
     STATE,
-    argument("--low-stock", type=int, default=snapshots.LOW_STOCK, help="highest stock that is low"),
+    argument("--low-stock", type=int, default=snapshots.LOW_STOCK, help="the most that is low"),
     EXPORT,
     csv_options,
 )

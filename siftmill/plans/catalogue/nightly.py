@@ -10,7 +10,13 @@ from siftmill.errors import DataError
 from siftmill.functions.times import date_literal, on_dates
 from siftmill.operators.changes import change_counts
 from siftmill.plans.catalogue.loads import TARGET, apply_changes
-from siftmill.plans.catalogue.snapshots import DAY, LOW_STOCK, PRODUCTS, price_changes, stock_changes
+from siftmill.plans.catalogue.snapshots import (
+    DAY,
+    LOW_STOCK,
+    PRODUCTS,
+    price_changes,
+    stock_changes,
+)
 from siftmill.plans.dates import commit_date, dates_done
 from siftmill.plans.results import JobResult, finish
 from siftmill.sources.delimited import Dialect, read_csv
@@ -75,6 +81,7 @@ def _record(diff: DataFrame, date: datetime.date, low_stock: int, commit: Commit
         partial(apply_changes, diff, date, commit),
     ]
     audit, alerts, _ = run_together(diff.sparkSession, writes)
-    written = {"audit_rows": audit, "alert_rows": alerts, "low_stock_rows": alerts.where("low_stock")}
+    low = alerts.where("low_stock")
+    written = {"audit_rows": audit, "alert_rows": alerts, "low_stock_rows": low}
     sizes = {name: rows.agg(F.count("*")).scalar() for name, rows in written.items()}
     append(RUN_SUMMARIES, change_counts(diff).withColumns(sizes))

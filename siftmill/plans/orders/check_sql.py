@@ -210,7 +210,8 @@ PIECE_LEDGER = f"""WITH {ORDER_STEPS},
 pieces AS (
     SELECT quantity, failed_rules <> '' AS is_invalid,
         line_no IN (SELECT line_no FROM clean) AS is_kept,
-        1 + (row_number() OVER (ORDER BY line_no) - 1) // ((count(*) OVER () + 10) // 11) AS piece_no
+        1 + (row_number() OVER (ORDER BY line_no) - 1) // ((count(*) OVER () + 10) // 11)
+            AS piece_no
     FROM checked)
 SELECT piece_no, count(*) AS rows_in, count(*) FILTER (is_invalid) AS invalid_rows,
     count(*) FILTER (NOT is_invalid AND NOT is_kept) AS duplicate_rows,

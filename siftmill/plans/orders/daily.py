@@ -83,8 +83,9 @@ def upsert_orders(feed: DataFrame, state: str, through: datetime.date | None = N
     store = Store(feed.sparkSession, state)
 
     def load(rows: DataFrame, date: datetime.date, commit: Commit) -> None:
-        latest = store.aligned_with(FIRST_DATES, keep_last(valid_rows(rows), ["order_id"], ["line_no"]))
-        dated = bucketed_lookup(latest, store.read(FIRST_DATES), "order_id", "first_feed_date")
+        latest = keep_last(valid_rows(rows), ["order_id"], ["line_no"])
+        aligned = store.aligned_with(FIRST_DATES, latest)
+        dated = bucketed_lookup(aligned, store.read(FIRST_DATES), "order_id", "first_feed_date")
         first_date = F.coalesce("first_feed_date", "feed_date")
         merged = commit.upsert(ORDERS, dated.withColumn("first_feed_date", first_date))
         commit.add(FIRST_DATES, merged.where(on_dates("first_feed_date", [date])))

@@ -44,9 +44,10 @@ def base_name(uri: str) -> Column:
 
 
 def describe_files(spark: SparkSession, path: str) -> DataFrame:
-    """``file``, ``size`` and ``modified`` of the data files at or below ``path``; none is opened."""
+    """``file``, ``size`` and ``modified`` of the files at or below ``path``; none is opened."""
     listing = spark.read.load(path, "binaryFile", recursiveFileLookup=True)
-    return listing.select(file_path(), "length", "modificationTime").toDF("file", "size", "modified")
+    described = listing.select(file_path(), "length", "modificationTime")
+    return described.toDF("file", "size", "modified")
 
 
 def list_files(spark: SparkSession, path: str) -> list[str]:

@@ -33,9 +33,9 @@ class StoredTable:
     """A table in a store.
 
     ``merge`` reduces stored and new rows to one per key, for example the latest or their sum.
-    ``partition`` is an SQL expression, a number or a date, that never changes for a key; an upsert
-    rewrites only the partitions of its rows. A table that only grows and is looked up by a key can
-    be bucketed by it.
+    ``partition`` is an SQL expression, a number or a date but never null, that stays the same for
+    a key; an upsert rewrites only the partitions of its rows. A table that only grows and is looked
+    up by a key can be bucketed by it.
     """
 
     name: str
@@ -134,7 +134,8 @@ class Store:
         if self.version:
             return json.loads(files.read_note(self.spark, self._record_path(self.version)))
         cores = self.spark.sparkContext.defaultParallelism
-        return {"note": {}, "tables": {}, "buckets": int_setting(self.spark, BUCKETS_SETTING, cores)}
+        buckets = int_setting(self.spark, BUCKETS_SETTING, cores)
+        return {"note": {}, "tables": {}, "buckets": buckets}
 
     def _latest_version(self) -> int:
         """Versions have no gaps, so a few probes find the last without listing them all."""
@@ -191,10 +192,9 @@ class Commit:
         replaced = [folders.pop(part) for part in found["touched"] if part in folders]
         merged = self._merged(table, replaced, rows).withColumn("part", partition)
         merged.write.parquet(self._path(table, new), partitionBy="part")
-        for part in found["touched"]:
-            if files.exists(self.store.spark, self._path(table, folder := f"{new}/part={part}")):
-                folders[part] = folder
-                self.written.add(f"{table.name}/{folder}")
+        for name in files.list_folders(self.store.spark, self._path(table, new)):
+            folders[name.removeprefix("part=")] = f"{new}/{name}"
+            self.written.add(f"{table.name}/{new}/{name}")
         self.folders[table.name] = folders
         return rows
 

@@ -36,7 +36,8 @@ def answer(spark, frame, tmp_path):
 def test_the_log_is_replayed_after_the_first_day_and_through_the_last(answer):
     def change(change_id: int, name: str, action: str, time: str, **changed) -> dict:
         changed_at = dt.datetime.fromisoformat(f"2025-03-{time}")
-        return product(name, 1, change_id=change_id, action=action, changed_at=changed_at, **changed)
+        logged = {"change_id": change_id, "action": action, "changed_at": changed_at}
+        return product(name, 1, **logged, **changed)
 
     snapshots = [product(name, day) for name in ("first", "last", "after") for day in (1, 3)]
     log = [

@@ -123,7 +123,8 @@ def test_a_large_file_is_accounted_for_piece_by_piece(spark, tmp_path, crash_bef
 
     result = large_file.run(spark, source, output, piece_rows=4)
     assert rows(result["ledger"]) == [(1, 3, 1, 0, 2, 5), (2, 4, 0, 1, 3, 3), (3, 2, 1, 0, 1, 1)]
-    assert rows(result["orders"], "order_id", "record_no") == list(zip("abcdef", (1, 5, 3, 6, 7, 9)))
+    kept = rows(result["orders"], "order_id", "record_no")
+    assert kept == list(zip("abcdef", (1, 5, 3, 6, 7, 9)))
     assert result.figures == {"pieces": 3, **ACCOUNTS}
 
 

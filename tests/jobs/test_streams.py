@@ -119,7 +119,8 @@ def test_items_are_appended_once_and_bad_documents_set_aside(
 def test_plain_documents_load_in_order_of_arrival_and_name(spark, tmp_path, catch_up):
     def deliver(name: str, status: str, indent: int | None = None) -> str:
         listed = {"order_id": "w", "status": status, "customer": {"id": "c", "name": name}}
-        return write_text(tmp_path / f"in/{name}.json", json.dumps({"orders": [listed]}, indent=indent))
+        body = json.dumps({"orders": [listed]}, indent=indent)
+        return write_text(tmp_path / f"in/{name}.json", body)
 
     deliver("x", "pending", indent=2)
     deliver("y", "completed")

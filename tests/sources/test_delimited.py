@@ -118,7 +118,13 @@ def small_splits(configure):
 
 @pytest.mark.parametrize(
     ("last_name", "is_split"),
-    [('"a ""b"""', True), ('12" vinyl', True), ('"a\nb"', False), ('12","\n"', False), ("a\rb", False)],
+    [
+        ('"a ""b"""', True),
+        ('12" vinyl', True),
+        ('"a\nb"', False),
+        ('12","\n"', False),
+        ("a\rb", False),
+    ],
 )
 def test_a_file_is_split_unless_a_field_spans_lines(
     spark, small_splits, tmp_path, last_name, is_split
