@@ -10,12 +10,12 @@ text, and bytes that are not UTF-8 become U+FFFD. Other columns are left out. An
 no rows.
 """
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from siftmill.llm.batches import as_binaries, as_lists, flat_bytes, slices
@@ -26,7 +26,10 @@ from siftmill.operators.joins import join_on
 from siftmill.workers import Batches, map_batches
 from siftmill.workspace import materialize_as_table
 
-_REGROUPED_ROWS = 2**17
+# Words or ids per joined row. Handing a row to Python costs far more than a lookup.
+_LANES = 8
+
+_REGROUPED_ROWS = 2**15
 _ENCODED_BYTES = 2**18
 
 
@@ -54,63 +57,109 @@ def encode(docs: DataFrame, tokenizer: WordTokenizer, shared_words: int = 2**19)
     table = word_table(docs, tokenizer)
     frequent = most_frequent(table, shared_words)
     texts = keyed(docs).select(*KEY, "row.text")
-    words = F.posexplode_outer(matches_of("text", WORD)).alias("position", "word")
+    words, marker = matches_of("text", WORD), tokenizer.unused_id
+    mark = F.lit(marker.tobytes())
 
+    # Per document, the ids of its rare words in order, each word closed by the marker.
+    in_order = F.sort_array(F.collect_list(F.struct("position", "ids")))
+    closed = F.transform(in_order, lambda word: F.hex(F.concat(word.ids, mark)))
     rare = materialize_as_table(
-        texts.select(*KEY, words)
+        texts.select(*KEY, F.posexplode(words).alias("position", "word"))
         .join(F.broadcast(frequent.select("word")), "word", "anti")
         .join(table, "word")
+        .dropDuplicates([*KEY, "position", "word", "ids"])
+        .repartition(*KEY)
         .groupBy(*KEY)
-        .agg(F.sort_array(F.collect_set(F.struct("position", "ids"))).ids.alias("rare_ids"))
+        .agg(F.unhex(F.concat_ws("", closed)).alias("rare_ids"))
     )
-    placed = (
-        join_on(texts, rare, KEY, "left", null_safe=True)
-        .select("doc_id", "rare_ids", words)
-        .join(F.broadcast(frequent.select("word", "ids")), "word", "left")
-        .select("doc_id", "position", "ids", F.when(F.col("position") == 0, F.col("rare_ids")))
-        .toDF("doc_id", "position", "ids", "rare_ids")
+    paired = join_on(texts, rare, KEY, "left", null_safe=True)
+    split = paired.select("doc_id", "rare_ids", words.alias("keys"))
+    joined, lanes = _join_elements(split, frequent.select("word", "ids"))
+    found = [F.coalesce(ids, F.when(word.isNotNull(), mark), F.lit(b"")) for word, ids in lanes]
+    placed = joined.select(
+        "doc_id",
+        "position",
+        F.concat(*found).alias("ids"),
+        F.when(F.col("position") == 0, F.col("rare_ids")).alias("rare_ids"),
     )
-    id_type = tokenizer.id_type
 
-    def assemble(batches: Batches) -> Batches:
-        for rows, bounds in _regrouped(batches):
-            is_rare = pc.and_(rows["ids"].is_null(), rows["position"].is_valid())
-            filled = pc.replace_with_mask(rows["ids"], is_rare, rows["rare_ids"].flatten())
-            data, word_bounds = flat_bytes(filled)
-            ids = data.view(id_type).astype(np.int32)
-            yield pa.record_batch(
-                {
-                    "doc_id": rows["doc_id"].take(bounds[:-1]),
-                    "ids": as_lists(ids, word_bounds[bounds] // id_type.itemsize),
-                }
-            )
+    def assemble(rows: pa.RecordBatch, bounds: np.ndarray) -> dict[str, pa.Array]:
+        data, row_bounds = flat_bytes(rows["ids"])
+        ids, id_bounds = data.view(marker.dtype), row_bounds[bounds] // marker.itemsize
+        rare_ids = flat_bytes(rows["rare_ids"])[0].view(marker.dtype)
+        return {"ids": as_lists(*_fill_in(ids, id_bounds, rare_ids, marker))}
 
-    return map_batches(placed, assemble, "doc_id BIGINT, ids ARRAY<INT>")
+    return _per_document(placed, assemble, "ids ARRAY<INT>")
 
 
 def decode(encoded: DataFrame, tokenizer: WordTokenizer) -> DataFrame:
-    """Per row: its ``doc_id`` and ``ids``, and the ``text`` that they spell. Nothing is shuffled."""
-    placed = (
-        encoded.select("doc_id", F.posexplode_outer("ids").alias("position", "id"))
-        .join(F.broadcast(piece_table(encoded.sparkSession, tokenizer)), "id", "left")
-        .select(F.col("doc_id").cast("bigint"), "position", F.col("id").cast("int"), "piece")
+    """Per row: ``doc_id``, its ``ids`` and the ``text`` that they spell.
+
+    Each of a document's distinct ids is joined to its piece once. Nothing is shuffled.
+    """
+    ids = F.coalesce(F.col("ids").cast("array<int>"), F.array())
+    listed = encoded.select("doc_id", ids.alias("ids"), F.array_distinct(ids).alias("keys"))
+    joined, lanes = _join_elements(listed, piece_table(encoded.sparkSession, tokenizer))
+    placed = joined.select(
+        "doc_id",
+        "position",
+        "keys",
+        F.slice(F.array(*[piece for _, piece in lanes]), 1, F.size("keys")).alias("pieces"),
+        F.when(F.col("position") == 0, F.col("ids")).otherwise(F.array()).alias("ids"),
     )
 
-    def assemble(batches: Batches) -> Batches:
+    def assemble(rows: pa.RecordBatch, bounds: np.ndarray) -> dict[str, pa.Array]:
+        ids, id_bounds = rows["ids"].values, rows["ids"].offsets.to_numpy()[bounds]
+        pieces = rows["pieces"].flatten().take(pc.index_in(ids, rows["keys"].flatten()))
+        data, piece_bounds = flat_bytes(pieces)
+        spelled = as_binaries(data, piece_bounds[id_bounds]).to_pylist()
+        texts = [text.decode(errors="replace") for text in spelled]
+        return {"ids": as_lists(ids, id_bounds), "text": pa.array(texts)}
+
+    return _per_document(placed, assemble, "ids ARRAY<INT>, text STRING")
+
+
+def _join_elements(
+    rows: DataFrame, table: DataFrame
+) -> tuple[DataFrame, list[tuple[Column, Column]]]:
+    """Left-join each element of the array ``keys`` to a bounded table of keys and values.
+
+    A row becomes one row per ``position``, at least one, each with the next few ``keys``. Returns
+    those rows, and the key and the value of each of their lanes.
+    """
+    starts = F.sequence(F.lit(1), F.greatest(F.size("keys"), F.lit(1)), F.lit(_LANES))
+    runs = F.transform(starts, lambda start: F.slice("keys", start, _LANES))
+    joined = rows.withColumn("keys", runs).select(
+        *rows.drop("keys").columns, F.posexplode_outer("keys").alias("position", "keys")
+    )
+    for lane in range(_LANES):
+        entries = F.broadcast(table.toDF(f"key_{lane}", f"value_{lane}"))
+        joined = joined.join(entries, F.get("keys", lane) == F.col(f"key_{lane}"), "left")
+    return joined, [(F.get("keys", lane), F.col(f"value_{lane}")) for lane in range(_LANES)]
+
+
+def _fill_in(
+    ids: np.ndarray, bounds: np.ndarray, rare: np.ndarray, marker: np.ndarray
+) -> tuple[np.ndarray, np.ndarray]:
+    """Replace each marker in ``ids`` by the next closed word of ``rare``, and move the bounds."""
+    gaps, is_end = np.flatnonzero(ids == marker), rare == marker
+    places = gaps[np.cumsum(is_end)[~is_end]]
+    filled = np.insert(ids, places, rare[~is_end])
+    moved = bounds + places.searchsorted(bounds) - gaps.searchsorted(bounds)
+    return filled[filled != marker].astype(np.int32), moved
+
+
+def _per_document(
+    placed: DataFrame, assemble: Callable[[pa.RecordBatch, np.ndarray], dict], fields: str
+) -> DataFrame:
+    """Each ``doc_id`` with the ``fields`` that ``assemble`` makes from its joined rows."""
+
+    def gather(batches: Batches) -> Batches:
         for rows, bounds in _regrouped(batches):
-            data, piece_bounds = flat_bytes(rows["piece"])
-            spelled = as_binaries(data, piece_bounds[bounds]).to_pylist()
-            is_empty = rows["position"].take(bounds[:-1]).is_null().to_numpy(zero_copy_only=False)
-            ids = rows["id"].filter(rows["position"].is_valid())
-            yield pa.record_batch(
-                {
-                    "doc_id": rows["doc_id"].take(bounds[:-1]),
-                    "ids": as_lists(ids, bounds - np.append(0, np.cumsum(is_empty))),
-                    "text": pa.array([text.decode(errors="replace") for text in spelled]),
-                }
-            )
+            doc_ids = rows["doc_id"].take(bounds[:-1]).cast(pa.int64())
+            yield pa.record_batch({"doc_id": doc_ids, **assemble(rows, bounds)})
 
-    return map_batches(placed, assemble, "doc_id BIGINT, ids ARRAY<INT>, text STRING")
+    return map_batches(placed, gather, f"doc_id BIGINT, {fields}")
 
 
 def _regrouped(batches: Batches) -> Iterator[tuple[pa.RecordBatch, np.ndarray]]:
@@ -134,7 +183,7 @@ def _regrouped(batches: Batches) -> Iterator[tuple[pa.RecordBatch, np.ndarray]]:
 
 
 def _positions(rows: pa.RecordBatch) -> np.ndarray:
-    return rows["position"].fill_null(0).to_numpy()
+    return rows["position"].to_numpy()
 
 
 def _whole_documents(batches: list[pa.RecordBatch]) -> tuple[pa.RecordBatch, np.ndarray]:

@@ -21,11 +21,8 @@ from siftmill.llm.batches import as_binaries, bounds_of, flat_bytes
 
 DEFAULT_FILE = "byte_bpe_50k.json"
 
-# Unicode's white space, as the tokenizer's pattern knows it.
-_SPACE = r"\x09-\x0D\x20\x85\xA0\x{1680}\x{2000}-\x{200A}\x{2028}\x{2029}\x{202F}\x{205F}\x{3000}"
-
-# A word with the white space before it. The first branch is a quick way to the commonest case.
-WORD = rf"\x20?\p{{L}}++(?=[\x20.,])|[{_SPACE}]*+[^{_SPACE}]++|[{_SPACE}]++"
+# A word with the white space before it. The first branch also parts it from a full stop or comma.
+WORD = r"(?U) ?\p{L}++(?=[ .,])|\s*+\S++|\s++"
 
 _SPACE_BYTES = [0x20, *range(0x09, 0x0E)]
 _IS_SPACE = np.isin(np.arange(256), _SPACE_BYTES)
@@ -50,7 +47,8 @@ class WordTokenizer:
         settings = json.loads(self._definition)
         _require_word_by_word(settings, path)
         self.pieces = _pieces(settings)
-        self.id_type = np.dtype("<u2" if max(self.pieces) < 2**16 else "<u4")
+        self.id_type = np.dtype("<u2" if max(self.pieces) < 2**16 - 1 else "<u4")
+        self.unused_id = np.array(np.iinfo(self.id_type).max, self.id_type)
 
     def encode_words(self, words: pa.Array) -> pa.Array:
         """Each word's ids, as the bytes of an ``id_type`` array.
@@ -146,6 +144,6 @@ def _pieces(settings: dict) -> dict[int, bytes]:
     visible = [byte for byte in range(256) if chr(byte).isprintable() and byte != 0x20]
     hidden = [byte for byte in range(256) if byte not in visible]
     restore = {256 + place: byte for place, byte in enumerate(hidden)}
-    vocabulary = settings["model"]["vocab"]
-    pieces = {token: text.translate(restore).encode("latin-1") for text, token in vocabulary.items()}
+    entries = settings["model"]["vocab"].items()
+    pieces = {token: text.translate(restore).encode("latin-1") for text, token in entries}
     return pieces | {token["id"]: token["content"].encode() for token in settings["added_tokens"]}
