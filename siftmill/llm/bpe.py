@@ -57,23 +57,12 @@ def encode(docs: DataFrame, tokenizer: WordTokenizer, shared_words: int = 2**19)
     table = word_table(docs, tokenizer)
     frequent = most_frequent(table, shared_words)
     texts = keyed(docs).select(*KEY, "row.text")
-    words, marker = matches_of("text", WORD), tokenizer.unused_id
+    marker = tokenizer.unused_id
     mark = F.lit(marker.tobytes())
 
-    # Per document, the ids of its rare words in order, each word closed by the marker.
-    in_order = F.sort_array(F.collect_list(F.struct("position", "ids")))
-    closed = F.transform(in_order, lambda word: F.hex(F.concat(word.ids, mark)))
-    rare = materialize_as_table(
-        texts.select(*KEY, F.posexplode(words).alias("position", "word"))
-        .join(F.broadcast(frequent.select("word")), "word", "anti")
-        .join(table, "word")
-        .dropDuplicates([*KEY, "position", "word", "ids"])
-        .repartition(*KEY)
-        .groupBy(*KEY)
-        .agg(F.unhex(F.concat_ws("", closed)).alias("rare_ids"))
-    )
+    rare = materialize_as_table(_rare_ids(texts, table, frequent, mark))
     paired = join_on(texts, rare, KEY, "left", null_safe=True)
-    split = paired.select("doc_id", "rare_ids", words.alias("keys"))
+    split = paired.select("doc_id", "rare_ids", matches_of("text", WORD).alias("keys"))
     joined, lanes = _join_elements(split, frequent.select("word", "ids"))
     found = [F.coalesce(ids, F.when(word.isNotNull(), mark), F.lit(b"")) for word, ids in lanes]
     placed = joined.select(
@@ -119,6 +108,20 @@ def decode(encoded: DataFrame, tokenizer: WordTokenizer) -> DataFrame:
     return _per_document(placed, assemble, "ids ARRAY<INT>, text STRING")
 
 
+def _rare_ids(texts: DataFrame, table: DataFrame, frequent: DataFrame, mark: Column) -> DataFrame:
+    """Per document: the ids of its words that are not ``frequent``, each closed by ``mark``."""
+    in_order = F.sort_array(F.collect_set(F.struct("position", "ids")))
+    closed = F.transform(in_order, lambda word: F.hex(F.concat(word.ids, mark)))
+    return (
+        texts.select(*KEY, F.posexplode(matches_of("text", WORD)).alias("position", "word"))
+        .join(F.broadcast(frequent.select("word")), "word", "anti")
+        .join(table, "word")
+        .repartition(*KEY)
+        .groupBy(*KEY)
+        .agg(F.unhex(F.concat_ws("", closed)).alias("rare_ids"))
+    )
+
+
 def _join_elements(
     rows: DataFrame, table: DataFrame
 ) -> tuple[DataFrame, list[tuple[Column, Column]]]:
