@@ -16,6 +16,7 @@ from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader
 
+from siftmill.errors import DataError, MissingColumnsError
 from siftmill.functions.base import names_where
 from siftmill.operators.joins import lookup
 from siftmill.sources.delimited import BLANK, EMPTY_IS_NULL, Dialect, convert, text_schema
@@ -45,11 +46,13 @@ def read_by_header(
     table: Table,
     dialect: Dialect = Dialect(),
     extra_columns: int = EXTRA_COLUMNS,
+    must_be_complete: bool = False,
 ) -> DataFrame:
     """The typed records of all files, each with its ``file`` and its ``record_no`` there, from 1.
 
     Each file also gives a row with ``record_no`` 0 for its header. If ``missing_columns`` there
-    lists required columns, the file gives no other rows. One task reads each file.
+    lists required columns, the file gives no other rows, or with ``must_be_complete`` stops the
+    job. One task reads each file.
     """
     names, required, aliases = table.schema.names, table.required, dict(table.aliases)
     dialect = replace(dialect, multiline=True)
@@ -75,10 +78,12 @@ def read_by_header(
             first = next(runs)
             header = [first[place][0].as_py() for place in places]
             if header[-1] is not None:
-                raise ValueError(f"{file} has more than {len(places) - 1} columns")
+                raise DataError(f"{file} has more than {len(places) - 1} columns")
             headings = [(heading or "").strip("\r\N{BYTE ORDER MARK}") for heading in header]
             place_of = {aliases.get(name, name): place for name, place in zip(headings, places)}
             missing = [name for name in required if name not in place_of]
+            if missing and must_be_complete:
+                raise MissingColumnsError(missing, str(file))
             yield labelled(first[:1], 0, {}, ",".join(missing) or None)
             record_no = 1
             for run in () if missing else chain([first[1:]], runs):
@@ -98,11 +103,15 @@ def read_by_header(
     )
 
 
-def require_complete(bound: DataFrame) -> DataFrame:
-    """The records of ``read_by_header``. A file that lacks a required column stops the job."""
-    complaint = F.format_string("%s lacks required columns: %s", "file", "missing_columns")
-    is_record = F.when(F.isnull("missing_columns"), F.col("record_no") > 0)
-    return bound.where(is_record.otherwise(F.raise_error(complaint))).drop("missing_columns")
+def read_records(
+    reader: DataFrameReader | DataStreamReader,
+    path: str,
+    table: Table,
+    dialect: Dialect = Dialect(),
+) -> DataFrame:
+    """Just the records of ``read_by_header``. A file without a required column stops the job."""
+    bound = read_by_header(reader, path, table, dialect, must_be_complete=True)
+    return bound.where(F.col("record_no") > 0).drop("missing_columns")
 
 
 def ingest(

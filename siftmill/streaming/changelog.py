@@ -6,7 +6,7 @@ from pyspark.sql.streaming import StreamingQuery
 from siftmill.operators.changes import surviving
 from siftmill.operators.dedup import keep_last
 from siftmill.sources.delimited import Dialect
-from siftmill.sources.drifting import read_by_header, require_complete
+from siftmill.sources.drifting import read_records
 from siftmill.sources.store import Commit, Store, StoredTable, hash_partition
 from siftmill.sources.tables import PRODUCT_CHANGE_LOG
 from siftmill.streaming.runner import Pace, start_stream
@@ -35,5 +35,5 @@ def start(
         commit.upsert(REPLICA, batch.withColumnRenamed("change_id", "last_change_id"))
 
     reader = spark.readStream.options(**pace.source_options)
-    changes = require_complete(read_by_header(reader, source, PRODUCT_CHANGE_LOG, dialect))
+    changes = read_records(reader, source, PRODUCT_CHANGE_LOG, dialect)
     return start_stream(changes, output, apply, pace)

@@ -17,7 +17,7 @@ from siftmill.plans.orders import rollup
 from siftmill.plans.orders.cleaning import ORDER_DETAILS, as_tally, valid_rows
 from siftmill.plans.orders.incremental import TOTALS
 from siftmill.sources.delimited import Dialect
-from siftmill.sources.drifting import read_by_header, require_complete
+from siftmill.sources.drifting import read_records
 from siftmill.sources.outputs import publish
 from siftmill.sources.store import Commit, Store, StoredTable
 from siftmill.sources.tables import ORDER_FEED
@@ -49,7 +49,7 @@ def _start(
 ) -> StreamingQuery:
     """Hand ``columns`` of each batch's new, valid orders to ``apply``."""
     reader = spark.readStream.options(**pace.source_options)
-    feed = require_complete(read_by_header(reader, source, ORDER_FEED, dialect))
+    feed = read_records(reader, source, ORDER_FEED, dialect)
     arrival = F.struct("line_no", "file", "record_no").alias("arrival")
     rows = valid_rows(feed).select(*dict.fromkeys(["order_id", *columns]), arrival)
     arrivals = FirstArrivals("order_id", "arrival", forget_after)

@@ -6,7 +6,7 @@ import pytest
 from siftmill.errors import DataError, MissingColumnsError
 from siftmill.sources import delimited
 from siftmill.sources.delimited import AS_WRITTEN, Dialect, read_csv, write_csv
-from siftmill.sources.drifting import read_by_header, require_complete
+from siftmill.sources.drifting import read_by_header, read_records
 from siftmill.sources.tables import Table
 from tests.builders import read_rows, write_text
 from tests.comparing import largest_partition, rows
@@ -147,7 +147,7 @@ def test_the_same_lines_give_the_same_records_at_any_size(
     for things in (
         read_csv(spark, path, THINGS),
         read_csv(spark, path, THINGS, Dialect(multiline=True)),
-        require_complete(read_by_header(spark.read, path, THINGS)),
+        read_records(spark.read, path, THINGS),
     ):
         assert rows(things, "n", "name") == expected + [(9, "x")] * padding
 
