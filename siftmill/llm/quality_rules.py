@@ -152,28 +152,39 @@ def _measure(text: Column) -> Column:
 
 
 def _words_in_repeated_phrases(words: Column) -> Column:
-    """Sorting the phrases, each followed by a tab and its start, makes equal ones neighbours."""
+    """Hashes rule out most phrases cheaply, and the others are compared as text.
+
+    Either way a phrase's start is appended to it, so that it survives sorting.
+    """
     offsets = range(_PHRASE_WORDS)
 
-    def entry(start: Column) -> Column:
-        phrase = F.concat_ws(" ", *[words[start + offset] for offset in offsets])
-        return F.concat_ws("\t", phrase, start.cast("string"))
+    def phrase_at(start: Column) -> list[Column]:
+        return [words[start + offset] for offset in offsets]
 
-    def covered_by(item: Column) -> Column:
-        start = F.substring_index(item, "\t", -1).cast("int")
+    def covered_by(entry: Column) -> Column:
+        start = F.substring_index(entry, " ", -1).cast("int")
         return F.array(*[start + offset for offset in offsets])
 
-    def count_covered(entries: Column) -> Column:
-        twins = let(
-            F.transform(entries, lambda item: F.substring_index(item, "\t", 1)),
-            lambda phrases: F.filter(
-                indexes(F.size(phrases) - 1), lambda i: phrases[i] == phrases[i + 1]
-            ),
-        )
-        covered = F.transform(
-            twins, lambda i: F.concat(covered_by(entries[i]), covered_by(entries[i + 1]))
-        )
-        return F.size(F.array_distinct(F.flatten(covered)))
+    hashed = F.transform(
+        indexes(F.size(words) - _PHRASE_WORDS + 1),
+        lambda start: F.shiftleft(F.hash(*phrase_at(start)).cast("bigint"), 32) + start,
+    )
+    suspects = F.transform(
+        _sharing_a_key(hashed, lambda entry: F.shiftright(entry, 32)),
+        lambda entry: entry.bitwiseAND(2**32 - 1).cast("int"),
+    )
+    spelled = F.transform(suspects, lambda start: F.concat_ws(" ", *phrase_at(start), start))
+    repeated = _sharing_a_key(spelled, lambda entry: F.substring_index(entry, " ", _PHRASE_WORDS))
+    return F.size(F.array_distinct(F.flatten(F.transform(repeated, covered_by))))
+
+
+def _sharing_a_key(entries: Column, key: Callable[[Column], Column]) -> Column:
+    """The entries whose ``key``, a leading part of them, another entry has too."""
 
-    starts = indexes(F.size(words) - _PHRASE_WORDS + 1)
-    return let(F.sort_array(F.transform(starts, entry)), count_covered)
+    def with_twin(ordered: Column, keys: Column) -> Column:
+        return F.filter(ordered, lambda _, i: keys[i].isin(F.get(keys, i - 1), F.get(keys, i + 1)))
+
+    return let(
+        F.sort_array(entries),
+        lambda ordered: let(F.transform(ordered, key), lambda keys: with_twin(ordered, keys)),
+    )
