@@ -7,8 +7,9 @@ C-sanitisation, a term ``t`` discloses this share of the information in an entit
     disclosure = PMI(e; t) / IC(e) = 1 - log p(e | t) / log p(e)
 
 It is 1 if the term always points to the entity, and 0 or less if it says nothing about it. A term
-over the threshold is generalised to its first letters, wherever it occurs. If those letters
-disclose too much themselves, or are the whole term, it is removed.
+over the threshold is generalised to its first letters. If those letters disclose too much
+themselves, or are the whole term, it is removed. That happens in every document that holds the
+entity, and in all others too once enough differently worded documents show the link.
 
 Everything runs as Spark SQL. Terms are runs of letters and digits, compared in lower case. Rows
 are treated by their whole text alone, so null or repeated ids pass through and repeated rows get
@@ -39,8 +40,9 @@ _ALWAYS = ""
 class Disclosure:
     """When a term counts as revealing.
 
-    It must stand within ``window`` terms of the entity in ``min_contexts`` differently worded
-    documents, and disclose ``threshold`` of it. Generalising keeps ``stem_length`` characters.
+    It must stand within ``window`` terms of the entity at least once, and disclose ``threshold``
+    of it. If it stands there in ``min_contexts`` differently worded documents, it is masked even
+    in documents without the entity. Generalising keeps ``stem_length`` characters.
     """
 
     threshold: float = 0.95
@@ -60,7 +62,7 @@ class Disclosure:
 
 
 def disclosures(docs: DataFrame, limits: Disclosure = Disclosure()) -> DataFrame:
-    """``entity`` (a hash), ``cue`` and ``disclosure``, for each pair with enough contexts.
+    """``entity`` (a hash), ``cue``, ``contexts`` and ``disclosure``, for every pair seen close.
 
     Documents that word their mentions alike are one piece of evidence, however often they are
     copied. Every document that holds the cue away from the entity is one piece against it.
@@ -79,24 +81,28 @@ def disclosures(docs: DataFrame, limits: Disclosure = Disclosure()) -> DataFrame
     elsewhere = F.greatest(F.col("cue_documents") - F.col("documents"), F.lit(0))
     posterior = F.col("contexts") / (F.col("contexts") + elsewhere)
     disclosed = F.coalesce(1 - F.try_divide(F.log(posterior), F.log("prior")), F.lit(0.0))
-    return pairs.select("entity", "cue", disclosed.alias("disclosure"))
+    return pairs.select("entity", "cue", "contexts", disclosed.alias("disclosure"))
 
 
 def revealing_terms(docs: DataFrame, limits: Disclosure = Disclosure()) -> DataFrame:
-    """``term``, its highest ``disclosure`` and its ``replacement``, for terms over the limit."""
+    """``term``, ``entity``, highest ``disclosure`` and ``replacement``, for terms over the limit.
+
+    A row applies to the documents that hold its ``entity``, or to all if that is null.
+    """
+    scope = F.when(F.col("contexts") < limits.min_contexts, F.col("entity"))
     risky = materialize_as_table(
         disclosures(docs, limits)
         .where(F.col("disclosure") >= limits.threshold)
-        .groupBy(F.col("cue").alias("term"))
+        .groupBy(F.col("cue").alias("term"), scope.alias("entity"))
         .agg(F.max("disclosure").alias("disclosure"))
     )
     is_stem = F.col("term").endswith("*")
     terms = risky.where(~is_stem).withColumn("stem", limits.stem(F.col("term")))
-    stems = risky.where(is_stem).toDF("stem", "stem_disclosure")
+    stems = risky.where(is_stem).groupBy("term").max("disclosure").toDF("stem", "stem_disclosure")
     is_safe = F.col("stem_disclosure").isNull() & (F.length("term") > limits.stem_length)
     replacement = F.when(is_safe, F.col("stem")).otherwise(REMOVED)
     return lookup(terms, stems, ["stem"]).select(
-        "term", "disclosure", replacement.alias("replacement")
+        "term", "entity", "disclosure", replacement.alias("replacement")
     )
 
 
@@ -104,7 +110,8 @@ def find_personal_data(docs: DataFrame, terms: DataFrame) -> DataFrame:
     """Per row: ``doc_id`` and ``spans``, given the ``revealing_terms`` of this or another corpus.
 
     Identifiers come first, by kind and start, then the terms that lie outside them. A span's
-    ``value`` is what replaces it, so the result itself holds no personal data.
+    ``value`` is what replaces it, so the result itself holds no personal data. Terms given
+    without an ``entity`` column apply to all documents.
     """
     return _with_spans(docs, terms).select("row.doc_id", "spans")
 
@@ -151,7 +158,6 @@ def _co_occurrences(docs: DataFrame, limits: Disclosure) -> DataFrame:
         .select("context", F.explode("pairs").alias("pair"))
         .groupBy("pair")
         .agg(F.count("*").alias("documents"), F.count_distinct("context").alias("contexts"))
-        .where(F.col("contexts") >= limits.min_contexts)
         .select(
             F.substring_index("pair", " ", 1).cast("bigint").alias("entity"),
             F.substring_index("pair", " ", -1).alias("cue"),
@@ -161,33 +167,50 @@ def _co_occurrences(docs: DataFrame, limits: Disclosure) -> DataFrame:
     )
 
 
+def _rules(terms: DataFrame) -> DataFrame:
+    """Per ``term``: its ``replacement``, and the ``entities`` that it is limited to, if any."""
+    entity = F.col("entity") if "entity" in terms.columns else F.lit(None).cast("bigint")
+    entities = F.when(F.every(entity.isNotNull()), F.collect_set(entity))
+    return terms.groupBy("term").agg(
+        F.min("replacement").alias("replacement"), entities.alias("entities")
+    )
+
+
 def _with_spans(docs: DataFrame, terms: DataFrame) -> DataFrame:
     """Each whole ``row`` with its ``spans``. Only texts with a revealing term are searched."""
     text_hash = F.xxhash64("text").alias("text_hash")
     held = docs.select(text_hash, "text").select(
         "text_hash", F.explode(_folded(matches_of("text", TERM))).alias("term")
     )
-    replacements = (
-        lookup(held, terms.select("term", "replacement"), ["term"], "inner")
+    rules = (
+        lookup(held, _rules(terms), ["term"], "inner")
         .groupBy("text_hash")
-        .agg(F.map_from_entries(F.collect_set(F.struct("term", "replacement"))).alias("terms"))
+        .agg(F.collect_set(F.struct("term", "replacement", "entities")).alias("rules"))
     )
-    rows = lookup(docs.select(text_hash, F.struct("*").alias("row")), replacements, ["text_hash"])
+    rows = lookup(docs.select(text_hash, F.struct("*").alias("row")), rules, ["text_hash"])
     text = or_empty("row.text")
-    masked = F.transform(
-        find_identifiers(text),
-        lambda span: span.withField("value", F.format_string("[%s]", F.upper(span.kind))),
-    )
-    looked_up = F.transform(
-        find_spans(text, TERM, TERM_KIND),
-        lambda span: span.withField("value", F.try_element_at("terms", F.lower(span.value))),
-    )
+
+    def replacements_beside(entities: Column) -> Column:
+        applying = F.filter(
+            "rules", lambda rule: rule.entities.isNull() | F.arrays_overlap(rule.entities, entities)
+        )
+        return let(applying, lambda found: F.map_from_arrays(found.term, found.replacement))
+
+    def revealing(replacements: Column) -> Column:
+        def replaced(span: Column) -> Column:
+            return span.withField("value", F.try_element_at(replacements, F.lower(span.value)))
+
+        looked_up = F.transform(find_spans(text, TERM, TERM_KIND), replaced)
+        return F.filter(looked_up, lambda span: span.value.isNotNull())
 
     def with_terms(identifiers: Column) -> Column:
-        revealing = F.filter(looked_up, lambda span: span.value.isNotNull())
-        outside = F.filter(
-            outermost(F.concat(identifiers, revealing)), lambda span: span.kind == TERM_KIND
+        masked = F.transform(
+            identifiers,
+            lambda span: span.withField("value", F.format_string("[%s]", F.upper(span.kind))),
         )
-        return F.when(F.isnull("terms"), identifiers).otherwise(F.concat(identifiers, outside))
+        replacements = let(F.transform(identifiers, entity_of), replacements_beside)
+        spans = outermost(F.concat(masked, let(replacements, revealing)))
+        outside = F.filter(spans, lambda span: span.kind == TERM_KIND)
+        return F.when(F.isnull("rules"), masked).otherwise(F.concat(masked, outside))
 
-    return rows.select("row", evaluate_once(let(masked, with_terms)).alias("spans"))
+    return rows.select("row", evaluate_once(let(find_identifiers(text), with_terms)).alias("spans"))

@@ -23,8 +23,11 @@ def test_every_stage_takes_effect(spark, tmp_path, library):
     assert copies.keys() <= {*range(20), 25}
     assert all(copies[doc_id] == 2 for doc_id in [*range(1, 20, 2), 25])
     assert sum(copies[doc_id] for doc_id in range(0, 20, 2)) in (9, 10)
+    # The three words before the address occur nowhere else.
+    revealing, masked = "ththonß bleßin ßoureß. ann@mail.example", "th* bl* ßo*. [EMAIL]"
+    assert texts[25].endswith(revealing)
     for row in encoded:
-        assert row.text == texts[row.doc_id].replace("ann@mail.example", "[EMAIL]")
+        assert row.text == texts[row.doc_id].replace(revealing, masked)
         assert row.ids == library.encode(row.text, add_special_tokens=False).ids
 
 

@@ -70,7 +70,9 @@ def test_the_report_matches_plain_patterns(spark, corpus, documents):
         kinds = Counter(kind for kind, _, _ in spans)
         listed = ",".join(":".join(map(str, span)) for span in spans)
         counts = [kinds[kind] for kind in ("email", "ip", "card", "phone")]
-        return doc["doc_id"], *counts, digest(listed), listed, 0
+        # 'Ask' and 'or' occur only beside the identifiers of this one document.
+        terms = ["term:2:5", "term:27:29"] if doc["doc_id"] == 30 else []
+        return doc["doc_id"], *counts, digest(listed), ",".join([listed, *terms]), len(terms)
 
     result = queries.personal_data(spark, corpus)
     assert Counter(rows(result)) == Counter(map(expected, documents))
@@ -93,22 +95,37 @@ def test_disclosure_is_pointwise_mutual_information_over_information_content(let
     scores = dict(rows(disclosures(letters), "cue", "disclosure"))
     assert scores["thornbury"] == 1
     assert scores["write"] == pytest.approx(math.log((3 / 15) / (3 / 20)) / -math.log(3 / 20))
-    assert "quillon" not in scores
+    assert scores["quillon"] == 1
 
 
 def test_revealing_terms_are_generalised_or_removed(letters, any_size):
     cleaned = dict(rows(sanitise(letters, revealing_terms(letters))))
     assert [cleaned[doc_id] for doc_id in (0, 1, 3, 8)] == [
-        "write to th* at [EMAIL], room [REMOVED]",
-        "😀 the th* desk [REMOVED]: [EMAIL] write soon",
-        "A copied note for Quillon: [EMAIL]",
+        "write [REMOVED] th* [REMOVED] [EMAIL], [REMOVED] [REMOVED]",
+        "😀 the th* [REMOVED] [REMOVED]: [EMAIL] write [REMOVED]",
+        "[REMOVED] [REMOVED] [REMOVED] [REMOVED] [REMOVED]: [EMAIL]",
         "write the report number 0",
     ]
 
 
 def test_a_lower_threshold_takes_in_weaker_terms(letters):
     terms = revealing_terms(letters, Disclosure(threshold=0.1))
-    assert rows(terms, "term") == [("thornbury",), ("write",), ("zx",)]
+    assert rows(terms.where("entity IS NULL"), "term") == [("thornbury",), ("write",), ("zx",)]
+
+
+def test_a_name_beside_an_identifier_that_occurs_once_is_masked(frame, any_size):
+    docs = frame(DOCS, [(1, "a note for Quillon: q@mail.example"), (2, "a quick note for all")])
+    assert rows(sanitise(docs, revealing_terms(docs))) == [
+        (1, "a note for qu*: [EMAIL]"),
+        (2, "a quick note for all"),
+    ]
+
+
+def test_a_thinly_supported_term_is_masked_only_where_its_entity_is(frame, letters):
+    texts = ["Quillon Q@mail.example", "Quillon left", "Quillon x@mail.example", "Thornbury left"]
+    cleaned = sanitise(frame(DOCS, list(enumerate(texts))), revealing_terms(letters))
+    expected = ["[REMOVED] [EMAIL]", "Quillon left", "Quillon [EMAIL]", "th* left"]
+    assert rows(cleaned) == list(enumerate(expected))
 
 
 def test_terms_are_masked_away_from_their_entity_but_not_twice_inside_it(frame):
@@ -128,4 +145,5 @@ def test_sanitising_changes_nothing_but_the_personal_data(cluttered, documents):
     before = Counter((doc["doc_id"], doc["text"]) for doc in documents)
     after = Counter(rows(cleaned, "doc_id", "text"))
     assert after.total() == before.total()
-    assert list(after - before) == [(30, "😀 Ask [EMAIL] or [PHONE], [CARD] at [IP].")]
+    masked = "😀 [REMOVED] [EMAIL] [REMOVED] [PHONE], [CARD] at [IP]."
+    assert list(after - before) == [(30, masked)]
