@@ -22,7 +22,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from siftmill.functions.base import evaluate_once
-from siftmill.llm.columns import let, matches_of, or_empty
+from siftmill.llm.columns import let, matches_of, or_empty, running
 from siftmill.llm.identifiers import entity_of, find_identifiers
 from siftmill.llm.spans import find_spans, gaps_between, outermost, replace_spans
 from siftmill.operators.joins import lookup
@@ -65,11 +65,12 @@ def disclosures(docs: DataFrame, limits: Disclosure = Disclosure()) -> DataFrame
     """``entity`` (a hash), ``cue``, ``contexts`` and ``disclosure``, for every pair seen close.
 
     Documents that word their mentions alike are one piece of evidence, however often they are
-    copied. Every document that holds the cue away from the entity is one piece against it.
+    copied. Every document that holds the cue without the entity is one piece against it.
     """
-    together = materialize_as_table(_co_occurrences(docs, limits))
+    mentioning = materialize_as_table(_mentioning(docs, limits))
+    together = materialize_as_table(_co_occurrences(mentioning, limits))
     entities = together.where(F.col("cue") == _ALWAYS).select(
-        "entity", (F.col("documents") / max(docs.count(), 1)).alias("prior")
+        "entity", F.col("documents").alias("entity_documents")
     )
     frequencies = (
         docs.select(F.explode(limits.cues(matches_of("text", TERM))).alias("cue"))
@@ -77,10 +78,16 @@ def disclosures(docs: DataFrame, limits: Disclosure = Disclosure()) -> DataFrame
         .agg(F.count("*").alias("cue_documents"))
         .join(together.select("cue").distinct(), "cue", "semi")
     )
-    pairs = lookup(lookup(together, frequencies, ["cue"], "inner"), entities, ["entity"], "inner")
-    elsewhere = F.greatest(F.col("cue_documents") - F.col("documents"), F.lit(0))
+    close = lookup(together, entities, ["entity"], "inner")
+    # A cue that is close in all of its entity's documents needs no second count.
+    sometimes_close = close.where(F.col("documents") < F.col("entity_documents"))
+    pairs = lookup(close, frequencies, ["cue"], "inner").join(
+        _shared_documents(mentioning, sometimes_close, limits), ["entity", "cue"], "left"
+    )
+    elsewhere = F.greatest(F.col("cue_documents") - F.coalesce("shared", "documents"), F.lit(0))
+    prior = F.col("entity_documents") / max(docs.count(), 1)
     posterior = F.col("contexts") / (F.col("contexts") + elsewhere)
-    disclosed = F.coalesce(1 - F.try_divide(F.log(posterior), F.log("prior")), F.lit(0.0))
+    disclosed = F.coalesce(1 - F.try_divide(F.log(posterior), F.log(prior)), F.lit(0.0))
     return pairs.select("entity", "cue", "contexts", disclosed.alias("disclosure"))
 
 
@@ -128,33 +135,62 @@ def _folded(terms: Column) -> Column:
     return F.array_distinct(F.transform(terms, lambda term: F.lower(term)))
 
 
-def _co_occurrences(docs: DataFrame, limits: Disclosure) -> DataFrame:
-    """Per entity and cue: in how many ``documents`` and distinct ``contexts`` they are close."""
+def _mentioning(docs: DataFrame, limits: Disclosure) -> DataFrame:
+    """Each ``text`` with an identifier, and its ``mentions``: an entity and the terms around it."""
     text = or_empty("text")
 
-    def mentions(spans: Column) -> Column:
-        def mention(span: Column, before: Column, after: Column) -> Column:
-            near = [F.slice(side, 1, limits.window) for side in (F.reverse(before), after)]
-            return F.struct(entity_of(span).alias("entity"), F.concat(*near).alias("terms"))
+    def mention(span: Column, terms: Column, place: Column) -> Column:
+        before = F.least(place, F.lit(limits.window))
+        near = F.slice(terms, place - before + 1, before + limits.window)
+        return F.struct(entity_of(span).alias("entity"), near.alias("terms"))
 
-        return let(
-            F.transform(gaps_between(text, spans), lambda gap: matches_of(gap, TERM)),
-            lambda gaps: F.transform(spans, lambda span, i: mention(span, gaps[i], gaps[i + 1])),
-        )
+    def mentions(spans: Column) -> Column:
+        def among(gaps: Column) -> Column:
+            ends = running(F.transform(gaps, lambda gap: F.size(gap)), lambda n, size: n + size)
+            places = F.slice(ends, 2, F.size(spans))
+            return let(
+                F.flatten(gaps),
+                lambda terms: F.zip_with(spans, places, lambda span, at: mention(span, terms, at)),
+            )
 
-    def pairs_of(mention: Column) -> Column:
-        cues = F.array_append(limits.cues(mention.terms), _ALWAYS)
-        return F.transform(cues, lambda cue: F.concat_ws(" ", mention.entity.cast("string"), cue))
+        return let(F.transform(gaps_between(text, spans), lambda gap: matches_of(gap, TERM)), among)
 
     found = let(
         find_identifiers(text),
         lambda spans: F.when(F.size(spans) > 0, let(outermost(spans), mentions)),
     )
+    return docs.select("text", evaluate_once(found).alias("mentions")).dropna(subset=["mentions"])
+
+
+def _shared_documents(mentioning: DataFrame, pairs: DataFrame, limits: Disclosure) -> DataFrame:
+    """For the entity and cue of ``pairs``: the ``shared`` documents, however far apart they are."""
+
+    def held(values: Column, name: str) -> DataFrame:
+        texts = mentioning.select(F.xxhash64("text").alias("text_hash"), values.alias("values"))
+        listed = texts.select("text_hash", F.explode("values").alias(name))
+        return lookup(listed, pairs.select(name).distinct(), [name], "semi")
+
+    entities = held(F.array_distinct("mentions.entity"), "entity")
+    return (
+        entities.groupBy("text_hash", "entity")
+        .agg(F.count("*").alias("copies"))
+        .join(held(limits.cues(matches_of("text", TERM)), "cue").distinct(), "text_hash")
+        .groupBy("entity", "cue")
+        .agg(F.sum("copies").alias("shared"))
+    )
+
+
+def _co_occurrences(mentioning: DataFrame, limits: Disclosure) -> DataFrame:
+    """Per entity and cue: in how many ``documents`` and distinct ``contexts`` they are close."""
+
+    def pairs_of(mention: Column) -> Column:
+        cues = F.array_append(limits.cues(mention.terms), _ALWAYS)
+        return F.transform(cues, lambda cue: F.concat_ws(" ", mention.entity.cast("string"), cue))
+
     # Pairs are strings because array_distinct hashes those, but compares structs one by one.
     pairs = F.array_distinct(F.flatten(F.transform("mentions", pairs_of)))
     return (
-        docs.select(evaluate_once(found).alias("mentions"))
-        .select(F.xxhash64("mentions").alias("context"), pairs.alias("pairs"))
+        mentioning.select(F.xxhash64("mentions").alias("context"), pairs.alias("pairs"))
         .select("context", F.explode("pairs").alias("pair"))
         .groupBy("pair")
         .agg(F.count("*").alias("documents"), F.count_distinct("context").alias("contexts"))

@@ -98,6 +98,20 @@ def test_disclosure_is_pointwise_mutual_information_over_information_content(let
     assert scores["quillon"] == 1
 
 
+def test_only_documents_without_the_entity_count_against_a_term(frame, any_size):
+    texts = [f"{verb} Marlowe Lane m@mail.example" for verb in ("ask", "tell", "thank")]
+    texts += [f"Marlowe Lane {'and on ' * 5} m@mail.example"] * 2 + ["a lane"] + ["other"] * 14
+    scores = dict(rows(disclosures(frame(DOCS, list(enumerate(texts)))), "cue", "disclosure"))
+    assert scores["marlowe"] == 1
+    assert scores["lane"] == pytest.approx(1 - math.log(3 / 4) / math.log(5 / 20))
+
+
+def test_the_window_reaches_past_other_identifiers(frame):
+    texts = [f"far Marlowe 192.0.2.{n} m@mail.example 192.0.2.1{n} Lane off" for n in range(3)]
+    docs = frame(DOCS, list(enumerate([*texts, "other"])))
+    assert rows(revealing_terms(docs, Disclosure(window=1)), "term") == [("lane",), ("marlowe",)]
+
+
 def test_revealing_terms_are_generalised_or_removed(letters, any_size):
     cleaned = dict(rows(sanitise(letters, revealing_terms(letters))))
     assert [cleaned[doc_id] for doc_id in (0, 1, 3, 8)] == [
