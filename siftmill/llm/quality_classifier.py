@@ -8,34 +8,27 @@ pass through. Labels that are null, or whose id is null or unknown, teach nothin
 of one id are averaged. Without labels every score is one half. An empty table gives no rows.
 """
 
-from collections.abc import Callable
 from dataclasses import dataclass
 
-import numpy as np
-import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from siftmill.llm.batches import flat_lists, slices
+from siftmill.llm.batches import flat_lists
 from siftmill.llm.network import Network, fit_network
 from siftmill.llm.word_vectors import WordVectors, learn_word_vectors
-from siftmill.workers import Batches, map_batches
-
-# Pooling holds a count for every symbol of every text in a slice.
-_POOLED_ROWS = 256
 
 
 @dataclass(frozen=True)
 class Classifier:
-    """A trained classifier. It holds no DataFrame, so it can be pickled and used elsewhere."""
+    """A trained classifier. Its word vectors are a table in the session's shared folder."""
 
     vectors: WordVectors
     network: Network
 
     def score(self, docs: DataFrame) -> DataFrame:
-        """Per row: ``doc_id`` and ``score``, the probability of label 1. Nothing is shuffled."""
+        """Per row: ``doc_id`` and ``score``, the probability of label 1."""
         texts = docs.select("doc_id", "text")
-        return _pooled(texts, self.vectors, self.network.probabilities, "score DOUBLE")
+        return self.vectors.pool(texts, self.network.probabilities, "score DOUBLE")
 
 
 def train_classifier(
@@ -54,18 +47,7 @@ def train_classifier(
     )
     texts = docs.select("doc_id", "text").join(F.broadcast(sample), "doc_id")
     drawn = texts.select(F.xxhash64(lot, "text").alias("lot"), "label", "text")
-    pooled = _pooled(drawn, vectors, list, "features ARRAY<FLOAT>").dropDuplicates(["lot"])
+    pooled = vectors.pool(drawn, list, "features ARRAY<FLOAT>", waves=1).dropDuplicates(["lot"])
     examples = pooled.orderBy("lot").limit(max_examples).toArrow()
     features = flat_lists(examples["features"])[0].reshape(-1, vectors.pooled_size)
     return Classifier(vectors, fit_network(features, examples["label"].to_numpy(), hidden, seed))
-
-
-def _pooled(texts: DataFrame, vectors: WordVectors, finish: Callable, field: str) -> DataFrame:
-    """Replace ``text`` by ``field``, which ``finish`` makes from the pooled vectors."""
-
-    def pool(batches: Batches) -> Batches:
-        for batch in slices(batches, max_rows=_POOLED_ROWS):
-            values: np.ndarray = finish(vectors.pool(batch["text"]))
-            yield batch.drop_columns("text").append_column(field.split()[0], pa.array(values))
-
-    return map_batches(texts, pool, f"{texts.drop('text').schema.toNullable().toDDL()}, {field}")

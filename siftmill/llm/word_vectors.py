@@ -1,80 +1,236 @@
 """Word vectors by random indexing, and their pooling into one vector per text.
 
-Every symbol gets a fixed *index vector*, a few random entries of +1 or -1. Its word vector is the
+Every word gets a fixed *index vector*, a few random entries of +1 or -1. Its word vector is the
 sum of the index vectors of all its neighbours in the corpus, which is a random projection of its
 co-occurrence counts that never builds them. See Sahlgren, "An introduction to random indexing".
+A rare word's few neighbours say little, and nothing about its script, case or punctuation. So
+each spelling class learns a vector too, which is added in equal part to each of its words' own.
+
+Words go by a 64-bit *name*, a hash of all their bytes. The vocabulary is cut into *shards* by
+name, and texts into *blocks*. A block and a shard exchange one packed message, which holds each
+word once, so a frequent word burdens no task and no task holds the whole vocabulary.
 """
 
+import pickle
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
+from functools import reduce
+from typing import Any
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from siftmill.llm.batches import flat_bytes, map_groups, owners_of, scramble, slices
+from siftmill.llm.vocabulary import Splitter, spelling_hashes
+from siftmill.workers import Batches, map_batches
+from siftmill.workspace import materialize_as_table
 
-from siftmill.llm.batches import owners_of, slices, sum_over_partitions
-from siftmill.llm.vocabulary import Alphabet, Splitter, count_words
-from siftmill.workers import Batches
+BLOCK_BYTES = 2**23
 
 _WORDS = Splitter()
 _INDEX_ENTRIES = 4
+_SUMS = "shard BIGINT, names BINARY, sums BINARY"
+_BLOCKS = "content BINARY, requests ARRAY<STRUCT<shard: BIGINT, names: BINARY>>"
+_REQUESTS = pa.list_(pa.struct({"shard": pa.int64(), "names": pa.binary()}))
 
 
 @dataclass(frozen=True)
 class WordVectors:
-    """One unit vector per symbol of ``alphabet``; zero for a symbol without neighbours."""
+    """A stored ``table`` with a vector for every word of a corpus, one row to a shard."""
 
-    alphabet: Alphabet
-    vectors: np.ndarray
+    table: DataFrame
+    shards: int
+    dimensions: int
+    block_bytes: int
 
     @property
     def pooled_size(self) -> int:
-        return 2 * self.vectors.shape[1] + 3
+        return 2 * self.dimensions + 3
 
-    def pool(self, texts: pa.Array) -> np.ndarray:
-        """One row per text: the mean and the variance of its words' vectors.
+    def pool(self, texts: DataFrame, finish: Callable, field: str, waves: int = 4) -> DataFrame:
+        """Replace ``text`` by ``field``, which ``finish`` makes from rows of pooled vectors.
 
-        Three numbers that averaging loses follow: how many vectors there were, how many of them
-        differ, and the share that repeat the one before. A text without words pools to zeros.
+        A row is the mean and the variance of its words' unit vectors; a word that the corpus lacks
+        has its spelling class's alone. Three numbers that averaging loses follow: how many
+        words there were, how many of them differ, and the share that repeat the one before. A
+        text without words pools to zeros. Only one of the ``waves`` is shuffled at a time.
         """
-        words = _WORDS(texts)
-        owners = owners_of(words.bounds)
-        cells = owners * len(self.alphabet) + self.alphabet.symbols(words.distinct)[words.codes]
-        counts = np.bincount(cells, minlength=len(texts) * len(self.alphabet))
-        counts = counts.reshape(len(texts), -1).astype(np.float32)
-        sizes = np.diff(words.bounds)
-        per_word = 1 / np.maximum(sizes, 1)
-        mean = counts @ self.vectors * per_word[:, None]
-        variance = counts @ self.vectors**2 * per_word[:, None] - mean**2
-        echoes = np.bincount(owners[1:][cells[1:] == cells[:-1]], minlength=len(texts))
-        variety = np.log1p(np.count_nonzero(counts, axis=1))
-        pooled = np.column_stack([mean, variance, np.log1p(sizes), variety, echoes * per_word])
-        return pooled.astype(np.float32)
+        shards, dimensions, block_bytes = self.shards, self.dimensions, self.block_bytes
+        schema = f"{texts.drop('text').schema.toNullable().toDDL()}, {field}"
+        waves = min(waves, shards)
+
+        def ask(batches: Batches) -> Batches:
+            for batch in slices(batches, max_size=block_bytes):
+                names, classes, codes, bounds = _named_words(batch["text"])
+                content = _pack((batch.drop_columns("text"), classes, codes, bounds))
+                requests = [(shard, names[own].tobytes()) for shard, own in _cut(names, shards)]
+                yield pa.record_batch(
+                    {"content": [content], "requests": pa.array([requests], _REQUESTS)}
+                )
+
+        def answer(shard: pa.Table) -> pa.RecordBatch:
+            known, sums = _total(shard.filter(shard["block"].is_null()), dimensions)
+            requests, answers = shard.filter(shard["block"].is_valid()), []
+            for names in map(_read_names, requests["names"]):
+                found = np.zeros((len(names), dimensions), sums.dtype)
+                places = np.searchsorted(known, names)
+                is_known = places < np.searchsorted(known, names, "right")
+                found[is_known] = sums[places[is_known]]
+                answers.append(_pack_sums(found))
+            keys = {key: requests[key].to_numpy() for key in ("block", "shard")}
+            return pa.record_batch(keys | {"sums": pa.array(answers, pa.binary())})
+
+        def finish_block(block: pa.Table) -> pa.RecordBatch:
+            rows, classes, codes, bounds = _unpack(block["content"].drop_null()[0])
+            answers = block.sort_by("shard")["sums"].drop_null()
+            parts = (_unit_columns(_unpack_sums(sums)) for sums in answers)
+            vectors = np.hstack([np.zeros((dimensions, 0), np.float32), *parts])
+            _add_classes(vectors, classes)
+            values = finish(_pool(vectors, codes, bounds))
+            return rows.append_column(field.split()[0], pa.array(values))
+
+        asking = map_batches(texts, ask, _BLOCKS)
+        blocks = materialize_as_table(asking.withColumn("block", F.monotonically_increasing_id()))
+
+        def wave(number: int) -> DataFrame:
+            own = blocks.where(F.pmod(F.xxhash64("block"), F.lit(waves)) == number)
+            asked = own.select("block", F.inline("requests")).unionByName(self.table, True)
+            answers = map_groups(asked, "shard", answer, "block BIGINT, shard BIGINT, sums BINARY")
+            answered = answers.unionByName(own.select("block", "content"), True)
+            return materialize_as_table(map_groups(answered, "block", finish_block, schema))
+
+        return reduce(lambda done, more: done.union(more), map(wave, range(waves)))
 
 
 def learn_word_vectors(
-    docs: DataFrame, words: int = 2048, classes: int = 4096, dimensions: int = 64, seed: int = 0
+    docs: DataFrame, dimensions: int = 64, seed: int = 0, block_bytes: int = BLOCK_BYTES
 ) -> WordVectors:
     """Learn from every pair of adjacent words in ``docs``. Case and punctuation are kept.
 
-    The most frequent ``words`` have a vector each, and all others share one per spelling class.
+    Every word has a vector of its own, however rare it is. ``block_bytes`` changes no result.
+    """
+    shards = 1 + (docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0) // block_bytes
+    salts = np.random.default_rng(seed).integers(2**64, size=_INDEX_ENTRIES, dtype=np.uint64)
+
+    def add_neighbours(batches: Batches) -> Batches:
+        for batch in slices(batches, max_size=block_bytes):
+            names, classes, codes, bounds = _named_words(batch["text"])
+            adjacent = np.diff(owners_of(bounds)) == 0
+            left, right = codes[:-1][adjacent].astype(np.intp), codes[1:][adjacent].astype(np.intp)
+            sums = np.zeros((len(names), dimensions), np.int32)
+            sides = (left, right), (right, left), (classes[left], right), (classes[right], left)
+            for salt in salts:
+                drawn = scramble(names + salt)
+                place = (drawn % dimensions).astype(np.int32)
+                sign = 1 - 2 * (drawn >> 63).astype(np.int32)
+                for word, neighbour in sides:
+                    np.add.at(sums.ravel(), word * dimensions + place[neighbour], sign[neighbour])
+            for shard, own in _cut(names, shards):
+                yield _sums_row(shard, names[own], sums[own])
+
+    def add_blocks(shard: pa.Table) -> pa.RecordBatch:
+        return _sums_row(shard["shard"][0].as_py(), *_total(shard, dimensions))
+
+    partial = map_batches(docs.select("text"), add_neighbours, _SUMS)
+    table = materialize_as_table(map_groups(partial, "shard", add_blocks, _SUMS))
+    return WordVectors(table, shards, dimensions, block_bytes)
+
+
+def _named_words(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """The words of ``texts`` as ``names[codes]``, cut at ``bounds``, with the names ascending.
+
+    Their spelling classes are ``names[classes[codes]]``.
     """
-    alphabet = Alphabet.of(count_words(docs, _WORDS), words, classes)
-    random, size = np.random.default_rng(seed), len(alphabet) * dimensions
-    places = random.integers(dimensions, size=(_INDEX_ENTRIES, len(alphabet)))
-    signs = random.choice([-1.0, 1.0], places.shape)
-
-    def add_neighbours(batches: Batches) -> np.ndarray:
-        sums = np.zeros(size)
-        for batch in slices(batches):
-            split = _WORDS(batch["text"])
-            symbols = alphabet.symbols(split.distinct)[split.codes].astype(np.intp)
-            adjacent = np.diff(owners_of(split.bounds)) == 0
-            left, right = symbols[:-1][adjacent], symbols[1:][adjacent]
-            for row, neighbour in ((left * dimensions, right), (right * dimensions, left)):
-                for place, sign in zip(places, signs):
-                    np.add.at(sums, row + place[neighbour], sign[neighbour])
-        return sums
-
-    sums = sum_over_partitions(docs.select("text"), add_neighbours, size).reshape(-1, dimensions)
+    words = _WORDS(texts)
+    data, bounds = flat_bytes(words.distinct)
+    places = np.arange(1, len(data) + 1) - bounds[owners_of(bounds)]
+    hashes = np.add.reduceat(scramble((places.astype(np.uint64) << 8) | data), bounds[:-1])
+    spellings = spelling_hashes(words.distinct).astype(np.uint64)
+    names, codes = np.unique(scramble(np.append(hashes, spellings)), return_inverse=True)
+    own, of_class = codes.astype(np.int32).reshape(2, -1)
+    classes = np.arange(len(names), dtype=np.int32)
+    classes[own] = of_class
+    return names, classes, own[words.codes], words.bounds
+
+
+def _cut(names: np.ndarray, shards: int) -> Iterator[tuple[int, slice]]:
+    """Each shard that has some of the ascending ``names``, and where they lie."""
+    numbers, starts = np.unique(((names >> 32) * shards) >> 32, return_index=True)
+    return zip(numbers.tolist(), map(slice, starts, [*starts[1:], None]))
+
+
+def _total(rows: pa.Table, dimensions: int) -> tuple[np.ndarray, np.ndarray]:
+    """The distinct names of ``rows`` in ascending order, and the total of each one's sums."""
+    listed = list(map(_read_names, rows["names"]))
+    names = np.unique(np.concatenate([np.zeros(0, np.uint64), *listed]))
+    totals = np.zeros((len(names), dimensions), np.int64)
+    for own, sums in zip(listed, rows["sums"]):
+        totals[np.searchsorted(names, own)] += _unpack_sums(sums)
+    return names, totals
+
+
+def _unit_columns(sums: np.ndarray) -> np.ndarray:
     lengths = np.linalg.norm(sums, axis=1, keepdims=True)
-    return WordVectors(alphabet, (sums / np.maximum(lengths, 1)).astype(np.float32))
+    return (sums / np.maximum(lengths, 1)).T.astype(np.float32, order="C")
+
+
+def _add_classes(vectors: np.ndarray, classes: np.ndarray) -> None:
+    """Add its class's column to each column, and scale it back to length 1, in place."""
+    for entries in vectors:
+        entries += entries[classes]
+    lengths = np.sqrt(sum(entries**2 for entries in vectors))
+    vectors /= np.where(lengths > 0, lengths, 1)
+
+
+def _pool(vectors: np.ndarray, codes: np.ndarray, bounds: np.ndarray) -> np.ndarray:
+    """One pooled row per text, from one column of ``vectors`` per code."""
+    sizes, owners, codes = np.diff(bounds), owners_of(bounds), codes.astype(np.intp)
+    filled, per_word = np.flatnonzero(sizes), 1 / np.maximum(sizes, 1)
+    sums, squares = np.zeros((2, len(vectors), len(sizes)), np.float32)
+    for dimension, entries in enumerate(vectors):
+        values = entries[codes]
+        sums[dimension, filled] = np.add.reduceat(values, bounds[filled])
+        squares[dimension, filled] = np.add.reduceat(values**2, bounds[filled])
+    mean = sums * per_word
+    variance = squares * per_word - mean**2
+    cells = (owners << 32) | codes
+    echoes = np.bincount(owners[1:][cells[1:] == cells[:-1]], minlength=len(sizes))
+    cells.sort()
+    repeats = np.bincount(owners[1:][cells[1:] == cells[:-1]], minlength=len(sizes))
+    counted = np.log1p(sizes), np.log1p(sizes - repeats), echoes * per_word
+    return np.column_stack([mean.T, variance.T, *counted]).astype(np.float32)
+
+
+def _sums_row(shard: int, names: np.ndarray, sums: np.ndarray) -> pa.RecordBatch:
+    row = {"shard": shard, "names": names.tobytes(), "sums": _pack_sums(sums)}
+    return pa.RecordBatch.from_pylist([row])
+
+
+def _read_names(names: pa.Scalar) -> np.ndarray:
+    return np.frombuffer(names.as_py(), np.uint64)
+
+
+def _pack_sums(sums: np.ndarray) -> bytes:
+    """Nearly all sums fit one byte. The others are listed beside them in full."""
+    small = sums.astype(np.int8)
+    large = np.flatnonzero(small != sums)
+    return _pack((small, large, sums.take(large)))
+
+
+def _unpack_sums(packed: pa.Scalar) -> np.ndarray:
+    small, large, values = _unpack(packed)
+    sums = small.astype(np.int64)
+    sums.put(large, values)
+    return sums
+
+
+def _pack(value: Any) -> bytes:
+    data = pickle.dumps(value)
+    return len(data).to_bytes(8) + pa.compress(data, "zstd", asbytes=True)
+
+
+def _unpack(packed: pa.Scalar) -> Any:
+    data = packed.as_py()
+    return pickle.loads(pa.decompress(data[8:], int.from_bytes(data[:8]), "zstd"))

@@ -1,7 +1,6 @@
 import zlib
 
 import numpy as np
-import pyarrow as pa
 import pytest
 
 from siftmill.llm import queries
@@ -10,7 +9,7 @@ from siftmill.llm.quality_classifier import train_classifier
 from siftmill.llm.tables import DOCUMENTS, LABELS
 from siftmill.llm.word_vectors import learn_word_vectors
 from tests.comparing import rows
-from tests.llm.texts import DOCS, read_table, write_table
+from tests.llm.texts import DOCS, prose, read_table, write_table
 
 LABELLED = "doc_id BIGINT, label INT"
 
@@ -19,6 +18,15 @@ def is_held_out(doc_id: int) -> bool:
     return zlib.crc32(str(doc_id).encode()) % 5 == 0
 
 
+def pooled(frame, learned, texts: list[str | None]) -> np.ndarray:
+    found = learned.pool(frame(DOCS, list(enumerate(texts))), list, "pooled ARRAY<FLOAT>")
+    return np.array([row for _, row in rows(found)])
+
+
+def vectors_of(frame, learned, words: list[str]) -> np.ndarray:
+    return pooled(frame, learned, words)[:, : learned.dimensions]
+
+
 @pytest.fixture(scope="module")
 def sample_scores(spark, warehouse) -> list[tuple]:
     return rows(queries.quality_scores(spark, warehouse))
@@ -67,11 +75,29 @@ def test_without_labels_every_score_is_one_half(frame):
 def test_words_with_the_same_neighbours_get_the_same_vector(frame):
     texts = ["the cat sleeps", "the dog sleeps", "prices fell sharply"] * 3
     learned = learn_word_vectors(frame(DOCS, list(enumerate(texts))))
-    cat, dog, fell = learned.vectors[learned.alphabet.symbols(pa.array(["cat", "dog", "fell"]))]
+    cat, dog, fell = vectors_of(frame, learned, ["cat", "dog", "fell"])
     assert cat @ dog == pytest.approx(1)
     assert abs(cat @ fell) < 0.5
 
 
+def test_rare_words_that_are_spelled_alike_are_told_apart(frame):
+    docs = frame(DOCS, [(1, "the carpet lies"), (2, "a cabinet falls")])
+    classifier = train_classifier(docs, frame(LABELLED, [(1, 0), (2, 1)]))
+    asked = frame(DOCS, [(1, "the carpet falls"), (2, "the cabinet falls")])
+    (_, carpet), (_, cabinet) = rows(classifier.score(asked))
+    assert carpet != pytest.approx(cabinet)
+
+
+def test_pooled_vectors_do_not_depend_on_blocks_and_shards(frame):
+    texts = ["a " * 500, None, *[prose(seed, 60) for seed in range(12)]]
+    docs, asked = frame(DOCS, list(enumerate(texts))), [*texts, "unseen"]
+    whole = pooled(frame, learn_word_vectors(docs), asked)
+    assert pooled(frame, learn_word_vectors(docs, block_bytes=300), asked) == pytest.approx(whole)
+    assert np.linalg.norm(whole[0, :64]) == pytest.approx(1)
+    assert whole[0, -3:] == pytest.approx([np.log(501), np.log(2), 499 / 500])
+    assert not whole[1].any() and not whole[-1, :-3].any()
+
+
 def test_the_network_learns_what_no_line_separates_and_knows_its_error():
     draw = np.random.default_rng(0)
     points = draw.normal(size=(6000, 2))
