@@ -6,7 +6,7 @@ from itertools import islice
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from siftmill.operators.custom import Reduction, Stretch, Values, reduce_values
+from siftmill.operators.custom import Reduction, Stretch, Values, reduce_groups, reduce_values
 from siftmill.operators.groups import exact_centres
 from siftmill.operators.joins import lookup
 
@@ -75,9 +75,16 @@ def trimmed_mean_in_stretches(percent: int = 10) -> Reduction:
 
 
 def typical_per_user(
-    requests: DataFrame, reduction: Callable[[Values], float], name: str
+    requests: DataFrame, reduction: Callable[[Values], float] | Reduction, name: str
 ) -> DataFrame:
-    """Each user's number of requests, and their response times reduced by the caller's logic."""
+    """Each user's number of requests, and their response times reduced by the caller's logic.
+
+    A plain function gets all of a user's values in one task. A ``Reduction`` lets several tasks
+    share a busy user.
+    """
     known = requests.dropna(subset=["user_id"])
-    reduced = reduce_values(known, ["user_id"], TIME, reduction, "double", name)
+    if isinstance(reduction, Reduction):
+        reduced = reduce_groups(known, ["user_id"], TIME, reduction, name)
+    else:
+        reduced = reduce_values(known, ["user_id"], TIME, reduction, "double", name)
     return reduced.withColumnRenamed("group_rows", "request_count")

@@ -37,4 +37,5 @@ def approx_latency_percentiles(spark: SparkSession, warehouse: str) -> DataFrame
 def custom_group_reduction(spark: SparkSession, warehouse: str) -> DataFrame:
     """Each user's mean response time without their fastest and slowest tenth."""
     requests = REQUEST_LOG.load(spark, warehouse)
-    return latency.typical_per_user(requests, latency.trimmed_mean, "trimmed_mean_ms")
+    reduction = latency.trimmed_mean_in_stretches()
+    return latency.typical_per_user(requests, reduction, "trimmed_mean_ms")

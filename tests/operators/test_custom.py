@@ -5,7 +5,7 @@ import pytest
 from pyspark.errors import PythonException
 
 from siftmill.operators.custom import Reduction, reduce_groups, reduce_values, row_logic
-from siftmill.plans.gateway.latency import trimmed_mean, trimmed_mean_in_stretches
+from siftmill.plans.gateway.latency import trimmed_mean, trimmed_mean_in_stretches, typical_per_user
 from tests.comparing import rows, values
 
 _DICE = random.Random(5)
@@ -34,6 +34,14 @@ def test_a_trimmed_mean_is_exact_in_one_step_or_across_stretches(numbers):
     ]
 
 
+def test_a_busy_user_is_reduced_in_stretches_with_the_same_result(spark):
+    requests = spark.range(250_000).selectExpr("'busy' AS user_id", "id % 1000 AS response_time_ms")
+    stretches = Reduction(lambda stretch: None, len, "int")
+    assert rows(typical_per_user(requests, stretches, "stretches")) == [("busy", 250_000, 3)]
+    for reduction in (trimmed_mean, trimmed_mean_in_stretches()):
+        assert rows(typical_per_user(requests, reduction, "mean")) == [("busy", 250_000, 499.5)]
+
+
 def test_no_call_sees_more_than_one_stretch(numbers):
     longest = Reduction(lambda stretch: len(stretch.values), max, "int")
     found = reduce_groups(numbers, ["key"], "value", longest, "longest", stretch_rows=4)
