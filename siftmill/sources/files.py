@@ -2,6 +2,7 @@
 
 import re
 import uuid
+from collections.abc import Iterable
 from urllib.parse import unquote
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -10,6 +11,8 @@ from pyspark.sql import functions as F
 # About what one task reads at least, since a Parquet row group cannot be split.
 _ROW_GROUP_BYTES = 32 * 1024 * 1024
 
+_COPY_BYTES = 1024 * 1024
+
 
 def spread(scan: DataFrame) -> DataFrame:
     """Rebalance a Parquet table whose files are too few and too small to occupy the cores.
@@ -117,6 +120,22 @@ def move(spark: SparkSession, source: str, target: str) -> None:
         raise FileExistsError(target)
 
 
+def concatenate(spark: SparkSession, uris: Iterable[str], target: str) -> None:
+    """Create the file ``target`` from the bytes of listed files, one after the other."""
+    system, location = _locate(spark, target)
+    joined = system.create(location, False)
+    try:
+        for uri in uris:
+            source_system, source = _locate(spark, unquote(uri))
+            part = source_system.open(source)
+            try:
+                spark._jvm.org.apache.hadoop.io.IOUtils.copyBytes(part, joined, _COPY_BYTES)
+            finally:
+                part.close()
+    finally:
+        joined.close()
+
+
 def read_note(spark: SparkSession, path: str) -> str:
     """The text of a small UTF-8 file."""
     system, location = _locate(spark, path)

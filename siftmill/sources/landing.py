@@ -3,7 +3,7 @@
 Every row is written once, with the values it has.
 """
 
-from collections.abc import Callable, Iterator, Sequence
+from collections.abc import Callable, Iterable, Iterator, Sequence
 from functools import partial
 
 from pyspark.sql import DataFrame
@@ -32,9 +32,23 @@ def as_lines(df: DataFrame, inbox: str) -> None:
 
 
 def as_one_csv(df: DataFrame, inbox: str) -> None:
-    """Write the rows to ``inbox`` as one CSV file, in the order of ``line_no`` but without it."""
-    ordered = df.repartition(1).sortWithinPartitions("line_no").drop("line_no")
-    csv_writer(ordered).option("maxRecordsPerFile", 0).save(inbox)
+    """Write the rows to ``inbox`` as one CSV file, in the order of ``line_no`` but without it.
+
+    Ranges of rows are sorted and formatted in parallel. Only their bytes are joined serially.
+    """
+    spark, folder = df.sparkSession, scratch_path(df.sparkSession, "parts")
+    ordered = df.repartitionByRange("line_no").sortWithinPartitions("line_no").drop("line_no")
+    csv_writer(ordered.limit(0)).save(f"{folder}/header")
+    csv_writer(ordered).options(header=False, maxRecordsPerFile=0).save(f"{folder}/rows")
+    header, parts = (files.list_files(spark, f"{folder}/{name}") for name in ("header", "rows"))
+    files.concatenate(spark, header + in_task_order(parts), f"{folder}/whole.csv")
+    files.move(spark, f"{folder}/whole.csv", f"{inbox}/part-00000.csv")
+    files.delete(spark, folder)
+
+
+def in_task_order(parts: Iterable[str]) -> list[str]:
+    """Part files, one from each task of a write, in the order of their tasks' numbers."""
+    return sorted(parts, key=lambda uri: int(uri.rpartition("/")[2].split("-")[1]))
 
 
 def as_documents(df: DataFrame, inbox: str) -> None:
