@@ -25,13 +25,15 @@ from pyspark.sql import functions as F
 from siftmill.llm.batches import flat_bytes, map_groups, owners_of, scramble, slices
 from siftmill.llm.vocabulary import Splitter, spelling_hashes
 from siftmill.workers import Batches, map_batches
-from siftmill.workspace import materialize_as_table
+from siftmill.workspace import materialize_as_table, temporary_table
 
 BLOCK_BYTES = 2**23
 
 _WORDS = Splitter()
 _INDEX_ENTRIES = 4
+_BLOCKS_PER_TASK = 4
 _SUMS = "shard BIGINT, names BINARY, sums BINARY"
+_ANSWERS = "block BIGINT, shard BIGINT, sums BINARY"
 _BLOCKS = "content BINARY, requests ARRAY<STRUCT<shard: BIGINT, names: BINARY>>"
 _REQUESTS = pa.list_(pa.struct({"shard": pa.int64(), "names": pa.binary()}))
 
@@ -49,23 +51,29 @@ class WordVectors:
     def pooled_size(self) -> int:
         return 2 * self.dimensions + 3
 
-    def pool(self, texts: DataFrame, finish: Callable, field: str, waves: int = 4) -> DataFrame:
+    def pool(self, texts: DataFrame, finish: Callable, field: str, waves: int = 8) -> DataFrame:
         """Replace ``text`` by ``field``, which ``finish`` makes from rows of pooled vectors.
 
         A row is the mean and the variance of its words' unit vectors; a word that the corpus lacks
         has its spelling class's alone. Three numbers that averaging loses follow: how many
         words there were, how many of them differ, and the share that repeat the one before. A
-        text without words pools to zeros. Only one of the ``waves`` is shuffled at a time.
+        text without words pools to zeros.
+
+        The texts are read once for each of the ``waves``, and only one wave's blocks and messages
+        are on disk at a time. Their number changes no result.
         """
         shards, dimensions, block_bytes = self.shards, self.dimensions, self.block_bytes
         schema = f"{texts.drop('text').schema.toNullable().toDDL()}, {field}"
         waves = min(waves, shards)
+        # A wave thins out every partition. Joined partitions fill their blocks again.
+        cores = texts.sparkSession.sparkContext.defaultParallelism
+        tasks = max(cores, shards // (waves * _BLOCKS_PER_TASK))
 
         def ask(batches: Batches) -> Batches:
             for batch in slices(batches, max_size=block_bytes):
                 names, classes, codes, bounds = _named_words(batch["text"])
                 content = _pack((batch.drop_columns("text"), classes, codes, bounds))
-                requests = [(shard, names[own].tobytes()) for shard, own in _cut(names, shards)]
+                requests = [(shard, _pack_names(names[own])) for shard, own in _cut(names, shards)]
                 yield pa.record_batch(
                     {"content": [content], "requests": pa.array([requests], _REQUESTS)}
                 )
@@ -73,7 +81,7 @@ class WordVectors:
         def answer(shard: pa.Table) -> pa.RecordBatch:
             known, sums = _total(shard.filter(shard["block"].is_null()), dimensions)
             requests, answers = shard.filter(shard["block"].is_valid()), []
-            for names in map(_read_names, requests["names"]):
+            for names in map(_unpack_names, requests["names"]):
                 found = np.zeros((len(names), dimensions), sums.dtype)
                 places = np.searchsorted(known, names)
                 is_known = places < np.searchsorted(known, names, "right")
@@ -91,15 +99,15 @@ class WordVectors:
             values = finish(_pool(vectors, codes, bounds))
             return rows.append_column(field.split()[0], pa.array(values))
 
-        asking = map_batches(texts, ask, _BLOCKS)
-        blocks = materialize_as_table(asking.withColumn("block", F.monotonically_increasing_id()))
-
         def wave(number: int) -> DataFrame:
-            own = blocks.where(F.pmod(F.xxhash64("block"), F.lit(waves)) == number)
-            asked = own.select("block", F.inline("requests")).unionByName(self.table, True)
-            answers = map_groups(asked, "shard", answer, "block BIGINT, shard BIGINT, sums BINARY")
-            answered = answers.unionByName(own.select("block", "content"), True)
-            return materialize_as_table(map_groups(answered, "block", finish_block, schema))
+            own = texts.where(F.pmod(F.xxhash64("text"), F.lit(waves)) == number).coalesce(tasks)
+            asking = map_batches(own, ask, _BLOCKS)
+            numbered = asking.withColumn("block", F.monotonically_increasing_id())
+            with temporary_table(numbered) as blocks:
+                asked = blocks.select("block", F.inline("requests")).unionByName(self.table, True)
+                answers = map_groups(asked, "shard", answer, _ANSWERS)
+                answered = answers.unionByName(blocks.select("block", "content"), True)
+                return materialize_as_table(map_groups(answered, "block", finish_block, schema))
 
         return reduce(lambda done, more: done.union(more), map(wave, range(waves)))
 
@@ -163,7 +171,9 @@ def _cut(names: np.ndarray, shards: int) -> Iterator[tuple[int, slice]]:
 
 def _total(rows: pa.Table, dimensions: int) -> tuple[np.ndarray, np.ndarray]:
     """The distinct names of ``rows`` in ascending order, and the total of each one's sums."""
-    listed = list(map(_read_names, rows["names"]))
+    listed = list(map(_unpack_names, rows["names"]))
+    if len(listed) == 1:
+        return listed[0], _unpack_sums(rows["sums"][0])
     names = np.unique(np.concatenate([np.zeros(0, np.uint64), *listed]))
     totals = np.zeros((len(names), dimensions), np.int64)
     for own, sums in zip(listed, rows["sums"]):
@@ -204,33 +214,51 @@ def _pool(vectors: np.ndarray, codes: np.ndarray, bounds: np.ndarray) -> np.ndar
 
 
 def _sums_row(shard: int, names: np.ndarray, sums: np.ndarray) -> pa.RecordBatch:
-    row = {"shard": shard, "names": names.tobytes(), "sums": _pack_sums(sums)}
+    row = {"shard": shard, "names": _pack_names(names), "sums": _pack_sums(sums)}
     return pa.RecordBatch.from_pylist([row])
 
 
-def _read_names(names: pa.Scalar) -> np.ndarray:
-    return np.frombuffer(names.as_py(), np.uint64)
+def _pack_names(names: np.ndarray) -> bytes:
+    """The gaps between ascending names, byte by byte, so that their high zeros lie together."""
+    gaps = np.diff(names, prepend=np.uint64(0))
+    return _compress(gaps.view(np.uint8).reshape(-1, 8).T.tobytes())
+
+
+def _unpack_names(packed: pa.Scalar) -> np.ndarray:
+    planes = np.frombuffer(_decompress(packed.as_py()), np.uint8).reshape(8, -1)
+    return np.frombuffer(planes.T.tobytes(), np.uint64).cumsum()
 
 
 def _pack_sums(sums: np.ndarray) -> bytes:
-    """Nearly all sums fit one byte. The others are listed beside them in full."""
-    small = sums.astype(np.int8)
-    large = np.flatnonzero(small != sums)
-    return _pack((small, large, sums.take(large)))
+    """Most sums are zero and take one bit. Nearly all others fit one byte; the rest follow."""
+    filled = sums != 0
+    values = sums.take(np.flatnonzero(filled))
+    is_large = np.abs(values) > 127
+    small = np.where(is_large, 0, values).astype(np.int8)
+    parts = np.packbits(filled), small, values[is_large].astype(np.int64)
+    return pickle.dumps((sums.shape, [_compress(part.tobytes()) for part in parts]))
 
 
 def _unpack_sums(packed: pa.Scalar) -> np.ndarray:
-    small, large, values = _unpack(packed)
-    sums = small.astype(np.int64)
-    sums.put(large, values)
+    shape, parts = pickle.loads(packed.as_py())
+    bits, small, large = map(np.frombuffer, map(_decompress, parts), (np.uint8, np.int8, np.int64))
+    sums, values = np.zeros(shape, np.int64), small.astype(np.int64)
+    values[small == 0] = large
+    sums.put(np.flatnonzero(np.unpackbits(bits).view(bool)), values)
     return sums
 
 
 def _pack(value: Any) -> bytes:
-    data = pickle.dumps(value)
-    return len(data).to_bytes(8) + pa.compress(data, "zstd", asbytes=True)
+    return _compress(pickle.dumps(value))
 
 
 def _unpack(packed: pa.Scalar) -> Any:
-    data = packed.as_py()
-    return pickle.loads(pa.decompress(data[8:], int.from_bytes(data[:8]), "zstd"))
+    return pickle.loads(_decompress(packed.as_py()))
+
+
+def _compress(data: bytes) -> bytes:
+    return len(data).to_bytes(8) + pa.compress(data, "zstd", asbytes=True)
+
+
+def _decompress(data: bytes) -> pa.Buffer:
+    return pa.decompress(data[8:], int.from_bytes(data[:8]), "zstd")

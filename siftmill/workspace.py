@@ -9,8 +9,9 @@ import tempfile
 import threading
 import uuid
 import zipfile
-from collections.abc import Callable, Iterable
+from collections.abc import Callable, Iterable, Iterator
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
 from pathlib import Path
 from typing import Any, TypeVar
 
@@ -83,7 +84,20 @@ def materialize_as_table(df: DataFrame) -> DataFrame:
     and the shuffle files behind it are released. Use it in loops too: a checkpoint inherits its
     plan's size estimate, which a self-join squares on every pass.
     """
+    return _write_table(df, scratch_path(df.sparkSession, "table"))
+
+
+@contextmanager
+def temporary_table(df: DataFrame) -> Iterator[DataFrame]:
+    """Like ``materialize_as_table``, but the table is deleted when the block ends."""
     path = scratch_path(df.sparkSession, "table")
+    try:
+        yield _write_table(df, path)
+    finally:
+        files.delete(df.sparkSession, path)
+
+
+def _write_table(df: DataFrame, path: str) -> DataFrame:
     with temporary_settings(df.sparkSession, _RELEASE_SHUFFLE_FILES):
         df.write.parquet(path, compression="zstd")
     return df.sparkSession.read.schema(df.schema).parquet(path)

@@ -1,13 +1,17 @@
 import zlib
+from pathlib import Path
+from urllib.parse import urlparse
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
-from siftmill.llm import queries
+from siftmill.llm import queries, word_vectors
 from siftmill.llm.network import fit_network, fit_temperature
 from siftmill.llm.quality_classifier import train_classifier
 from siftmill.llm.tables import DOCUMENTS, LABELS
 from siftmill.llm.word_vectors import learn_word_vectors
+from siftmill.workspace import shared_folder
 from tests.comparing import rows
 from tests.llm.texts import DOCS, prose, read_table, write_table
 
@@ -98,6 +102,26 @@ def test_pooled_vectors_do_not_depend_on_blocks_and_shards(frame):
     assert not whole[1].any() and not whole[-1, :-3].any()
 
 
+def test_pooling_leaves_only_its_results_on_disk(spark, frame):
+    docs = frame(DOCS, [(seed, prose(seed, 60)) for seed in range(12)])
+    learned = learn_word_vectors(docs, block_bytes=1000)
+    shared = Path(urlparse(shared_folder(spark)).path)
+    before = set(shared.glob("table-*"))
+    found = learned.pool(docs, list, "pooled ARRAY<FLOAT>", waves=2)
+    left = [spark.read.parquet(str(path)).columns for path in set(shared.glob("table-*")) - before]
+    assert left == [["doc_id", "pooled"]] * 2
+    assert rows(found, "doc_id") == rows(docs, "doc_id")
+
+
+def test_packed_names_and_sums_are_exact_at_their_extremes():
+    names = np.array([0, 1, 2**63, 2**64 - 1], np.uint64)
+    sums = np.array([[0, 0, 0], [1, -1, 127], [128, -128, 256], [2**40, -(2**40), -127]])
+    row = pa.Table.from_batches([word_vectors._sums_row(0, names, sums)])
+    for copies in (1, 2):
+        found, totals = word_vectors._total(pa.concat_tables([row] * copies), 3)
+        assert (found.tolist(), totals.tolist()) == (names.tolist(), (copies * sums).tolist())
+
+
 def test_the_network_learns_what_no_line_separates_and_knows_its_error():
     draw = np.random.default_rng(0)
     points = draw.normal(size=(6000, 2))
