@@ -27,6 +27,7 @@ TARGET = StoredTable(
     f"{_PRODUCT_DDL}, last_change_type STRING, last_change_date DATE",
     _latest_surviving,
     hash_partition("product_id"),
+    key="product_id",
 )
 EXTRACTS = StoredTable("extracts", f"{DAY} DATE, {_PRODUCT_DDL}, mark_used DATE")
 

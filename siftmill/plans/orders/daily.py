@@ -68,6 +68,7 @@ ORDERS = StoredTable(
     " status STRING, first_feed_date DATE",
     partial(keep_last, keys=["order_id"], order_by=["feed_date"]),
     partition="first_feed_date",
+    key="order_id",
 )
 FIRST_DATES = StoredTable(
     "first_dates", "order_id STRING, first_feed_date DATE", bucketed_by="order_id"
@@ -78,7 +79,8 @@ def upsert_orders(feed: DataFrame, state: str, through: datetime.date | None = N
     """Merge the valid rows of each new date into a stored table with one row per order.
 
     A later version replaces the whole row, but ``first_feed_date`` stays. The table is partitioned
-    by that date, so a load rewrites only the days that hold an order it resends.
+    by that date, so a load rewrites only the days that hold an order it resends. Of their rows, it
+    shuffles only the resent ones.
     """
     store = Store(feed.sparkSession, state)
 

@@ -27,6 +27,9 @@ from siftmill.workspace import materialize_measured
 # Fixed by a store's first commit. The default is the number of cores.
 BUCKETS_SETTING = "spark.siftmill.storeBuckets"
 
+# An upsert broadcasts at most this many 64-bit hashes of keys. With more, it shuffles instead.
+MAX_BROADCAST_KEYS = 2**20
+
 
 @dataclass(frozen=True)
 class StoredTable:
@@ -34,8 +37,9 @@ class StoredTable:
 
     ``merge`` reduces stored and new rows to one per key, for example the latest or their sum.
     ``partition`` is an SQL expression, a number or a date but never null, that stays the same for
-    a key; an upsert rewrites only the partitions of its rows. A table that only grows and is looked
-    up by a key can be bucketed by it.
+    a key; an upsert rewrites only the partitions of its rows. If ``key`` names the key's column,
+    it copies the stored rows of other keys without shuffling them. A table that only grows and is
+    looked up by a key can be bucketed by it.
     """
 
     name: str
@@ -43,6 +47,7 @@ class StoredTable:
     merge: Callable[[DataFrame], DataFrame] | None = None
     partition: str | None = None
     bucketed_by: str | None = None
+    key: str | None = None
 
     @cached_property
     def schema(self) -> T.StructType:
@@ -179,28 +184,37 @@ class Commit:
 
     def rewrite_with(self, table: StoredTable, rows: DataFrame) -> DataFrame:
         """Merge ``rows`` into a summary table by rewriting it, and return all of it."""
-        stored = self.folders.get(table.name, {}).values()
+        stored = self.store.read_folders(table, self.folders.get(table.name, {}).values())
         return self.replace(table, self._merged(table, stored, rows))
 
     def upsert(self, table: StoredTable, rows: DataFrame) -> DataFrame:
         """Merge ``rows`` into the partitions that they fall in, and return them checkpointed."""
         partition = F.expr(table.partition).cast("string")
-        rows, found = materialize_measured(table.conform(rows), touched=F.collect_set(partition))
+        folders = dict(self.folders.get(table.name, {}))
+        may_match = partition.isin(list(folders))
+        rows, found = materialize_measured(
+            table.conform(rows), touched=F.collect_set(partition), candidates=F.count_if(may_match)
+        )
         if not found["touched"]:
             return rows
-        folders, new = dict(self.folders.get(table.name, {})), self._new_folder(table)
         replaced = [folders.pop(part) for part in found["touched"] if part in folders]
-        merged = self._merged(table, replaced, rows).withColumn("part", partition)
-        merged.write.parquet(self._path(table, new), partitionBy="part")
+        stored, new = self.store.read_folders(table, replaced), self._new_folder(table)
+        if table.key and 0 < found["candidates"] <= MAX_BROADCAST_KEYS:
+            affected, others = _split_by_keys(stored, rows.where(may_match), table.key)
+            merged = self._merged(table, affected, rows).unionByName(others)
+        else:
+            merged = self._merged(table, stored, rows)
+        merged.withColumn("part", partition).write.parquet(
+            self._path(table, new), partitionBy="part", compression="zstd"
+        )
         for name in files.list_folders(self.store.spark, self._path(table, new)):
             folders[name.removeprefix("part=")] = f"{new}/{name}"
             self.written.add(f"{table.name}/{new}/{name}")
         self.folders[table.name] = folders
         return rows
 
-    def _merged(self, table: StoredTable, stored: Iterable[str], rows: DataFrame) -> DataFrame:
-        both = self.store.read_folders(table, stored).unionByName(table.conform(rows))
-        return table.conform(table.merge(both))
+    def _merged(self, table: StoredTable, stored: DataFrame, rows: DataFrame) -> DataFrame:
+        return table.conform(table.merge(stored.unionByName(table.conform(rows))))
 
     def _new_folder(self, table: StoredTable) -> str:
         folder = f"{self.store.version + 1:010d}-{uuid.uuid4().hex[:8]}"
@@ -209,3 +223,13 @@ class Commit:
 
     def _path(self, table: StoredTable, folder: str) -> str:
         return f"{self.store.path}/{table.name}/{folder}"
+
+
+def _split_by_keys(stored: DataFrame, rows: DataFrame, key: str) -> tuple[DataFrame, DataFrame]:
+    """The stored rows whose key hashes like one of ``rows``, null included, and all the others.
+
+    A clash of hashes is harmless: the row then passes through the merge, which compares keys.
+    """
+    hashes = F.broadcast(rows.select(F.xxhash64(key).alias("_key_hash")))
+    is_same = F.xxhash64(key) == F.col("_key_hash")
+    return stored.join(hashes, is_same, "semi"), stored.join(hashes, is_same, "anti")

@@ -18,6 +18,7 @@ REPLICA = StoredTable(
     " status STRING, last_change_id BIGINT, action STRING",
     lambda rows: keep_last(rows, ["product_id"], ["last_change_id"]),
     hash_partition("product_id"),
+    key="product_id",
 )
 
 

@@ -23,12 +23,14 @@ CUSTOMERS = StoredTable(
     f"customer_id STRING, name STRING, email STRING, {_SEQUENCE_DDL}",
     partial(keep_last, keys=["customer_id"], order_by=normalise.SEQUENCE),
     hash_partition("customer_id"),
+    key="customer_id",
 )
 ORDERS = StoredTable(
     "orders",
     f"order_id STRING, customer_id STRING, order_date STRING, status STRING, {_SEQUENCE_DDL}",
     partial(keep_last, keys=["order_id"], order_by=normalise.SEQUENCE),
     hash_partition("order_id"),
+    key="order_id",
 )
 ITEMS = StoredTable(
     "order_items",

@@ -1,3 +1,5 @@
+from dataclasses import replace
+
 import pytest
 
 from siftmill.plans.orders import compact_dedup, daily
@@ -72,6 +74,21 @@ def test_the_order_table_has_one_row_per_id_and_keeps_untouched_days(spark, fram
     assert [folder[-10:] for folder in after if folder not in before] == ["2025-03-02"]
 
 
+def test_a_load_merges_only_the_stored_orders_that_it_resends(frame, tmp_path, monkeypatch):
+    merge, merged = daily.ORDERS.merge, []
+
+    def recording(versions):
+        merged.append(rows(versions, "order_id"))
+        return merge(versions)
+
+    monkeypatch.setattr(daily, "ORDERS", replace(daily.ORDERS, merge=recording))
+    listed = [*(order(f"o{n}", 1) for n in range(30)), order("o7", 2), order("new", 2)]
+    stored = daily.upsert_orders(frame(ORDER_FEED.ddl, numbered(listed)), str(tmp_path))["orders"]
+    assert merged[1] == [("new",), ("o7",), ("o7",)]
+    assert stored.count() == 31
+    assert rows(stored.where("order_id = 'o7'"), "line_no", "first_feed_date") == [(31, march(1))]
+
+
 def test_the_memory_of_ids_grows_by_adding_filters(spark, frame, tmp_path):
     listed = [order(f"o{n}", day) for day in (1, 2, 3) for n in range(10**day)]
     feed = frame(ORDER_FEED.ddl, numbered(listed))

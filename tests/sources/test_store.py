@@ -1,3 +1,5 @@
+from dataclasses import replace
+
 import pytest
 from pyspark.sql import functions as F
 
@@ -48,6 +50,24 @@ def test_an_upsert_rewrites_only_the_partitions_of_its_rows(spark, frame, tmp_pa
     assert [folder.rpartition("/")[2] for folder in after if folder in before] == ["part=2"]
 
 
+@pytest.mark.parametrize("limit", [0, 100], ids=["shuffled", "broadcast"])
+def test_a_keyed_upsert_merges_null_repeated_and_new_keys(
+    spark, frame, tmp_path, monkeypatch, limit
+):
+    monkeypatch.setattr("siftmill.sources.store.MAX_BROADCAST_KEYS", limit)
+    store = Store(spark, str(tmp_path))
+    table = replace(SUMS, partition="coalesce(length(key), 1)", key="key")
+    for load in (
+        [("a", 1), ("b", 1), (None, 1), ("cc", 1)],
+        [("a", 2), ("a", 3), ("d", 1), ("cc", -1), ("eee", 1)],
+        [(None, 4)],
+    ):
+        with store.commit() as commit:
+            commit.upsert(table, frame(DDL, load))
+    assert rows(store.read(table)) == [(None, 5), ("a", 6), ("b", 1), ("d", 1), ("eee", 1)]
+    assert len(store.live_folders(table)) == 2
+
+
 def test_a_run_expires_its_own_superseded_folders_and_no_others(spark, frame, tmp_path):
     def add_one(store: Store):
         with store.commit() as commit:
