@@ -51,10 +51,10 @@ def in_task_order(parts: Iterable[str]) -> list[str]:
     return sorted(parts, key=lambda uri: int(uri.rpartition("/")[2].split("-")[1]))
 
 
-def as_documents(df: DataFrame, inbox: str) -> None:
-    """Write each ``body`` to a file of its own, in folders whose names sort as ``doc_no`` does."""
+def as_packs(df: DataFrame, inbox: str) -> None:
+    """Write documents to ``inbox`` as Parquet packs, under names that sort as ``doc_no`` does."""
     name = F.format_string("%016x", F.col("doc_no").bitwiseXOR(-(2**63)))
-    df.select(name.alias("document"), "body").write.partitionBy("document").text(inbox)
+    df.select(name.alias("file"), "body").write.parquet(inbox)
 
 
 def as_bundles(df: DataFrame, inbox: str) -> None:

@@ -40,6 +40,16 @@ def stream_document_files(spark: SparkSession, path: str, **options: object) ->
     return _named_bodies(spark.readStream.options(**options).text(path, wholetext=True))
 
 
+def stream_document_packs(spark: SparkSession, path: str, **options: object) -> DataFrame:
+    """Like ``stream_document_files``, from Parquet files with a ``file`` and ``body`` per document.
+
+    A stream lists, logs and remembers every file that arrives, so many small ones are slow.
+    """
+    packed = spark.readStream.options(**options).schema("file STRING, body STRING").parquet(path)
+    stop = F.raise_error(F.format_string("%s is not a pack: a row has no file name", file_path()))
+    return packed.select(F.coalesce("file", stop).alias("file"), "body")
+
+
 def read_document_bundles(spark: SparkSession, path: str) -> DataFrame:
     """JSON Lines files of ``doc_no`` and ``body``, which spare the cluster many tiny files."""
     return _require_bundled(spark.read.json(path, ORDER_DOCUMENTS.ddl, mode="FAILFAST"))

@@ -12,7 +12,11 @@ from siftmill.plans.documents import normalise
 from siftmill.plans.documents.loading import order_amounts
 from siftmill.sources.store import Commit, Store, StoredTable, hash_partition
 from siftmill.sources.tables import ORDER_DOCUMENTS
-from siftmill.sources.text import stream_document_bundles, stream_document_files
+from siftmill.sources.text import (
+    stream_document_bundles,
+    stream_document_files,
+    stream_document_packs,
+)
 from siftmill.streaming.runner import Pace, start_stream
 from siftmill.workspace import materialize, materialize_measured, run_together
 
@@ -41,14 +45,22 @@ UNREADABLE = StoredTable("unreadable_documents", ORDER_DOCUMENTS.ddl)
 
 
 def start(
-    spark: SparkSession, source: str, output: str, pace: Pace = Pace(), bundles: bool = False
+    spark: SparkSession,
+    source: str,
+    output: str,
+    pace: Pace = Pace(),
+    bundles: bool = False,
+    packs: bool = False,
 ) -> StreamingQuery:
     """Upsert customers and orders and append items, all in one commit per batch.
 
     Each file is one JSON document, numbered in order of arrival and, within a batch, of name.
+    With ``packs``, many such named documents arrive in each Parquet file, and are numbered alike.
     With ``bundles``, the files are JSON Lines of ``doc_no`` and ``body`` instead. Unreadable
     documents are set aside with their text.
     """
+    if bundles and packs:
+        raise ValueError("documents arrive in bundles or in packs, not in both")
 
     def apply(batch: DataFrame, commit: Commit) -> None:
         parsed = materialize(normalise.parse(batch if bundles else _numbered(batch, commit)))
@@ -61,7 +73,8 @@ def start(
         ]
         run_together(batch.sparkSession, writes)
 
-    read = stream_document_bundles if bundles else stream_document_files
+    read_named = stream_document_packs if packs else stream_document_files
+    read = stream_document_bundles if bundles else read_named
     return start_stream(read(spark, source, **pace.source_options), output, apply, pace)
 
 

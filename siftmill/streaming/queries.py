@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from siftmill.sources.delimited import AS_WRITTEN
-from siftmill.sources.landing import as_documents, as_lines, land_in_pieces
+from siftmill.sources.landing import as_lines, as_packs, land_in_pieces
 from siftmill.sources.store import Store
 from siftmill.sources.tables import APP_LOG_LINES, ORDER_DOCUMENTS, ORDER_FEED, PRODUCT_CHANGE_LOG
 from siftmill.streaming import changelog, documents, error_windows, orders
@@ -64,5 +64,6 @@ def stream_changelog_apply(spark: SparkSession, warehouse: str) -> DataFrame:
 
 def stream_order_documents(spark: SparkSession, warehouse: str) -> DataFrame:
     """Each order as the stored tables show it after all documents have arrived."""
-    deliveries = land_in_pieces(ORDER_DOCUMENTS.load(spark, warehouse), "doc_no", as_documents)
-    return documents.order_overview(_replay(spark, deliveries, documents.start))
+    deliveries = land_in_pieces(ORDER_DOCUMENTS.load(spark, warehouse), "doc_no", as_packs)
+    start = partial(documents.start, packs=True)
+    return documents.order_overview(_replay(spark, deliveries, start))

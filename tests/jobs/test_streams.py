@@ -8,7 +8,8 @@ from unittest.mock import patch
 import pytest
 
 from siftmill.plans.orders import load_test
-from siftmill.streaming import changelog, documents, error_windows, inbox, orders
+from siftmill.sources.files import list_files
+from siftmill.streaming import changelog, documents, error_windows, inbox, orders, queries
 from siftmill.streaming.runner import Pace, store_of
 from tests.builders import numbered, order, read_rows, write_rows, write_text
 from tests.comparing import rows
@@ -134,6 +135,30 @@ def test_plain_documents_load_in_order_of_arrival_and_name(spark, tmp_path, catc
     assert spark.read.parquet(*store.live_folders(documents.ORDERS)).count() == 1
 
 
+def test_replayed_documents_arrive_in_order_and_in_few_files(spark, frame, tmp_path):
+    def body(number: int) -> str:
+        listed = {"order_id": "w", "status": f"s{number}", "items": [{"quantity": 1, "price": 2}]}
+        return json.dumps({"orders": [listed]}, indent=2)
+
+    # The last body is cut short on purpose; it is made up for the test.
+    table = [*((number, body(number)) for number in range(40, -20, -1)), (41, body(41)[:-1])]
+    stored = frame("doc_no BIGINT, body STRING", table).coalesce(1)
+    stored.write.parquet(f"{tmp_path}/order_documents.parquet")
+    with patch.object(documents, "start", wraps=documents.start) as start:
+        overview = queries.stream_order_documents(spark, str(tmp_path))
+    _, source, output = start.call_args.args
+    assert rows(overview) == [("w", None, None, "s40", 60, 120)]
+    assert start.call_count == 3
+    assert len(list_files(spark, source)) < len(table) / 3
+    assert rows(store_of(spark, output).read(documents.UNREADABLE)) == [(61, body(41)[:-1])]
+
+
+def test_a_table_without_file_names_is_not_taken_for_a_pack(frame, tmp_path, catch_up):
+    frame("body STRING", [('{"orders": []}',)]).write.parquet(f"{tmp_path}/in")
+    with pytest.raises(Exception, match="is not a pack"):
+        catch_up(documents.start, packs=True)
+
+
 def test_a_plain_document_is_not_taken_for_an_empty_bundle(tmp_path, catch_up):
     write_text(tmp_path / "in/1.json", '{"orders": []}')
     with pytest.raises(Exception, match="is not a bundle"):
