@@ -52,12 +52,21 @@ class LogBilinear:
     def learn(
         self, contexts: np.ndarray, targets: np.ndarray, seen: int, random: np.random.Generator
     ) -> None:
-        """One pass over the examples in random order, in batches that grow with those ``seen``."""
-        for batch in _batches(random.permutation(len(targets)), seen):
+        """One pass over the examples in random order, in batches that grow with those ``seen``.
+
+        Single steps scatter around the optimum, so the pass ends on the mean weights of its last
+        quarter (Polyak averaging).
+        """
+        batches = list(_batches(random.permutation(len(targets)), seen))
+        mean = self._weights.copy()
+        for averaged, batch in enumerate(batches, 1 - 3 * len(batches) // 4):
             noise = random.choice(len(self.prior), (len(batch), _NOISE_SAMPLES), p=self.prior)
             gradient = self._gradient(contexts[batch], targets[batch], noise)
             self._squared_gradients += gradient * gradient
             self._weights -= _LEARNING_RATE * gradient / np.sqrt(self._squared_gradients)
+            if averaged > 0:
+                mean += (self._weights - mean) / averaged
+        self._weights[:] = mean
 
     def _gradient(self, contexts: np.ndarray, targets: np.ndarray, noise: np.ndarray) -> np.ndarray:
         """Of the loss of telling each target from its group's noise, which is drawn from the prior.
